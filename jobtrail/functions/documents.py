@@ -30,3 +30,8 @@ def json_object(text: str, members: Mapping[str, str]) -> str:
         """IF(parsed._unreadable IS NULL AND size(parsed._envelope) = 2
               AND get(parsed._envelope, 1)._end_marker, get(parsed._envelope, 0), NULL)""",
     )
+
+
+def json_text(struct: str) -> str:
+    """A struct as one line of JSON without its null members, whatever the session's default."""
+    return f"to_json({struct}, map('ignoreNullFields', 'true'))"

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from jobtrail.functions.documents import json_text
 from jobtrail.functions.settings import last_per_key, last_value
 from jobtrail.functions.sql import let
 
@@ -80,6 +81,7 @@ def _member(column: str, kind: str) -> str:
 REQUEST = "struct({})".format(
     ", ".join(f"{_member(*source)} AS {member}" for member, source in REQUEST_MEMBERS.items())
 )
+REQUEST_JSON = json_text(REQUEST)
 
 
 def effective_conf(submissions: DataFrame) -> DataFrame:
@@ -97,7 +99,7 @@ def build_requests(submissions: DataFrame) -> DataFrame:
     return submissions.where("action = 'submit'").selectExpr(
         "submission_id",
         f"{REQUEST} AS request",
-        "to_json(request, map('ignoreNullFields', 'true')) AS request_json",
+        f"{json_text('request')} AS request_json",
     )
 
 

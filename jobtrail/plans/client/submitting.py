@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobtrail.functions.documents import json_text
 from jobtrail.functions.links import history_link
 from jobtrail.functions.settings import as_text
 from jobtrail.functions.sql import exprs
@@ -37,7 +38,7 @@ def build_requests(spark: SparkSession, input_dir: str, output_dir: str | None =
     members["conf"] = as_text("request.conf")
     return stored.selectExpr(
         "submission_id",
-        "to_json(request, map('ignoreNullFields', 'true')) AS request_json",
+        f"{json_text('request')} AS request_json",
         *(f"{value} AS {column}" for column, value in members.items()),
     )
 

@@ -44,6 +44,21 @@ class KeyedTable:
 
         self.update(epoch, edit)
 
+    def merge(
+        self,
+        epoch: int,
+        rows: DataFrame,
+        group: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        """Replace each ``group`` that ``rows`` touch with ``combine`` of its old and new rows."""
+
+        def edit(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+            touched = stored.join(rows.select(*group).distinct(), list(group), "left_semi")
+            return touched, combine(touched.unionByName(rows, allowMissingColumns=True))
+
+        self.update(epoch, edit)
+
     def update(self, epoch: int, edit: Edit) -> None:
         """Apply one epoch's edit, exactly once."""
         if epoch == 0:

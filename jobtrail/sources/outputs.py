@@ -38,6 +38,13 @@ class Outputs:
             raise ValueError(f"the output folder {output_dir} must not hold the input {input_dir}")
         return cls(root)
 
+    def read(self, name: str, schema: str) -> DataFrame:
+        """What a Parquet table holds; nothing if it was never written."""
+        folder = self.root / name
+        if not folder.exists():
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(folder.path)
+
     def table(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a Parquet table, and return what it now holds."""
         path = (self.root / name).path

@@ -45,6 +45,7 @@ class Generations:
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
         self._folder = fresh_folder(spark, purpose)
         self._saved = 0
 
@@ -54,4 +55,4 @@ class Generations:
         self._saved += 1
         observed = Observation()
         state.observe(observed, F.expr(measure).alias("measure")).write.parquet(path, "overwrite")
-        return state.sparkSession.read.schema(state.schema).parquet(path), observed.get["measure"]
+        return self._spark.read.schema(state.schema).parquet(path), observed.get["measure"]
