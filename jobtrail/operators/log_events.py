@@ -12,6 +12,9 @@ _TIME_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3
 _TIME_LENGTH = len("yyyy-MM-dd HH:mm:ss.SSS")
 _HEADER_PATTERN = rf"\A{_TIME_PATTERN} (?:{'|'.join(LEVELS)}) [^ :]++: "
 
+# Group 1 is the exception's class, and group 2 the separator before its message, if it has one.
+_EXCEPTION_LINE = r"\A(?:Caused by: )?([A-Za-z0-9_$.]++)(?<=Exception|Error)(: |\z)"
+
 
 def parse_heads(lines: DataFrame) -> DataFrame:
     """Add ``logged_at``, ``level``, ``logger`` and ``message``. Works on a stream.
@@ -66,3 +69,23 @@ def log_events(lines: DataFrame) -> DataFrame:
         "message",
         "detail",
     )
+
+
+def last_exceptions(lines: DataFrame) -> DataFrame:
+    """For each job that logged exceptions, their number and the last one's class and message.
+
+    In a stack trace the causes follow what they caused, so the last one is the root cause.
+    """
+    header, name, separator = (f"regexp_extract(line, r'{_EXCEPTION_LINE}', {i})" for i in range(3))
+    return (
+        lines.where(f"line RLIKE r'{_EXCEPTION_LINE}'")
+        .groupBy("batch_id")
+        .agg(*exprs("count(*) AS found", "max(line_no) AS line_no", "max_by(line, line_no) AS line"))
+        .selectExpr(
+            "batch_id",
+            "found AS exception_lines",
+            "line_no",
+            f"{name} AS exception_class",
+            f"IF({separator} != '', substr(line, length({header}) + 1), NULL) AS message",
+        )
+    )

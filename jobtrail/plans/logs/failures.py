@@ -4,15 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobtrail.functions.sql import exprs
 from jobtrail.functions.text import template
-from jobtrail.operators import logs, similarity
+from jobtrail.operators import log_events, logs, similarity
 from jobtrail.operators.joins import skew_join
 from jobtrail.operators.ordered import OrderedGroups, highest, top_rows
 from jobtrail.plans.records import Records
 from jobtrail.sources.workspace import materialize
 
-# Group 1 is the exception's class, and group 2 the separator before its message, if it has one.
-_EXCEPTION_LINE = r"\A(?:Caused by: )?([A-Za-z0-9_$.]++)(?<=Exception|Error)(: |\z)"
-
 
 def failed_job_log_tails(spark: SparkSession, input_dir: str, lines: int = 20) -> DataFrame:
     """The last stored ``lines`` of every job that exited with an error, counted from the end."""
@@ -30,20 +27,8 @@ def failure_root_causes(spark: SparkSession, input_dir: str) -> DataFrame:
     """For each failed job, the last exception in its log: the bottom of its last stack trace."""
     records = Records(spark, input_dir)
     failed = materialize(records.jobs.where("outcome = 'FAILED'").selectExpr("batch_id"))
-    causes = (
-        logs.log_lines_of(records.pages, failed)
-        .where(f"line RLIKE r'{_EXCEPTION_LINE}'")
-        .groupBy("batch_id")
-        .agg(*exprs("count(*) AS found", "max(line_no) AS line_no", "max_by(line, line_no) AS line"))
-    )
-    header, name, separator = (f"regexp_extract(line, r'{_EXCEPTION_LINE}', {i})" for i in range(3))
-    return failed.join(causes, "batch_id", "left").selectExpr(
-        "batch_id",
-        "coalesce(found, 0) AS exception_lines",
-        "line_no",
-        f"{name} AS exception_class",
-        f"IF({separator} != '', substr(line, length({header}) + 1), NULL) AS message",
-    )
+    causes = log_events.last_exceptions(logs.log_lines_of(records.pages, failed))
+    return failed.join(causes, "batch_id", "left").fillna({"exception_lines": 0})
 
 
 def log_template_counts(spark: SparkSession, input_dir: str) -> DataFrame:
