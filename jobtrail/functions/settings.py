@@ -4,12 +4,14 @@ from jobtrail.functions.sql import let, literal
 
 
 def last_per_key(assignments: str) -> str:
-    """The last assignment of each key, sorted by key."""
-    return let(
+    """The last assignment of each key, in no particular order."""
+    winners = let(
         "ranked",
-        f"sort_array(transform({assignments}, (entry, pos) -> struct(entry.key, pos, entry)))",
+        "sort_array(transform(entries, (entry, pos) -> struct(entry.key, pos, entry)))",
         "filter(ranked, (item, i) -> NOT item.key <=> get(ranked, i + 1).key).entry",
     )
+    no_repeats = "size(array_distinct(entries.key)) = size(entries)"
+    return let("entries", assignments, f"IF({no_repeats}, entries, {winners})")
 
 
 def last_value(assignments: str, key: str) -> str:

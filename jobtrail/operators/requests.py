@@ -58,7 +58,7 @@ def _layer(settings: dict[str, str], origin: str) -> str:
 
 _PROXY_SETTING = _setting(f"'{PROXY_USER_KEY}'", "proxy_user", "forced")
 
-# A submission's ``(key, value, origin)`` settings, sorted by key. Later layers win.
+# A submission's ``(key, value, origin)`` settings. Later layers win.
 EFFECTIVE_SETTINGS = last_per_key(
     f"""concat(
         {_layer(DEFAULT_SETTINGS, "default")},
@@ -66,7 +66,10 @@ EFFECTIVE_SETTINGS = last_per_key(
         {_layer(FORCED_SETTINGS, "forced")},
         IF(proxy_user != '', array({_PROXY_SETTING}), array()))"""
 )
-EFFECTIVE_CONF = let("won", EFFECTIVE_SETTINGS, "map_from_arrays(won.key, won.value)")
+# The same as a map. It is sorted by key, so equal requests have equal JSON texts.
+EFFECTIVE_CONF = let(
+    "won", f"sort_array({EFFECTIVE_SETTINGS})", "map_from_arrays(won.key, won.value)"
+)
 
 
 def _member(column: str, kind: str) -> str:

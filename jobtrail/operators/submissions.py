@@ -1,10 +1,12 @@
 """From command lines to typed, validated submissions. Nothing here shuffles, and all of it
 also works on a stream."""
 
+from string import ascii_lowercase
+
 from pyspark.sql import DataFrame
 
-from jobtrail.functions.settings import as_text, last_per_key
-from jobtrail.functions.sql import computed_once, exprs, let, mapped, one_of
+from jobtrail.functions.settings import last_per_key
+from jobtrail.functions.sql import computed_once, exprs, mapped
 from jobtrail.functions.text import trimmed
 
 # The client's options, each followed by one value, and the field or setting that each one fills.
@@ -39,13 +41,14 @@ SETTING_OPTIONS = {
     "--queue": "spark.yarn.queue",
 }
 OPTION_ALIASES = {"-c": "--class"}
-KNOWN_OPTIONS = sorted(
-    {*SCALAR_OPTIONS, *LIST_OPTIONS, *SETTING_OPTIONS, *OPTION_ALIASES}
-    | {"--conf", "--properties-file"}
+KNOWN_OPTIONS = tuple(
+    dict.fromkeys(["--conf", "--properties-file", *SCALAR_OPTIONS, *LIST_OPTIONS, *SETTING_OPTIONS])
 )
 
 DEPENDENCY_KINDS = tuple(LIST_OPTIONS.values())
 
+_LETTERS = dict(zip(KNOWN_OPTIONS, ascii_lowercase[: len(KNOWN_OPTIONS)], strict=True))
+
 
 def looks_like_resource(token: str) -> str:
     """Whether the client would take the token for a job's jar or script."""
@@ -53,60 +56,68 @@ def looks_like_resource(token: str) -> str:
                 OR startswith({token}, 'local://') OR startswith({token}, 'oss://'))"""
 
 
-def _parts(tokens: str) -> str:
-    """Group tokens into ``(role, token, value)`` structs, in order.
+def _roles() -> str:
+    """A word with one character for each of the ``tokens``, saying what that token is.
 
-    A token's role depends on the role of the one before it: in ``--name --class`` the second is
-    a value. So each token is first reduced to a letter, and the pairing is done on that word:
+    * ``_``: a known option, and ``a`` to ``x``: the value of the option with that letter;
+    * ``K``: a known option at the very end, which has no value;
+    * ``U``: an unknown ``--option``, and ``S``: the token that it swallows;
+    * ``R``: a token that looks like a resource, and ``W``: any other word.
 
-    ======  ========================================  =================================
-    Letter  Token                                     Becomes, with the token after it
-    ======  ========================================  =================================
-    ``K``   a known option                            ``O``, whatever follows
-    ``U``   another token that starts with ``--``     ``S``, if a ``P`` follows
-    ``D``   another token that starts with ``-``
-    ``P``   anything else
-    ======  ========================================  =================================
+    A token's role depends on that of the one before it: in ``--name --class`` the second is a
+    value. So each token is first labelled alone, and patterns then pair the labels from left to
+    right. Until then ``1`` and ``2`` stand for an ``R`` and a ``W`` that start with ``-``, which
+    cannot be swallowed.
     """
-    letters = f"""array_join(transform({tokens}, token -> CASE
-        WHEN NOT startswith(token, '-') THEN 'P'
-        WHEN {one_of("token", KNOWN_OPTIONS)} THEN 'K'
-        WHEN startswith(token, '--') THEN 'U'
-        ELSE 'D' END), '')"""
-    roles = f"split(replace(regexp_replace({letters}, 'K.', 'O_'), 'UP', 'S_'), '')"
-    zipped = f"""CAST(arrays_zip({roles}, {tokens}, slice({tokens}, 2, size({tokens})))
-                      AS ARRAY<STRUCT<role: STRING, token: STRING, value: STRING>>)"""
-    return f"filter({zipped}, part -> part.role != '_' AND part.token IS NOT NULL)"
+    resource = looks_like_resource("token")
+    option = f"find_in_set({mapped('token', OPTION_ALIASES, 'token')}, '{','.join(KNOWN_OPTIONS)}')"
+    unknown = f"CASE WHEN startswith(token, '--') THEN 'U' WHEN {resource} THEN '1' ELSE '2' END"
+    label = f"""IF(startswith(token, '-'),
+                   coalesce(get(split('{"".join(_LETTERS.values())}', ''), {option} - 1), {unknown}),
+                   IF({resource}, 'R', 'W'))"""
+    word = f"array_join(transform(tokens, token -> {label}), '')"
+    for pattern, paired in [("([a-z]).", "_$1"), ("(?<!_)[a-z]", "K"), ("U[RW]", "US")]:
+        word = f"regexp_replace({word}, '{pattern}', '{paired}')"
+    return f"replace(replace({word}, '1', 'R'), '2', 'W')"
+
+
+def _last_value(option: str) -> str:
+    from_end = f"instr(reverse(_roles), '{_LETTERS[option]}')"
+    return f"get(tokens, size(tokens) - {from_end})"
+
+
+def _parts(roles: str) -> str:
+    """The ``(role, token, next)`` structs of the tokens that have one of the roles."""
+    return f"filter(IF(_roles RLIKE '[{roles}]', _parts, array()), p -> contains('{roles}', p.role))"
 
 
 def _items(option: str) -> str:
-    values = f"filter(_options, part -> part.token = '{option}').value"
-    items = f"transform(split(array_join({values}, ','), ','), item -> {trimmed('item')})"
-    return f"IF(array_contains(_names, '{option}'), array_remove({items}, ''), array())"
+    pieces = f"split(array_join({_parts(_LETTERS[option])}.token, ','), ',')"
+    return f"array_remove(transform(array_remove({pieces}, ''), item -> {trimmed('item')}), '')"
 
 
-_ASSIGNS = "instr(part.value, '=') > 1"
+def _assignments() -> str:
+    keys = {_LETTERS[option]: key for option, key in SETTING_OPTIONS.items()}
+    given = _parts(_LETTERS["--conf"] + "".join(keys))
+    is_pair = f"p.role = '{_LETTERS['--conf']}'"
+    return f"""transform(filter({given}, p -> NOT {is_pair} OR instr(p.token, '=') > 1), p -> IF(
+        {is_pair},
+        named_struct('key', substring_index(p.token, '=', 1),
+                     'value', substr(p.token, instr(p.token, '=') + 1)),
+        named_struct('key', {mapped("p.role", keys)}, 'value', p.token)))"""
 
-_ASSIGNMENTS = f"""filter(
-    transform(_options, part -> IF(
-        part.token = '--conf' AND {_ASSIGNS},
-        named_struct('key', substring_index(part.value, '=', 1),
-                     'value', substr(part.value, instr(part.value, '=') + 1)),
-        named_struct('key', {mapped("part.token", SETTING_OPTIONS)}, 'value', part.value))),
-    entry -> entry.key IS NOT NULL)"""
 
 _DROPPED_TOKENS = f"""flatten(transform(
-    filter(_parts, part -> part.role IN ('K', 'U', 'S') OR part.token = '--properties-file'
-                           OR (part.token = '--conf' AND NOT {_ASSIGNS})),
-    part -> IF(part.role IN ('K', 'U'), array(part.token), array(part.token, part.value))))"""
+    filter({_parts("KUS_")}, p -> p.role != '_' OR p.token = '--properties-file'
+                                  OR (p.token = '--conf' AND instr(p.next, '=') <= 1)),
+    p -> IF(p.role = '_', array(p.token, p.next), array(p.token))))"""
 
-_UNKNOWN_OPTIONS = """transform(
-    filter(_parts, part -> part.role IN ('U', 'S')),
-    part -> named_struct('token', part.token, 'swallowed', IF(part.role = 'S', part.value, NULL)))"""
+_UNKNOWN_OPTIONS = f"""transform({_parts("U")}, p -> named_struct(
+    'token', p.token, 'swallowed', IF(startswith(p.next, '-'), NULL, p.next)))"""
 
 
 def parse_submissions(commands: DataFrame) -> DataFrame:
-    """Add to each command the fields that the client reads from its ``argv``.
+    """Add to each command the fields that the client reads from its non-null ``tokens``.
 
     A known option takes the next token, whatever it is. An unknown ``--option`` is dropped, along
     with the next token unless that starts with ``-``. The first remaining token that looks like a
@@ -116,37 +127,21 @@ def parse_submissions(commands: DataFrame) -> DataFrame:
     Three columns show what was lost on the way: ``dropped_tokens``, ``unknown_options`` (each
     with the token it swallowed) and ``assignments`` (every setting given, in order).
     """
-    split = computed_once(
-        commands,
-        _parts=let("tokens", "coalesce(array_compact(argv), array())", _parts("tokens")),
-    ).selectExpr(
+    cleaned = commands.selectExpr("*", "coalesce(array_compact(argv), array()) AS tokens")
+    labelled = computed_once(cleaned, _roles=_roles()).selectExpr(
         "*",
-        "filter(_parts, part -> part.role = 'O') AS _options",
-        "filter(_parts, part -> part.role IN ('P', 'D')).token AS _words",
-    )
-    # The options stand newest first, so that the first match is the one that wins.
-    indexed = computed_once(
-        split,
-        _names=f"reverse(transform(_options.token, t -> {mapped('t', OPTION_ALIASES, 't')}))",
-        _values="reverse(_options.value)",
-        resource=f"get(filter(_words, word -> {looks_like_resource('word')}), 0)",
-    )
-    args = let(
-        "taken",
-        "coalesce(array_position(_words, resource), 0) - 1",
-        "filter(_words, (word, i) -> i != taken)",
+        "instr(_roles, 'R') - 1 AS _resource_at",
+        """CAST(arrays_zip(split(_roles, ''), tokens, slice(tokens, 2, size(tokens)))
+                AS ARRAY<STRUCT<role: STRING, token: STRING, next: STRING>>) AS _parts""",
     )
-    return indexed.selectExpr(
-        *commands.columns,
-        *(
-            f"get(_values, int(array_position(_names, '{option}')) - 1) AS {field}"
-            for option, field in SCALAR_OPTIONS.items()
-        ),
-        "resource",
+    return labelled.selectExpr(
+        *cleaned.columns,
+        *(f"{_last_value(option)} AS {field}" for option, field in SCALAR_OPTIONS.items()),
+        "get(tokens, _resource_at) AS resource",
         "IF(endswith(resource, '.py'), 'PYSPARK', 'SPARK') AS batch_type",
-        f"{args} AS args",
+        "filter(_parts, (p, i) -> p.role IN ('R', 'W') AND i != _resource_at).token AS args",
         *(f"{_items(option)} AS {field}" for option, field in LIST_OPTIONS.items()),
-        f"{_ASSIGNMENTS} AS assignments",
+        f"{_assignments()} AS assignments",
         f"map_from_entries({last_per_key('assignments')}) AS conf",
         f"{_DROPPED_TOKENS} AS dropped_tokens",
         f"{_UNKNOWN_OPTIONS} AS unknown_options",
@@ -160,25 +155,21 @@ def classify_submissions(submissions: DataFrame) -> DataFrame:
     ``reject_reason``. ``deploy_warning`` marks submissions that ask for another mode than
     ``cluster``, which they get anyway.
     """
-    judged = computed_once(
-        submissions,
-        _verdict="""CASE
-            WHEN coalesce(array_compact(argv), array()) IN (array(), array('--help'), array('-h'))
-                THEN 'help'
-            WHEN status_batch_id IS NOT NULL AND kill_batch_id IS NOT NULL THEN 'STATUS_AND_KILL'
-            WHEN status_batch_id IS NOT NULL THEN 'status'
+    return submissions.selectExpr(
+        "*",
+        """CASE
+            WHEN tokens IN (array(), array('--help'), array('-h')) THEN 'help'
+            WHEN status_batch_id IS NOT NULL THEN IF(kill_batch_id IS NULL, 'status', 'reject')
             WHEN kill_batch_id IS NOT NULL THEN 'kill'
+            WHEN resource IS NOT NULL AND (batch_type = 'PYSPARK' OR class_name != '') THEN 'submit'
+            ELSE 'reject' END AS action""",
+        """CASE
+            WHEN action != 'reject' THEN NULL
+            WHEN kill_batch_id IS NOT NULL THEN 'STATUS_AND_KILL'
             WHEN resource IS NULL THEN 'MISSING_RESOURCE'
-            WHEN batch_type != 'PYSPARK' AND coalesce(class_name, '') = '' THEN 'MISSING_CLASS'
-            ELSE 'submit' END""",
-    )
-    accepted = one_of("_verdict", ["help", "status", "kill", "submit"])
-    return judged.selectExpr(
-        "* EXCEPT (_verdict)",
-        f"IF({accepted}, _verdict, 'reject') AS action",
-        f"IF({accepted}, NULL, _verdict) AS reject_reason",
+            ELSE 'MISSING_CLASS' END AS reject_reason""",
         r"""CASE
-            WHEN _verdict != 'submit' THEN NULL
+            WHEN action != 'submit' THEN NULL
             WHEN deploy_mode RLIKE r'(?i)\Aclient\z' THEN 'CLIENT_UNSUPPORTED'
             WHEN NOT deploy_mode RLIKE r'(?i)\A(cluster)?\z' THEN 'INVALID_MODE'
             END AS deploy_warning""",
@@ -195,7 +186,7 @@ DEPENDENCIES = "concat({})".format(
 
 # Its settings and dependencies as a set of texts, such as "conf:key=value" and "jars:a.jar".
 TRAITS = f"""array_union(
-    transform({as_text("conf")}, setting -> concat('conf:', setting)),
+    transform(map_entries(conf), setting -> concat('conf:', setting.key, '=', setting.value)),
     transform({DEPENDENCIES}, need -> concat(need.kind, ':', need.item)))"""
 
 
