@@ -22,6 +22,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         control.kill_latency,
         control.abandoned_job_fates,
         control.job_origins,
+        control.stale_status_lookups,
+        control.host_settings_audit,
         submitting.build_requests,
         submitting.submit_and_follow,
         submitting.job_transcripts,
@@ -38,6 +40,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         fields.explode_dependencies,
         fields.effective_conf,
         fields.requested_resources,
+        fields.canonical_commands,
         lineage.downstream_impact,
         lineage.job_criticality,
         mistakes.dropped_option_report,

@@ -18,6 +18,11 @@ def literal(value: str | int) -> str:
     return str(value)
 
 
+def doubles(values: Iterable[float]) -> str:
+    """The SQL literal of a list of numbers."""
+    return f"array({', '.join(f'{float(value)!r}D' for value in values)})"
+
+
 def one_of(value: str, choices: Iterable[str]) -> str:
     """Whether ``value`` equals one of the constants."""
     return f"{value} IN ({', '.join(map(literal, choices))})"

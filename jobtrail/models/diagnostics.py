@@ -1,8 +1,7 @@
 """Learning categories of failure from diagnostics."""
 
-from functools import partial
-
-from pyspark.ml.clustering import KMeans, KMeansModel
+import numpy as np
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, Normalizer, StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,40 +10,51 @@ from jobtrail.functions.text import ascii_words, signature
 from jobtrail.models.training import in_fixed_layout
 from jobtrail.operators.joins import skew_join
 from jobtrail.plans.records import Records
-from jobtrail.sources.outputs import Outputs, side_by_side
+from jobtrail.sources.outputs import Outputs
 from jobtrail.sources.workspace import materialize
 
-_FEATURES = 2**13
-_SEEDS = (1, 2, 3)
+_FEATURES = 2**12
+_FINE_CLUSTERS_EACH = 10
 _TYPICAL_WORDS = 8
 
 
+def _ward_labels(centres: np.ndarray, sizes: np.ndarray, k: int) -> np.ndarray:
+    """Merge fine clusters down to ``k``, always the two whose union adds the least variance."""
+    products, labels = centres @ centres.T, np.arange(len(centres))
+    while len(groups := np.unique(labels)) > k:
+        members = (labels == groups[:, None]) * sizes
+        weights = members.sum(axis=1)
+        means = members / weights[:, None]
+        gram = means @ products @ means.T
+        distances = np.add.outer(gram.diagonal(), gram.diagonal()) - 2 * gram
+        costs = distances * np.outer(weights, weights) / np.add.outer(weights, weights)
+        np.fill_diagonal(costs, np.inf)
+        one, other = np.unravel_index(costs.round(9).argmin(), costs.shape)
+        labels[labels == groups[other]] = groups[one]
+    return np.searchsorted(groups, labels)
+
+
 def _clustered(signatures: DataFrame, k: int) -> DataFrame:
-    """Add ``words`` and ``cluster`` to distinct signatures, by k-means on their sets of words."""
-    worded = (
-        StopWordsRemover(inputCol="all_words", outputCol="words", caseSensitive=True)
-        .transform(
-            signatures.selectExpr("*", f"array_distinct({ascii_words('signature')}) AS all_words")
-        )
-        .drop("all_words")
-    )
-    count = signatures.count()
+    """Add ``words`` and ``cluster`` to distinct signatures.
+
+    K-means alone does poorly on short texts, as it rarely moves far from its random start. So it
+    only reduces the signatures to ten fine clusters per wanted one, whose centres are then merged.
+    """
+    split = signatures.selectExpr("*", f"array_distinct({ascii_words('signature')}) AS all_words")
+    remover = StopWordsRemover(inputCol="all_words", outputCol="words", caseSensitive=True)
+    worded = materialize(remover.transform(split).drop("all_words"))
+    count = worded.count()
     if min(count, k) < 2:
         return worded.selectExpr("*", "0 AS cluster")
     hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=_FEATURES, binary=True)
-    points = materialize(
-        Normalizer(inputCol="counts", outputCol="features")
-        .transform(hashing.transform(in_fixed_layout(worded, count, "signature")))
-        .selectExpr("* EXCEPT (counts)", "log1p(jobs) AS weight")
-    )
-
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=k, seed=seed, weightCol="weight", predictionCol="cluster").fit(points)
-
-    # K-means depends on its start, so the tightest of a few tries is kept.
-    tries = side_by_side(points.sparkSession, *(partial(fit, seed) for seed in _SEEDS))
-    best = min(tries, key=lambda model: round(model.summary.trainingCost, 6))
-    return best.transform(points).drop("features", "weight")
+    scaling = Normalizer(inputCol="counts", outputCol="features")
+    points = scaling.transform(hashing.transform(in_fixed_layout(worded, count, "signature")))
+    # The block solver fails if there are fewer distinct points than clusters.
+    learner = KMeans(k=min(count, k * _FINE_CLUSTERS_EACH), seed=1, initSteps=3, solver="row")
+    fine = learner.fit(points)
+    sizes = np.maximum(fine.summary.clusterSizes[: len(fine.clusterCenters())], 1)
+    labels = ", ".join(map(str, _ward_labels(np.array(fine.clusterCenters()), sizes, k)))
+    return fine.transform(points).selectExpr(*worded.columns, f"array({labels})[prediction] cluster")
 
 
 def _describe(clustered: DataFrame) -> DataFrame:

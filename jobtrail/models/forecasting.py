@@ -5,7 +5,7 @@ from datetime import date
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from jobtrail.functions.sql import exprs
+from jobtrail.functions.sql import doubles, exprs
 from jobtrail.functions.times import utc_day
 from jobtrail.operators.requests import EFFECTIVE_QUEUE
 from jobtrail.plans.records import Records
@@ -35,10 +35,6 @@ def _overall_curve(totals: np.ndarray, horizon: int) -> np.ndarray:
     return np.maximum(terms @ fit, 0)
 
 
-def _array(values: np.ndarray) -> str:
-    return f"array({', '.join(f'{float(value)!r}D' for value in values)})"
-
-
 def forecast_daily_submissions(
     spark: SparkSession, input_dir: str, cutoff: str = "2025-06-23", horizon: int = 4 * _WEEK
 ) -> DataFrame:
@@ -82,10 +78,10 @@ def forecast_daily_submissions(
         )
         .where("first_seen < 0")
     )
-    usual = f"volume * {_array(weekday_shares)}[ahead % {_WEEK}]"
+    usual = f"volume * {doubles(weekday_shares)}[ahead % {_WEEK}]"
     bend = f"(by_weekday[ahead % {_WEEK}] + {_PATTERN_PRIOR}) / ({usual} + {_PATTERN_PRIOR})"
     return queues.selectExpr(
-        "*", f"posexplode({_array(curve[len(past) :])}) AS (ahead, overall)"
+        "*", f"posexplode({doubles(curve[len(past) :])}) AS (ahead, overall)"
     ).selectExpr(
         "queue",
         f"date_add({start}, ahead) AS day",

@@ -2,16 +2,21 @@
 
 The stop row is the first poll after the submit call (``seq`` 0) that reports a terminal state,
 cannot be read, or is the ``max_errors``-th failure in a row.
+
+One job may hold a large share of all polls, so it is never sorted as a whole. Its polls are
+gathered in *blocks* of consecutive ``seq`` values. A block has a bounded number of distinct polls,
+and copies merge before the shuffle. Only one small digest per block meets the job's other blocks.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from jobtrail.functions.sql import exprs, mapped
 from jobtrail.functions.text import unless_blank
 from jobtrail.functions.times import elapsed
-from jobtrail.operators.joins import skew_join
-from jobtrail.operators.ordered import previous, slice_rows
-from jobtrail.operators.statuses import MAX_ERRORS, in_poll_order, with_history_link
+from jobtrail.operators.ordered import slice_rows
+from jobtrail.operators.statuses import MAX_ERRORS, with_history_link
 
 # What each terminal state means for the client, and the exit code of every outcome but OPEN.
 STATE_OUTCOMES = {"FINISHED": "SUCCEEDED", "ERROR": "FAILED", "CANCELED": "CANCELED"}
@@ -30,71 +35,67 @@ _MARK = """CASE WHEN seq = 0 THEN '.' WHEN kind = 'fetch_error' THEN 'x'
                 WHEN is_terminal OR kind = 'malformed' THEN '!' ELSE '.' END"""
 
 _BY_BLOCK = "PARTITION BY batch_id ORDER BY block"
+_EARLIER_BLOCKS = f"{_BY_BLOCK} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
-def _block_digests(statuses: DataFrame, max_errors: int) -> DataFrame:
-    """Reduce each block of consecutive ``seq`` values to one row of fixed size.
-
-    A block holds a bounded number of distinct polls, and copies merge before the shuffle. The
-    digest follows the block as if the job began there, and keeps just enough of its two edges
-    (``opening_errors``, ``closing_marks``) to find a run of failures that spans blocks.
-    """
-    marked = statuses.selectExpr(
-        "batch_id",
-        f"seq DIV {slice_rows(statuses.sparkSession)} AS block",
-        f"struct(seq, observed_at, {_MARK} AS mark) AS poll",
-        "IF(poll.mark = '!', struct(seq, state, app_id, app_state, app_diagnostic), NULL) AS report",
-        *(
-            f"IF({value} IS NULL, NULL, struct(seq, {value} AS value)) AS {name}"
-            for name, value in _FIRST_FACTS.items()
-        ),
-    )
+def _blocks(statuses: DataFrame, fields: Sequence[str], aggregates: Sequence[str] = ()) -> DataFrame:
+    """One row per block: its ``polls`` in order, with more ``fields``, and any ``aggregates``."""
+    poll = f"struct({', '.join(['seq', 'observed_at', 'mark', *fields])})"
+    block = f"seq DIV {slice_rows(statuses.sparkSession)} AS block"
     return (
-        marked.groupBy("batch_id", "block")
-        .agg(
-            *exprs(
-                "sort_array(collect_set(poll)) AS polls",
-                *(f"min({name}) AS {name}" for name in ["report", *_FIRST_FACTS]),
-            )
-        )
-        .selectExpr(
-            "*",
-            "array_join(polls.mark, '') AS marks",
-            f"length(regexp_extract(marks, '^.*?(!|x{{{max_errors}}})', 0)) AS stop_at",
-        )
-        .selectExpr(
-            "* EXCEPT (polls, marks, stop_at)",
-            "polls[0] AS first_poll",
-            "stop_at > 0 AS stopped",
-            "IF(stopped, stop_at, size(polls)) AS seen",
-            "polls[seen - 1] AS last_poll",
-            f"""slice(polls, 1, length(regexp_extract(marks, '^x{{0,{max_errors}}}', 0)))
-                AS opening_errors""",
-            f"right(marks, {max_errors}) AS closing_marks",
-        )
+        statuses.where("batch_id IS NOT NULL")
+        .selectExpr("*", block, f"{_MARK} AS mark")
+        .groupBy("batch_id", "block")
+        .agg(*exprs(f"sort_array(collect_set({poll})) AS polls", *aggregates))
     )
 
 
-def _followed_blocks(digests: DataFrame, max_errors: int) -> DataFrame:
-    """Carry failures from block to block, and keep each job's blocks up to its stop row."""
+def _digests(blocks: DataFrame, max_errors: int) -> DataFrame:
+    """Replace each block's ``polls`` with how far the client got through them.
+
+    ``reached`` says whether it got to the block at all. If so, it went from ``first_poll`` over
+    ``seen`` polls to ``last_poll``, and ``stopped`` says whether that is the stop row.
+    """
+    if max_errors < 1:
+        raise ValueError("max_errors must be at least 1")
+    # Follow each block alone, and keep enough of its edges for a run of failures across blocks.
+    alone = blocks.selectExpr(
+        "*",
+        "array_join(polls.mark, '') AS marks",
+        f"length(regexp_extract(marks, '^.*?(!|x{{{max_errors}}})', 0)) AS stop_at",
+        f"length(regexp_extract(marks, '^x{{0,{max_errors}}}', 0)) AS opening",
+    ).selectExpr(
+        "* EXCEPT (polls, marks, stop_at, opening)",
+        "polls[0] AS first_poll",
+        "stop_at > 0 AS stopped",
+        "IF(stopped, stop_at, size(polls)) AS seen",
+        "polls[seen - 1] AS last_poll",
+        "slice(polls, 1, opening) AS opening_errors",
+        f"right(marks, {max_errors}) AS closing_marks",
+    )
     earlier_marks = f"""array_join(collect_list(closing_marks) OVER (
         {_BY_BLOCK} ROWS BETWEEN {max_errors} PRECEDING AND 1 PRECEDING), '')"""
     carried = f"length(regexp_extract(right({earlier_marks}, {max_errors - 1}), 'x*$', 0))"
     gives_up = "size(opening_errors) >= errors_left"
     return (
-        digests.selectExpr("*", f"{max_errors} - {carried} AS errors_left")
+        alone.selectExpr("*", f"{max_errors} - {carried} AS errors_left")
         .selectExpr(
-            "* EXCEPT (stopped, seen, last_poll)",
+            "* EXCEPT (stopped, seen, last_poll, opening_errors, closing_marks, errors_left)",
             f"stopped OR {gives_up} AS stopped",
             f"IF({gives_up}, errors_left, seen) AS seen",
             f"IF({gives_up}, opening_errors[errors_left - 1], last_poll) AS last_poll",
         )
-        .selectExpr("*", f"count_if(stopped) OVER ({_BY_BLOCK}) - int(stopped) AS earlier_stops")
-        .where("earlier_stops = 0")
+        .selectExpr("*", f"count_if(stopped) OVER ({_EARLIER_BLOCKS}) = 0 AS reached")
     )
 
 
-def follow_jobs(statuses: DataFrame, max_errors: int = MAX_ERRORS) -> DataFrame:
+def _outcome(state: str) -> str:
+    """The outcome of a job whose stop row is ``last_poll`` and reports ``state``."""
+    reported = mapped(state, STATE_OUTCOMES, otherwise="'BAD_RESPONSE'")
+    return f"IF(last_poll.mark = 'x', 'LOST_CONTACT', {reported})"
+
+
+def follow_jobs(statuses: DataFrame, max_errors: int = MAX_ERRORS, **minima: str) -> DataFrame:
     """One row per job with everything the client learned up to and including its stop row.
 
     * how it ended: ``outcome`` and ``exit_code`` (``OPEN`` and null without a stop row);
@@ -103,32 +104,38 @@ def follow_jobs(statuses: DataFrame, max_errors: int = MAX_ERRORS) -> DataFrame:
     * its times on the client's clock: ``submitted_at``, ``started_at``, ``ended_at``,
       ``last_seen_at``, ``wait_seconds``, ``run_seconds``; and the number of ``polls``.
 
-    No task sees more of a job than one block of polls or one digest per block.
+    Each of ``minima`` adds, in the same pass, the smallest value of an expression over all of the
+    job's polls, those after the stop row included.
     """
-    if max_errors < 1:
-        raise ValueError("max_errors must be at least 1")
+    smallest = {
+        "report": "IF(mark = '!', struct(seq, state, app_id, app_state, app_diagnostic), NULL)",
+        **{
+            name: f"IF({value} IS NULL, NULL, struct(seq, {value} AS value))"
+            for name, value in _FIRST_FACTS.items()
+        },
+        **minima,
+    }
+    blocks = _blocks(statuses, [], [f"min({value}) AS {name}" for name, value in smallest.items()])
     jobs = (
-        _followed_blocks(_block_digests(statuses, max_errors), max_errors)
+        _digests(blocks, max_errors)
         .groupBy("batch_id")
         .agg(
             *exprs(
                 "bool_or(stopped) AS stopped",
-                "sum(seen) AS polls",
-                "max(last_poll) AS last_poll",
-                *(f"min({name}) AS {name}" for name in ["first_poll", "report", *_FIRST_FACTS]),
+                "sum(seen) FILTER (WHERE reached) AS polls",
+                "max(last_poll) FILTER (WHERE reached) AS last_poll",
+                *(f"min({name}) AS {name}" for name in ["first_poll", *smallest]),
             )
         )
         .selectExpr(
             f"* EXCEPT (report, {', '.join(_FIRST_FACTS)})",
             "IF(report.seq = last_poll.seq, report, NULL) AS report",
-            *(f"IF({name}.seq <= last_poll.seq, {name}.value, NULL) {name}" for name in _FIRST_FACTS),
+            *(f"IF({fact}.seq <= last_poll.seq, {fact}.value, NULL) AS {fact}" for fact in _FIRST_FACTS),
         )
     )
-    reported_outcome = mapped("report.state", STATE_OUTCOMES, otherwise="'BAD_RESPONSE'")
     return jobs.selectExpr(
         "batch_id",
-        f"""CASE WHEN NOT stopped THEN 'OPEN' WHEN report IS NULL THEN 'LOST_CONTACT'
-                 ELSE {reported_outcome} END AS outcome""",
+        f"IF(stopped, {_outcome('report.state')}, 'OPEN') AS outcome",
         f"{mapped('outcome', EXIT_CODES)} AS exit_code",
         "IF(stopped, last_poll.seq, NULL) AS stop_seq",
         "report.state AS final_state",
@@ -142,6 +149,7 @@ def follow_jobs(statuses: DataFrame, max_errors: int = MAX_ERRORS) -> DataFrame:
         f"{elapsed('submitted_at', 'started_at')} AS wait_seconds",
         f"{elapsed('started_at', 'ended_at')} AS run_seconds",
         "polls",
+        *minima,
     )
 
 
@@ -161,22 +169,70 @@ def job_outcomes(
     )
 
 
-def state_transitions(
-    statuses: DataFrame, max_errors: int = MAX_ERRORS, jobs: DataFrame | None = None
-) -> DataFrame:
-    """One row ``(batch_id, seq, observed_at, from_state, to_state)`` per change the client saw.
+def job_events(statuses: DataFrame, max_errors: int = MAX_ERRORS) -> DataFrame:
+    """What the client reported: ``(batch_id, seq, observed_at, from_state, to_state, outcome)``.
 
-    The answer to the submit call only sets the first known state, and polls without a state are
-    skipped. Pass ``jobs`` to reuse a stored result of :func:`follow_jobs`.
+    A row is either a change of state or the job's outcome. The answer to the submit call only
+    sets the first known state, and polls without a state are skipped.
     """
-    jobs = follow_jobs(statuses, max_errors) if jobs is None else jobs
-    changes = (
-        in_poll_order(statuses.where("state IS NOT NULL"), "observed_at", "state AS to_state")
-        .scan(from_state=previous("to_state"))
-        .where("seq > 0 AND NOT from_state <=> to_state")
+    blocks = _blocks(statuses, ["state"])
+    stated = "filter(polls, poll -> poll.state IS NOT NULL)"
+    closed = blocks.selectExpr("*", f"try_element_at({stated}, -1).state AS closing_state")
+    progress = _digests(closed, max_errors).selectExpr(
+        "batch_id",
+        "block",
+        "reached AND stopped AS stopped",
+        "IF(reached, last_poll, NULL) AS last_poll",
+        f"last(closing_state, true) OVER ({_EARLIER_BLOCKS}) AS known_state",
     )
+    before = "coalesce(get(stated, i - 1).state, known_state)"
+    changes = f"""transform(stated, (poll, i) -> IF(
+        NOT poll.state <=> {before} AND poll.seq > 0 AND poll.seq <= last_poll.seq,
+        struct(poll.seq, poll.observed_at, {before} AS from_state, poll.state AS to_state,
+               string(NULL) AS outcome),
+        NULL))"""
+    ending = f"""IF(
+        stopped,
+        struct(last_poll.seq, last_poll.observed_at, string(NULL) AS from_state,
+               string(NULL) AS to_state, {_outcome("last_poll.state")} AS outcome),
+        NULL)"""
+    # An outer join adds no filter to either side, so both read one and the same shuffle.
     return (
-        skew_join(changes, jobs.selectExpr("batch_id", "stop_seq"), "batch_id", how="left")
-        .where("stop_seq IS NULL OR seq <= stop_seq")
-        .selectExpr("batch_id", "seq", "observed_at", "from_state", "to_state")
+        blocks.selectExpr("batch_id", "block", f"{stated} AS stated")
+        .join(progress, ["batch_id", "block"], "left")
+        .selectExpr("batch_id", f"inline(array_compact(concat({changes}, array({ending}))))")
+    )
+
+
+def state_transitions(statuses: DataFrame, max_errors: int = MAX_ERRORS) -> DataFrame:
+    """One row ``(batch_id, seq, from_state, to_state)`` per change that the client saw."""
+    changes = job_events(statuses, max_errors).where("outcome IS NULL")
+    return changes.selectExpr("batch_id", "seq", "from_state", "to_state")
+
+
+def poll_audit(statuses: DataFrame, max_errors: int = MAX_ERRORS) -> DataFrame:
+    """For each job, the number of its distinct ``polls`` and counts of what is amiss with them."""
+    stepped_back = "filter(polls, (poll, i) -> poll.observed_at < get(polls, i - 1).observed_at)"
+    blocks = _blocks(statuses, ["id != batch_id AS wrong_id"], ["count(*) AS stored"]).selectExpr(
+        "*",
+        "size(polls) AS size",
+        "element_at(polls, -1) AS closing_poll",
+        f"size({stepped_back}) AS reversals",
+        "size(filter(polls, poll -> poll.wrong_id)) AS wrong_ids",
+    )
+    opens_early = f"first_poll.observed_at < lag(closing_poll.observed_at) OVER ({_BY_BLOCK})"
+    return (
+        _digests(blocks, max_errors)
+        .selectExpr("*", f"{opens_early} AS opens_early")
+        .groupBy("batch_id")
+        .agg(
+            *exprs(
+                "sum(size) AS polls",
+                "sum(stored - size) AS repeats",
+                "max(closing_poll.seq) - sum(size) + 1 AS missing_seqs",
+                "sum(reversals) + count_if(opens_early) AS clock_reversals",
+                "sum(wrong_ids) AS wrong_ids",
+                "sum(size - IF(reached, seen, 0)) AS after_stop",
+            )
+        )
     )

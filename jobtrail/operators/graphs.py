@@ -1,15 +1,19 @@
 """Iterative graph computations.
 
 Every step is a join and an aggregation that combines before the shuffle, so a node with very many
-neighbours is shared among tasks. Each state is written to the shared folder, so losing an
-executor costs at most one step.
+neighbours is shared among tasks. States are written to the shared folder, so losing an
+executor costs only the steps since the last write.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
-from jobtrail.functions.sql import exprs
+from jobtrail.functions.sql import doubles, exprs
 from jobtrail.operators.joins import skew_join, tiled_join, with_group_totals
-from jobtrail.sources.workspace import Generations
+from jobtrail.sources.workspace import Generations, materialize
+
+_STEPS_PER_WRITE = 5
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -88,6 +92,28 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     return paths
 
 
+def _walks(nodes: DataFrame, moves: DataFrame, steps: int) -> DataFrame:
+    """``(node, length, mass)``: what arrives at each node after so many steps, if all start with 1.
+
+    ``moves`` holds ``(node, target, gain, share)``: each edge with a gain of one step, and for
+    each node a move onto itself without gain, which keeps the row that the others extend.
+    """
+    stretches = [nodes.selectExpr("node", "0 AS length", "1D AS mass")]
+    for done in range(0, steps, _STEPS_PER_WRITE):
+        walks = stretches[-1].where(f"length = {done}")
+        if walks.isEmpty():
+            break
+        for length in range(done, min(done + _STEPS_PER_WRITE, steps)):
+            tips = walks.selectExpr("*", f"length = {length} AS is_tip")
+            walks = (
+                skew_join(tips, moves.selectExpr("*", "true AS is_tip"), "node", "is_tip", how="left")
+                .groupBy(*exprs("nvl(target, node) AS node", "length + nvl(gain, 0) AS length"))
+                .agg(*exprs("sum(mass * nvl(share, 1)) AS mass"))
+            )
+        stretches.append(materialize(walks.where(f"length > {done}")))
+    return reduce(DataFrame.union, stretches)
+
+
 def page_rank(
     nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
@@ -95,31 +121,30 @@ def page_rank(
 
     ``edges`` must be distinct. A node without outgoing edges shares its score among all nodes, so
     the scores add up to 1.
+
+    The result is that of the usual power iteration, which gives every node an even share in each
+    iteration and then passes it along. Here the passing is done once, for a share of 1, and the
+    true shares are multiplied in afterwards. So no step waits for a total over all nodes, and each
+    touches only the nodes that a walk of its length still reaches.
     """
-    spark = nodes.sparkSession
-    edges, _ = Generations(spark, "rank-edges").save(edges)
-    ends = edges.selectExpr("stack(2, source, 1, 0, target, 0, 1) AS (node, leaves, enters)")
-    degrees = (
+    edges = materialize(edges)
+    degrees = materialize(
         nodes.selectExpr("node", "0 AS leaves", "0 AS enters")
-        .union(ends)
+        .union(edges.selectExpr("stack(2, source, 1, 0, target, 0, 1)"))
         .groupBy("node")
         .agg(*exprs("sum(leaves) AS out_degree", "sum(enters) AS in_degree"))
     )
-    states = Generations(spark, "rank")
-    state, count = states.save(degrees.selectExpr("*", "0D AS received"))
-    # A score is what the node received along edges plus a share that is the same for all.
-    even_share = 1 / max(count, 1)
-    for _ in range(iterations if count else 0):
-        offers = state.where("out_degree > 0").selectExpr(
-            "node AS source", f"{damping}D * (received + {even_share!r}D) / out_degree AS received"
-        )
-        flows = skew_join(edges, offers, "source").selectExpr("target AS node", "received")
-        gathered = (
-            state.selectExpr("node", "out_degree", "in_degree", "0D AS received")
-            .unionByName(flows, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(*exprs(*(f"sum({name}) AS {name}" for name in state.columns[1:])))
-        )
-        state, passed_on = states.save(gathered, "sum(received)")
-        even_share = (1 - passed_on) / count
-    return state.selectExpr("* EXCEPT (received)", f"received + {even_share!r}D AS score")
+    moves = materialize(
+        skew_join(edges.withColumnRenamed("source", "node"), degrees, "node")
+        .selectExpr("node", "target", "1 AS gain", f"{float(damping)}D / out_degree AS share")
+        .union(degrees.selectExpr("node", "node", "0", "1D"))
+    )
+    walks = _walks(degrees, moves, iterations)
+    # One total per length of walk. What walks no longer carry is the next even share.
+    carried = dict(walks.groupBy("length").sum("mass").collect())
+    shares = []
+    for _ in range(iterations + 1):
+        passed_on = sum(share * carried.get(age, 0) for age, share in enumerate(shares, start=1))
+        shares.insert(0, (1 - passed_on) / carried.get(0, 1))
+    scores = walks.groupBy("node").agg(*exprs(f"sum(mass * {doubles(shares)}[length]) AS score"))
+    return degrees.join(scores, "node")

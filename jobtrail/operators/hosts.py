@@ -9,24 +9,28 @@ LAYERS = ("sys_props", "env_vars", "conf_file")
 DEFAULT_SERVER_URL = "http://localhost:10099"
 
 
-def winning_value(field: str) -> str:
-    """The first layer's value that is not null, even if it is empty."""
-    return f"coalesce({', '.join(f'{layer}.{field}' for layer in LAYERS)})"
-
-
-def winning_layer(field: str) -> str:
-    """The name of the layer that supplies a setting, or ``default``."""
-    branches = " ".join(f"WHEN {layer}.{field} IS NOT NULL THEN '{layer}'" for layer in LAYERS)
-    return f"CASE {branches} ELSE 'default' END"
+def _layered(field: str) -> str:
+    return ", ".join(f"{layer}.{field}" for layer in LAYERS)
 
 
 def resolve_hosts(host_settings: DataFrame) -> DataFrame:
-    """One row ``(host_id, host_name, api_url, url_source, history_url)`` per machine."""
-    server_url = f"coalesce({winning_value('server_url')}, '{DEFAULT_SERVER_URL}')"
+    """One row per machine with its ``api_url``, ``username`` and ``history_url``.
+
+    The first layer with a value that is not null wins, even if the value is empty. ``url_source``
+    names that layer for the server, and ``shadowed`` lists the fields on which layers disagree.
+    """
+    server_url = f"coalesce({_layered('server_url')}, '{DEFAULT_SERVER_URL}')"
+    sources = " ".join(f"WHEN {layer}.server_url IS NOT NULL THEN '{layer}'" for layer in LAYERS)
+    disputed = ", ".join(
+        f"IF(least({_layered(field)}) != greatest({_layered(field)}), '{field}', NULL)"
+        for field in ("server_url", "username", "history_url")
+    )
     return host_settings.selectExpr(
         "host_id",
         "host_name",
         f"{api_url(server_url)} AS api_url",
-        f"{winning_layer('server_url')} AS url_source",
-        f"{winning_value('history_url')} AS history_url",
+        f"CASE {sources} ELSE 'default' END AS url_source",
+        f"coalesce({_layered('username')}) AS username",
+        f"coalesce({_layered('history_url')}) AS history_url",
+        f"array_compact(array({disputed})) AS shadowed",
     )

@@ -21,6 +21,11 @@ def skew_join(rows: DataFrame, facts: DataFrame, *keys: str, how: str = "inner")
     return left.join(right, F.expr("_join_key = _fact_key"), how).drop("_join_key", "_fact_key")
 
 
+def rows_of(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """The ``rows`` whose keys occur in ``wanted``. A key may be hot on either side."""
+    return skew_join(rows, wanted.select(*keys).distinct(), *keys, how="left_semi")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, *keys: str, tile_rows: int = 1024) -> DataFrame:
     """An inner join for keys that may have many rows on both sides.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from jobtrail.functions.documents import answered_ok, json_object
 from jobtrail.functions.sql import computed_once, exprs
-from jobtrail.operators.joins import skew_join
+from jobtrail.operators.joins import rows_of
 from jobtrail.operators.ordered import OrderedGroups, highest
 
 # The members of a log page as the server sends them, and the number of lines on a full page.
@@ -44,8 +44,10 @@ def log_lines(log_pages: DataFrame) -> DataFrame:
 
     Lines are grouped by job and number, so one huge log spreads over all tasks.
     """
+    # A later join would add this filter to only some readers, which could then not share a shuffle.
     return (
         fetched_lines(log_pages)
+        .where("batch_id IS NOT NULL AND line_no IS NOT NULL")
         .groupBy("batch_id", "line_no")
         .agg(
             *exprs(
@@ -57,32 +59,32 @@ def log_lines(log_pages: DataFrame) -> DataFrame:
 
 def log_lines_of(log_pages: DataFrame, jobs: DataFrame) -> DataFrame:
     """:func:`log_lines` of the given jobs only. The pages of other jobs are never decoded."""
-    return log_lines(skew_join(log_pages, jobs.selectExpr("batch_id"), "batch_id", how="left_semi"))
+    return log_lines(rows_of(log_pages, jobs, "batch_id"))
 
 
-def log_holes(log_pages: DataFrame) -> DataFrame:
+def holes_between(spans: OrderedGroups) -> DataFrame:
     """The ranges of absent line numbers: ``(batch_id, hole_start, hole_end)``, the end excluded.
 
-    They follow from where pages start and end, so no line is unpacked or shuffled.
+    ``spans`` say where pages start and end (``to_offset`` is null for an empty one), in the order
+    of ``from_offset``. No line needs to be unpacked or shuffled for this.
     """
-    spans = (
-        decode_pages(log_pages)
-        .where("size(lines) > 0")
-        .selectExpr("batch_id", "from_offset", "from_offset + size(lines) AS to_offset")
-    )
     return (
-        OrderedGroups.by_number(spans, ["batch_id"], "from_offset", "to_offset", distinct=True)
-        .scan(reach=highest("to_offset"))
+        spans.scan(reach=highest("to_offset"))
+        .where("to_offset IS NOT NULL AND from_offset > coalesce(reach, 0)")
         .selectExpr("batch_id", "coalesce(reach, 0) AS hole_start", "from_offset AS hole_end")
-        .where("hole_start < hole_end")
     )
 
 
 def assemble_logs(log_pages: DataFrame) -> DataFrame:
     """Each job's lines, once each, with the number of lines ``missing_before`` every one."""
-    holes = log_holes(log_pages).selectExpr(
-        "batch_id", "hole_end AS line_no", "hole_end - hole_start AS missing"
+    spans = (
+        decode_pages(log_pages)
+        .where("size(lines) > 0")
+        .selectExpr("batch_id", "from_offset", "from_offset + size(lines) AS to_offset")
     )
+    holes = holes_between(
+        OrderedGroups.by_number(spans, ["batch_id"], "from_offset", "to_offset", distinct=True)
+    ).selectExpr("batch_id", "hole_end AS line_no", "hole_end - hole_start AS missing")
     return (
         log_lines(log_pages)
         .join(holes, ["batch_id", "line_no"], "left")

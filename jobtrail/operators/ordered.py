@@ -125,6 +125,10 @@ class OrderedGroups:
         """Order by a timestamp, then by ``ties``."""
         return cls(rows, keys, [time, *ties], period_number(time, slice_seconds(rows.sparkSession)))
 
+    def rows(self) -> DataFrame:
+        """The rows as they were given, read from the same shuffle instead of computed again."""
+        return self._rows.selectExpr(*self._columns)
+
     def scan(self, **columns: Running) -> DataFrame:
         """The rows with one more column for each running aggregate."""
         local, summaries, inherited, merged = [], [], [], []
@@ -194,13 +198,7 @@ class OrderedGroups:
         )
 
 
-def as_of(
-    probes: DataFrame,
-    facts: DataFrame,
-    keys: Sequence[str],
-    best: Running,
-    strictly_before: bool = False,
-) -> DataFrame:
+def as_of(probes: DataFrame, facts: DataFrame, keys: Sequence[str], best: Running) -> DataFrame:
     """Give each probe, as ``found``, the best fact of its group known at the probe's time.
 
     Both sides have ``keys`` and a timestamp ``at``. ``facts`` also has a column ``fact``, and
@@ -210,8 +208,7 @@ def as_of(
     timeline = probes.selectExpr("*", "true AS _probe").unionByName(
         facts.selectExpr(*keys, "at", "fact", "false AS _probe"), allowMissingColumns=True
     )
-    tie = "NOT _probe" if strictly_before else "_probe"
-    scanned = OrderedGroups.by_time(timeline, keys, "at", tie).scan(found=best)
+    scanned = OrderedGroups.by_time(timeline, keys, "at", "_probe").scan(found=best)
     return scanned.where("_probe").drop("_probe", "fact")
 
 

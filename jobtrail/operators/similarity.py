@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 from jobtrail.functions.sql import exprs
 from jobtrail.functions.text import fingerprint
 from jobtrail.operators.joins import skew_join, tiled_join, with_group_totals
+from jobtrail.operators.ordered import top_rows
 from jobtrail.sources.workspace import materialize
 
 _SET_KEY = f"{fingerprint('to_json(sort_array(members))')} AS set_key"
 
 # How many leading members two sets must share to meet in a bucket, from loose to strict.
 _BUCKET_DEPTHS = (1, 2, 3, 4, 6, 8, 11, 15, 20, 28)
+_SKETCH_SIZE = 512
 
 
 def _jaccard(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -99,29 +101,25 @@ def _earlier_neighbours(sets: DataFrame, trees: int) -> DataFrame:
     ).selectExpr(
         "* EXCEPT (members)", "sort_array(transform(members, m -> xxhash64(tree, m))) AS ranked"
     )
-    buckets = materialize(
-        shuffled.selectExpr("*", f"explode(array(0, {str(_BUCKET_DEPTHS)[1:-1]})) AS depth")
+    depths = ", ".join(map(str, (0, *_BUCKET_DEPTHS)))
+    buckets = (
+        shuffled.selectExpr("*", f"explode(array({depths})) AS depth")
         .where("depth <= size(ranked) AND (depth > 0 OR tree = 1)")
-        .selectExpr("set_key", "earliest.at", "tree", "depth", "xxhash64(slice(ranked, 1, depth)) bucket")
+        .selectExpr("* EXCEPT (ranked)", "xxhash64(slice(ranked, 1, depth)) AS bucket")
     )
     return (
-        with_group_totals(buckets, "bucket", "min(struct(at, set_key)) AS leader")
-        .where("leader.at < at")
+        with_group_totals(buckets, "bucket", "min(struct(earliest, set_key)) AS leader")
+        .where("leader.earliest.at < earliest.at")
         .groupBy("set_key", "tree")
-        .agg(*exprs("max_by(leader.set_key, depth) AS other_key"))
-        .selectExpr("set_key", "other_key")
+        .agg(*exprs("max_by(leader, depth) AS leader"))
+        .selectExpr("set_key", "leader.set_key AS other_key", "leader.earliest.id AS other_id")
         .distinct()
     )
 
 
-def nearest_earlier(items: DataFrame, trees: int = 24) -> DataFrame:
-    """``(id, match_id, similarity)``: for each item, a similar one with a strictly earlier ``at``.
-
-    ``items`` has a unique ``id``, ``at`` and ``members``, a non-empty list without repeats. The
-    similarity is exact. The match is the best one if an earlier set is equal, and otherwise close
-    to the best with a probability that grows with ``trees``. The work is linear in the items.
-    """
-    items = materialize(items.selectExpr("id", "at", "members", _SET_KEY))
+def _nearest_by_sketch(items: DataFrame, trees: int) -> DataFrame:
+    """``(id, match_id)`` for ``(id, at, members)`` rows. Equal sets are searched for once."""
+    items = materialize(items.selectExpr("*", _SET_KEY))
     sets = materialize(
         items.groupBy("set_key").agg(
             *exprs("first(members) AS members", "min(struct(at, id)) AS earliest")
@@ -130,17 +128,40 @@ def nearest_earlier(items: DataFrame, trees: int = 24) -> DataFrame:
     best = (
         _jaccard(_earlier_neighbours(sets, trees), sets)
         .groupBy("set_key")
-        .agg(*exprs("max(struct(shared / either AS similarity, other_key)) AS best"))
-        .selectExpr("set_key", "best.*")
+        .agg(*exprs("max(struct(shared / either, other_id)).other_id AS nearest"))
     )
-    named = skew_join(best, sets.selectExpr("set_key AS other_key", "earliest.id near"), "other_key")
-    matches = sets.selectExpr("set_key", "earliest").join(named, "set_key", "left")
+    matches = sets.selectExpr("set_key", "earliest").join(best, "set_key", "left")
     return (
         skew_join(items.drop("members"), matches, "set_key")
-        .selectExpr(
-            "id",
-            "IF(earliest.at < at, earliest.id, near) AS match_id",
-            "IF(earliest.at < at, 1D, similarity) AS similarity",
-        )
+        .selectExpr("id", "IF(earliest.at < at, earliest.id, nearest) AS match_id")
         .where("match_id IS NOT NULL")
     )
+
+
+def nearest_earlier(items: DataFrame, memberships: DataFrame, trees: int = 24) -> DataFrame:
+    """``(id, match_id, similarity)``: for each set, a similar one with a strictly earlier ``at``.
+
+    ``items`` has each ``id`` with its ``at``, and ``memberships`` the distinct ``(id, member)``
+    rows, a member being a 64-bit hash. The match is close to the best one with a probability that
+    grows with ``trees``, for work that is linear in the sets.
+
+    The search sees a set as a sketch of its highest hashes, which for all but huge sets is the
+    whole set. The similarity is then counted exactly, over all members.
+    """
+    memberships = materialize(memberships)
+    sketches = (
+        top_rows(memberships, ["id"], "member", _SKETCH_SIZE)
+        .groupBy("id")
+        .agg(*exprs("collect_list(member) AS members"))
+    )
+    pairs = materialize(_nearest_by_sketch(sketches.join(items, "id"), trees))
+    theirs = memberships.withColumnRenamed("id", "match_id").selectExpr("*", "true AS is_shared")
+    counted = (
+        skew_join(skew_join(memberships, pairs, "id"), theirs, "match_id", "member", how="left")
+        .groupBy("id", "match_id")
+        .agg(*exprs("count(*) AS size", "count(is_shared) AS shared"))
+    )
+    their_sizes = theirs.groupBy("match_id").agg(*exprs("count(*) AS their_size"))
+    return skew_join(counted, their_sizes, "match_id").selectExpr(
+        "id", "match_id", "shared / (size + their_size - shared) AS similarity"
+    )

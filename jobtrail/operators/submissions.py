@@ -5,7 +5,7 @@ from string import ascii_lowercase
 
 from pyspark.sql import DataFrame
 
-from jobtrail.functions.settings import last_per_key
+from jobtrail.functions.settings import as_text, last_per_key
 from jobtrail.functions.sql import computed_once, exprs, mapped
 from jobtrail.functions.text import trimmed
 
@@ -195,6 +195,25 @@ def explode_dependencies(submissions: DataFrame) -> DataFrame:
     return submissions.selectExpr("submission_id", f"inline({DEPENDENCIES})")
 
 
+def canonical_commands(submissions: DataFrame) -> DataFrame:
+    """``(submission_id, argv)``: a tidy command line that sends the same request as each valid one.
+
+    Options come in a fixed order and once each, settings as ``--conf`` sorted by key, and no token
+    is left that the client would drop.
+    """
+    scalars = [
+        f"IF({SCALAR_OPTIONS[option]} != '', array('{option}', {SCALAR_OPTIONS[option]}), array())"
+        for option in ("--name", "--class", "--proxy-user", "--queue")
+    ]
+    settings = f"flatten(transform({as_text('conf')}, setting -> array('--conf', setting)))"
+    lists = [
+        f"IF(size({field}) > 0, array('{option}', array_join({field}, ',')), array())"
+        for option, field in LIST_OPTIONS.items()
+    ]
+    argv = f"concat({', '.join([*scalars, settings, *lists])}, array(resource), args)"
+    return submissions.where("action = 'submit'").selectExpr("submission_id", f"{argv} AS argv")
+
+
 def latest_by_name(submits: DataFrame, **columns: str) -> DataFrame:
     """One row per non-empty ``name``, with ``columns`` computed from its latest submission."""
     fields = ", ".join(f"{expression} AS {name}" for name, expression in columns.items())

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobtrail.functions.documents import answered_ok
 from jobtrail.functions.links import history_link
-from jobtrail.functions.sql import exprs
+from jobtrail.functions.sql import exprs, one_of
 from jobtrail.functions.times import seconds_between
-from jobtrail.operators import calls, requests, statuses
-from jobtrail.operators.joins import skew_join
+from jobtrail.operators import calls, following, requests, statuses
+from jobtrail.operators.joins import rows_of, skew_join
 from jobtrail.operators.ordered import as_of, highest
 from jobtrail.plans.records import Records
 from jobtrail.sources.outputs import Outputs
@@ -101,7 +102,7 @@ def kill_latency(spark: SparkSession, input_dir: str) -> DataFrame:
             "submission_id", "kill_batch_id AS batch_id", "invoked_at AS at"
         )
     )
-    their_polls = skew_join(records.polls, kills.select("batch_id"), "batch_id", how="left_semi")
+    their_polls = rows_of(records.polls, kills, "batch_id")
     polls = materialize(
         statuses.decode_statuses(their_polls).selectExpr(
             "batch_id", "seq", "observed_at AS at", "state", "is_terminal"
@@ -131,34 +132,35 @@ def abandoned_job_fates(spark: SparkSession, input_dir: str) -> DataFrame:
     The evidence is the earliest terminal state in any of the job's polls or status lookups.
     """
     records = Records(spark, input_dir)
-    abandoned = materialize(
-        records.jobs.where("outcome IN ('LOST_CONTACT', 'BAD_RESPONSE', 'OPEN')").selectExpr(
-            "batch_id", "outcome"
-        )
-    )
-    their_polls = skew_join(records.polls, abandoned.select("batch_id"), "batch_id", how="left_semi")
-    polls = statuses.decode_statuses(their_polls).selectExpr(
-        "batch_id", "observed_at", "false AS is_lookup", "seq AS number", "state"
+    jobs = following.follow_jobs(
+        records.statuses,
+        polled="IF(is_terminal, struct(observed_at, seq AS number, state), NULL)",
     )
-    lookups = records.answered.where("action = 'status'").selectExpr(
-        "status_batch_id", "answered_at", "true", "submission_id", "state"
-    )
-    evidence = (
-        polls.union(lookups)
-        .groupBy("batch_id")
+    lookups = (
+        records.answered.where("action = 'status'")
+        .groupBy(*exprs("status_batch_id AS batch_id"))
         .agg(
             *exprs(
-                f"""min(struct(observed_at, is_lookup, number, state))
-                    FILTER (WHERE state IN {statuses.TERMINAL_STATES}) AS sighting""",
-                "count_if(is_lookup) AS lookups",
+                "count(*) AS lookups",
+                f"""min(struct(answered_at AS observed_at, submission_id AS number, state))
+                    FILTER (WHERE {one_of("state", statuses.TERMINAL_STATES)}) AS looked_up""",
             )
         )
     )
-    return abandoned.join(evidence, "batch_id", "left").selectExpr(
+    abandoned = (
+        jobs.where("outcome IN ('LOST_CONTACT', 'BAD_RESPONSE', 'OPEN')")
+        .join(lookups, "batch_id", "left")
+        .selectExpr(
+            "*",
+            "polled IS NULL OR looked_up.observed_at < polled.observed_at AS by_lookup",
+            "IF(by_lookup, looked_up, polled) AS sighting",
+        )
+    )
+    return abandoned.selectExpr(
         "batch_id",
         "outcome",
         "sighting.state AS real_state",
-        "CASE sighting.is_lookup WHEN true THEN 'lookup' WHEN false THEN 'poll' END AS source",
+        "IF(sighting IS NULL, NULL, IF(by_lookup, 'lookup', 'poll')) AS source",
         "sighting.observed_at AS seen_at",
         "coalesce(lookups, 0) AS lookups",
     )
@@ -167,3 +169,52 @@ def abandoned_job_fates(spark: SparkSession, input_dir: str) -> DataFrame:
 def job_origins(spark: SparkSession, input_dir: str) -> DataFrame:
     """Trace each job back to the command, login and queue that started it."""
     return Records(spark, input_dir).origins()
+
+
+def stale_status_lookups(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Status lookups that were told a job is still going after a poll had already seen it end.
+
+    Scripts that wait on such an answer hang. ``stale_seconds`` runs from the job's earliest
+    terminal poll to the lookup's command.
+    """
+    records = Records(spark, input_dir)
+    ends = (
+        records.statuses.where("is_terminal")
+        .groupBy("batch_id")
+        .agg(*exprs("min(struct(observed_at, seq, state)) AS ending"))
+    )
+    told_running = records.answered.where(
+        f"action = 'status' AND NOT {one_of('state', statuses.TERMINAL_STATES)}"
+    ).selectExpr("submission_id", "status_batch_id AS batch_id", "invoked_at", "state")
+    return (
+        skew_join(told_running, ends, "batch_id")
+        .where("ending.observed_at < invoked_at")
+        .selectExpr(
+            "submission_id",
+            "batch_id",
+            "state AS told_state",
+            "ending.state AS polled_state",
+            f"{seconds_between('ending.observed_at', 'invoked_at')} AS stale_seconds",
+        )
+    )
+
+
+def host_settings_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each machine's effective connection settings, beside how the calls made from it fared.
+
+    ``shadowed`` lists the settings for which a weaker layer holds another value than the one in
+    force, the usual reason why editing the settings file seems to do nothing.
+    """
+    records = Records(spark, input_dir)
+    traffic = (
+        records.answered.where("action NOT IN ('help', 'reject')")
+        .groupBy("host_id")
+        .agg(
+            *exprs(
+                "count(*) AS calls",
+                f"count_if(answered_at IS NOT NULL AND NOT {answered_ok()}) AS failed_calls",
+                "max(invoked_at) AS last_call_at",
+            )
+        )
+    )
+    return records.hosts.join(traffic, "host_id", "left").fillna(0, ["calls", "failed_calls"])

@@ -11,7 +11,8 @@ from jobtrail.operators import calls, following, requests
 from jobtrail.operators.ordered import OrderedGroups, slice_seconds, total
 from jobtrail.plans.records import Records
 from jobtrail.sources.outputs import Outputs, side_by_side
-from jobtrail.sources.workspace import materialize
+
+_AFTER_ALL_TIME = 2**63 - 1
 
 
 def _write_requests(outputs: Outputs, submissions: DataFrame) -> DataFrame:
@@ -54,19 +55,18 @@ def submit_and_follow(
     """
     records = Records(spark, input_dir)
     outputs = Outputs.of(spark, "submit_and_follow", input_dir, output_dir)
-    answered, statuses, lines, hosts = records.answered, records.statuses, records.lines, records.hosts
-
-    def write_progress() -> tuple[DataFrame, DataFrame]:
-        jobs = outputs.table("job_outcomes", following.job_outcomes(statuses).drop("history_link"))
-        changes = following.state_transitions(statuses, jobs=jobs)
-        return jobs, outputs.table("state_changes", changes)
-
-    (jobs, changes), stored_lines, _ = side_by_side(
+    answered, hosts = records.answered, records.hosts
+    progress = {
+        "job_outcomes": following.job_outcomes(records.statuses).drop("history_link"),
+        "state_changes": following.state_transitions(records.statuses),
+        "log_lines": records.lines,
+    }
+    stored, _ = side_by_side(
         spark,
-        write_progress,
-        lambda: outputs.table("log_lines", lines),
+        lambda: outputs.tables(progress),
         lambda: _write_requests(outputs, records.submissions),
     )
+    jobs, changes, stored_lines = stored.values()
     counts = (
         changes.selectExpr("batch_id", "true AS is_change")
         .union(stored_lines.selectExpr("batch_id", "false"))
@@ -105,25 +105,23 @@ def job_transcripts(
     """
     records = Records(spark, input_dir)
     outputs = Outputs.of(spark, "job_transcripts", input_dir, output_dir)
-    jobs = materialize(records.jobs.selectExpr("batch_id", "outcome", "stop_seq", "ended_at"))
-    changes = following.state_transitions(records.statuses, jobs=jobs).selectExpr(
+    change = "concat('[Status] ', coalesce(from_state, 'null'), ' -> ', to_state)"
+    events = following.job_events(records.statuses).selectExpr(
         "batch_id",
-        "'status' AS kind",
+        "IF(outcome IS NULL, 'status', 'outcome') AS kind",
         "observed_at AS shown_at",
         "seq AS number",
-        "concat('[Status] ', coalesce(from_state, 'null'), ' -> ', to_state) AS text",
+        f"coalesce(outcome, {change}) AS text",
     )
     lines = records.lines.selectExpr(
         "batch_id", "'log'", "observed_at", "line_no", "coalesce(line, 'null')"
     )
-    endings = jobs.where("outcome != 'OPEN'").selectExpr(
-        "batch_id", "'outcome'", "ended_at", "stop_seq", "outcome"
-    )
+    time_slice = period_number("shown_at", slice_seconds(spark))
     in_order = OrderedGroups(
-        changes.union(lines).union(endings),
+        events.union(lines),
         keys=["batch_id"],
         order=["shown_at", "kind = 'log'", "number"],
-        slice_by=f"IF(kind = 'outcome', {2**62}, {period_number('shown_at', slice_seconds(spark))})",
+        slice_by=f"IF(kind = 'outcome', {_AFTER_ALL_TIME}, {time_slice})",
     )
     entries = in_order.scan(pos=total("1"))
     return outputs.table(

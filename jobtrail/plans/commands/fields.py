@@ -48,3 +48,8 @@ def effective_conf(spark: SparkSession, input_dir: str) -> DataFrame:
 def requested_resources(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each request's cores and memory as numbers, with the unreadable size settings flagged."""
     return requests.requested_resources(Records(spark, input_dir).submissions)
+
+
+def canonical_commands(spark: SparkSession, input_dir: str) -> DataFrame:
+    """A tidy command line for each valid submission, to resubmit it or to compare it by eye."""
+    return submissions.canonical_commands(Records(spark, input_dir).submissions)

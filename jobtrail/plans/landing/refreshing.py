@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobtrail.operators import landing
 from jobtrail.operators.following import follow_jobs
-from jobtrail.operators.joins import skew_join
+from jobtrail.operators.joins import rows_of
 from jobtrail.operators.statuses import decode_statuses
 from jobtrail.plans.records import Records
 from jobtrail.sources.folders import Folder
@@ -39,7 +39,7 @@ def stored_outcomes(polls: DataFrame) -> DataFrame:
 def touched_outcomes(polls: DataFrame, landing_lines: DataFrame) -> DataFrame:
     """New outcome rows for just the jobs that have a valid poll among the landing lines."""
     late = materialize(landing.loaded_records(landing.validate_lines(landing_lines), STATUS_POLLS))
-    touched = skew_join(polls, late.select("batch_id").distinct(), "batch_id", how="left_semi")
+    touched = rows_of(polls, late, "batch_id")
     return stored_outcomes(landing.merge_records(touched, late, STATUS_POLLS))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from jobtrail.functions.sql import exprs
 from jobtrail.operators import logs
 from jobtrail.operators.logs import PAGE_SIZE
+from jobtrail.operators.ordered import OrderedGroups
 from jobtrail.plans.records import Records
 from jobtrail.sources.outputs import Outputs
 
@@ -66,37 +67,35 @@ def log_fetch_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     ``refetched`` counts lines fetched more than once, and ``conflicts`` the line numbers on whose
     text the pages disagree.
     """
-    pages = Records(spark, input_dir).pages
-    fetches = (
-        logs.decode_pages(pages)
-        .selectExpr("batch_id", "fetch_seq", "kind", "size(lines) AS size", "row_count")
-        .distinct()
+    # Each page gives one row for itself and one per line, so that it is decoded only once.
+    entries = (
+        logs.decode_pages(Records(spark, input_dir).pages)
+        .selectExpr("*", "size(lines) AS size")
+        .selectExpr("*", "posexplode(array_prepend(lines, '')) AS (pos, line)")
+        .selectExpr(
+            "batch_id",
+            "IF(pos = 0, struct(fetch_seq, kind, size, row_count), NULL) AS page",
+            "IF(pos > 0, from_offset + pos - 1, NULL) AS line_no",
+            "xxhash64(line, line IS NULL) AS version",
+        )
+    )
+    return (
+        entries.groupBy("batch_id", "page", "line_no")
+        .agg(*exprs("min(version) != max(version) AS disputed"))
         .groupBy("batch_id")
         .agg(
             *exprs(
-                "count(*) AS pages",
-                "count_if(kind = 'fetch_error') AS failed",
-                "count_if(kind = 'malformed') AS malformed",
-                "count_if(kind = 'ok' AND size = 0) AS empty",
-                "count_if(row_count != size) AS miscounted",
-                "sum(size) AS fetched",
+                "count(page) AS pages",
+                "count_if(page.kind = 'fetch_error') AS failed",
+                "count_if(page.kind = 'malformed') AS malformed",
+                "count_if(page.kind = 'ok' AND page.size = 0) AS empty",
+                "count_if(page.row_count != page.size) AS miscounted",
+                "count(line_no) AS lines",
+                "sum(page.size) - count(line_no) AS refetched",
+                "count_if(disputed) AS conflicts",
             )
         )
     )
-    # Versions of a line are compared by a 64-bit hash, so that no text is shuffled.
-    version = "xxhash64(line, line IS NULL)"
-    lines = (
-        logs.fetched_lines(pages)
-        .groupBy("batch_id", "line_no")
-        .agg(*exprs(f"min({version}) != max({version}) AS disputed"))
-        .groupBy("batch_id")
-        .agg(*exprs("count(*) AS lines", "count_if(disputed) AS conflicts"))
-    )
-    return (
-        fetches.join(lines, "batch_id", "left")
-        .fillna(0)
-        .selectExpr("* EXCEPT (fetched, conflicts)", "fetched - lines AS refetched", "conflicts")
-    )
 
 
 def log_refetch_plan(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -104,11 +103,23 @@ def log_refetch_plan(spark: SparkSession, input_dir: str) -> DataFrame:
 
     A tail may be cut off if the job's last page is unusable or full. Nothing is fetched.
     """
-    pages = Records(spark, input_dir).pages
+    spans = (
+        logs.decode_pages(Records(spark, input_dir).pages)
+        .selectExpr("*", f"kind != 'ok' OR size(lines) = {PAGE_SIZE} AS may_go_on")
+        .groupBy("batch_id", "from_offset")
+        .agg(
+            *exprs(
+                "from_offset + nullif(max(size(lines)), 0) AS to_offset",
+                "max(fetch_seq) AS fetch_seq",
+                "max_by(may_go_on, fetch_seq) AS may_go_on",
+            )
+        )
+    )
+    in_order = OrderedGroups.by_number(spans, ["batch_id"], "from_offset")
     # A hole is cut in two steps, so that a huge one never becomes one huge list.
     stride = PAGE_SIZE * 10_000
     holes = (
-        logs.log_holes(pages)
+        logs.holes_between(in_order)
         .selectExpr("*", f"explode(sequence(hole_start, hole_end - 1, {stride})) AS start")
         .selectExpr("*", f"least(hole_end, start + {stride}) - 1 AS stop")
         .selectExpr("*", f"explode(sequence(start, stop, {PAGE_SIZE})) AS from_offset")
@@ -120,15 +131,10 @@ def log_refetch_plan(spark: SparkSession, input_dir: str) -> DataFrame:
         )
     )
     tails = (
-        logs.decode_pages(pages)
+        in_order.rows()
         .groupBy("batch_id")
-        .agg(
-            *exprs(
-                f"max_by(kind != 'ok' OR size(lines) = {PAGE_SIZE}, fetch_seq) AS may_go_on",
-                "max(IF(size(lines) > 0, from_offset + size(lines), 0)) AS from_offset",
-            )
-        )
+        .agg(*exprs("max_by(may_go_on, fetch_seq) AS may_go_on", "max(to_offset) AS reach"))
         .where("may_go_on")
-        .selectExpr("batch_id", "from_offset", f"{PAGE_SIZE} AS size", "'tail' AS reason")
+        .selectExpr("batch_id", "coalesce(reach, 0)", f"{PAGE_SIZE}", "'tail'")
     )
     return holes.union(tails)

@@ -100,12 +100,11 @@ def similar_past_failures(spark: SparkSession, input_dir: str) -> DataFrame:
     failed = materialize(
         records.jobs.where("outcome = 'FAILED'").selectExpr("batch_id", "ended_at AS at")
     )
-    profiles = (
+    templates = (
         logs.log_lines_of(records.pages, failed)
         .where("line IS NOT NULL")
-        .groupBy("batch_id")
-        .agg(*exprs(f"collect_set(xxhash64({template('line')})) AS members"))
-        .join(failed, "batch_id")
-        .withColumnRenamed("batch_id", "id")
+        .selectExpr("batch_id AS id", f"xxhash64({template('line')}) AS member")
+        .distinct()
     )
-    return similarity.nearest_earlier(profiles).withColumnRenamed("id", "batch_id")
+    matches = similarity.nearest_earlier(failed.withColumnRenamed("batch_id", "id"), templates)
+    return matches.withColumnRenamed("id", "batch_id")

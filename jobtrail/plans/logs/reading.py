@@ -91,10 +91,11 @@ def approx_noisy_messages(
         heads.selectExpr("message", "spark_partition_id() % 64 AS shard")
         .groupBy("shard")
         .agg(*exprs(f"approx_top_k_accumulate(message, {tracked}) AS sketch", "count(*) AS events"))
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(events) total_events")
-        .where("total_events > 0")
+        .groupBy(*exprs("shard >= 0 AS every_shard"))
+        .agg(*exprs(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(events) AS total"))
         .selectExpr(
-            f"inline(approx_top_k_estimate(sketch, {reported})) AS (message, events)", "total_events"
+            f"inline(approx_top_k_estimate(sketch, {reported})) AS (message, events)",
+            "total AS total_events",
         )
         .where(f"events >= {0.75 * min_share}D * total_events")
     )

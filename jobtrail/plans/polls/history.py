@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobtrail.functions.sql import exprs
 from jobtrail.operators import following, statuses
-from jobtrail.operators.ordered import previous
 from jobtrail.operators.statuses import MAX_ERRORS
 from jobtrail.plans.records import Records
 from jobtrail.sources.outputs import Outputs
@@ -42,8 +41,7 @@ def state_transitions(
     spark: SparkSession, input_dir: str, max_errors: int = MAX_ERRORS
 ) -> DataFrame:
     """Every change of state that the client saw while it followed each job."""
-    changes = following.state_transitions(Records(spark, input_dir).statuses, max_errors)
-    return changes.drop("observed_at")
+    return following.state_transitions(Records(spark, input_dir).statuses, max_errors)
 
 
 def compact_status_history(
@@ -65,47 +63,12 @@ def job_record_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     the stop row, and says whether the job has a command and log pages.
     """
     records = Records(spark, input_dir)
-    distinct = (
-        statuses.in_poll_order(records.statuses, "observed_at", "id != batch_id AS wrong_id")
-        .scan(time_before=previous("observed_at"))
+    elsewhere = (
+        records.origins()
+        .selectExpr("batch_id", "true AS is_origin")
+        .union(records.pages.selectExpr("batch_id", "false"))
         .groupBy("batch_id")
-        .agg(
-            *exprs(
-                "count(*) AS polls",
-                "max(seq) - count(*) + 1 AS missing_seqs",
-                "count_if(observed_at < time_before) AS clock_reversals",
-                "count_if(wrong_id) AS wrong_ids",
-            )
-        )
-    )
-    mentions = (
-        records.polls.selectExpr("batch_id", "'poll' AS source")
-        .union(records.pages.selectExpr("batch_id", "'page'"))
-        .union(records.origins().selectExpr("batch_id", "'origin'"))
-        .groupBy("batch_id")
-        .agg(
-            *exprs(
-                "bool_or(source = 'origin') AS has_origin",
-                "bool_or(source = 'page') AS has_pages",
-                "count_if(source = 'poll') AS stored",
-            )
-        )
-    )
-    counts = {
-        "polls": "polls",
-        "repeats": "stored - polls",
-        "missing_seqs": "missing_seqs",
-        "clock_reversals": "clock_reversals",
-        "wrong_ids": "wrong_ids",
-        "after_stop": "polls - followed",
-    }
-    return (
-        mentions.join(distinct, "batch_id", "left")
-        .join(records.jobs.selectExpr("batch_id", "polls AS followed"), "batch_id", "left")
-        .selectExpr(
-            "batch_id",
-            "has_origin",
-            "has_pages",
-            *(f"coalesce({value}, 0) AS {name}" for name, value in counts.items()),
-        )
+        .agg(*exprs("bool_or(is_origin) AS has_origin", "bool_or(NOT is_origin) AS has_pages"))
     )
+    audit = following.poll_audit(records.statuses)
+    return elsewhere.join(audit, "batch_id", "full").fillna(False).fillna(0)

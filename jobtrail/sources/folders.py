@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A path and the few file operations that the DataFrame API lacks. It never deletes."""
+    """A path and the few file operations that the DataFrame API lacks."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -25,6 +25,13 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in files.listStatus(path))
 
+    def create_temporary(self) -> None:
+        """Create the folder, which must be new, and have it removed when the application ends."""
+        files, path = self._resolve()
+        if files.exists(path) or not files.mkdirs(path):
+            raise OSError(f"could not create {self.path} as a new folder")
+        files.deleteOnExit(path)
+
     def rename(self, target: "Folder") -> None:
         """Give the folder a name that is still free."""
         files, path = self._resolve()

@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from jobtrail.sources.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -20,9 +22,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="jobtrail-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(root)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="jobtrail-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -31,25 +32,36 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/jobtrail/{purpose}-{uuid.uuid4().hex}"
 
 
+def _scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder for working data, which is removed again when the application ends."""
+    folder = Folder(spark, fresh_folder(spark, purpose))
+    folder.create_temporary()
+    return folder.path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows that several steps will read, and checkpoint them in the shared folder."""
-    shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute rows that several steps will read, by writing them to the shared folder.
+
+    This cuts their lineage like a checkpoint. A table also has a true size, by which Spark decides
+    whether it may be broadcast, and each reader scans only the columns that it needs.
+    """
+    path = f"{_scratch_folder(rows.sparkSession, 'rows')}/table"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 class Generations:
     """The successive states of an iteration, each written as a table in the shared folder.
 
-    Unlike a checkpoint, a table has a true size, which the next step's join is planned with. Two
-    folders take turns, so a state may depend on the previous one but on none before that.
+    Two folders take turns, so a state may depend on the previous one but on none before that.
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
         self._spark = spark
-        self._folder = fresh_folder(spark, purpose)
+        self._folder = _scratch_folder(spark, purpose)
         self._saved = 0
 
-    def save(self, state: DataFrame, measure: str = "count(*)") -> tuple[DataFrame, float]:
+    def save(self, state: DataFrame, measure: str = "count(*)") -> tuple[DataFrame, int]:
         """Write the next state; return it and the aggregate ``measure``, taken in the same pass."""
         path = f"{self._folder}/{self._saved % 2}"
         self._saved += 1

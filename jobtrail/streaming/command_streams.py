@@ -154,16 +154,13 @@ def stream_login_sessions(
     def to_sessions(spans: DataFrame) -> DataFrame:
         return merge_spans(spans, "login", gap_seconds, *(f"sum({n}) AS {n}" for n in counts))
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        spans = batch.groupBy(*exprs("login", f"{period_number('invoked_at', gap_seconds)} slot")).agg(
-            *exprs(
-                "min(invoked_at) AS started_at",
-                "max(invoked_at) AS ended_at",
-                "count(*) AS commands",
-                *(f"count_if(action = '{kind}') AS {name}" for name, kind in _SESSION_COUNTS.items()),
-            )
-        )
-        table.merge(epoch, spans.drop("slot"), ["login"], to_sessions)
+    def to_spans(batch: DataFrame) -> DataFrame:
+        by_action = (f"count_if(action = '{kind}') AS {n}" for n, kind in _SESSION_COUNTS.items())
+        ends = "min(invoked_at) AS started_at", "max(invoked_at) AS ended_at"
+        slots = batch.groupBy(*exprs("login", f"{period_number('invoked_at', gap_seconds)} AS slot"))
+        return slots.agg(*exprs(*ends, "count(*) AS commands", *by_action)).drop("slot")
 
-    job.for_each_batch(once, handle)
+    job.for_each_batch(
+        once, lambda spans, epoch: table.merge(epoch, spans, ["login"], to_sessions), reduce=to_spans
+    )
     return table.read()

@@ -40,6 +40,15 @@ class Cursor:
     newest_ms: int = 0
     waiting: list[tuple] = field(default_factory=list)
 
+    def hold(self, run: tuple) -> None:
+        """Let a run wait, as part of the one before it if the two touch and say the same."""
+        if self.waiting:
+            first_seq, last_seq, *content, seen_ms = self.waiting[-1]
+            if run[0] <= last_seq + 1 and list(run[2:4]) == content:
+                self.waiting[-1] = first_seq, max(last_seq, run[1]), *content, seen_ms
+                return
+        self.waiting.append(run)
+
 
 @dataclass(frozen=True)
 class JobFollower:
@@ -75,7 +84,7 @@ class JobFollower:
             if cursor.closed or last_seq < cursor.next_seq:
                 continue
             if first_seq > cursor.next_seq:
-                cursor.waiting.append(run)
+                cursor.hold(run)
             else:
                 events.extend(self._apply(cursor, last_seq, kind, state))
         # The missing poll came before the waiting ones, so once they have expired it is too late.

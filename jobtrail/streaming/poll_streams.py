@@ -19,7 +19,7 @@ from jobtrail.streaming.runner import StreamJob, StreamOptions
 cloudpickle.register_pickle_by_value(job_cursor)
 
 
-def job_events(runs: DataFrame, expiry: timedelta, max_errors: int = MAX_ERRORS) -> DataFrame:
+def follow_runs(runs: DataFrame, expiry: timedelta, max_errors: int = MAX_ERRORS) -> DataFrame:
     """Turn a watermarked stream from :func:`poll_runs` into transitions and outcomes."""
     follower = job_cursor.JobFollower(
         STATE_OUTCOMES, max_errors, expiry // timedelta(milliseconds=1)
@@ -70,7 +70,7 @@ def stream_job_events(
     """
     job = StreamJob(spark, "stream_job_events", input_dir, output_dir, options)
     runs = poll_runs(decode_statuses(job.source(STATUS_POLLS)))
-    events = job_events(job.watermarked(runs, "observed_at"), expiry, max_errors)
+    events = follow_runs(job.watermarked(runs, "observed_at"), expiry, max_errors)
     return job.append(events, "job_events")
 
 
@@ -116,7 +116,9 @@ def stream_current_status(
         "last_seen_at",
     )
     job.for_each_batch(
-        polls, lambda batch, epoch: table.merge(epoch, batch, ["batch_id"], _newest_status)
+        polls,
+        lambda batch, epoch: table.merge(epoch, batch, ["batch_id"], _newest_status),
+        reduce=_newest_status,
     )
     return table.read()
 

@@ -77,9 +77,13 @@ class StreamJob:
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def for_each_batch(
-        self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
+        self,
+        rows: DataFrame,
+        handle: Callable[[DataFrame, int], None],
+        mode: str = "append",
+        reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     ) -> None:
-        """Run the stream through ``handle(batch, epoch)``, skipping empty batches but the first.
+        """Run the stream through ``handle(reduce(batch), epoch)``, skipping later empty batches.
 
         Each batch is written to the shared folder first. The handler can then read it many times
         without repeating stateful work, and under adaptive execution, which streams turn off.
@@ -87,7 +91,7 @@ class StreamJob:
         batches = Generations(self.spark, self.name)
 
         def process(batch: DataFrame, epoch: int) -> None:
-            stored, count = batches.save(batch)
+            stored, count = batches.save(reduce(batch))
             if count or epoch == 0:
                 handle(stored, epoch)
 
