@@ -1,53 +1,72 @@
-"""The state that follows one job through a stream of polls. This code runs on the executors."""
+"""The state that follows one job through a stream of polls. This code runs on the executors.
 
+Spark builds a pandas frame for every job in every micro-batch, at a cost per column. Runs and
+events therefore cross that boundary as one column of JSON.
+"""
+
+import json
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import astuple, dataclass, field
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql.streaming.state import GroupState
 
-RUN_SCHEMA = (
-    "batch_id string, first_seq bigint, last_seq bigint, kind string, state string, seen_ms bigint"
-)
+RUNS_SCHEMA = "batch_id string, runs string, seen_ms bigint"
 STATE_SCHEMA = """next_seq bigint, known_state string, errors bigint, closed boolean,
     newest_ms bigint, waiting array<struct<
         first_seq: bigint, last_seq: bigint, kind: string, state: string, seen_ms: bigint>>"""
-EVENT_SCHEMA = "batch_id string, seq bigint, from_state string, to_state string, outcome string"
+EVENTS_TYPE = """array<struct<
+    batch_id: string, seq: bigint, from_state: string, to_state: string, outcome: string>>"""
+
+
+class Run(NamedTuple):
+    """Consecutive polls of one job that say the same."""
 
-_RUN_COLUMNS = ["first_seq", "last_seq", "kind", "state", "seen_ms"]
-_EVENT_COLUMNS = ["batch_id", "seq", "from_state", "to_state", "outcome"]
+    first_seq: int
+    last_seq: int
+    kind: str
+    state: str | None
+    seen_ms: int
 
 
 def to_runs(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Merge consecutive polls that say the same, so that a busy job sends few rows to its task."""
+    """Reduce each chunk of polls to one row of runs per job, so that a busy job shuffles little."""
     for chunk in chunks:
         polls = chunk.drop_duplicates(["batch_id", "seq"]).sort_values(["batch_id", "seq"])
         content = polls.groupby(["batch_id", "kind", "state"], dropna=False, sort=False).ngroup()
         opens = (content.diff() != 0) | (polls.seq != polls.seq.shift(fill_value=-2) + 1)
         ends = polls.groupby(opens.cumsum())[["seq", "seen_ms"]].transform("max")
-        runs = polls.assign(first_seq=polls.seq, last_seq=ends.seq, seen_ms=ends.seen_ms)
-        yield runs.loc[opens, ["batch_id", *_RUN_COLUMNS]]
+        runs = polls.assign(first_seq=polls.seq, last_seq=ends.seq, seen_ms=ends.seen_ms)[opens]
+        by_job = defaultdict(list)
+        for job, *run in zip(*(runs[column].tolist() for column in ("batch_id", *Run._fields))):
+            by_job[job].append(Run(*run))
+        yield pd.DataFrame(
+            [(job, json.dumps(own), max(run.seen_ms for run in own)) for job, own in by_job.items()],
+            columns=["batch_id", "runs", "seen_ms"],
+        )
 
 
 @dataclass
 class Cursor:
-    """How far a job has been followed, and the runs of polls that wait behind a missing one."""
+    """How far a job has been followed, and the runs that wait behind a missing poll."""
 
     next_seq: int = 0
     known_state: str | None = None
     errors: int = 0
     closed: bool = False
     newest_ms: int = 0
-    waiting: list[tuple] = field(default_factory=list)
+    waiting: list[Run] = field(default_factory=list)
 
-    def hold(self, run: tuple) -> None:
+    def hold(self, run: Run) -> None:
         """Let a run wait, as part of the one before it if the two touch and say the same."""
-        if self.waiting:
-            first_seq, last_seq, *content, seen_ms = self.waiting[-1]
-            if run[0] <= last_seq + 1 and list(run[2:4]) == content:
-                self.waiting[-1] = first_seq, max(last_seq, run[1]), *content, seen_ms
-                return
-        self.waiting.append(run)
+        last = self.waiting[-1] if self.waiting else None
+        touches = last is not None and run.first_seq <= last.last_seq + 1
+        if touches and (run.kind, run.state) == (last.kind, last.state):
+            self.waiting[-1] = last._replace(last_seq=max(last.last_seq, run.last_seq))
+        else:
+            self.waiting.append(run)
 
 
 @dataclass(frozen=True)
@@ -66,49 +85,49 @@ class JobFollower:
             state.remove()
             return
         cursor = Cursor(*state.get) if state.exists else Cursor()
-        runs = [tuple(run) for run in cursor.waiting]
+        runs = {Run(*run) for run in cursor.waiting}
         for chunk in chunks:
-            runs.extend(zip(*(chunk[column].tolist() for column in _RUN_COLUMNS)))
+            runs.update(Run(*run) for packed in chunk["runs"] for run in json.loads(packed))
         watermark = state.getCurrentWatermarkMs()
-        events = self._advance(cursor, runs, watermark)
-        state.update(astuple(cursor))
+        events = [{"batch_id": key[0], **event} for event in self._advance(cursor, runs, watermark)]
+        cursor.waiting = [tuple(run) for run in cursor.waiting]
+        state.update(tuple(vars(cursor).values()))
         state.setTimeoutTimestamp(max(cursor.newest_ms + self.expiry_ms, watermark + 1))
         if events:
-            yield pd.DataFrame([(*key, *event) for event in events], columns=_EVENT_COLUMNS)
-
-    def _advance(self, cursor: Cursor, runs: list[tuple], watermark: int) -> list[tuple]:
-        events, cursor.waiting = [], []
-        for run in sorted(set(runs), key=lambda run: run[:2]):
-            first_seq, last_seq, kind, state, seen_ms = run
-            cursor.newest_ms = max(cursor.newest_ms, seen_ms)
-            if cursor.closed or last_seq < cursor.next_seq:
+            yield pd.DataFrame({"events": [json.dumps(events)]})
+
+    def _advance(self, cursor: Cursor, runs: Iterable[Run], watermark: int) -> Iterator[dict]:
+        cursor.waiting = []
+        for run in sorted(runs, key=lambda run: run.first_seq):
+            cursor.newest_ms = max(cursor.newest_ms, run.seen_ms)
+            if cursor.closed or run.last_seq < cursor.next_seq:
                 continue
-            if first_seq > cursor.next_seq:
+            if run.first_seq > cursor.next_seq:
                 cursor.hold(run)
             else:
-                events.extend(self._apply(cursor, last_seq, kind, state))
+                yield from self._apply(cursor, run)
         # The missing poll came before the waiting ones, so once they have expired it is too late.
-        if cursor.waiting and cursor.waiting[0][-1] + self.expiry_ms < watermark:
+        if cursor.waiting and cursor.waiting[0].seen_ms + self.expiry_ms < watermark:
             cursor.closed, cursor.waiting = True, []
-        return events
 
-    def _apply(self, cursor: Cursor, last_seq: int, kind: str, state: str | None) -> Iterator[tuple]:
-        """Take in the equal polls from the cursor's position to ``last_seq``."""
+    def _apply(self, cursor: Cursor, run: Run) -> Iterator[dict]:
+        """Take in a run's polls from the cursor's position on."""
         if cursor.next_seq == 0:
-            cursor.next_seq, cursor.known_state = 1, state
-        seq, cursor.next_seq = cursor.next_seq, last_seq + 1
-        if seq > last_seq:
+            cursor.next_seq, cursor.known_state = 1, run.state
+        seq, cursor.next_seq = cursor.next_seq, run.last_seq + 1
+        if seq > run.last_seq:
             return
-        if kind == "fetch_error":
-            cursor.errors += last_seq - seq + 1
+        if run.kind == "fetch_error":
+            cursor.errors += run.last_seq - seq + 1
             outcome = "LOST_CONTACT" if cursor.errors >= self.max_errors else None
-            seq = last_seq - (cursor.errors - self.max_errors)
+            seq = run.last_seq - (cursor.errors - self.max_errors)
+        elif run.kind == "malformed":
+            outcome = "BAD_RESPONSE"
         else:
-            cursor.errors = 0
-            outcome = "BAD_RESPONSE" if kind == "malformed" else self.state_outcomes.get(state)
-            if state not in (None, cursor.known_state):
-                yield seq, cursor.known_state, state, None
-                cursor.known_state = state
+            cursor.errors, outcome = 0, self.state_outcomes.get(run.state)
+            if run.state not in (None, cursor.known_state):
+                yield {"seq": seq, "from_state": cursor.known_state, "to_state": run.state}
+                cursor.known_state = run.state
         if outcome:
             cursor.closed = True
-            yield seq, None, None, outcome
+            yield {"seq": seq, "outcome": outcome}

@@ -28,11 +28,12 @@ def follow_runs(runs: DataFrame, expiry: timedelta, max_errors: int = MAX_ERRORS
         runs.groupBy("batch_id")
         .applyInPandasWithState(
             follower.follow,
-            job_cursor.EVENT_SCHEMA,
+            "events string",
             job_cursor.STATE_SCHEMA,
             outputMode="append",
             timeoutConf="EventTimeTimeout",
         )
+        .select(F.inline(F.from_json("events", job_cursor.EVENTS_TYPE)))
         .selectExpr(
             "batch_id",
             "seq",
@@ -49,8 +50,8 @@ def poll_runs(statuses: DataFrame) -> DataFrame:
     """Compress decoded polls, within each task, into runs of consecutive equal ones."""
     return (
         statuses.selectExpr("batch_id", "seq", "kind", "state", "unix_millis(observed_at) seen_ms")
-        .mapInPandas(job_cursor.to_runs, job_cursor.RUN_SCHEMA)
-        .selectExpr("*", "timestamp_millis(seen_ms) AS observed_at")
+        .mapInPandas(job_cursor.to_runs, job_cursor.RUNS_SCHEMA)
+        .selectExpr("batch_id", "runs", "timestamp_millis(seen_ms) AS observed_at")
     )
 
 

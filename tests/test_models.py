@@ -1,7 +1,6 @@
 """Learned results are judged on held-out rows, and may not depend on them."""
 
 import itertools
-import json
 import random
 import statistics
 from collections import defaultdict

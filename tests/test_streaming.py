@@ -1,6 +1,7 @@
 """Streams give the batch result however rows are ordered, repeated, batched or interrupted."""
 
 import itertools
+import json
 import random
 from datetime import timedelta
 
@@ -149,8 +150,9 @@ def test_the_cursor_agrees_with_following_polls_in_order():
         for start in range(0, 24, 8):
             runs = job_cursor.to_runs([as_chunk(deliveries[start : start + 8])])
             for emitted in follower.follow(("j",), runs, state):
-                events += [row[1:] for row in emitted.itertuples(index=False)]
-        assert events == list(follow_one_job(" ".join(words), 3))
+                events += json.loads(emitted.events[0])
+        found = [tuple(map(event.get, ["seq", "from_state", "to_state", "outcome"])) for event in events]
+        assert found == list(follow_one_job(" ".join(words), 3))
 
 
 def test_a_long_steady_job_behind_a_gap_keeps_a_small_state():
