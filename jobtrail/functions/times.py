@@ -53,3 +53,8 @@ def instant(value: str | date) -> str:
     moment = datetime.fromisoformat(str(value))
     moment = moment.replace(tzinfo=moment.tzinfo or timezone.utc)
     return f"timestamp_micros({(moment - _EPOCH) // timedelta(microseconds=1)}L)"
+
+
+def interval(duration: timedelta) -> str:
+    """A duration in the words that watermarks and triggers take."""
+    return f"{duration // timedelta(milliseconds=1)} milliseconds"

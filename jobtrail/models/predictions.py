@@ -53,7 +53,9 @@ def _examples(records: Records, cutoff: str) -> DataFrame:
         {_steps("'executors'", "executors")},
         {_steps("'cores'", "total_cores")}))"""
     described = commands.selectExpr(
-        "submission_id", f"invoked_at < {instant(cutoff)} AS past", f"{facts} AS facts"
+        "submission_id",
+        f"invoked_at < {instant(cutoff)} AS past",
+        f"transform({facts}, fact -> hash(fact)) AS facts",
     )
     results = records.jobs.selectExpr("batch_id", "outcome", "run_seconds")
     return calls.started_jobs(described, records.responses).join(results, "batch_id", "left")

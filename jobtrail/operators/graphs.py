@@ -93,20 +93,22 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
 
 def _walks(nodes: DataFrame, moves: DataFrame, steps: int) -> DataFrame:
-    """``(node, length, mass)``: what arrives at each node after so many steps, if all start with 1.
-
-    ``moves`` holds ``(node, target, gain, share)``: each edge with a gain of one step, and for
-    each node a move onto itself without gain, which keeps the row that the others extend.
-    """
-    stretches = [nodes.selectExpr("node", "0 AS length", "1D AS mass")]
+    """``(node, length, mass)``: what reaches each node in so many moves, if all start with 1."""
+    # Only the longest walks move on. Staying put is one of their moves, which keeps their row.
+    moves = materialize(
+        moves.selectExpr("node", "true AS longest", "target", "share", "1 AS gain").union(
+            nodes.selectExpr("node", "true", "node", "1D", "0")
+        )
+    )
+    stretches = [moves.where("gain = 0").selectExpr("node", "0 AS length", "1D AS mass")]
     for done in range(0, steps, _STEPS_PER_WRITE):
         walks = stretches[-1].where(f"length = {done}")
         if walks.isEmpty():
             break
         for length in range(done, min(done + _STEPS_PER_WRITE, steps)):
-            tips = walks.selectExpr("*", f"length = {length} AS is_tip")
+            marked = walks.selectExpr("*", f"length = {length} AS longest")
             walks = (
-                skew_join(tips, moves.selectExpr("*", "true AS is_tip"), "node", "is_tip", how="left")
+                skew_join(marked, moves, "node", "longest", how="left")
                 .groupBy(*exprs("nvl(target, node) AS node", "length + nvl(gain, 0) AS length"))
                 .agg(*exprs("sum(mass * nvl(share, 1)) AS mass"))
             )
@@ -115,36 +117,25 @@ def _walks(nodes: DataFrame, moves: DataFrame, steps: int) -> DataFrame:
 
 
 def page_rank(
-    nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85
+    nodes: DataFrame, moves: DataFrame, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
-    """``(node, out_degree, in_degree, score)``, with score flowing from ``source`` to ``target``.
+    """``(node, score)`` for ``(node, copies)`` rows, each standing for that many like nodes.
 
-    ``edges`` must be distinct. A node without outgoing edges shares its score among all nodes, so
-    the scores add up to 1.
+    In ``moves``, ``(node, target, share)`` says that every copy of ``target`` receives ``share``
+    times the score of ``node``. Score that no move passes on is spread evenly, so the scores of
+    all copies add up to 1.
 
     The result is that of the usual power iteration, which gives every node an even share in each
     iteration and then passes it along. Here the passing is done once, for a share of 1, and the
     true shares are multiplied in afterwards. So no step waits for a total over all nodes, and each
-    touches only the nodes that a walk of its length still reaches.
+    carries only the nodes that a walk of its length still reaches.
     """
-    edges = materialize(edges)
-    degrees = materialize(
-        nodes.selectExpr("node", "0 AS leaves", "0 AS enters")
-        .union(edges.selectExpr("stack(2, source, 1, 0, target, 0, 1)"))
-        .groupBy("node")
-        .agg(*exprs("sum(leaves) AS out_degree", "sum(enters) AS in_degree"))
-    )
-    moves = materialize(
-        skew_join(edges.withColumnRenamed("source", "node"), degrees, "node")
-        .selectExpr("node", "target", "1 AS gain", f"{float(damping)}D / out_degree AS share")
-        .union(degrees.selectExpr("node", "node", "0", "1D"))
-    )
-    walks = _walks(degrees, moves, iterations)
-    # One total per length of walk. What walks no longer carry is the next even share.
-    carried = dict(walks.groupBy("length").sum("mass").collect())
-    shares = []
+    damped = moves.selectExpr("node", "target", f"{float(damping)}D * share AS share")
+    walks = _walks(nodes, damped, iterations)
+    # One total per length of walk. What the walks no longer carry is the next even share.
+    totals = walks.join(nodes, "node").groupBy("length").agg(*exprs("sum(mass * copies)"))
+    carried, shares = dict(totals.collect()), []
     for _ in range(iterations + 1):
         passed_on = sum(share * carried.get(age, 0) for age, share in enumerate(shares, start=1))
         shares.insert(0, (1 - passed_on) / carried.get(0, 1))
-    scores = walks.groupBy("node").agg(*exprs(f"sum(mass * {doubles(shares)}[length]) AS score"))
-    return degrees.join(scores, "node")
+    return walks.groupBy("node").agg(*exprs(f"sum(mass * {doubles(shares)}[length]) AS score"))

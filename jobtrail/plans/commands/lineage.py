@@ -2,11 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobtrail.operators import graphs
-from jobtrail.operators.joins import tiled_join
+from jobtrail.operators.lineage import downstream_jobs, job_ranks
 from jobtrail.operators.submissions import latest_by_name
 from jobtrail.plans.records import Records
-from jobtrail.sources.workspace import materialize
 
 
 def _paths(prefix: str) -> str:
@@ -14,25 +12,15 @@ def _paths(prefix: str) -> str:
     return f"array_distinct(transform({named}, arg -> substr(arg, {len(prefix) + 1})))"
 
 
-def _names_and_feeds(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Every job name, and each ``(supplier, consumer)`` where one writes what the other reads."""
-    submits = Records(spark, input_dir).submits
-    names = materialize(latest_by_name(submits, reads=_paths("input="), writes=_paths("output=")))
-    writers = names.selectExpr("name AS supplier", "explode(writes) AS path")
-    readers = names.selectExpr("name AS consumer", "explode(reads) AS path")
-    feeds = tiled_join(writers, readers, "path").where("supplier != consumer")
-    return names, feeds.selectExpr("supplier", "consumer").distinct()
+def _jobs(records: Records) -> DataFrame:
+    return latest_by_name(records.submits, reads=_paths("input="), writes=_paths("output="))
 
 
 def downstream_impact(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every job name that is affected when another fails, and how many feeds lie between them."""
-    _, feeds = _names_and_feeds(spark, input_dir)
-    return graphs.shortest_paths(feeds.toDF("source", "target")).toDF("name", "downstream", "hops")
+    return downstream_jobs(_jobs(Records(spark, input_dir)))
 
 
 def job_criticality(spark: SparkSession, input_dir: str, iterations: int = 20) -> DataFrame:
     """Rank job names by how much other work rests on them: PageRank from consumers to suppliers."""
-    names, feeds = _names_and_feeds(spark, input_dir)
-    reliance = feeds.selectExpr("consumer AS source", "supplier AS target")
-    ranks = graphs.page_rank(names.selectExpr("name AS node"), reliance, iterations)
-    return ranks.toDF("name", "suppliers", "consumers", "score")
+    return job_ranks(_jobs(Records(spark, input_dir)), iterations)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtrail.functions.sql import exprs
@@ -10,10 +10,15 @@ from jobtrail.functions.times import first_day
 from jobtrail.sources.folders import Folder
 from jobtrail.sources.workspace import materialize
 
-# Takes the stored rows; returns those of them to take out, and the rows to put in.
+# Takes the stored rows with their period; returns those of them to take out, and the rows to put in.
 Edit = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
 
+def _in_periods_of(rows: DataFrame) -> Column:
+    """A filter that prunes partitions. It lists one value per calendar period, whatever the rows."""
+    return F.col("period").isin([row.period for row in rows.select("period").distinct().collect()])
+
+
 class KeyedTable:
     """A table with one row per key, partitioned by the ``period`` in which ``time`` falls.
 
@@ -28,6 +33,7 @@ class KeyedTable:
         self.keys = list(keys)
         self._spark = folder.spark
         self._schema = schema
+        self._time = time
         self._period = f"{first_day(time, period)} AS period"
         self._stage = Folder(folder.spark, f"{folder.path}.staged")
 
@@ -39,10 +45,10 @@ class KeyedTable:
         """Insert or replace ``rows`` by key. One that fails ``keep`` deletes its key instead."""
 
         def edit(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-            replaced = stored.join(rows, self.keys, "left_semi")
-            return replaced, rows.where(keep).selectExpr(*stored.columns)
+            replaced = self._matching(stored, rows, self.keys)
+            return replaced, rows.where(keep).selectExpr(*replaced.columns)
 
-        self.update(epoch, edit)
+        self._apply(epoch, edit)
 
     def merge(
         self,
@@ -54,21 +60,31 @@ class KeyedTable:
         """Replace each ``group`` that ``rows`` touch with ``combine`` of its old and new rows."""
 
         def edit(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-            touched = stored.join(rows.select(*group).distinct(), list(group), "left_semi")
+            touched = self._matching(stored, rows, group)
             return touched, combine(touched.unionByName(rows, allowMissingColumns=True))
 
-        self.update(epoch, edit)
+        self._apply(epoch, edit)
+
+    def replace(self, epoch: int, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content, rewriting only the partitions in which they differ."""
+        self._apply(epoch, lambda stored: (stored.drop("period"), rows))
+
+    def _matching(self, stored: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The stored rows that equal one of ``rows`` in ``columns``."""
+        if self._time in columns and stored.inputFiles():
+            stored = stored.where(_in_periods_of(rows.selectExpr(self._period)))
+        wanted = rows.select(*columns).distinct()
+        return stored.join(wanted, list(columns), "left_semi").select(stored.columns).drop("period")
 
-    def update(self, epoch: int, edit: Edit) -> None:
+    def _apply(self, epoch: int, edit: Edit) -> None:
         """Apply one epoch's edit, exactly once."""
         if epoch == 0:
-            self._start(edit(self._empty())[1])
+            self._start(edit(self._empty().selectExpr("*", self._period))[1])
             return
         staged = self._stage / f"epoch={epoch}"
-        if not (staged.exists() and (self._stage / "_SUCCESS").exists()):
-            if not self._write_stage(epoch, *edit(self.read())):
-                return
-        self._publish(staged)
+        already_staged = staged.exists() and (self._stage / "_SUCCESS").exists()
+        if already_staged or self._write_stage(epoch, *edit(self._partitions())):
+            self._publish(staged)
 
     def _empty(self) -> DataFrame:
         return self._spark.createDataFrame([], self._schema).limit(0)
@@ -96,13 +112,11 @@ class KeyedTable:
             .where("sign != 0")
             .selectExpr("* EXCEPT (sign)", self._period, "sign > 0 AS kept")
         )
-        # One value per calendar period, however large the table is.
-        periods = [row.period for row in changes.select("period").distinct().collect()]
-        if not periods:
+        if changes.isEmpty():
             return False
         untouched = (
             self._partitions()
-            .where(F.col("period").isin(periods))
+            .where(_in_periods_of(changes))
             .join(changes, self.keys, "left_anti")
             .selectExpr("*", "true AS kept")
         )

@@ -1,5 +1,6 @@
 """Batch and streaming readers of the input tables."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtrail.sources.schemas import Table
@@ -13,9 +14,10 @@ def check_table(spark: SparkSession, folder: str, table: Table) -> None:
     """Raise :class:`SchemaMismatch` unless the stored table has every declared column.
 
     Spark would read a missing column as nulls, and fail on a mistyped one deep inside a task.
+    Timestamps that were stored without a zone are accepted, and read as UTC.
     """
     path = table.path(folder)
-    stored = dict(spark.read.parquet(path).dtypes)
+    stored = {name: kind.removesuffix("_ntz") for name, kind in spark.read.parquet(path).dtypes}
     problems = [
         f"column {name} is {stored[name]}, expected {kind}"
         if name in stored
@@ -34,6 +36,12 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, table: Table, **options: str | int) -> DataFrame:
     """Read a table's files as a stream, with its declared schema and file source ``options``."""
+    try:
+        check_table(spark, folder, table)
+    except AnalysisException as error:
+        has_no_files_yet = error.getCondition() == "UNABLE_TO_INFER_SCHEMA"
+        if not has_no_files_yet:
+            raise
     # The file source refuses the plain path of a single file, but takes a pattern that matches it.
     pattern = table.path(folder).removesuffix("parquet") + "{parquet}"
     return spark.readStream.schema(table.ddl).options(**options).parquet(pattern)

@@ -8,6 +8,7 @@ from jobtrail.operators.log_events import parse_heads
 from jobtrail.operators.logs import fetched_lines
 from jobtrail.sources.schemas import LOG_PAGES
 from jobtrail.streaming.runner import StreamJob, StreamOptions
+from jobtrail.streaming.stateful import new_log_lines
 
 
 def stream_log_lines(
@@ -16,15 +17,9 @@ def stream_log_lines(
     output_dir: str | None = None,
     options: StreamOptions | None = None,
 ) -> DataFrame:
-    """Append each log line to ``log_lines`` once, as soon as a page brings it.
-
-    Lines do not wait for holes before them. They are remembered by job and number, so one huge
-    log spreads over all tasks, and are forgotten after the allowed lateness.
-    """
+    """Append each log line to ``log_lines`` once, as soon as a page brings it."""
     job = StreamJob(spark, "stream_log_lines", input_dir, output_dir, options)
-    lines = job.watermarked(fetched_lines(job.source(LOG_PAGES)).drop("fetch_seq"), "observed_at")
-    new_lines = lines.dropDuplicatesWithinWatermark(["batch_id", "line_no"])
-    return job.append(new_lines.drop("observed_at"), "log_lines")
+    return job.append(new_log_lines(job.source(LOG_PAGES), job.options.lateness), "log_lines")
 
 
 def _per_minute(errors: DataFrame) -> DataFrame:

@@ -2,57 +2,16 @@
 
 from datetime import timedelta
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtrail.functions.sql import exprs, mapped
+from jobtrail.functions.sql import exprs
 from jobtrail.functions.times import MICROS, MINUTE
-from jobtrail.operators.following import EXIT_CODES, STATE_OUTCOMES
 from jobtrail.operators.spans import merge_spans
 from jobtrail.operators.statuses import MAX_ERRORS, decode_statuses
 from jobtrail.sources.schemas import STATUS_POLLS
-from jobtrail.streaming import job_cursor
 from jobtrail.streaming.runner import StreamJob, StreamOptions
-
-# The module travels with the query, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(job_cursor)
-
-
-def follow_runs(runs: DataFrame, expiry: timedelta, max_errors: int = MAX_ERRORS) -> DataFrame:
-    """Turn a watermarked stream from :func:`poll_runs` into transitions and outcomes."""
-    follower = job_cursor.JobFollower(
-        STATE_OUTCOMES, max_errors, expiry // timedelta(milliseconds=1)
-    )
-    return (
-        runs.groupBy("batch_id")
-        .applyInPandasWithState(
-            follower.follow,
-            "events string",
-            job_cursor.STATE_SCHEMA,
-            outputMode="append",
-            timeoutConf="EventTimeTimeout",
-        )
-        .select(F.inline(F.from_json("events", job_cursor.EVENTS_TYPE)))
-        .selectExpr(
-            "batch_id",
-            "seq",
-            "IF(outcome IS NULL, 'transition', 'outcome') AS event",
-            "from_state",
-            "to_state",
-            "outcome",
-            f"{mapped('outcome', EXIT_CODES)} AS exit_code",
-        )
-    )
-
-
-def poll_runs(statuses: DataFrame) -> DataFrame:
-    """Compress decoded polls, within each task, into runs of consecutive equal ones."""
-    return (
-        statuses.selectExpr("batch_id", "seq", "kind", "state", "unix_millis(observed_at) seen_ms")
-        .mapInPandas(job_cursor.to_runs, job_cursor.RUNS_SCHEMA)
-        .selectExpr("batch_id", "runs", "timestamp_millis(seen_ms) AS observed_at")
-    )
+from jobtrail.streaming.stateful import follow_job_events
 
 
 def stream_job_events(
@@ -65,13 +24,12 @@ def stream_job_events(
 ) -> DataFrame:
     """Append every job's state changes and outcome to ``job_events`` as its polls arrive.
 
-    Polls take effect in ``seq`` order from 0, so one that comes early waits for those before it,
-    and repeats are ignored. A job is forgotten once the watermark is ``expiry`` past its newest
-    poll.
+    Polls may come late, twice or out of order, but those behind a ``seq`` that never comes have no
+    effect. A job that stays idle for ``expiry`` beyond the allowed lateness is forgotten.
     """
     job = StreamJob(spark, "stream_job_events", input_dir, output_dir, options)
-    runs = poll_runs(decode_statuses(job.source(STATUS_POLLS)))
-    events = follow_runs(job.watermarked(runs, "observed_at"), expiry, max_errors)
+    statuses = decode_statuses(job.source(STATUS_POLLS))
+    events = follow_job_events(statuses, job.options.lateness, expiry, max_errors)
     return job.append(events, "job_events")
 
 
@@ -227,7 +185,7 @@ def stream_silent_jobs(
         now = known.selectExpr("coalesce(max(unix_micros(ended_at)), 0)").first()[0]
         overdue = f"unfinished AND unix_micros(ended_at) < {now - quiet_seconds * MICROS}"
         current = known.where(overdue).selectExpr("batch_id", "ended_at silent_since", "resumed_at")
-        silences.update(epoch, lambda stored: (stored, current))
+        silences.replace(epoch, current)
 
     job.for_each_batch(activity, handle, mode="update")
     return silences.read()

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from jobtrail.functions.times import interval
 from jobtrail.sources.keyed_table import KeyedTable
 from jobtrail.sources.outputs import Outputs
 from jobtrail.sources.schemas import Table
@@ -64,7 +65,7 @@ class StreamJob:
 
     def watermarked(self, rows: DataFrame, time: str) -> DataFrame:
         """Declare ``time`` the event time, with the allowed lateness."""
-        return rows.withWatermark(time, _interval(self.options.lateness))
+        return rows.withWatermark(time, interval(self.options.lateness))
 
     def keyed_table(self, name: str, schema: str, keys: Sequence[str], time: str) -> KeyedTable:
         """An output table that micro-batches upsert into."""
@@ -101,13 +102,9 @@ class StreamJob:
         if self.options.interval is None:
             writer = writer.trigger(availableNow=True)
         else:
-            writer = writer.trigger(processingTime=_interval(self.options.interval))
+            writer = writer.trigger(processingTime=interval(self.options.interval))
         query = writer.start(checkpointLocation=(self.outputs.root / f"_{self.name}").path)
         try:
             query.awaitTermination()
         finally:
             query.stop()
-
-
-def _interval(duration: timedelta) -> str:
-    return f"{duration // timedelta(milliseconds=1)} milliseconds"

@@ -6,7 +6,7 @@ import random
 import pandas as pd
 import pytest
 
-from jobtrail.operators import graphs, similarity
+from jobtrail.operators import graphs, lineage, similarity
 from tests.brute_force import distances, jaccard
 from tests.comparing import as_tuples
 
@@ -44,20 +44,30 @@ def test_tree_roots(spark):
 
 
 @pytest.mark.parametrize("iterations", [0, 7])
-def test_page_rank_equals_power_iteration(spark, edges, iterations):
-    nodes = sorted({999, *itertools.chain(*edges)})
-    scores = dict.fromkeys(nodes, 1 / len(nodes))
+def test_job_ranks_equal_power_iteration_over_all_feeds(spark, iterations):
+    rng = random.Random(9)
+
+    def paths():
+        return sorted(set(rng.choices(range(12), [9, 5] + [1] * 10, k=rng.randint(0, 3))))
+
+    jobs = {name: (paths(), paths()) for name in range(60)} | {60: ([99], [99])}
+    feeds = {(a, b) for a, b in itertools.permutations(jobs, 2) if {*jobs[a][1]} & {*jobs[b][0]}}
+    suppliers = {name: [a for a, b in feeds if b == name] for name in jobs}
+    scores = dict.fromkeys(jobs, 1 / len(jobs))
     for _ in range(iterations):
-        updated = dict.fromkeys(nodes, 0.15 / len(nodes))
-        for node, score in scores.items():
-            targets = [target for source, target in edges if source == node] or nodes
-            for target in targets:
-                updated[target] += 0.85 * score / len(targets)
+        updated = dict.fromkeys(jobs, 0.15 / len(jobs))
+        for name, score in scores.items():
+            for receiver in suppliers[name] or jobs:
+                updated[receiver] += 0.85 * score / len(suppliers[name] or jobs)
         scores = updated
-    ranks = graphs.page_rank(
-        table(spark, nodes, "node"), table(spark, edges, "source", "target"), iterations
-    )
-    assert dict(ranks.select("node", "score").collect()) == pytest.approx(scores, rel=1e-12)
+
+    rows = [(name, *lists) for name, lists in jobs.items()]
+    listed = spark.createDataFrame(rows, "name int, reads array<int>, writes array<int>")
+    ranks = as_tuples(lineage.job_ranks(listed, iterations))
+    assert [row[:3] for row in ranks] == [
+        (name, len(suppliers[name]), sum(a == name for a, _ in feeds)) for name in jobs
+    ]
+    assert [row[3] for row in ranks] == pytest.approx(list(scores.values()), rel=1e-11)
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])

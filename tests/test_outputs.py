@@ -10,6 +10,7 @@ import pytest
 from jobtrail.__main__ import main
 from jobtrail.plans.client import control, submitting
 from jobtrail.plans.landing import loading, refreshing
+from jobtrail.plans.records import Records
 from jobtrail.sources import workspace
 from jobtrail.sources.outputs import Outputs, latest_snapshot
 from jobtrail.sources.schemas import COMMANDS, FEEDS
@@ -62,6 +63,14 @@ def test_a_missing_or_mistyped_column_stops_the_job(spark, tmp_path):
         control.dispatch_commands(spark, folder)
 
 
+def test_times_stored_without_a_zone_are_read_as_utc(spark, tmp_path):
+    naive = frame(spark, COMMANDS, [command(1, "m.py")]).selectExpr(
+        "* EXCEPT (invoked_at)", f"TIMESTAMP_NTZ '{at(5):%F %T}' AS invoked_at"
+    )
+    naive.write.parquet(COMMANDS.path(tmp_path))
+    assert as_dicts(Records(spark, str(tmp_path)).table(COMMANDS))[0]["invoked_at"] == at(5)
+
+
 def test_outputs_may_not_replace_the_input(spark, messy_dir):
     for output_dir in (messy_dir, f"file:{messy_dir}/", str(Path(messy_dir).parent)):
         with pytest.raises(ValueError, match="must not hold the input"):

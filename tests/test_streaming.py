@@ -4,6 +4,7 @@ import itertools
 import json
 import random
 from datetime import timedelta
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -11,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from jobtrail.catalog import JOBS
 from jobtrail.operators.following import STATE_OUTCOMES
+from jobtrail.sources.schemas import FEEDS
 from jobtrail.streaming import command_streams, job_cursor, log_streams, poll_streams
 from jobtrail.streaming.runner import StreamJob, StreamOptions
 from tests.brute_force import follow_one_job
@@ -83,6 +85,13 @@ def test_log_lines_appear_once_with_a_text_that_some_page_gave(resume, thirds, t
     assert [line[:2] for line in lines] == sorted({row[:2] for row in fetched})
 
 
+@pytest.mark.parametrize("name", ["stream_log_lines", "stream_current_status", "stream_command_intake"])
+def test_a_stream_can_start_before_its_first_file(spark, tmp_path, name):
+    for table in FEEDS:
+        Path(table.path(tmp_path)).mkdir()
+    assert JOBS[name](spark, str(tmp_path)).collect() == []
+
+
 def test_pages_beyond_the_lateness_are_dropped(resume):
     options = StreamOptions(lateness=timedelta(hours=1))
     resume(log_streams.stream_log_lines, options, log_pages=[page("j", 9, 9, ["now"], 9000)])
