@@ -54,7 +54,9 @@ def _clustered(signatures: DataFrame, k: int) -> DataFrame:
     fine = learner.fit(points)
     sizes = np.maximum(fine.summary.clusterSizes[: len(fine.clusterCenters())], 1)
     labels = ", ".join(map(str, _ward_labels(np.array(fine.clusterCenters()), sizes, k)))
-    return fine.transform(points).selectExpr(*worded.columns, f"array({labels})[prediction] cluster")
+    return fine.transform(points).selectExpr(
+        *worded.columns, f"array({labels})[prediction] AS cluster"
+    )
 
 
 def _describe(clustered: DataFrame) -> DataFrame:
@@ -63,7 +65,9 @@ def _describe(clustered: DataFrame) -> DataFrame:
         clustered.selectExpr("cluster", "jobs", "explode(words) AS word")
         .groupBy("cluster", "word")
         .agg(*exprs("sum(jobs) AS uses"))
-        .selectExpr("*", "row_number() OVER (PARTITION BY cluster ORDER BY uses DESC, word) AS rank")
+        .selectExpr(
+            "*", "row_number() OVER (PARTITION BY cluster ORDER BY uses DESC, word) AS rank"
+        )
         .where(f"rank <= {_TYPICAL_WORDS}")
         .groupBy("cluster")
         .agg(*exprs("sort_array(collect_list(struct(rank, word))).word AS typical_words"))

@@ -73,7 +73,8 @@ def forecast_daily_submissions(
                 f"sum(IF({recent}, n, 0)) AS volume",
                 f"double(sum(IF({recent}, {weighted}, 0))) / {exposure!r}D AS share",
                 f"array({', '.join(by_weekday)}) AS by_weekday",
-                "map_from_entries(collect_list(struct(ahead, n)) FILTER (WHERE ahead >= 0)) actuals",
+                """map_from_entries(collect_list(struct(ahead, n)) FILTER (WHERE ahead >= 0))
+                   AS actuals""",
             )
         )
         .where("first_seen < 0")

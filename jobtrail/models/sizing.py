@@ -41,7 +41,9 @@ def _memory_limits(runs: DataFrame, min_runs: int, tolerance: float) -> DataFram
     return (
         runs.groupBy("name", "executor_mib")
         .agg(*exprs("count_if(out_of_memory) AS failures", "count_if(succeeded) AS successes"))
-        .selectExpr("*", f"max(IF({too_small}, executor_mib, 0)) OVER (PARTITION BY name) failing")
+        .selectExpr(
+            "*", f"max(IF({too_small}, executor_mib, 0)) OVER (PARTITION BY name) AS failing"
+        )
         .groupBy("name")
         .agg(
             *exprs(

@@ -38,7 +38,9 @@ _BY_BLOCK = "PARTITION BY batch_id ORDER BY block"
 _EARLIER_BLOCKS = f"{_BY_BLOCK} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
-def _blocks(statuses: DataFrame, fields: Sequence[str], aggregates: Sequence[str] = ()) -> DataFrame:
+def _blocks(
+    statuses: DataFrame, fields: Sequence[str], aggregates: Sequence[str] = ()
+) -> DataFrame:
     """One row per block: its ``polls`` in order, with more ``fields``, and any ``aggregates``."""
     poll = f"struct({', '.join(['seq', 'observed_at', 'mark', *fields])})"
     block = f"seq DIV {slice_rows(statuses.sparkSession)} AS block"
@@ -130,7 +132,10 @@ def follow_jobs(statuses: DataFrame, max_errors: int = MAX_ERRORS, **minima: str
         .selectExpr(
             f"* EXCEPT (report, {', '.join(_FIRST_FACTS)})",
             "IF(report.seq = last_poll.seq, report, NULL) AS report",
-            *(f"IF({fact}.seq <= last_poll.seq, {fact}.value, NULL) AS {fact}" for fact in _FIRST_FACTS),
+            *(
+                f"IF({fact}.seq <= last_poll.seq, {fact}.value, NULL) AS {fact}"
+                for fact in _FIRST_FACTS
+            ),
         )
     )
     return jobs.selectExpr(

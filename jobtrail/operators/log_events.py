@@ -80,7 +80,9 @@ def last_exceptions(lines: DataFrame) -> DataFrame:
     return (
         lines.where(f"line RLIKE r'{_EXCEPTION_LINE}'")
         .groupBy("batch_id")
-        .agg(*exprs("count(*) AS found", "max(line_no) AS line_no", "max_by(line, line_no) AS line"))
+        .agg(
+            *exprs("count(*) AS found", "max(line_no) AS line_no", "max_by(line, line_no) AS line")
+        )
         .selectExpr(
             "batch_id",
             "found AS exception_lines",

@@ -118,12 +118,9 @@ def _count(text: str) -> str:
 
 
 def _mebibytes(text: str) -> str:
-    return let(
-        "size",
-        text,
-        r"""try_cast(regexp_extract(size, r'(?i)\A([0-9]{1,6})([mgt]b?)?\z', 1) AS BIGINT)
-            * CASE WHEN size RLIKE '[tT]' THEN 1048576 WHEN size RLIKE '[gG]' THEN 1024 ELSE 1 END""",
-    )
+    number = r"try_cast(regexp_extract(size, r'(?i)\A([0-9]{1,6})([mgt]b?)?\z', 1) AS BIGINT)"
+    unit = "IF(size RLIKE '[tT]', 1024 * 1024, IF(size RLIKE '[gG]', 1024, 1))"
+    return let("size", text, f"{number} * {unit}")
 
 
 def requested_resources(submissions: DataFrame, *kept: str) -> DataFrame:

@@ -72,9 +72,8 @@ def _roles() -> str:
     resource = looks_like_resource("token")
     option = f"find_in_set({mapped('token', OPTION_ALIASES, 'token')}, '{','.join(KNOWN_OPTIONS)}')"
     unknown = f"CASE WHEN startswith(token, '--') THEN 'U' WHEN {resource} THEN '1' ELSE '2' END"
-    label = f"""IF(startswith(token, '-'),
-                   coalesce(get(split('{"".join(_LETTERS.values())}', ''), {option} - 1), {unknown}),
-                   IF({resource}, 'R', 'W'))"""
+    letter = f"get(split('{''.join(_LETTERS.values())}', ''), {option} - 1)"
+    label = f"IF(startswith(token, '-'), coalesce({letter}, {unknown}), IF({resource}, 'R', 'W'))"
     word = f"array_join(transform(tokens, token -> {label}), '')"
     for pattern, paired in [("([a-z]).", "_$1"), ("(?<!_)[a-z]", "K"), ("U[RW]", "US")]:
         word = f"regexp_replace({word}, '{pattern}', '{paired}')"
@@ -88,7 +87,8 @@ def _last_value(option: str) -> str:
 
 def _parts(roles: str) -> str:
     """The ``(role, token, next)`` structs of the tokens that have one of the roles."""
-    return f"filter(IF(_roles RLIKE '[{roles}]', _parts, array()), p -> contains('{roles}', p.role))"
+    searched = f"IF(_roles RLIKE '[{roles}]', _parts, array())"
+    return f"filter({searched}, p -> contains('{roles}', p.role))"
 
 
 def _items(option: str) -> str:

@@ -110,7 +110,9 @@ def kill_latency(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     states = polls.where("state IS NOT NULL").selectExpr("*", "struct(at, seq, state) AS fact")
     ends = polls.groupBy("batch_id").agg(
-        *exprs("count(*) AS polls", "min(struct(seq, at, state)) FILTER (WHERE is_terminal) AS last")
+        *exprs(
+            "count(*) AS polls", "min(struct(seq, at, state)) FILTER (WHERE is_terminal) AS last"
+        )
     )
     timed = as_of(kills, states, ["batch_id"], highest("fact"))
     return skew_join(timed, ends, "batch_id", how="left").selectExpr(

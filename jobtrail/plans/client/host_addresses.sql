@@ -1,6 +1,7 @@
 -- Each host's server address, and the start of its history links.
 SELECT host_id,
-       server || if(server LIKE '%/', '', '/') || if(server LIKE '%/api/v1%', '', 'api/v1') AS api_url,
+       server || if(server LIKE '%/', '', '/') || if(server LIKE '%/api/v1%', '', 'api/v1')
+           AS api_url,
        CASE WHEN sys_props.server_url IS NOT NULL THEN 'sys_props'
             WHEN env_vars.server_url IS NOT NULL THEN 'env_vars'
             WHEN conf_file.server_url IS NOT NULL THEN 'conf_file' ELSE 'default' END AS url_source,

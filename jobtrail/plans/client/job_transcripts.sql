@@ -9,5 +9,6 @@ FROM (
     UNION ALL
     SELECT batch_id, 'log', observed_at, line_no, coalesce(line, 'null') FROM first_fetched_lines
     UNION ALL
-    SELECT batch_id, 'outcome', observed_at, seq, outcome FROM job_outcomes JOIN stop_rows USING (batch_id)
+    SELECT batch_id, 'outcome', observed_at, seq, outcome FROM job_outcomes
+    JOIN stop_rows USING (batch_id)
 )

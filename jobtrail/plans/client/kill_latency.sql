@@ -1,6 +1,7 @@
 SELECT submission_id, batch_id,
        CASE WHEN batch_id NOT IN (SELECT batch_id FROM status_polls) THEN 'unknown_job'
-            WHEN e.seq IS NULL THEN 'unconfirmed' WHEN e.observed_at < invoked_at THEN 'already_ended'
+            WHEN e.seq IS NULL THEN 'unconfirmed'
+            WHEN e.observed_at < invoked_at THEN 'already_ended'
             WHEN e.state = 'CANCELED' THEN 'canceled' ELSE 'ended_otherwise' END AS verdict,
        (SELECT last(p.state ORDER BY p.observed_at, p.seq) FROM distinct_polls p
         WHERE p.batch_id = k.batch_id AND p.state IS NOT NULL AND p.observed_at <= k.invoked_at)

@@ -17,7 +17,8 @@ WITH RECURSIVE tokens AS (
     FROM tokens
 ), steps AS (
     SELECT *,
-           next IS NOT NULL AND (role = 'option' OR role = 'unknown' AND next NOT LIKE '-%') AS takes
+           next IS NOT NULL AND (role = 'option' OR role = 'unknown' AND next NOT LIKE '-%')
+               AS takes
     FROM labelled
 ), visited AS (
     SELECT * FROM steps WHERE pos = 1

@@ -1,6 +1,7 @@
 WITH pairs AS (
     SELECT submission_id, name,
-           lag(submission_id) OVER (PARTITION BY name ORDER BY invoked_at, submission_id) AS previous_id
+           lag(submission_id) OVER (PARTITION BY name ORDER BY invoked_at, submission_id)
+               AS previous_id
     FROM valid_submissions WHERE name != '' QUALIFY previous_id IS NOT NULL
 ), earlier AS (
     SELECT p.*, key, value AS old_value

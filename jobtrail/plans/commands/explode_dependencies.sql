@@ -1,5 +1,6 @@
 SELECT submission_id, kind,
-       (row_number() OVER (PARTITION BY submission_id, kind ORDER BY token_pos, part) - 1)::INT AS pos,
+       (row_number() OVER (PARTITION BY submission_id, kind ORDER BY token_pos, part) - 1)::INT
+           AS pos,
        item
 FROM (
     SELECT submission_id, replace(token[3:], '-', '_') AS kind, pos AS token_pos,

@@ -1,5 +1,6 @@
 WITH RECURSIVE baskets AS (
-    SELECT DISTINCT submission_id, split_part(item, ':', 1) || ':' || split_part(item, ':', 2) AS package
+    SELECT DISTINCT submission_id,
+           split_part(item, ':', 1) || ':' || split_part(item, ':', 2) AS package
     FROM explode_dependencies JOIN valid_submissions USING (submission_id)
     WHERE kind = 'packages' AND regexp_full_match(item, '[^:]+:[^:]+:[^:]+')
 ), common AS (

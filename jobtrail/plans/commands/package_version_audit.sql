@@ -5,7 +5,8 @@ WITH asked AS (
     FROM explode_dependencies JOIN valid_submissions USING (submission_id)
     WHERE kind = 'packages' AND regexp_full_match(item, '[^:]+:[^:]+:[0-9]{1,9}(\.[0-9]{1,9})*')
 ), known AS (
-    SELECT *, max({numbers: numbers, text: version}) OVER (PARTITION BY package ORDER BY invoked_at) AS top
+    SELECT *, max({numbers: numbers, text: version})
+               OVER (PARTITION BY package ORDER BY invoked_at) AS top
     FROM asked
 )
 SELECT submission_id, package, list(version ORDER BY numbers, version) AS versions,

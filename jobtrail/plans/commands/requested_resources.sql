@@ -1,6 +1,7 @@
 WITH wanted (key, fallback) AS (
     VALUES ('spark.executor.instances', '2'), ('spark.executor.cores', '1'),
-           ('spark.driver.cores', '1'), ('spark.executor.memory', '1g'), ('spark.driver.memory', '1g')
+           ('spark.driver.cores', '1'), ('spark.executor.memory', '1g'),
+           ('spark.driver.memory', '1g')
 ), texts AS (
     SELECT submission_id, key, coalesce(value, fallback) AS text
     FROM (SELECT submission_id, key, fallback FROM valid_submissions, wanted)
@@ -10,7 +11,8 @@ WITH wanted (key, fallback) AS (
            CASE WHEN regexp_full_match(text, '[0-9]{1,6}')
                   OR key LIKE '%memory' AND regexp_full_match(text, '[0-9]{1,6}[mMgGtT][bB]?')
                 THEN regexp_extract(text, '[0-9]+')::BIGINT
-                     * CASE WHEN text ILIKE '%t%' THEN 1048576 WHEN text ILIKE '%g%' THEN 1024 ELSE 1 END
+                     * CASE WHEN text ILIKE '%t%' THEN 1048576 WHEN text ILIKE '%g%' THEN 1024
+                         ELSE 1 END
            END AS size
     FROM texts
 )

@@ -48,7 +48,9 @@ def conf_key_usage(spark: SparkSession, input_dir: str) -> DataFrame:
                 "min(struct(-uses AS rank, value)) FILTER (WHERE value IS NOT NULL) AS top",
             )
         )
-        .selectExpr("* EXCEPT (top)", "top.value AS top_value", "-top.rank / submissions AS top_share")
+        .selectExpr(
+            "* EXCEPT (top)", "top.value AS top_value", "-top.rank / submissions AS top_share"
+        )
     )
 
 

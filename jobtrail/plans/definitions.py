@@ -30,5 +30,5 @@ def _with_needs(name: str) -> list[str]:
 
 def sql_for(name: str) -> str:
     """One statement that computes the named result from views of the input tables."""
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{_texts()[step]}\n)" for step in _with_needs(name))
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    steps = (f"{step} AS MATERIALIZED (\n{_texts()[step]}\n)" for step in _with_needs(name))
+    return f"WITH {', '.join(steps)}\nSELECT * FROM {name}"

@@ -6,7 +6,8 @@ WITH documents AS (
            ('commands', 'invoked_at', 'time', true), ('commands', 'login', 'text', false),
            ('commands', 'host_id', 'bigint', false),
            ('status_polls', 'batch_id', 'text', true), ('status_polls', 'seq', 'bigint', true),
-           ('status_polls', 'observed_at', 'time', true), ('status_polls', 'http_status', 'int', false),
+           ('status_polls', 'observed_at', 'time', true),
+           ('status_polls', 'http_status', 'int', false),
            ('status_polls', 'body', 'text', false),
            ('log_pages', 'batch_id', 'text', true), ('log_pages', 'fetch_seq', 'bigint', true),
            ('log_pages', 'observed_at', 'time', true), ('log_pages', 'from_offset', 'bigint', true),

@@ -50,7 +50,9 @@ def archive_job_logs(
     )
     archive = outputs.tables({"archive": blocks, "unusable_pages": unusable})["archive"]
     manifest = archive.selectExpr(
-        "* EXCEPT (content)", "bigint(octet_length(content)) AS bytes", "sha2(content, 256) sha256"
+        "* EXCEPT (content)",
+        "bigint(octet_length(content)) AS bytes",
+        "sha2(content, 256) AS sha256",
     )
     return outputs.table("manifest", manifest)
 

@@ -4,7 +4,8 @@ SELECT line, try_strptime(head.time, '%Y-%m-%d %H:%M:%S.%g') AT TIME ZONE 'UTC'
 FROM (
     SELECT DISTINCT line, regexp_extract(
         line,
-        '(?s)^(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{3}) (TRACE|DEBUG|INFO|WARN|ERROR|FATAL) ([^ :]+): (.*)',
+        '(?s)^(\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{3}) '
+            || '(TRACE|DEBUG|INFO|WARN|ERROR|FATAL) ([^ :]+): (.*)',
         ['time', 'level', 'logger', 'message']) AS head
     FROM fetched_lines
 ) WHERE logged_at IS NOT NULL

@@ -1,6 +1,7 @@
 WITH numbers AS (
     SELECT batch_id, count(*) AS numbered, count(*) FILTER (versions > 1) AS disputed
-    FROM (SELECT batch_id, line_no, count(DISTINCT [line]) AS versions FROM fetched_lines GROUP BY ALL)
+    FROM (SELECT batch_id, line_no, count(DISTINCT [line]) AS versions FROM fetched_lines
+          GROUP BY ALL)
     GROUP BY batch_id
 )
 SELECT batch_id, count(*) AS pages, count(*) FILTER (kind = 'fetch_error') AS failed,

@@ -1,6 +1,7 @@
 WITH numbered AS (
     SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY seq) - row_number() OVER (
-                  PARTITION BY batch_id, state, app_state, app_id, server_instance ORDER BY seq) AS run
+                  PARTITION BY batch_id, state, app_state, app_id, server_instance ORDER BY seq)
+                      AS run
     FROM distinct_polls WHERE state IS NOT NULL
 ), runs AS (
     SELECT batch_id, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS polls,

@@ -1,6 +1,7 @@
 WITH polls AS (
     SELECT p.batch_id, p.seq, p.id, p.seq > s.seq AS is_after_stop,
-           p.observed_at < lag(p.observed_at) OVER (PARTITION BY batch_id ORDER BY p.seq) AS is_reversal
+           p.observed_at < lag(p.observed_at) OVER (PARTITION BY batch_id ORDER BY p.seq)
+               AS is_reversal
     FROM distinct_polls p LEFT JOIN stop_rows s USING (batch_id)
 ), ids AS (
     SELECT batch_id FROM status_polls

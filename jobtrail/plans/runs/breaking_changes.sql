@@ -2,7 +2,8 @@ WITH sets AS (
     SELECT submission_id, list(trait ORDER BY trait) AS traits FROM (
         SELECT * FROM command_traits
         UNION SELECT submission_id, 'resource:' || resource FROM valid_submissions
-        UNION SELECT submission_id, 'class:' || class_name FROM valid_submissions WHERE class_name != ''
+        UNION SELECT submission_id, 'class:' || class_name FROM valid_submissions
+        WHERE class_name != ''
     ) GROUP BY submission_id
 ), runs AS (
     SELECT batch_id, name, outcome, traits, lag(outcome) OVER history AS outcome_before,

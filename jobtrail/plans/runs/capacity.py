@@ -81,18 +81,20 @@ def peak_concurrency(spark: SparkSession, input_dir: str) -> DataFrame:
     Each job is cut at the hours it spans, so that no running count crosses an hour.
     """
     hour = f"{HOUR * MICROS}L"
-    hours = f"sequence({period_number('submitted_at', HOUR)}, {period_number('last_seen_at', HOUR)})"
+    first, last = (period_number(time, HOUR) for time in ("submitted_at", "last_seen_at"))
     steps = (
         Records(spark, input_dir)
         .jobs.where("last_seen_at > submitted_at")
-        .selectExpr("submitted_at", "last_seen_at", f"explode({hours}) AS hour")
+        .selectExpr("submitted_at", "last_seen_at", f"explode(sequence({first}, {last})) AS hour")
         .selectExpr(
             "hour",
             f"greatest(unix_micros(submitted_at), hour * {hour}) AS enters",
             f"least(unix_micros(last_seen_at), (hour + 1) * {hour}) AS leaves",
         )
         .where("enters < leaves")
-        .selectExpr("hour", "stack(2, enters, 1, leaves - enters, leaves, -1, 0L) AS (at, step, busy)")
+        .selectExpr(
+            "hour", "stack(2, enters, 1, leaves - enters, leaves, -1, 0L) AS (at, step, busy)"
+        )
         .groupBy("hour", "at")
         .agg(*exprs("sum(step) AS step", "sum(double(busy)) AS busy"))
     )

@@ -17,7 +17,9 @@ from jobtrail.sources.workspace import materialize
 
 
 def _by_name(jobs: DataFrame, *columns: str) -> OrderedGroups:
-    named = jobs.where("job_name != ''").selectExpr("batch_id", "job_name", "submitted_at", *columns)
+    named = jobs.where("job_name != ''").selectExpr(
+        "batch_id", "job_name", "submitted_at", *columns
+    )
     return OrderedGroups.by_time(named, ["job_name"], "submitted_at", "batch_id")
 
 
@@ -28,7 +30,9 @@ def runtime_regressions(
 
     The baseline is the last ``baseline_runs`` successes, of which there must be at least three.
     """
-    timed = Records(spark, input_dir).jobs.where("outcome = 'SUCCEEDED' AND run_seconds IS NOT NULL")
+    timed = Records(spark, input_dir).jobs.where(
+        "outcome = 'SUCCEEDED' AND run_seconds IS NOT NULL"
+    )
     # Runs are read in blocks of their rank; the last few of a block also open the next one.
     size = max(slice_rows(spark), baseline_runs)
     blocks = f"sequence(rank DIV {size}, (rank + {baseline_runs:d}) DIV {size})"
@@ -109,7 +113,8 @@ def overlapping_runs(spark: SparkSession, input_dir: str) -> DataFrame:
             "batch_id",
             "job_name",
             "last_seen_at",
-            "stack(2, submitted_at, true, lasts, last_seen_at, false, -lasts) AS (at, starts, step)",
+            """stack(2, submitted_at, true, lasts,
+                        last_seen_at, false, -lasts) AS (at, starts, step)""",
         )
     )
     longest = "IF(starts, struct(-unix_micros(last_seen_at), batch_id, last_seen_at), NULL)"
@@ -135,7 +140,10 @@ def breaking_changes(spark: SparkSession, input_dir: str) -> DataFrame:
     records = Records(spark, input_dir)
     program = "array(concat('resource:', resource), concat('class:', nullif(class_name, '')))"
     commands = records.submits.selectExpr(
-        "submission_id", "name", "invoked_at", f"concat(array_compact({program}), {TRAITS}) traits"
+        "submission_id",
+        "name",
+        "invoked_at",
+        f"concat(array_compact({program}), {TRAITS}) AS traits",
     )
     runs = (
         calls.started_jobs(commands, records.responses)

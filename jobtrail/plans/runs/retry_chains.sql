@@ -2,7 +2,8 @@ WITH RECURSIVE jobs AS (
     SELECT batch_id, o.name, args, o.invoked_at, outcome, ended_at
     FROM job_origins o JOIN job_runs USING (batch_id) JOIN parse_submissions USING (submission_id)
 ), parents AS (
-    SELECT j.batch_id, j.outcome, first(p.batch_id ORDER BY p.ended_at DESC, p.batch_id) AS parent_id
+    SELECT j.batch_id, j.outcome,
+           first(p.batch_id ORDER BY p.ended_at DESC, p.batch_id) AS parent_id
     FROM jobs j
     LEFT JOIN (SELECT * FROM jobs WHERE outcome = 'FAILED') p
            ON p.name = j.name AND p.args = j.args AND p.invoked_at < j.invoked_at

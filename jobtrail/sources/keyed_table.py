@@ -10,12 +10,12 @@ from jobtrail.functions.times import first_day
 from jobtrail.sources.folders import Folder
 from jobtrail.sources.workspace import materialize
 
-# Takes the stored rows with their period; returns those of them to take out, and the rows to put in.
+# Takes the stored rows with their period; returns those to take out, and the rows to put in.
 Edit = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
 
 def _in_periods_of(rows: DataFrame) -> Column:
-    """A filter that prunes partitions. It lists one value per calendar period, whatever the rows."""
+    """A filter that prunes partitions. It has one value per calendar period at most."""
     return F.col("period").isin([row.period for row in rows.select("period").distinct().collect()])
 
 

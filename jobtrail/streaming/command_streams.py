@@ -32,7 +32,7 @@ def stream_command_intake(
     output_dir: str | None = None,
     options: StreamOptions | None = None,
 ) -> DataFrame:
-    """Validate commands as they arrive, and append each to ``requests``, ``control`` or ``rejects``.
+    """Validate arriving commands, and append each to ``requests``, ``control`` or ``rejects``.
 
     Every micro-batch owns one partition of each output, which it replaces if it is run again.
     Returns what the three outputs hold; ``subject`` is the resource, the job's id or the reason.
@@ -40,7 +40,9 @@ def stream_command_intake(
     job = StreamJob(spark, "stream_command_intake", input_dir, output_dir, options)
     commands = (
         _submissions(job)
-        .selectExpr("*", "coalesce(reject_reason, status_batch_id, kill_batch_id, resource) subject")
+        .selectExpr(
+            "*", "coalesce(reject_reason, status_batch_id, kill_batch_id, resource) AS subject"
+        )
         .selectExpr(
             *_ROUTED_COLUMNS,
             f"IF(action = 'submit', {REQUEST_JSON}, NULL) AS request_json",
@@ -157,10 +159,14 @@ def stream_login_sessions(
     def to_spans(batch: DataFrame) -> DataFrame:
         by_action = (f"count_if(action = '{kind}') AS {n}" for n, kind in _SESSION_COUNTS.items())
         ends = "min(invoked_at) AS started_at", "max(invoked_at) AS ended_at"
-        slots = batch.groupBy(*exprs("login", f"{period_number('invoked_at', gap_seconds)} AS slot"))
+        slots = batch.groupBy(
+            *exprs("login", f"{period_number('invoked_at', gap_seconds)} AS slot")
+        )
         return slots.agg(*exprs(*ends, "count(*) AS commands", *by_action)).drop("slot")
 
     job.for_each_batch(
-        once, lambda spans, epoch: table.merge(epoch, spans, ["login"], to_sessions), reduce=to_spans
+        once,
+        lambda spans, epoch: table.merge(epoch, spans, ["login"], to_sessions),
+        reduce=to_spans,
     )
     return table.read()

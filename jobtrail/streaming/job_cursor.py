@@ -42,10 +42,10 @@ def to_runs(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         by_job = defaultdict(list)
         for job, *run in zip(*(runs[column].tolist() for column in ("batch_id", *Run._fields))):
             by_job[job].append(Run(*run))
-        yield pd.DataFrame(
-            [(job, json.dumps(own), max(run.seen_ms for run in own)) for job, own in by_job.items()],
-            columns=["batch_id", "runs", "seen_ms"],
-        )
+        rows = [
+            (job, json.dumps(own), max(run.seen_ms for run in own)) for job, own in by_job.items()
+        ]
+        yield pd.DataFrame(rows, columns=["batch_id", "runs", "seen_ms"])
 
 
 @dataclass

@@ -184,7 +184,9 @@ def stream_silent_jobs(
         known = spans.read()
         now = known.selectExpr("coalesce(max(unix_micros(ended_at)), 0)").first()[0]
         overdue = f"unfinished AND unix_micros(ended_at) < {now - quiet_seconds * MICROS}"
-        current = known.where(overdue).selectExpr("batch_id", "ended_at silent_since", "resumed_at")
+        current = known.where(overdue).selectExpr(
+            "batch_id", "ended_at AS silent_since", "resumed_at"
+        )
         silences.replace(epoch, current)
 
     job.for_each_batch(activity, handle, mode="update")

@@ -29,7 +29,9 @@ def follow_job_events(
     expiry_ms = expiry // timedelta(milliseconds=1)
     follower = job_cursor.JobFollower(STATE_OUTCOMES, max_errors, expiry_ms)
     return (
-        statuses.selectExpr("batch_id", "seq", "kind", "state", "unix_millis(observed_at) seen_ms")
+        statuses.selectExpr(
+            "batch_id", "seq", "kind", "state", "unix_millis(observed_at) AS seen_ms"
+        )
         .mapInPandas(job_cursor.to_runs, job_cursor.RUNS_SCHEMA)
         .selectExpr("batch_id", "runs", "timestamp_millis(seen_ms) AS observed_at")
         .withWatermark("observed_at", interval(lateness))

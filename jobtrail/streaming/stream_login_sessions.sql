@@ -5,7 +5,9 @@ WITH gaps AS (
     FROM judged_commands WHERE login IS NOT NULL
 )
 SELECT login, min(invoked_at) AS started_at, max(invoked_at) AS ended_at, count(*) AS commands,
-       count(*) FILTER (action = 'submit') AS submits, count(*) FILTER (action = 'reject') AS rejects,
+       count(*) FILTER (action = 'submit') AS submits,
+       count(*) FILTER (action = 'reject') AS rejects,
        count(*) FILTER (action = 'status') AS lookups, count(*) FILTER (action = 'kill') AS kills
-FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY login ORDER BY invoked_at) AS n FROM gaps)
+FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY login ORDER BY invoked_at) AS n
+      FROM gaps)
 GROUP BY login, n

@@ -36,10 +36,9 @@ def _sort_key(row: tuple) -> list:
 
 
 def _exact_part(row: tuple) -> tuple:
-    return tuple(
-        0.0 if isinstance(value, float) else repr(value) if isinstance(value, (list, dict)) else value
-        for value in row
-    )
+    """The row in a hashable form, with its floats blanked out."""
+    hashable = (repr(value) if isinstance(value, (list, dict)) else value for value in row)
+    return tuple(0.0 if isinstance(value, float) else value for value in hashable)
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> None:

@@ -43,7 +43,14 @@ OPTIONS = {
 LOOSE_TOKENS = [None, "", "-h", "--verbose", "--name=x", "--", "-odd.py", "--conf", "other.jar"]
 PATHS = ["input=/a", "input=/b", "input=/c", "input=", "output=/a", "output=/b", "output=/c"]
 BROKEN_BODIES = [None, "", " ", "null", "[]", '{"state":"FINI', "<html>", '{"createTime":"1"}']
-DIAGNOSTICS = [None, "", " \n", "Out of heap on node-7", " Out of heap on node-8\nat x", "No  folder"]
+DIAGNOSTICS = [
+    None,
+    "",
+    " \n",
+    "Out of heap on node-7",
+    " Out of heap on node-8\nat x",
+    "No  folder",
+]
 LOG_LINES = [
     None, "", "  ", "\tat a.B(B.java:1)", "Caused by: a.BError: why: TimeOut ", "a.$CException",
     "Error: ", "a.BErrors: no", " a.BError", "İK Größe abc1def ABC abc", "two\nlines\r",
@@ -99,7 +106,9 @@ def _polls(rng: random.Random, job: str, start: float, count: int) -> list[tuple
         elif count < 20 and rng.random() < 0.03:
             answer = 299, rng.choice(BROKEN_BODIES)
         else:
-            answer = 200, _status(rng, job, rng.choice(["RUNNING"] * 5 + ["PENDING", "", None]), name)
+            answer = 200, _status(
+                rng, job, rng.choice(["RUNNING"] * 5 + ["PENDING", "", None]), name
+            )
         rows += [(job, seq, at(seconds), *answer)] * rng.choice([0] + [1] * 25 + [2, 3])
     return rows
 
@@ -125,16 +134,32 @@ def _landing_lines(rng: random.Random, tables: dict[str, list[tuple]]) -> list[t
         record = dict(zip(feed.columns, rng.choice(tables[feed.name][:60])))
         other = dict(zip(feed.columns, rng.choice(tables[feed.name])))
         column = rng.choice(list(record))
-        odd = [None, -1, 1.5, True, "new", [1], 2**31, "2025-02-30T10:00:00Z", "2025-06-01T10:00:00"]
+        odd = [
+            None,
+            -1,
+            1.5,
+            True,
+            "new",
+            [1],
+            2**31,
+            "2025-02-30T10:00:00Z",
+            "2025-06-01T10:00:00",
+        ]
         record[column] = rng.choice([record[column], other[column], other[column], rng.choice(odd)])
         line = json.dumps(record, default=lambda time: datetime.isoformat(time.astimezone(zone)))
-        line = rng.choice([line] * 12 + [f" {line}\t", line[:-1], f"{line}x", f"[{line}]", None, ""])
+        line = rng.choice(
+            [line] * 12 + [f" {line}\t", line[:-1], f"{line}x", f"[{line}]", None, ""]
+        )
         rows.append((line_id, rng.choice([feed.name] * 20 + [None, "Commands"]), at(0), line))
     return rows
 
 
 def _layer(rng: random.Random) -> dict | None:
-    layer = {"server_url": rng.choice(URLS), "username": rng.choice(LOGINS), "history_url": rng.choice(URLS)}
+    layer = {
+        "server_url": rng.choice(URLS),
+        "username": rng.choice(LOGINS),
+        "history_url": rng.choice(URLS),
+    }
     return rng.choice([layer, layer, None])
 
 
@@ -151,7 +176,9 @@ def messy_tables(seed: int, jobs: int = 120) -> dict[str, list[tuple]]:
     for number, job in zip(rng.sample(range(10 * jobs), 2 * jobs), ids * 2):
         seconds = starts[job] + rng.choice([0, 0, 0, 20, 600])
         host = rng.choice([None, *range(14)])
-        tables["commands"].append((number, _argv(rng, [job] * 8), at(seconds), rng.choice(LOGINS), host))
+        tables["commands"].append(
+            (number, _argv(rng, [job] * 8), at(seconds), rng.choice(LOGINS), host)
+        )
         status = _status(rng, job, rng.choice(["PENDING", "FINISHED", "ERROR"]))
         answer = rng.choice([200] * 12 + [None, 500]), rng.choice([status] * 70 + BROKEN_BODIES)
         delay = rng.choice([0, 10, 10, 10, 60, 60.000001, -1])

@@ -19,7 +19,9 @@ def folder(request, sample_tables, messy_dir):
 def test_active_counts(spark, folder):
     polls = as_dicts(expected("distinct_polls", folder))
     estimates = as_dicts(server.approx_active_counts(spark, folder))
-    assert sorted(row["day"] for row in estimates) == sorted({p["observed_at"].date() for p in polls})
+    assert sorted(row["day"] for row in estimates) == sorted(
+        {p["observed_at"].date() for p in polls}
+    )
     for column, field in [("jobs", "batch_id"), ("users", "job_user")]:
         seen = {(p["observed_at"].date(), p[field]) for p in polls if p[field] is not None}
         for row in estimates:

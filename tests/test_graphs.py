@@ -84,9 +84,16 @@ def test_similar_sets_misses_no_pair(spark, threshold):
 
 
 def test_nearest_earlier_is_exact_about_sets_larger_than_its_sketch(spark):
-    sets = {"old": range(3000), "twin": range(3000), "apart": range(5000, 5003), "new": range(99, 3300)}
+    sets = {
+        "old": range(3000),
+        "twin": range(3000),
+        "apart": range(5000, 5003),
+        "new": range(99, 3300),
+    }
     times = table(spark, [("old", 1), ("twin", 1), ("apart", 2), ("new", 3)], "id", "at")
-    members = table(spark, ((name, m) for name, members in sets.items() for m in members), "id", "m")
+    members = table(
+        spark, ((name, m) for name, members in sets.items() for m in members), "id", "m"
+    )
     hashed = members.selectExpr("id", "xxhash64(m) AS member")
     assert as_tuples(similarity.nearest_earlier(times, hashed)) == [
         ("apart", "old", 0.0),

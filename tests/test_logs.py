@@ -60,7 +60,11 @@ def test_a_huge_hole_is_planned_in_full(spark, tmp_path):
 def test_the_archive_gives_the_log_back_and_matches_its_manifest(spark, tmp_path):
     lines = [f"line {number} 报" for number in range(2300)]
     pages = [page("j", i, i, lines[i : i + 100]) for i in range(0, 2300, 50)]
-    pages += [page("other", 0, 0, [None]), ("j", 1, at(0), 0, None, None), ("j", 2, at(0), 0, 200, "")]
+    pages += [
+        page("other", 0, 0, [None]),
+        ("j", 1, at(0), 0, None, None),
+        ("j", 2, at(0), 0, 200, ""),
+    ]
     folder, output = write_tables(tmp_path / "in", log_pages=pages), str(tmp_path / "out")
     assembly.archive_job_logs(spark, folder, output)
     manifest = as_dicts(assembly.archive_job_logs(spark, folder, output).where("batch_id = 'j'"))

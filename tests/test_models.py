@@ -27,7 +27,9 @@ def run_tables(runs) -> dict[str, list]:
         tables["commands"].append(command(number, line, start))
         tables["command_responses"].append(response(number, start, id=job))
         tables["status_polls"].append(poll(job, 0, "RUNNING", start))
-        tables["status_polls"].append(poll(job, 1, state, start + seconds, appDiagnostic=diagnostic))
+        tables["status_polls"].append(
+            poll(job, 1, state, start + seconds, appDiagnostic=diagnostic)
+        )
         tables["log_pages"].append(page(job, 0, 0, log))
     return tables
 
@@ -36,7 +38,9 @@ def test_failure_prediction_on_held_out_jobs(spark, sample_tables, tmp_path):
     scores = predictions.predict_job_failure(spark, str(sample_tables / "sf0.1"), str(tmp_path))
     failed, fine = ([row[2] for row in as_tuples(scores) if row[1] is bad] for bad in (True, False))
     assert area_under_roc(failed, fine) > 0.72
-    assert statistics.mean(failed + fine) == pytest.approx(len(failed) / len(failed + fine), abs=0.05)
+    assert statistics.mean(failed + fine) == pytest.approx(
+        len(failed) / len(failed + fine), abs=0.05
+    )
     quality = spark.read.parquet(str(tmp_path / "quality")).first()
     assert quality.area_under_roc == pytest.approx(area_under_roc(failed, fine), abs=0.01)
 
@@ -56,8 +60,12 @@ def test_scores_ignore_row_order_and_the_results_of_scored_jobs(spark, tmp_path)
     ]
     results = []
     for state in ("FINISHED", "ERROR"):
-        new = [(f"--name {name} m.py", DAY, state, 9, None, []) for name in ("safe", "new", "risky")]
-        tables = {name: rng.sample(rows, len(rows)) for name, rows in run_tables(past + new).items()}
+        new = [
+            (f"--name {name} m.py", DAY, state, 9, None, []) for name in ("safe", "new", "risky")
+        ]
+        tables = {
+            name: rng.sample(rows, len(rows)) for name, rows in run_tables(past + new).items()
+        }
         scores = predictions.predict_job_failure(spark, write_tables(tmp_path / state, **tables))
         results.append([probability for _, _, probability in as_tuples(scores)])
     safe, unseen, risky = results[0]
@@ -82,7 +90,8 @@ def test_differently_worded_diagnostics_share_a_cluster(spark, tmp_path):
     runs = [("m.py", 0, "ERROR", 9, text, []) for text in [*texts, " "]]
     folder, output = write_tables(tmp_path / "in", **run_tables(runs)), tmp_path / "out"
     groups = defaultdict(list)
-    for job, _, cluster in as_tuples(diagnostics.cluster_diagnostics(spark, folder, str(output), k=3)):
+    clustered = diagnostics.cluster_diagnostics(spark, folder, str(output), k=3)
+    for job, _, cluster in as_tuples(clustered):
         groups[cluster].append(texts[int(job.removeprefix("job-"))])
     assert sorted(groups) == [0, 1, 2]
     assert sorted(groups.values()) == sorted(problems)
@@ -92,13 +101,17 @@ def test_differently_worded_diagnostics_share_a_cluster(spark, tmp_path):
 
 def test_failed_jobs_have_more_unusual_logs(spark, sample_tables):
     scores = as_tuples(log_models.log_anomaly_scores(spark, str(sample_tables / "sf0.1")))
-    failed, fine = ([s for _, o, s in scores if o == outcome] for outcome in ("FAILED", "SUCCEEDED"))
+    failed, fine = (
+        [s for _, o, s in scores if o == outcome] for outcome in ("FAILED", "SUCCEEDED")
+    )
     assert area_under_roc(failed, fine) > 0.85
 
 
 def test_anomaly_scores_rest_on_the_log_alone(spark, tmp_path):
     usual, odd = ["step 1", "done"], ["step 2", "disk on fire", None]
-    past = [("m.py", 0, "FINISHED", 9, None, usual)] * 20 + [("m.py", 0, "ERROR", 9, None, odd)] * 20
+    past = [("m.py", 0, "FINISHED", 9, None, usual)] * 20 + [
+        ("m.py", 0, "ERROR", 9, None, odd)
+    ] * 20
     new = [
         ("m.py", DAY, state, 9, None, log)
         for log, state in itertools.product([usual * 50, odd], ["FINISHED", "ERROR"])
@@ -169,7 +182,8 @@ def test_sizing_advice(spark, tmp_path):
         *tries("unlucky", 0, "1g", 2, "ERROR", why="Input folder not found"),
     ]
     advice = sizing.recommend_resources(spark, write_tables(tmp_path, **run_tables(runs)))
-    assert as_tuples(advice.select("name", "recommended_mib", "recommended_executors", "advice")) == [
+    shown = advice.select("name", "recommended_mib", "recommended_executors", "advice")
+    assert as_tuples(shown) == [
         ("bloated", 2048, 2, "lower_memory"),
         ("shrunk", 6144, 2, "raise_memory"),
         ("starved", 4096, 2, "raise_memory"),

@@ -56,7 +56,9 @@ def test_runs_of_repeated_rows(rows, width):
     groups = OrderedGroups(rows.union(rows), ["key"], ["n"], f"n DIV {width}", distinct=True)
     runs = groups.runs(["n", "value"], breaks="NOT previous.value <=> this.value")
     plain = rows.selectExpr(
-        "*", f"lag(n) OVER ({WHOLE}) AS before", f"lag(value, 1, -1) OVER ({WHOLE}) <=> value AS same"
+        "*",
+        f"lag(n) OVER ({WHOLE}) AS before",
+        f"lag(value, 1, -1) OVER ({WHOLE}) <=> value AS same",
     ).selectExpr("n", "before", f"max(IF(same, NULL, n)) OVER ({WHOLE}) AS start")
     assert_same_rows(runs.selectExpr("n", "previous.n AS before", "run_start.n AS start"), plain)
 
@@ -69,7 +71,11 @@ def test_top_rows(rows, configure, tiny_slices, prunable):
 
 
 def test_a_probe_sees_the_facts_of_its_own_instant(spark, tiny_slices):
-    facts = spark.range(1, 4).selectExpr("'k' AS key", "timestamp_seconds(100 * id) AS at", "id fact")
+    facts = spark.range(1, 4).selectExpr(
+        "'k' AS key", "timestamp_seconds(100 * id) AS at", "id fact"
+    )
     probes = spark.sql("VALUES ('k', 99), ('k', 100), ('k', 299), ('other', 300) AS t (key, s)")
-    found = as_of(probes.selectExpr("*", "timestamp_seconds(s) AS at"), facts, ["key"], highest("fact"))
+    found = as_of(
+        probes.selectExpr("*", "timestamp_seconds(s) AS at"), facts, ["key"], highest("fact")
+    )
     assert as_tuples(found.select("s", "found")) == [(99, None), (100, 1), (299, 2), (300, None)]

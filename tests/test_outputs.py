@@ -20,7 +20,12 @@ from tests.comparing import as_dicts, as_tuples, assert_same_rows, expected
 
 
 def landing_poll(job: str, seq: int, state: str) -> str:
-    record = {"batch_id": job, "seq": seq, "observed_at": at(2 * seq).isoformat(), "http_status": 200}
+    record = {
+        "batch_id": job,
+        "seq": seq,
+        "observed_at": at(2 * seq).isoformat(),
+        "http_status": 200,
+    }
     return json.dumps(record | {"body": json.dumps({"state": state})})
 
 
@@ -91,7 +96,8 @@ def test_ingest_loads_or_quarantines_every_line_once(spark, messy_dir, tmp_path)
     for feed in FEEDS:
         loaded = spark.read.parquet(feed.path(tmp_path))
         assert loaded.dtypes == list(feed.columns.items())
-        assert loaded.count() == verdicts.where(f"verdict = 'LOADED' AND feed = '{feed.name}'").count()
+        accepted = verdicts.where(f"verdict = 'LOADED' AND feed = '{feed.name}'")
+        assert loaded.count() == accepted.count()
     refused = verdicts.where("verdict != 'LOADED'").select("line_id", "verdict")
     originals = spark.read.parquet(f"{messy_dir}/landing_lines.parquet").join(refused, "line_id")
     assert_same_rows(spark.read.parquet(str(tmp_path / "quarantine")), originals)
@@ -102,7 +108,9 @@ def test_lines_from_files_are_newer_the_later_they_stand(spark, tmp_path, config
     feed = tmp_path / "lines" / "status_polls"
     feed.mkdir(parents=True)
     (feed / "z.jsonl").write_text(f"{landing_poll('j', 0, 'OLDER')}\nnot json\n")
-    (feed / "a.jsonl").write_text("".join(f"{landing_poll('j', 0, f'S{i}')}\r\n" for i in range(60)))
+    (feed / "a.jsonl").write_text(
+        "".join(f"{landing_poll('j', 0, f'S{i}')}\r\n" for i in range(60))
+    )
     os.utime(feed / "z.jsonl", (0, 0))
     folder = write_tables(tmp_path / "in", status_polls=polls("j", "STORED"))
     merged = loading.merge_landing_records(spark, folder, lines_dir=str(feed.parent))

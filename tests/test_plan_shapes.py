@@ -23,7 +23,9 @@ def largest_share(rows) -> float:
 
 @pytest.fixture
 def folder(sample_tables, configure):
-    configure({"spark.sql.debug.maxToStringFields": 1000, "spark.sql.maxMetadataStringLength": 1000})
+    configure(
+        {"spark.sql.debug.maxToStringFields": 1000, "spark.sql.maxMetadataStringLength": 1000}
+    )
     return str(sample_tables / "sf0.001")
 
 
@@ -87,7 +89,9 @@ def test_a_hot_key_is_split_even_between_two_aggregates_over_it(spark, configure
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
         }
     )
-    rows = spark.range(0, 100_000, numPartitions=8).selectExpr("IF(id % 50 > 0, 0, id) AS key", "id")
+    rows = spark.range(0, 100_000, numPartitions=8).selectExpr(
+        "IF(id % 50 > 0, 0, id) AS key", "id"
+    )
     joined = skew_join(rows, rows.groupBy("key").count(), "key")
     assert "skew=true" in executed_plan(joined.groupBy("key").max("id", "count"))
 

@@ -103,7 +103,11 @@ def test_a_blank_diagnostic_is_shown_by_a_lookup_but_not_at_the_end(spark):
 )
 def test_history_links(spark, url, link):
     apps = spark.sql("VALUES ('a'), (''), (NULL) AS apps (app_id)")
-    assert as_tuples(statuses.with_history_link(apps, url)) == [(None, None), ("", None), ("a", link)]
+    assert as_tuples(statuses.with_history_link(apps, url)) == [
+        (None, None),
+        ("", None),
+        ("a", link),
+    ]
 
 
 def test_the_error_limit_must_be_positive(spark):

@@ -85,7 +85,9 @@ def test_log_lines_appear_once_with_a_text_that_some_page_gave(resume, thirds, t
     assert [line[:2] for line in lines] == sorted({row[:2] for row in fetched})
 
 
-@pytest.mark.parametrize("name", ["stream_log_lines", "stream_current_status", "stream_command_intake"])
+@pytest.mark.parametrize(
+    "name", ["stream_log_lines", "stream_current_status", "stream_command_intake"]
+)
 def test_a_stream_can_start_before_its_first_file(spark, tmp_path, name):
     for table in FEEDS:
         Path(table.path(tmp_path)).mkdir()
@@ -160,7 +162,9 @@ def test_the_cursor_agrees_with_following_polls_in_order():
             runs = job_cursor.to_runs([as_chunk(deliveries[start : start + 8])])
             for emitted in follower.follow(("j",), runs, state):
                 events += json.loads(emitted.events[0])
-        found = [tuple(map(event.get, ["seq", "from_state", "to_state", "outcome"])) for event in events]
+        found = [
+            tuple(map(event.get, ["seq", "from_state", "to_state", "outcome"])) for event in events
+        ]
         assert found == list(follow_one_job(" ".join(words), 3))
 
 
