@@ -15,36 +15,46 @@ from jobtrail.sources.workspace import Generations, materialize
 _ORDINARY_SHARE = 0.25
 
 
+def logged_templates(lines: DataFrame) -> DataFrame:
+    """The distinct ``(batch_id, template_id)`` of numbered lines. Null lines share one template."""
+    return lines.selectExpr("batch_id", f"xxhash64({template('line')}) AS template_id").distinct()
+
+
+def score_logs(model: DataFrame, templates: DataFrame, *kept: str) -> DataFrame:
+    """One ``score`` per job for :func:`logged_templates`, beside its ``kept`` columns.
+
+    ``model`` says in how many ``jobs``, ``of_jobs`` healthy ones, each template was seen. The
+    score adds up how rare a log's distinct templates are, so a long but ordinary log scores low.
+    """
+    (healthy,) = model.selectExpr("coalesce(max(of_jobs), 0)").first()
+    share = f"(coalesce(jobs, 0) + 1) / {healthy + 1}"
+    # Decimals add up to the same total in any order, so equal logs get equal scores.
+    surprise = f"CAST(sqrt(greatest(ln({_ORDINARY_SHARE} / ({share})), 0)) AS DECIMAL(12, 6))"
+    return (
+        skew_join(templates, model, "template_id", how="left")
+        .groupBy("batch_id", *kept)
+        .agg(*exprs(f"double(sum({surprise})) AS score"))
+    )
+
+
 def log_anomaly_scores(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, cutoff: str = CUTOFF
 ) -> DataFrame:
     """Score the log of each job from ``cutoff`` on by how unlike the earlier healthy logs it is.
 
-    The ``model`` table holds each line template's share of the successful jobs. A log's score
-    adds up how rare its distinct templates are among them, so a long, ordinary log scores low.
+    Only the logs of successful jobs are learned from. Writes the table ``model``, with which
+    :func:`score_logs` can score further logs.
     """
     records = Records(spark, input_dir)
     outputs = Outputs.of(spark, "log_anomaly_scores", input_dir, output_dir)
     jobs = records.jobs.selectExpr(
         "batch_id", "outcome", f"submitted_at < {instant(cutoff)} AS past"
     ).where("NOT past OR outcome = 'SUCCEEDED'")
-    logged = records.lines.selectExpr("batch_id", f"xxhash64({template('line')}) AS template_id")
-    logged = materialize(skew_join(logged.distinct(), jobs, "batch_id"))
-
+    logged = materialize(skew_join(logged_templates(records.lines), jobs, "batch_id"))
     healthy = logged.where("past")
     count = healthy.select("batch_id").distinct().count()
-    model = outputs.table(
-        "model",
-        healthy.groupBy("template_id").agg(*exprs("count(*) AS jobs", f"{count}L AS of_jobs")),
-    )
-    share = f"(coalesce(jobs, 0) + 1) / {count + 1}"
-    # Decimals add up to the same total in any order, so equal logs get equal scores.
-    surprise = f"CAST(sqrt(greatest(ln({_ORDINARY_SHARE} / ({share})), 0)) AS DECIMAL(12, 6))"
-    return (
-        skew_join(logged.where("NOT past"), model, "template_id", how="left")
-        .groupBy("batch_id", "outcome")
-        .agg(*exprs(f"double(sum({surprise})) AS score"))
-    )
+    model = healthy.groupBy("template_id").agg(*exprs("count(*) AS jobs", f"{count}L AS of_jobs"))
+    return score_logs(outputs.table("model", model), logged.where("NOT past"), "outcome")
 
 
 def _generalise(shapes: DataFrame, min_variants: int) -> DataFrame:
@@ -103,13 +113,14 @@ def learn_log_templates(
         .selectExpr("batch_id", "line_no", "line", f"{template('line')} AS masked")
     )
     states = Generations(spark, "templates")
-    shapes, changed = states.save(
+    shapes = states.save(
         lines.groupBy("masked")
         .agg(*exprs("count(*) AS lines"))
         .selectExpr(f"{fingerprint('masked')} AS shape", "lines", "split(masked, ' ') AS words")
+        .selectExpr("*", "true AS changed")
     )
-    while changed:
-        shapes, changed = states.save(_generalise(shapes, min_variants), "count_if(changed)")
+    while not shapes.where("changed").isEmpty():
+        shapes = states.save(_generalise(shapes, min_variants))
 
     named = shapes.selectExpr(
         "shape", "lines", "xxhash64(words) AS template_id", "array_join(words, ' ') AS template"

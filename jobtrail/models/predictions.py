@@ -1,7 +1,7 @@
 """Predicting, at submit time, whether a job will fail and how long it will run.
 
 Both models are linear in hashed facts about the command, so they need no vocabulary, score unseen
-names and settings, and train in a few passes over the data.
+names and settings, and train in a few dozen passes over the data.
 """
 
 from collections.abc import Callable
@@ -23,7 +23,10 @@ from jobtrail.plans.records import Records
 from jobtrail.sources.outputs import Outputs
 from jobtrail.sources.workspace import materialize
 
-_MAX_FEATURE_BITS = 22
+_FEATURES_PER_EXAMPLE = 8
+_MAX_FEATURE_BITS = 20
+# A fact's weight is pulled toward 0 about as strongly as by this many examples.
+_PRIOR_EXAMPLES = 10
 
 
 def _steps(label: str, size: str) -> str:
@@ -32,10 +35,10 @@ def _steps(label: str, size: str) -> str:
     return f"transform({doublings}, step -> concat({label}, '>', step))"
 
 
-def _examples(records: Records, cutoff: str) -> DataFrame:
-    """One row per started job: the ``facts`` of its command, its result, and if it is ``past``."""
+def command_facts(submissions: DataFrame) -> DataFrame:
+    """``(submission_id, invoked_at, facts)``: all that the models know of a valid submission."""
     commands = requests.requested_resources(
-        records.submissions,
+        submissions,
         "name",
         "login",
         "resource",
@@ -52,44 +55,73 @@ def _examples(records: Records, cutoff: str) -> DataFrame:
         {_steps("'memory:' || name", "executor_mib / 1024")},
         {_steps("'executors'", "executors")},
         {_steps("'cores'", "total_cores")}))"""
-    described = commands.selectExpr(
-        "submission_id",
-        f"invoked_at < {instant(cutoff)} AS past",
-        f"transform({facts}, fact -> hash(fact)) AS facts",
+    return commands.selectExpr(
+        "submission_id", "invoked_at", f"transform({facts}, fact -> hash(fact)) AS facts"
     )
-    results = records.jobs.selectExpr("batch_id", "outcome", "run_seconds")
-    return calls.started_jobs(described, records.responses).join(results, "batch_id", "left")
+
+
+def failure_probability(model_dir: str, facts: DataFrame) -> DataFrame:
+    """Add ``probability`` to :func:`command_facts` with a saved model. Works on a stream."""
+    scored = PipelineModel.load(model_dir).transform(facts)
+    if "probability" in scored.columns:
+        scored = scored.withColumn("prediction", vector_to_array(scored.probability)[1])
+    return scored.selectExpr(*facts.columns, "round(prediction, 6) AS probability")
+
+
+def expected_run_seconds(model_dir: str, facts: DataFrame) -> DataFrame:
+    """Add ``predicted_seconds`` to :func:`command_facts` with a saved model. Works on a stream."""
+    seconds = "round(expm1(greatest(prediction, 0)), 3) AS predicted_seconds"
+    return PipelineModel.load(model_dir).transform(facts).selectExpr(*facts.columns, seconds)
 
 
 @dataclass(frozen=True)
 class _Task:
-    """A label, the learner for a training set of a given size, and a guess for an empty one."""
+    """What to learn: the label of a job, the kind of model, and a guess for want of examples."""
 
     label: str
-    learner: Callable[[int], Estimator]
+    learner: Callable[..., Estimator]
     default: float
 
 
-def _train(examples: DataFrame, task: _Task) -> PipelineModel:
-    """Fit the past examples; with nothing to tell apart, the model predicts a constant."""
-    training = examples.where("past AND label IS NOT NULL").select("batch_id", "facts", "label")
-    count, low, high = training.selectExpr("count(*)", "min(label)", "max(label)").first()
+_FAILURE = _Task(
+    "CASE outcome WHEN 'FAILED' THEN 1D WHEN 'SUCCEEDED' THEN 0D END", LogisticRegression, 0.5
+)
+_RUN_TIME = _Task(
+    "IF(outcome = 'SUCCEEDED', log1p(run_seconds), NULL)",
+    lambda **settings: LinearRegression(solver="l-bfgs", **settings),
+    0.0,
+)
+
+
+def _fit(examples: DataFrame, task: _Task) -> PipelineModel:
+    """Fit labelled examples; with nothing to tell apart, the model predicts a constant."""
+    count, low, high = examples.selectExpr("count(*)", "min(label)", "max(label)").first()
     if low == high:
         constant = task.default if low is None else low
         statement = f"SELECT *, {constant!r}D AS prediction FROM __THIS__"
         return PipelineModel([SQLTransformer(statement=statement)])
-    bits = min((8 * count).bit_length(), _MAX_FEATURE_BITS)
+    bits = min((_FEATURES_PER_EXAMPLE * count).bit_length(), _MAX_FEATURE_BITS)
     hashing = HashingTF(inputCol="facts", outputCol="features", numFeatures=2**bits, binary=True)
-    pipeline = Pipeline(stages=[hashing, task.learner(count)])
-    return pipeline.fit(in_fixed_layout(training, count, "batch_id"))
+    learner = task.learner(
+        regParam=_PRIOR_EXAMPLES / count, standardization=False, maxIter=40, tol=1e-4
+    )
+    return Pipeline(stages=[hashing, learner]).fit(in_fixed_layout(examples, count, "batch_id"))
 
 
-def _train_and_score(records: Records, outputs: Outputs, cutoff: str, task: _Task) -> DataFrame:
-    """Save a model trained before the cut-off, and apply the saved model to the later jobs."""
-    examples = materialize(_examples(records, cutoff).selectExpr("*", f"{task.label} AS label"))
-    path = (outputs.root / "model").path
-    _train(examples, task).write().overwrite().save(path)
-    return PipelineModel.load(path).transform(examples.where("NOT past"))
+def _train(records: Records, task: _Task, cutoff: str, model_dir: str) -> DataFrame:
+    """Save a model of the jobs before the cut-off, and return the later jobs with their facts."""
+    results = records.jobs.selectExpr(
+        "batch_id", "outcome", "run_seconds", f"{task.label} AS label"
+    )
+    jobs = materialize(
+        calls.started_jobs(command_facts(records.submissions), records.responses).join(
+            results, "batch_id", "left"
+        )
+    )
+    past = f"invoked_at < {instant(cutoff)}"
+    examples = jobs.where(f"{past} AND label IS NOT NULL").select("batch_id", "facts", "label")
+    _fit(examples, task).write().overwrite().save(model_dir)
+    return jobs.where(f"NOT {past}")
 
 
 def predict_job_failure(
@@ -101,31 +133,21 @@ def predict_job_failure(
     ``model``, the returned ``scores``, and their ``quality``.
     """
     outputs = Outputs.of(spark, "predict_job_failure", input_dir, output_dir)
-    task = _Task(
-        label="CASE outcome WHEN 'FAILED' THEN 1D WHEN 'SUCCEEDED' THEN 0D END",
-        learner=lambda count: LogisticRegression(
-            regParam=10 / count, standardization=False, maxIter=40, tol=1e-4
-        ),
-        default=0.5,
-    )
-    scored = _train_and_score(Records(spark, input_dir), outputs, cutoff, task)
-    if "probability" in scored.columns:
-        scored = scored.withColumn("prediction", vector_to_array(scored.probability)[1])
+    model_dir = (outputs.root / "model").path
+    new_jobs = _train(Records(spark, input_dir), _FAILURE, cutoff, model_dir)
+    scored = failure_probability(model_dir, new_jobs)
     scores = outputs.table(
-        "scores",
-        scored.selectExpr("batch_id", "label = 1 AS failed", "round(prediction, 6) AS probability"),
+        "scores", scored.selectExpr("batch_id", "label = 1 AS failed", "probability")
     )
     judged = scores.where("failed IS NOT NULL").selectExpr("double(failed) AS label", "probability")
     area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(judged)
-    outputs.table(
-        "quality",
-        judged.selectExpr(
-            "count(*) AS labelled_jobs",
-            "avg(label) AS failure_rate",
-            "avg(probability) AS mean_probability",
-            f"IF(min(label) < max(label), double('{area}'), NULL) AS area_under_roc",
-        ),
+    quality = judged.selectExpr(
+        "count(*) AS labelled_jobs",
+        "avg(label) AS failure_rate",
+        "avg(probability) AS mean_probability",
+        f"IF(min(label) < max(label), double('{area}'), NULL) AS area_under_roc",
     )
+    outputs.table("quality", quality)
     return scores
 
 
@@ -138,27 +160,18 @@ def predict_run_seconds(
     the returned ``scores``, and their ``quality``.
     """
     outputs = Outputs.of(spark, "predict_run_seconds", input_dir, output_dir)
-    task = _Task(
-        label="IF(outcome = 'SUCCEEDED', log1p(run_seconds), NULL)",
-        learner=lambda count: LinearRegression(
-            regParam=10 / count, standardization=False, solver="l-bfgs", maxIter=40, tol=1e-4
-        ),
-        default=0.0,
-    )
-    scores = outputs.table(
-        "scores",
-        _train_and_score(Records(spark, input_dir), outputs, cutoff, task).selectExpr(
-            "batch_id",
-            "IF(outcome = 'SUCCEEDED', run_seconds, NULL) AS actual_seconds",
-            "round(expm1(greatest(prediction, 0)), 3) AS predicted_seconds",
-        ),
+    model_dir = (outputs.root / "model").path
+    new_jobs = _train(Records(spark, input_dir), _RUN_TIME, cutoff, model_dir)
+    scored = expected_run_seconds(model_dir, new_jobs).selectExpr(
+        "batch_id",
+        "IF(outcome = 'SUCCEEDED', run_seconds, NULL) AS actual_seconds",
+        "predicted_seconds",
     )
-    outputs.table(
-        "quality",
-        scores.selectExpr(
-            "count(actual_seconds) AS timed_jobs",
-            "avg(abs(log1p(predicted_seconds) - log1p(actual_seconds))) AS mean_log_error",
-            "avg(abs(predicted_seconds - actual_seconds)) AS mean_error_seconds",
-        ),
+    scores = outputs.table("scores", scored)
+    quality = scores.selectExpr(
+        "count(actual_seconds) AS timed_jobs",
+        "avg(abs(log1p(predicted_seconds) - log1p(actual_seconds))) AS mean_log_error",
+        "avg(abs(predicted_seconds - actual_seconds)) AS mean_error_seconds",
     )
+    outputs.table("quality", quality)
     return scores

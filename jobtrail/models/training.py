@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 # Jobs before this instant are learned from, and those from it on are scored.
 CUTOFF = "2025-06-01"
 
-_ROWS_PER_TASK = 20_000
+# Every task sends a dense summary per iteration, so tasks must be large to be worth it.
+_ROWS_PER_TASK = 200_000
+_MIN_TASKS = 4
 
 
 def in_fixed_layout(rows: DataFrame, count: int, key: str) -> DataFrame:
@@ -16,4 +18,5 @@ def in_fixed_layout(rows: DataFrame, count: int, key: str) -> DataFrame:
     MLlib samples and adds up partition by partition, so the same rows would otherwise give
     another model whenever the input's files or order differ.
     """
-    return rows.repartition(math.ceil(count / _ROWS_PER_TASK), key).sortWithinPartitions(key)
+    tasks = max(math.ceil(count / _ROWS_PER_TASK), _MIN_TASKS)
+    return rows.repartition(tasks, key).sortWithinPartitions(key)

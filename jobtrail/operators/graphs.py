@@ -35,14 +35,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     states = Generations(links.sparkSession, "components")
     downwards = links.selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
-    links, _ = states.save(downwards.where("node != other").distinct())
+    links = states.save(downwards.where("node != other").distinct())
     while not _is_star_forest(links):
-        large, _ = states.save(
+        large = states.save(
             with_group_totals(_both_ways(links), "node", "min(other) AS low")
             .where("other > node")
             .selectExpr("other AS node", "least(node, low) AS other")
         )
-        links, _ = states.save(
+        links = states.save(
             with_group_totals(large, "node", "min(other) AS low")
             .selectExpr("IF(other = low, node, other) AS node", "low AS other")
             .distinct()
@@ -57,16 +57,16 @@ def tree_roots(links: DataFrame) -> DataFrame:
     """
     states = Generations(links.sparkSession, "roots")
     start = links.selectExpr("node", "parent AS root", "1 AS depth", "false AS settled")
-    state, unsettled = states.save(start)
-    while unsettled:
+    state = states.save(start)
+    while not (unsettled := state.where("NOT settled")).isEmpty():
         above = state.selectExpr("node AS root", "struct(root, depth, settled) AS above")
-        jumped = skew_join(state.where("NOT settled"), above, "root", how="left").selectExpr(
+        jumped = skew_join(unsettled, above, "root", how="left").selectExpr(
             "node",
             "coalesce(above.root, root) AS root",
             "depth + coalesce(above.depth, 0) AS depth",
             "coalesce(above.settled, true) AS settled",
         )
-        state, unsettled = states.save(state.where("settled").union(jumped), "count_if(!settled)")
+        state = states.save(state.where("settled").union(jumped))
     return state.drop("settled")
 
 
@@ -78,17 +78,13 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     """
     states = Generations(edges.sparkSession, "paths")
     direct = edges.where("source != target").distinct().selectExpr("source", "target", "1 AS hops")
-    paths, extendable = states.save(direct)
-    reach = 1
-    while extendable:
-        heads = paths.where(f"hops = {reach}").selectExpr("source", "target AS via")
+    paths, reach = states.save(direct), 1
+    while not (longest := paths.where(f"hops = {reach}")).isEmpty():
+        heads = longest.selectExpr("source", "target AS via")
         tails = paths.selectExpr("source AS via", "target", f"hops + {reach} AS hops")
         longer = tiled_join(heads, tails, "via").where("source != target").drop("via")
         merged = paths.unionByName(longer).groupBy("source", "target")
-        reach *= 2
-        paths, extendable = states.save(
-            merged.agg(*exprs("min(hops) AS hops")), f"count_if(hops = {reach})"
-        )
+        paths, reach = states.save(merged.agg(*exprs("min(hops) AS hops"))), 2 * reach
     return paths
 
 

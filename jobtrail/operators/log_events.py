@@ -24,13 +24,17 @@ def parse_heads(lines: DataFrame) -> DataFrame:
     headers = lines.selectExpr("*", f"regexp_extract(line, r'{_HEADER_PATTERN}', 0) AS _match")
     time = f"try_cast(concat(left(_match, {_TIME_LENGTH}), 'Z') AS TIMESTAMP)"
     fields = {
-        "level": "split_part(_header, ' ', 3)",
-        "logger": "rtrim(':', split_part(_header, ' ', 4))",
-        "message": "substr(line, length(_header) + 1)",
+        "level": "substring_index(_source, ' ', 1)",
+        "logger": "substring_index(substring_index(_source, ':', 1), ' ', -1)",
+        "message": f"substr(line, {_TIME_LENGTH + 2} + length(_source))",
     }
-    timed = computed_once(headers, _header="_match", logged_at=f"IF(_match != '', {time}, NULL)")
+    timed = computed_once(
+        headers,
+        _source=f"substr(_match, {_TIME_LENGTH + 2})",
+        logged_at=f"IF(_match != '', {time}, NULL)",
+    )
     return timed.selectExpr(
-        "* EXCEPT (_match, _header)",
+        "* EXCEPT (_match, _source)",
         *(f"IF(logged_at IS NULL, NULL, {value}) AS {name}" for name, value in fields.items()),
     )
 

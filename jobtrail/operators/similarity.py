@@ -17,12 +17,12 @@ _BUCKET_DEPTHS = (1, 2, 3, 4, 6, 8, 11, 15, 20, 28)
 _SKETCH_SIZE = 512
 
 
-def _jaccard(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add ``shared`` and ``either``, the sizes of the intersection and the union."""
-    others = sets.selectExpr("set_key AS other_key", "members AS other_members")
+def _jaccard(pairs: DataFrame, sets: DataFrame, *of_other: str) -> DataFrame:
+    """Add ``shared`` and ``either``, the sizes of intersection and union, and ``of_other``."""
+    others = sets.selectExpr("set_key AS other_key", "members AS other_members", *of_other)
     own = skew_join(pairs, sets.selectExpr("set_key", "members"), "set_key")
     return skew_join(own, others, "other_key").selectExpr(
-        *pairs.columns,
+        "* EXCEPT (members, other_members)",
         "size(array_intersect(members, other_members)) AS shared",
         "size(members) + size(other_members) - shared AS either",
     )
@@ -97,7 +97,7 @@ def _earlier_neighbours(sets: DataFrame, trees: int) -> DataFrame:
     minimum, whatever its size. The bucket of depth 0 holds all sets, so none is left without.
     """
     shuffled = sets.selectExpr(
-        "set_key", "earliest", "members", f"explode(sequence(1, {trees:d})) AS tree"
+        "set_key", "earliest.at", "members", f"explode(sequence(1, {trees:d})) AS tree"
     ).selectExpr(
         "* EXCEPT (members)", "sort_array(transform(members, m -> xxhash64(tree, m))) AS ranked"
     )
@@ -108,25 +108,25 @@ def _earlier_neighbours(sets: DataFrame, trees: int) -> DataFrame:
         .selectExpr("* EXCEPT (ranked)", "xxhash64(slice(ranked, 1, depth)) AS bucket")
     )
     return (
-        with_group_totals(buckets, "bucket", "min(struct(earliest, set_key)) AS leader")
-        .where("leader.earliest.at < earliest.at")
+        with_group_totals(buckets, "bucket", "min(at) AS since", "min_by(set_key, at) AS leader")
+        .where("since < at")
         .groupBy("set_key", "tree")
-        .agg(*exprs("max_by(leader, depth) AS leader"))
-        .selectExpr("set_key", "leader.set_key AS other_key", "leader.earliest.id AS other_id")
+        .agg(*exprs("max_by(leader, depth) AS other_key"))
+        .drop("tree")
         .distinct()
     )
 
 
 def _nearest_by_sketch(items: DataFrame, trees: int) -> DataFrame:
     """``(id, match_id)`` for ``(id, at, members)`` rows. Equal sets are searched for once."""
-    items = materialize(items.selectExpr("*", _SET_KEY))
+    items = materialize(items.selectExpr("*", "xxhash64(sort_array(members)) AS set_key"))
     sets = materialize(
         items.groupBy("set_key").agg(
             *exprs("first(members) AS members", "min(struct(at, id)) AS earliest")
         )
     )
     best = (
-        _jaccard(_earlier_neighbours(sets, trees), sets)
+        _jaccard(_earlier_neighbours(sets, trees), sets, "earliest.id AS other_id")
         .groupBy("set_key")
         .agg(*exprs("max(struct(shared / either, other_id)).other_id AS nearest"))
     )

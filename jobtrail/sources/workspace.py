@@ -4,8 +4,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from jobtrail.sources.folders import Folder
 
@@ -61,10 +60,9 @@ class Generations:
         self._folder = _scratch_folder(spark, purpose)
         self._saved = 0
 
-    def save(self, state: DataFrame, measure: str = "count(*)") -> tuple[DataFrame, int]:
-        """Write the next state; return it and the aggregate ``measure``, taken in the same pass."""
+    def save(self, state: DataFrame) -> DataFrame:
+        """Write the next state, and return it as stored."""
         path = f"{self._folder}/{self._saved % 2}"
         self._saved += 1
-        observed = Observation()
-        state.observe(observed, F.expr(measure).alias("measure")).write.parquet(path, "overwrite")
-        return self._spark.read.schema(state.schema).parquet(path), observed.get["measure"]
+        state.write.parquet(path, mode="overwrite")
+        return self._spark.read.schema(state.schema).parquet(path)

@@ -92,8 +92,8 @@ class StreamJob:
         batches = Generations(self.spark, self.name)
 
         def process(batch: DataFrame, epoch: int) -> None:
-            stored, count = batches.save(reduce(batch))
-            if count or epoch == 0:
+            stored = batches.save(reduce(batch))
+            if epoch == 0 or not stored.isEmpty():
                 handle(stored, epoch)
 
         self._run(rows.writeStream.outputMode(mode).foreachBatch(process))

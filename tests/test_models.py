@@ -12,6 +12,7 @@ import pytest
 
 from jobtrail.functions.text import WILDCARD
 from jobtrail.models import diagnostics, forecasting, log_models, predictions, sizing
+from jobtrail.plans.records import Records
 from tests.brute_force import area_under_roc
 from tests.building import START, command, page, poll, response, write_tables
 from tests.comparing import as_dicts, as_tuples, expected
@@ -73,6 +74,20 @@ def test_scores_ignore_row_order_and_the_results_of_scored_jobs(spark, tmp_path)
     assert safe < 0.3 < unseen < 0.7 < risky
 
 
+def test_a_saved_model_scores_commands_that_have_not_run(spark, tmp_path):
+    runs = [("--name quick m.py", 0, "FINISHED", 5, None, [])] * 100
+    runs += [("--name slow m.py", 0, "FINISHED", 500, None, [])] * 100
+    predictions.predict_run_seconds(
+        spark, write_tables(tmp_path / "old", **run_tables(runs)), str(tmp_path / "out")
+    )
+    fresh = [command(1, "--name quick m.py"), command(2, "--name slow m.py")]
+    facts = predictions.command_facts(
+        Records(spark, write_tables(tmp_path / "new", commands=fresh)).submissions
+    )
+    scored = predictions.expected_run_seconds(str(tmp_path / "out" / "model"), facts)
+    assert [row[-1] for row in as_tuples(scored)] == pytest.approx([5, 500], rel=0.1)
+
+
 def test_one_sided_history_gives_a_constant(spark, tmp_path):
     runs = [("m.py", start, "FINISHED", 9, None, []) for start in (0, 1, DAY)]
     folder = write_tables(tmp_path, **run_tables(runs))
