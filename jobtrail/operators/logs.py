@@ -11,6 +11,9 @@ from jobtrail.operators.ordered import OrderedGroups, highest
 PAGE_MEMBERS = {"logRowSet": "array<string>", "rowCount": "int"}
 PAGE_SIZE = 100
 
+# What the server answers whenever a job has logged nothing new.
+_EMPTY_PAGE = '{"logRowSet":[],"rowCount":0}'
+
 
 def decode_pages(log_pages: DataFrame) -> DataFrame:
     """Add ``kind``, ``lines`` and the claimed ``row_count`` to each page. Works on a stream.
@@ -28,10 +31,16 @@ def decode_pages(log_pages: DataFrame) -> DataFrame:
     )
 
 
+def _filled_pages(log_pages: DataFrame) -> DataFrame:
+    """The decoded pages that have lines. The scan already skips most of the others."""
+    promising = log_pages.where(f"http_status BETWEEN 200 AND 299 AND body != '{_EMPTY_PAGE}'")
+    return decode_pages(promising).where("size(lines) > 0")
+
+
 def fetched_lines(log_pages: DataFrame) -> DataFrame:
     """Every line of every usable page with its ``line_no``, repeats kept. Works on a stream."""
     return (
-        decode_pages(log_pages)
+        _filled_pages(log_pages)
         .selectExpr("*", "posexplode(lines) AS (_position, line)")
         .selectExpr(
             "batch_id", "from_offset + _position AS line_no", "line", "fetch_seq", "observed_at"
@@ -77,10 +86,8 @@ def holes_between(spans: OrderedGroups) -> DataFrame:
 
 def assemble_logs(log_pages: DataFrame) -> DataFrame:
     """Each job's lines, once each, with the number of lines ``missing_before`` every one."""
-    spans = (
-        decode_pages(log_pages)
-        .where("size(lines) > 0")
-        .selectExpr("batch_id", "from_offset", "from_offset + size(lines) AS to_offset")
+    spans = _filled_pages(log_pages).selectExpr(
+        "batch_id", "from_offset", "from_offset + size(lines) AS to_offset"
     )
     holes = holes_between(
         OrderedGroups.by_number(spans, ["batch_id"], "from_offset", "to_offset", distinct=True)

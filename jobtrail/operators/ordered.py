@@ -94,7 +94,9 @@ class OrderedGroups:
     ):
         self._order = ", ".join(order)
         self._within_slice = f"PARTITION BY {', '.join(_CELL)} ORDER BY {self._order}"
-        group = f"struct({', '.join(keys)})" if keys else "0"
+        # Without keys all rows form one group. A literal would do, but makes Spark warn that all
+        # data goes to one task, when only one summary per slice does.
+        group = f"struct({', '.join(keys or [f'({slice_by}) IS NULL'])})"
         # The hash gives sorts a cheap first column to compare. Packing the rows keeps Catalyst
         # from pruning each reader's columns, which would give each its own scan and shuffle.
         packed = rows.selectExpr(

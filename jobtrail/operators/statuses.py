@@ -7,7 +7,7 @@ from jobtrail.functions.documents import answered_ok, json_object
 from jobtrail.functions.links import history_link
 from jobtrail.functions.sql import computed_once, exprs, one_of
 from jobtrail.functions.times import elapsed
-from jobtrail.operators.ordered import OrderedGroups, highest
+from jobtrail.operators.ordered import OrderedGroups, highest, slice_rows
 
 # The members of a status object as the server sends them: the column and the type of each.
 STATUS_MEMBERS = {
@@ -47,6 +47,23 @@ def decode_statuses(responses: DataFrame) -> DataFrame:
     )
 
 
+def decode_polls(status_polls: DataFrame) -> DataFrame:
+    """Each poll once, with the columns of :func:`decode_statuses`. Not for streams.
+
+    A job reports the same body poll after poll, and decoding is what costs most. So equal bodies
+    are merged before a shuffle and decoded once, in blocks of ``seq`` that bound each group.
+    """
+    block = f"seq DIV {slice_rows(status_polls.sparkSession)} AS _block"
+    # The hash gives sorts a cheap first column to compare.
+    keys = exprs("xxhash64(batch_id, body) AS _hash", "batch_id", block, "http_status", "body")
+    bodies = status_polls.groupBy(*keys).agg(
+        *exprs("collect_set(struct(seq, observed_at)) AS _polls")
+    )
+    return decode_statuses(bodies).selectExpr(
+        "batch_id", "inline_outer(_polls)", "* EXCEPT (batch_id, _hash, _block, _polls)"
+    )
+
+
 def with_history_link(rows: DataFrame, history_url: str | None) -> DataFrame:
     """Add ``history_link``, the page of each row's ``app_id`` on one history server."""
     return rows.withColumn("_history_url", F.lit(history_url).cast("string")).selectExpr(

@@ -104,7 +104,7 @@ def kill_latency(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     their_polls = rows_of(records.polls, kills, "batch_id")
     polls = materialize(
-        statuses.decode_statuses(their_polls).selectExpr(
+        statuses.decode_polls(their_polls).selectExpr(
             "batch_id", "seq", "observed_at AS at", "state", "is_terminal"
         )
     )

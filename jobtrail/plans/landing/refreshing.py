@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobtrail.operators import landing
 from jobtrail.operators.following import follow_jobs
 from jobtrail.operators.joins import rows_of
-from jobtrail.operators.statuses import decode_statuses
+from jobtrail.operators.statuses import decode_polls
 from jobtrail.plans.records import Records
 from jobtrail.sources.folders import Folder
 from jobtrail.sources.keyed_table import KeyedTable
@@ -33,7 +33,7 @@ def outcome_table(folder: Folder, period: str = "month") -> KeyedTable:
 
 def stored_outcomes(polls: DataFrame) -> DataFrame:
     """The rows of :func:`outcome_table` for raw polls."""
-    return follow_jobs(decode_statuses(polls)).selectExpr(*_COLUMNS)
+    return follow_jobs(decode_polls(polls)).selectExpr(*_COLUMNS)
 
 
 def touched_outcomes(polls: DataFrame, landing_lines: DataFrame) -> DataFrame:

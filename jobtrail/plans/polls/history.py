@@ -14,7 +14,7 @@ HISTORY_URL = "http://past.batch.invalid:18080/"
 
 def decode_statuses(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every status response as a typed row, with failed fetches and broken bodies labelled."""
-    return Records(spark, input_dir).statuses.drop("http_status")
+    return statuses.decode_statuses(Records(spark, input_dir).polls).drop("http_status")
 
 
 def latest_status(spark: SparkSession, input_dir: str, history_url: str = HISTORY_URL) -> DataFrame:
@@ -70,5 +70,5 @@ def job_record_audit(spark: SparkSession, input_dir: str) -> DataFrame:
         .groupBy("batch_id")
         .agg(*exprs("bool_or(is_origin) AS has_origin", "bool_or(NOT is_origin) AS has_pages"))
     )
-    audit = following.poll_audit(records.statuses)
+    audit = following.poll_audit(statuses.decode_statuses(records.polls))
     return elsewhere.join(audit, "batch_id", "full").fillna(False).fillna(0)

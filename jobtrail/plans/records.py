@@ -64,8 +64,8 @@ class Records:
 
     @cached_property
     def statuses(self) -> DataFrame:
-        """The decoded status responses."""
-        return statuses.decode_statuses(self.polls)
+        """The decoded status responses, repeats once."""
+        return statuses.decode_polls(self.polls)
 
     @cached_property
     def jobs(self) -> DataFrame:

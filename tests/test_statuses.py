@@ -6,10 +6,11 @@ import pytest
 
 from jobtrail.operators import following, statuses
 from jobtrail.operators.ordered import SLICE_ROWS_SETTING
+from jobtrail.plans.records import Records
 from jobtrail.sources.schemas import STATUS_POLLS
 from tests.brute_force import follow_one_job
 from tests.building import at, frame, poll, polls
-from tests.comparing import as_dicts, as_tuples
+from tests.comparing import as_dicts, as_tuples, assert_same_rows
 
 READABLE = {
     "{}": None,
@@ -52,6 +53,11 @@ def test_the_body_of_a_failed_call_is_not_read(spark):
     ]
 
 
+def test_decoding_equal_bodies_once_gives_the_same_polls(spark, messy_dir, tiny_slices):
+    raw = Records(spark, messy_dir).polls
+    assert_same_rows(statuses.decode_polls(raw), statuses.decode_statuses(raw).distinct())
+
+
 def test_stop_rows(spark):
     cases = {
         "PENDING PENDING RUNNING FINISHED": ("SUCCEEDED", 0, 3),
