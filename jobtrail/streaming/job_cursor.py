@@ -31,21 +31,15 @@ class Run(NamedTuple):
     seen_ms: int
 
 
-def to_runs(chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Reduce each chunk of polls to one row of runs per job, so that a busy job shuffles little."""
-    for chunk in chunks:
-        polls = chunk.drop_duplicates(["batch_id", "seq"]).sort_values(["batch_id", "seq"])
-        content = polls.groupby(["batch_id", "kind", "state"], dropna=False, sort=False).ngroup()
-        opens = (content.diff() != 0) | (polls.seq != polls.seq.shift(fill_value=-2) + 1)
-        ends = polls.groupby(opens.cumsum())[["seq", "seen_ms"]].transform("max")
-        runs = polls.assign(first_seq=polls.seq, last_seq=ends.seq, seen_ms=ends.seen_ms)[opens]
-        by_job = defaultdict(list)
-        for job, *run in zip(*(runs[column].tolist() for column in ("batch_id", *Run._fields))):
-            by_job[job].append(Run(*run))
-        rows = [
-            (job, json.dumps(own), max(run.seen_ms for run in own)) for job, own in by_job.items()
-        ]
-        yield pd.DataFrame(rows, columns=["batch_id", "runs", "seen_ms"])
+def _equal_stretches(chunk: pd.DataFrame) -> Iterator[tuple[str, Run]]:
+    """The maximal runs in a chunk of polls, each with its job, in order."""
+    polls = chunk.drop_duplicates(["batch_id", "seq"]).sort_values(["batch_id", "seq"])
+    content = polls.groupby(["batch_id", "kind", "state"], dropna=False, sort=False).ngroup()
+    opens = (content.diff() != 0) | (polls.seq != polls.seq.shift(fill_value=-2) + 1)
+    ends = polls.groupby(opens.cumsum())[["seq", "seen_ms"]].transform("max")
+    runs = polls.assign(first_seq=polls.seq, last_seq=ends.seq, seen_ms=ends.seen_ms)[opens]
+    for job, *run in zip(*(runs[column].tolist() for column in ("batch_id", *Run._fields))):
+        yield job, Run(*run)
 
 
 @dataclass
@@ -77,6 +71,42 @@ class JobFollower:
     max_errors: int
     expiry_ms: int
 
+    def compress(self, chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The function for ``mapInPandas``: one row of runs for each job in a chunk of polls.
+
+        Hiccups after which a job goes on in the same state are smoothed over. What a busy job
+        sends to its task thus grows with its events and gaps, and not with its polls.
+        """
+        for chunk in chunks:
+            by_job = defaultdict(list)
+            for job, run in _equal_stretches(chunk):
+                self._add(by_job[job], run)
+            rows = [
+                (job, json.dumps(runs), max(run.seen_ms for run in runs))
+                for job, runs in by_job.items()
+            ]
+            yield pd.DataFrame(rows, columns=["batch_id", "runs", "seen_ms"])
+
+    def _add(self, runs: list[Run], run: Run) -> None:
+        """Append a run, and join it with one of its state that only hiccups part it from."""
+        runs.append(run)
+        if run.state is None or run.state in self.state_outcomes:
+            return
+        for start in reversed(range(len(runs) - 1)):
+            earlier = runs[start]
+            if earlier.last_seq + 1 != runs[start + 1].first_seq:
+                return
+            if earlier.state == run.state:
+                seen_ms = max(part.seen_ms for part in runs[start:])
+                runs[start:] = [run._replace(first_seq=earlier.first_seq, seen_ms=seen_ms)]
+            if not self._is_hiccup(earlier):
+                return
+
+    def _is_hiccup(self, run: Run) -> bool:
+        if run.kind == "fetch_error":
+            return run.last_seq - run.first_seq + 1 < self.max_errors
+        return run.kind == "ok" and run.state is None
+
     def follow(
         self, key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:

@@ -24,7 +24,7 @@ def follow_job_events(
 
     Polls take effect in ``seq`` order from 0, so one that comes early waits for those before it,
     and repeats are ignored. A job is forgotten once the watermark is ``expiry`` past its newest
-    poll. Every task first compresses its polls into runs, so a busy job's task gets few rows.
+    poll. Polls are compressed before the shuffle, so a busy job's task gets few rows.
     """
     expiry_ms = expiry // timedelta(milliseconds=1)
     follower = job_cursor.JobFollower(STATE_OUTCOMES, max_errors, expiry_ms)
@@ -32,7 +32,7 @@ def follow_job_events(
         statuses.selectExpr(
             "batch_id", "seq", "kind", "state", "unix_millis(observed_at) AS seen_ms"
         )
-        .mapInPandas(job_cursor.to_runs, job_cursor.RUNS_SCHEMA)
+        .mapInPandas(follower.compress, job_cursor.RUNS_SCHEMA)
         .selectExpr("batch_id", "runs", "timestamp_millis(seen_ms) AS observed_at")
         .withWatermark("observed_at", interval(lateness))
         .groupBy("batch_id")

@@ -154,23 +154,27 @@ def as_chunk(numbered_words):
 def test_the_cursor_agrees_with_following_polls_in_order():
     rng = random.Random(1)
     follower = job_cursor.JobFollower(STATE_OUTCOMES, max_errors=3, expiry_ms=1000)
-    for _ in range(200):
-        words = rng.choices(["A", "B", "x", "null", "?", "ERROR"], [9, 3, 9, 2, 1, 1], k=12)
-        deliveries = rng.sample(list(enumerate(words)) * 2, 24)
-        state, events = MemoryState(), []
-        for start in range(0, 24, 8):
-            runs = job_cursor.to_runs([as_chunk(deliveries[start : start + 8])])
-            for emitted in follower.follow(("j",), runs, state):
-                events += json.loads(emitted.events[0])
-        found = [
-            tuple(map(event.get, ["seq", "from_state", "to_state", "outcome"])) for event in events
+    fields = ["seq", "from_state", "to_state", "outcome"]
+    for _ in range(300):
+        words = rng.choices(["A", "B", "x", "null", "?", "ERROR"], [18, 4, 14, 4, 1, 1], k=16)
+        history = list(enumerate(words))
+        deliveries = [
+            history[:7],
+            history[5:12],
+            history[rng.randint(8, 12) :],
+            rng.sample(history, 6),
         ]
-        assert found == list(follow_one_job(" ".join(words), 3))
+        state, events = MemoryState(), []
+        for delivery in rng.sample(deliveries, len(deliveries)):
+            for emitted in follower.follow(("j",), follower.compress([as_chunk(delivery)]), state):
+                events += [tuple(map(event.get, fields)) for event in json.loads(emitted.events[0])]
+        assert events == list(follow_one_job(" ".join(words), 3))
 
 
-def test_a_long_steady_job_behind_a_gap_keeps_a_small_state():
+def test_a_long_job_with_hiccups_behind_a_gap_keeps_a_small_state():
     follower, state = job_cursor.JobFollower(STATE_OUTCOMES, 5, 1000), MemoryState()
     for start in range(1, 2000, 100):
-        chunk = as_chunk(zip(range(start, start + 100), itertools.repeat("RUNNING")))
-        assert list(follower.follow(("j",), job_cursor.to_runs([chunk]), state)) == []
+        words = itertools.cycle(["RUNNING", "x", "null", "x", "RUNNING"])
+        chunk = as_chunk(zip(range(start, start + 100), words))
+        assert list(follower.follow(("j",), follower.compress([chunk]), state)) == []
     assert job_cursor.Cursor(*state.get).waiting == [(1, 2000, "ok", "RUNNING", 100)]
