@@ -18,10 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobtrail.functions.sql import exprs
 from jobtrail.functions.times import period_number
+from jobtrail.sources.workspace import materialize
 
 SLICE_ROWS_SETTING = "spark.jobtrail.sliceRows"
 SLICE_SECONDS_SETTING = "spark.jobtrail.sliceSeconds"
 
+_OVERFULL_FACTOR = 16
 _CELL = ["_hash", "_group", "_slice"]
 _ACROSS_SLICES = "PARTITION BY _group ORDER BY _slice"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -124,8 +126,23 @@ class OrderedGroups:
     def by_time(
         cls, rows: DataFrame, keys: Sequence[str], time: str, *ties: str
     ) -> "OrderedGroups":
-        """Order by a timestamp, then by ``ties``."""
-        return cls(rows, keys, [time, *ties], period_number(time, slice_seconds(rows.sparkSession)))
+        """Order by a timestamp, then by ``ties``, which should tell all rows apart.
+
+        Nothing bounds how many rows share a stretch of time, so this stores the rows and checks.
+        If a burst overfills a slice, the order is cut at sampled rows instead, which costs one
+        more shuffle and evens out any distribution.
+        """
+        spark, order = rows.sparkSession, [time, *ties]
+        rows, period = materialize(rows), period_number(time, slice_seconds(spark))
+        sizes = rows.groupBy(*exprs(*keys, period)).count()
+        if sizes.where(f"count > {_OVERFULL_FACTOR * slice_rows(spark)}").isEmpty():
+            return cls(rows, keys, order, period)
+        # Stored again, because every reader must see the same sample's cuts.
+        ranged = rows.repartitionByRange(*exprs(*keys, *order))
+        ranged = materialize(ranged.selectExpr("*", "spark_partition_id() AS _range"))
+        groups = cls(ranged, keys, order, "_range")
+        groups._columns = rows.columns
+        return groups
 
     def rows(self) -> DataFrame:
         """The rows as they were given, read from the same shuffle instead of computed again."""
@@ -210,8 +227,9 @@ def as_of(probes: DataFrame, facts: DataFrame, keys: Sequence[str], best: Runnin
     timeline = probes.selectExpr("*", "true AS _probe").unionByName(
         facts.selectExpr(*keys, "at", "fact", "false AS _probe"), allowMissingColumns=True
     )
-    scanned = OrderedGroups.by_time(timeline, keys, "at", "_probe").scan(found=best)
-    return scanned.where("_probe").drop("_probe", "fact")
+    timeline = timeline.selectExpr("*", "xxhash64(*) AS _tie")
+    scanned = OrderedGroups.by_time(timeline, keys, "at", "_probe", "_tie").scan(found=best)
+    return scanned.where("_probe").drop("_probe", "_tie", "fact")
 
 
 def top_rows(rows: DataFrame, keys: Sequence[str], number: str, count: int) -> DataFrame:

@@ -71,9 +71,12 @@ def package_version_audit(spark: SparkSession, input_dir: str) -> DataFrame:
         .groupBy("submission_id", "invoked_at", "package")
         .agg(*exprs("sort_array(collect_set(version)) AS versions"))
     )
+    # All requests of one instant make their versions known before any of them is judged.
+    turns = asked.selectExpr("*", "explode(array(false, true)) AS judged")
     return (
-        OrderedGroups.by_time(asked, ["package"], "invoked_at")
-        .scan(newest=highest("element_at(versions, -1)", inclusive=True))
+        OrderedGroups.by_time(turns, ["package"], "invoked_at", "judged", "submission_id")
+        .scan(newest=highest("element_at(versions, -1)"))
+        .where("judged")
         .selectExpr(
             "submission_id",
             "package",

@@ -53,7 +53,9 @@ def rejection_recovery(spark: SparkSession, input_dir: str, within_seconds: int
     backwards = "timestamp_micros(-unix_micros(invoked_at))"
     wait = seconds_between("invoked_at", "fix.invoked_at")
     return (
-        OrderedGroups.by_time(attempts, ["login"], backwards, "reject_reason IS NULL")
+        OrderedGroups.by_time(
+            attempts, ["login"], backwards, "reject_reason IS NULL", "submission_id"
+        )
         .scan(fix=lowest("IF(reject_reason IS NULL, struct(invoked_at, submission_id), NULL)"))
         .where("reject_reason IS NOT NULL")
         .selectExpr(

@@ -53,7 +53,7 @@ def test_row_wise_reports_neither_shuffle_nor_leave_the_jvm(spark, folder, name)
         "job_outcomes",
         "state_transitions",
         "server_instance_health",
-        "flaky_jobs",
+        "peak_concurrency",
         "parse_log_events",
         "search_logs",
         "log_fetch_audit",
@@ -81,6 +81,17 @@ def test_one_huge_group_is_scanned_by_many_tasks(spark, configure):
     assert largest_share(OrderedGroups.by_number(rows, ["key"], "id").scan(n=total("1"))) < 0.25
 
 
+def test_a_burst_at_one_instant_is_scanned_by_many_tasks(spark, configure):
+    configure(
+        NO_BROADCAST | NO_COALESCING | {SLICE_ROWS_SETTING: 100, "spark.sql.shuffle.partitions": 32}
+    )
+    rows = spark.range(20_000).selectExpr("'hot' AS key", "timestamp_seconds(0) AS at", "id")
+    counted = OrderedGroups.by_time(rows, ["key"], "at", "id").scan(n=total("1"))
+    assert counted.columns == ["key", "at", "id", "n"]
+    assert counted.where("n = id").count() == 20_000
+    assert largest_share(counted) < 0.25
+
+
 def test_a_hot_key_is_split_even_between_two_aggregates_over_it(spark, configure):
     configure(
         NO_BROADCAST
