@@ -1,5 +1,7 @@
 """Every job that has a plain SQL definition gives exactly that definition's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from jobtrail.catalog import JOBS
@@ -9,17 +11,44 @@ from tests.comparing import assert_same_rows, expected
 DEFINED = [name for name in JOBS if definitions.exists(name)]
 
 
+@pytest.fixture(scope="module")
+def finished():
+    return {}
+
+
+@pytest.fixture
+def run(spark, request, finished):
+    """The rows of the test's job on a folder.
+
+    One small job leaves most cores idle, so the first case of a test runs the jobs of all its
+    selected cases side by side.
+    """
+    test = request.node.originalname
+    cases = [item for item in request.session.items if item.originalname == test]
+
+    def rows_of_job(folder: str):
+        if test not in finished:
+            with ThreadPoolExecutor(4) as pool:
+                finished[test] = {
+                    name: pool.submit(lambda job: job(spark, folder).toArrow(), JOBS[name])
+                    for name in (case.callspec.params["name"] for case in cases)
+                }
+        return finished[test][request.node.callspec.params["name"]].result()
+
+    return rows_of_job
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_tables(spark, sample_tables, name):
+def test_on_sample_tables(run, sample_tables, name):
     folder = str(sample_tables / "sf0.01")
-    assert_same_rows(JOBS[name](spark, folder), expected(name, folder))
+    assert_same_rows(run(folder), expected(name, folder))
 
 
-@pytest.mark.parametrize("name", [name for name in DEFINED if not name.startswith("stream_")])
-def test_on_messy_records_cut_into_tiny_slices(spark, messy_dir, tiny_slices, name):
-    assert_same_rows(JOBS[name](spark, messy_dir), expected(name, messy_dir))
+@pytest.mark.parametrize("name", DEFINED)
+def test_on_messy_records_cut_into_tiny_slices(run, messy_dir, tiny_slices, name):
+    assert_same_rows(run(messy_dir), expected(name, messy_dir))
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).collect() == []
+def test_empty_tables_give_no_rows(run, empty_dir, name):
+    assert run(empty_dir).num_rows == 0
