@@ -37,7 +37,11 @@ def stored_outcomes(polls: DataFrame) -> DataFrame:
 
 
 def touched_outcomes(polls: DataFrame, landing_lines: DataFrame) -> DataFrame:
-    """New outcome rows for just the jobs that have a valid poll among the landing lines."""
+    """New outcome rows for just the jobs that have a valid poll among the landing lines.
+
+    Upsert them into :func:`outcome_table`, with a new epoch for each delivery, to keep that table
+    up to date without following the other jobs again.
+    """
     late = materialize(landing.loaded_records(landing.validate_lines(landing_lines), STATUS_POLLS))
     touched = rows_of(polls, late, "batch_id")
     return stored_outcomes(landing.merge_records(touched, late, STATUS_POLLS))

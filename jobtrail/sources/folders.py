@@ -32,11 +32,11 @@ class Folder:
             raise OSError(f"could not create {self.path} as a new folder")
         files.deleteOnExit(path)
 
-    def rename(self, target: "Folder") -> None:
-        """Give the folder a name that is still free."""
+    def touch(self) -> None:
+        """Create an empty file at the path, which must be free."""
         files, path = self._resolve()
-        if target.exists() or not files.rename(path, target._resolve()[1]):
-            raise OSError(f"could not rename {self.path} to {target.path}")
+        if not files.createNewFile(path):
+            raise OSError(f"{self.path} exists already")
 
     def holds(self, other: "Folder") -> bool:
         """Whether ``other`` is this folder or lies inside it."""

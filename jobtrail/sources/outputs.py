@@ -1,7 +1,6 @@
 """Where a job writes its tables."""
 
 import re
-import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -16,6 +15,8 @@ from jobtrail.sources.workspace import fresh_folder
 
 T = TypeVar("T")
 
+_COMPLETE = "_COMPLETE"
+
 
 class Outputs:
     """The output folder of one job, with a subfolder per table.
@@ -64,14 +65,15 @@ class Outputs:
 
     @contextmanager
     def snapshot(self) -> Iterator["Outputs"]:
-        """Write tables that appear together or not at all, as the next ``snapshot-NNNNNN``.
+        """Write tables that count together or not at all, as the next ``snapshot-NNNNNN``.
 
-        They are written under a hidden name, which is changed once all are complete. Earlier
-        snapshots stay as they are.
+        A marker is added once all are written, and :func:`latest_snapshot` passes over snapshots
+        without one. Unlike a rename, that is also atomic on an object store. Earlier snapshots
+        stay as they are.
         """
-        pending = self.root / f"_pending-{uuid.uuid4().hex}"
-        yield Outputs(pending)
-        pending.rename(self.root / f"snapshot-{max(_snapshots(self.root), default=0) + 1:06d}")
+        folder = self.root / f"snapshot-{max(_snapshots(self.root), default=0) + 1:06d}"
+        yield Outputs(folder)
+        (folder / _COMPLETE).touch()
 
 
 def _snapshots(root: Folder) -> dict[int, Folder]:
@@ -82,9 +84,10 @@ def _snapshots(root: Folder) -> dict[int, Folder]:
 def latest_snapshot(spark: SparkSession, output_dir: str) -> str:
     """The newest complete snapshot in a job's output folder."""
     snapshots = _snapshots(Folder(spark, output_dir))
-    if not snapshots:
-        raise FileNotFoundError(f"{output_dir} holds no complete snapshot")
-    return snapshots[max(snapshots)].path
+    for number in sorted(snapshots, reverse=True):
+        if (snapshots[number] / _COMPLETE).exists():
+            return snapshots[number].path
+    raise FileNotFoundError(f"{output_dir} holds no complete snapshot")
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

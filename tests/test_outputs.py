@@ -117,7 +117,7 @@ def test_lines_from_files_are_newer_the_later_they_stand(spark, tmp_path, config
     assert as_tuples(merged.select("body", "change")) == [('{"state": "S59"}', "updated")]
 
 
-def test_a_merge_appears_whole_and_merging_again_alters_nothing(
+def test_a_merge_counts_only_when_whole_and_merging_again_alters_nothing(
     spark, messy_dir, tmp_path, monkeypatch
 ):
     output, write = str(tmp_path / "first"), Outputs.table
