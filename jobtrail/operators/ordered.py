@@ -24,6 +24,7 @@ SLICE_ROWS_SETTING = "spark.jobtrail.sliceRows"
 SLICE_SECONDS_SETTING = "spark.jobtrail.sliceSeconds"
 
 _OVERFULL_FACTOR = 16
+_RANGE = "_range"
 _CELL = ["_hash", "_group", "_slice"]
 _ACROSS_SLICES = "PARTITION BY _group ORDER BY _slice"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -111,7 +112,7 @@ class OrderedGroups:
             cells = packed.groupBy(*_CELL).agg(*exprs("collect_set(_row) AS _rows"))
         else:
             cells = packed.repartition(*_CELL)
-        self._columns = rows.columns
+        self._columns = [column for column in rows.columns if column != _RANGE]
         self._rows = cells.selectExpr(*_CELL, "inline_outer(_rows)")
 
     @classmethod
@@ -139,10 +140,8 @@ class OrderedGroups:
             return cls(rows, keys, order, period)
         # Stored again, because every reader must see the same sample's cuts.
         ranged = rows.repartitionByRange(*exprs(*keys, *order))
-        ranged = materialize(ranged.selectExpr("*", "spark_partition_id() AS _range"))
-        groups = cls(ranged, keys, order, "_range")
-        groups._columns = rows.columns
-        return groups
+        numbered = materialize(ranged.selectExpr("*", f"spark_partition_id() AS {_RANGE}"))
+        return cls(numbered, keys, order, _RANGE)
 
     def rows(self) -> DataFrame:
         """The rows as they were given, read from the same shuffle instead of computed again."""
