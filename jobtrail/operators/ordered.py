@@ -17,14 +17,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtrail.functions.sql import exprs
-from jobtrail.functions.times import period_number
 from jobtrail.sources.workspace import materialize
 
 SLICE_ROWS_SETTING = "spark.jobtrail.sliceRows"
-SLICE_SECONDS_SETTING = "spark.jobtrail.sliceSeconds"
 
-_OVERFULL_FACTOR = 16
-_RANGE = "_range"
+_PLACE = "_place"
 _CELL = ["_hash", "_group", "_slice"]
 _ACROSS_SLICES = "PARTITION BY _group ORDER BY _slice"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -32,15 +29,10 @@ _THROUGH = "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
 
 def slice_rows(spark: SparkSession) -> int:
-    """How many consecutive sequence or line numbers share a slice."""
+    """How many consecutive rows, or sequence or line numbers, share a slice."""
     return int(spark.conf.get(SLICE_ROWS_SETTING, "8192"))
 
 
-def slice_seconds(spark: SparkSession) -> int:
-    """How many consecutive seconds share a slice."""
-    return int(spark.conf.get(SLICE_SECONDS_SETTING, "600"))
-
-
 @dataclass(frozen=True)
 class Running:
     """A running aggregate, for :meth:`OrderedGroups.scan`.
@@ -112,7 +104,7 @@ class OrderedGroups:
             cells = packed.groupBy(*_CELL).agg(*exprs("collect_set(_row) AS _rows"))
         else:
             cells = packed.repartition(*_CELL)
-        self._columns = [column for column in rows.columns if column != _RANGE]
+        self._columns = [column for column in rows.columns if column != _PLACE]
         self._rows = cells.selectExpr(*_CELL, "inline_outer(_rows)")
 
     @classmethod
@@ -124,24 +116,20 @@ class OrderedGroups:
         return cls(rows, keys, [number, *ties], slice_by, distinct)
 
     @classmethod
-    def by_time(
-        cls, rows: DataFrame, keys: Sequence[str], time: str, *ties: str
-    ) -> "OrderedGroups":
-        """Order by a timestamp, then by ``ties``, which should tell all rows apart.
+    def by_sorting(cls, rows: DataFrame, keys: Sequence[str], *order: str) -> "OrderedGroups":
+        """Order by any expressions, such as a time and its ties. Equal rows come in any order.
 
-        Nothing bounds how many rows share a stretch of time, so this stores the rows and checks.
-        If a burst overfills a slice, the order is cut at sampled rows instead, which costs one
-        more shuffle and evens out any distribution.
+        Nothing bounds how many rows share a stretch of time, so the slices are counted off from a
+        distributed sort on the whole order. A burst is thus spread as evenly as any other rows.
         """
-        spark, order = rows.sparkSession, [time, *ties]
-        rows, period = materialize(rows), period_number(time, slice_seconds(spark))
-        sizes = rows.groupBy(*exprs(*keys, period)).count()
-        if sizes.where(f"count > {_OVERFULL_FACTOR * slice_rows(spark)}").isEmpty():
-            return cls(rows, keys, order, period)
-        # Stored again, because every reader must see the same sample's cuts.
-        ranged = rows.repartitionByRange(*exprs(*keys, *order))
-        numbered = materialize(ranged.selectExpr("*", f"spark_partition_id() AS {_RANGE}"))
-        return cls(numbered, keys, order, _RANGE)
+        return cls.as_sorted(rows.orderBy(*exprs(*keys, *order)), keys)
+
+    @classmethod
+    def as_sorted(cls, rows: DataFrame, keys: Sequence[str]) -> "OrderedGroups":
+        """Keep the order that the rows have, from the first partition to the last."""
+        # Stored, because every reader must see the same numbers.
+        placed = materialize(rows.selectExpr("*", f"monotonically_increasing_id() AS {_PLACE}"))
+        return cls.by_number(placed, keys, _PLACE)
 
     def rows(self) -> DataFrame:
         """The rows as they were given, read from the same shuffle instead of computed again."""
@@ -227,7 +215,7 @@ def as_of(probes: DataFrame, facts: DataFrame, keys: Sequence[str], best: Runnin
         facts.selectExpr(*keys, "at", "fact", "false AS _probe"), allowMissingColumns=True
     )
     timeline = timeline.selectExpr("*", "xxhash64(*) AS _tie")
-    scanned = OrderedGroups.by_time(timeline, keys, "at", "_probe", "_tie").scan(found=best)
+    scanned = OrderedGroups.by_sorting(timeline, keys, "at", "_probe", "_tie").scan(found=best)
     return scanned.where("_probe").drop("_probe", "_tie", "fact")
 
 

@@ -6,14 +6,11 @@ from jobtrail.functions.documents import json_text
 from jobtrail.functions.links import history_link
 from jobtrail.functions.settings import as_text
 from jobtrail.functions.sql import exprs
-from jobtrail.functions.times import period_number
 from jobtrail.operators import calls, following, requests
-from jobtrail.operators.ordered import OrderedGroups, slice_seconds, total
+from jobtrail.operators.ordered import OrderedGroups, total
 from jobtrail.plans.records import Records
 from jobtrail.sources.outputs import Outputs, side_by_side
 
-_AFTER_ALL_TIME = 2**63 - 1
-
 
 def _write_requests(outputs: Outputs, submissions: DataFrame) -> DataFrame:
     """Write the request documents and the rejected commands; return the documents as stored."""
@@ -116,14 +113,10 @@ def job_transcripts(
     lines = records.lines.selectExpr(
         "batch_id", "'log'", "observed_at", "line_no", "coalesce(line, 'null')"
     )
-    time_slice = period_number("shown_at", slice_seconds(spark))
-    in_order = OrderedGroups(
-        events.union(lines),
-        keys=["batch_id"],
-        order=["shown_at", "kind = 'log'", "number"],
-        slice_by=f"IF(kind = 'outcome', {_AFTER_ALL_TIME}, {time_slice})",
+    order = ["kind = 'outcome'", "shown_at", "kind = 'log'", "number"]
+    entries = OrderedGroups.by_sorting(events.union(lines), ["batch_id"], *order).scan(
+        pos=total("1")
     )
-    entries = in_order.scan(pos=total("1"))
     return outputs.table(
         "transcripts", entries.selectExpr("batch_id", "pos", "kind", "shown_at", "text")
     )

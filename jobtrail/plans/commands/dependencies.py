@@ -74,7 +74,7 @@ def package_version_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     # All requests of one instant make their versions known before any of them is judged.
     turns = asked.selectExpr("*", "explode(array(false, true)) AS judged")
     return (
-        OrderedGroups.by_time(turns, ["package"], "invoked_at", "judged", "submission_id")
+        OrderedGroups.by_sorting(turns, ["package"], "invoked_at", "judged", "submission_id")
         .scan(newest=highest("element_at(versions, -1)"))
         .where("judged")
         .selectExpr(

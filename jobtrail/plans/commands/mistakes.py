@@ -53,7 +53,7 @@ def rejection_recovery(spark: SparkSession, input_dir: str, within_seconds: int
     backwards = "timestamp_micros(-unix_micros(invoked_at))"
     wait = seconds_between("invoked_at", "fix.invoked_at")
     return (
-        OrderedGroups.by_time(
+        OrderedGroups.by_sorting(
             attempts, ["login"], backwards, "reject_reason IS NULL", "submission_id"
         )
         .scan(fix=lowest("IF(reject_reason IS NULL, struct(invoked_at, submission_id), NULL)"))
@@ -79,7 +79,7 @@ def duplicate_submissions(
     )
     apart = seconds_between("previous.invoked_at", "this.invoked_at")
     return (
-        OrderedGroups.by_time(sent, ["request"], "invoked_at", "submission_id")
+        OrderedGroups.by_sorting(sent, ["request"], "invoked_at", "submission_id")
         .runs(["submission_id", "invoked_at"], breaks=f"{apart} > {within_seconds:d}")
         .where("run_start.submission_id != submission_id")
         .selectExpr(

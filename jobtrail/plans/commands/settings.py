@@ -64,7 +64,7 @@ def conf_drift(spark: SparkSession, input_dir: str) -> DataFrame:
     new, old = "map_entries(conf)", "map_entries(before.conf)"
     differing = f"array_union(array_except({new}, {old}).key, array_except({old}, {new}).key)"
     return (
-        OrderedGroups.by_time(named, ["name"], "invoked_at", "submission_id")
+        OrderedGroups.by_sorting(named, ["name"], "invoked_at", "submission_id")
         .scan(before=previous("struct(submission_id, conf)"))
         .selectExpr("*", f"explode({differing}) AS key")
         .selectExpr(

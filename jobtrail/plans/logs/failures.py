@@ -66,7 +66,7 @@ def novel_failure_lines(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     # At equal times failures go first, because the good run must be strictly earlier.
     pairs = materialize(
-        OrderedGroups.by_time(runs, ["job_name"], "submitted_at", "good", "batch_id")
+        OrderedGroups.by_sorting(runs, ["job_name"], "submitted_at", "good", "batch_id")
         .scan(last_good=highest("IF(good, struct(submitted_at, batch_id), NULL)"))
         .where("NOT good AND last_good IS NOT NULL")
         .selectExpr("batch_id", "last_good.batch_id AS good_batch_id")

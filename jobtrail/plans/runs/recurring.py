@@ -20,7 +20,7 @@ def _by_name(jobs: DataFrame, *columns: str) -> OrderedGroups:
     named = jobs.where("job_name != ''").selectExpr(
         "batch_id", "job_name", "submitted_at", *columns
     )
-    return OrderedGroups.by_time(named, ["job_name"], "submitted_at", "batch_id")
+    return OrderedGroups.by_sorting(named, ["job_name"], "submitted_at", "batch_id")
 
 
 def runtime_regressions(
@@ -119,7 +119,7 @@ def overlapping_runs(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     longest = "IF(starts, struct(-unix_micros(last_seen_at), batch_id, last_seen_at), NULL)"
     return (
-        OrderedGroups.by_time(moments, ["job_name"], "at", "starts", "batch_id")
+        OrderedGroups.by_sorting(moments, ["job_name"], "at", "starts", "batch_id")
         .scan(blockers=total("step"), blocker=lowest(longest))
         .where("starts AND blockers > 0")
         .selectExpr(
@@ -151,7 +151,7 @@ def breaking_changes(spark: SparkSession, input_dir: str) -> DataFrame:
         .where("name != '' AND outcome IN ('SUCCEEDED', 'FAILED')")
     )
     return (
-        OrderedGroups.by_time(runs, ["name"], "invoked_at", "submission_id")
+        OrderedGroups.by_sorting(runs, ["name"], "invoked_at", "submission_id")
         .scan(before=previous("struct(batch_id, outcome, traits)"))
         .where("outcome = 'FAILED' AND before.outcome = 'SUCCEEDED'")
         .selectExpr(

@@ -40,9 +40,10 @@ class Folder:
 
     def holds(self, other: "Folder") -> bool:
         """Whether ``other`` is this folder or lies inside it."""
-        return f"{other._uri()}/".startswith(f"{self._uri()}/")
+        return f"{other.uri()}/".startswith(f"{self.uri()}/")
 
-    def _uri(self) -> str:
+    def uri(self) -> str:
+        """The full address, with the file system's scheme."""
         files, path = self._resolve()
         return files.makeQualified(path).toString()
 

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from jobtrail.operators.ordered import SLICE_ROWS_SETTING, SLICE_SECONDS_SETTING
+from jobtrail.operators.ordered import SLICE_ROWS_SETTING
 from tests.building import write_tables
 from tests.messy_records import messy_tables
 
@@ -48,7 +48,7 @@ def configure(spark):
 @pytest.fixture
 def tiny_slices(configure):
     """Cut groups so finely that nearly every neighbour of a row lies in another slice."""
-    configure({SLICE_ROWS_SETTING: 3, SLICE_SECONDS_SETTING: 60})
+    configure({SLICE_ROWS_SETTING: 3})
 
 
 @pytest.fixture(scope="session")

@@ -86,7 +86,7 @@ def test_a_burst_at_one_instant_is_scanned_by_many_tasks(spark, configure):
         NO_BROADCAST | NO_COALESCING | {SLICE_ROWS_SETTING: 100, "spark.sql.shuffle.partitions": 32}
     )
     rows = spark.range(20_000).selectExpr("'hot' AS key", "timestamp_seconds(0) AS at", "id")
-    counted = OrderedGroups.by_time(rows, ["key"], "at", "id").scan(n=total("1"))
+    counted = OrderedGroups.by_sorting(rows, ["key"], "at", "id").scan(n=total("1"))
     assert counted.columns == ["key", "at", "id", "n"]
     assert counted.where("n = id").count() == 20_000
     assert largest_share(counted) < 0.25
