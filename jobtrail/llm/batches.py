@@ -12,6 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _SLICE_BYTES = 1 << 18
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """Have Spark hand tasks 2 MiB at a time, unless the session sets a size of its own.
+
+    The default of 64 MiB is held several times over outside the heap, by the JVM and by Python.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
 def text_of(column: str) -> Column:
@@ -19,9 +29,10 @@ def text_of(column: str) -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
-def id_and_text(docs: DataFrame) -> DataFrame:
-    """Just ``doc_id`` and ``text``, so that no other column is read or can clash."""
-    return docs.select(F.col("doc_id").cast("long"), text_of("text").alias("text"))
+def id_and_text(docs: DataFrame, *more: Column | str) -> DataFrame:
+    """Just ``doc_id``, ``text`` and ``more``, so that no other column is read or can clash."""
+    keep_batches_small(docs.sparkSession)
+    return docs.select(F.col("doc_id").cast("long"), text_of("text").alias("text"), *more)
 
 
 def row_ranges(values: pa.Array) -> Iterator[slice]:

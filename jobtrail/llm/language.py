@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtrail.functions.sql import exprs
-from jobtrail.llm.batches import id_and_text, share, small_batches, text_of
+from jobtrail.llm.batches import id_and_text, share, small_batches
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 512
@@ -40,7 +40,7 @@ def fit_language_dictionaries(
     go by code point. More than ``MAX_LANGUAGES`` languages raise ``ValueError``, which bounds the
     size of the model.
     """
-    labelled = docs.select("doc_id", "lang", text_of("text").alias("text")).dropna(subset="lang")
+    labelled = id_and_text(docs, "lang").where("lang IS NOT NULL")
     counts = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"the column lang holds more than {MAX_LANGUAGES} languages")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from jobtrail.functions.sql import exprs
-from jobtrail.llm.batches import small_batches, text_of
+from jobtrail.llm.batches import id_and_text, small_batches
 from jobtrail.llm.entities import find_mentions, written_like
 from jobtrail.llm.pseudonyms import ATTEMPTS_PER_SIZE, pseudonym
 from jobtrail.operators.joins import skew_join
@@ -39,8 +39,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     Only texts with a mention are shuffled. The others, null and empty ones included, come back
     unchanged. Repeated rows are each replaced alike, and other columns are ignored.
     """
-    doc_id, no_text = exprs("bigint(doc_id) AS doc_id", "text IS NULL AS no_text")
-    texts = docs.select(doc_id, text_of("text").alias("text"), no_text)
+    texts = id_and_text(docs, *exprs("text IS NULL AS no_text"))
     found = materialize(
         texts.mapInArrow(_with_mentions, from_arrow_schema(_FOUND)).selectExpr(
             "*", "monotonically_increasing_id() AS row"

@@ -16,7 +16,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtrail.llm.batches import expand_ranges, offsets_of, share, small_batches, text_of
+from jobtrail.llm.batches import (
+    expand_ranges,
+    id_and_text,
+    offsets_of,
+    share,
+    small_batches,
+    text_of,
+)
 from jobtrail.llm.tokenizing import TextEncoder
 
 Rule = Literal["largest", "first", "proportional"]
@@ -72,12 +79,10 @@ def count_section_tokens(
     """
     if rule not in get_args(Rule):
         raise ValueError(f"rule must be one of {get_args(Rule)}, not {rule!r}")
-    columns = [F.col("doc_id").cast("long"), text_of("text").alias("text")]
-    if sections:
-        columns.append(F.col(sections).cast(_SECTIONS).alias("sections"))
+    given = [F.col(sections).cast(_SECTIONS).alias("sections")] if sections else []
     encoder = share(docs.sparkSession, TextEncoder(tokenizer_file))
     count = partial(_count, encoder, re.compile(pattern), rule)
-    return docs.select(*columns).mapInArrow(count, _COUNTS)
+    return id_and_text(docs, *given).mapInArrow(count, _COUNTS)
 
 
 def _sections(batch: pa.RecordBatch, pattern: re.Pattern) -> list[tuple]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from jobtrail.functions.sql import exprs
-from jobtrail.llm.batches import row_ranges
+from jobtrail.llm.batches import keep_batches_small, row_ranges
 from jobtrail.llm.files import create_file, open_file, unused_folder
 from jobtrail.llm.warc_format import (
     MAX_RECORD_BYTES,
@@ -77,6 +77,7 @@ def write_warc(
     is always a response, and other columns are ignored.
     """
     spark = pages.sparkSession
+    keep_batches_small(spark)
     folder = unused_folder(spark, folder)
     pages = pages.selectExpr("bigint(page_id)", "url", "binary(nvl(html, '')) AS payload")
     keyed = pages.selectExpr("*", "unhex(sha2(payload, 256)) AS content")
