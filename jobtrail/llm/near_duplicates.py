@@ -7,8 +7,8 @@ pairs are never listed. Three steps give the classes that aligning all candidate
 1. Texts with the same words are merged.
 2. Every member of a bucket is aligned with the bucket's pivot, its most typical member. That joins
    a family of copies with about one alignment each.
-3. Where a bucket still holds several classes, their members are aligned unless counting shingles
-   proves them too far apart. That clears texts which merely share a passage.
+3. Other members of a bucket that are still in different classes are aligned, unless counting
+   shingles proves them too far apart. That clears texts which merely share a passage.
 """
 
 from collections.abc import Iterator
@@ -27,9 +27,11 @@ from jobtrail.llm.batches import id_and_text, list_array, offsets_of, row_ranges
 from jobtrail.llm.order_minhash import edit_similarity, label_occurrences, sketch
 from jobtrail.llm.words import Words, shingles
 from jobtrail.operators.graphs import connected_components
-from jobtrail.operators.joins import skew_join, tiled_join
+from jobtrail.operators.joins import skew_join
 from jobtrail.sources.workspace import materialize
 
+_TILE_ROWS = 1024
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -64,18 +66,21 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     texts = id_and_text(docs).where("doc_id IS NOT NULL")
     schema = "doc_id long, wording binary, length long, buckets array<long>"
     sketches = materialize(texts.mapInArrow(partial(_sketches, likeness), schema))
-    originals = sketches.groupBy("wording").agg(
-        *exprs("min(doc_id) AS doc_id", "min(length) AS length", "first(buckets) AS buckets")
+    originals = materialize(
+        sketches.groupBy("wording").agg(
+            *exprs("min(doc_id) AS doc_id", "min(length) AS length", "first(buckets) AS buckets")
+        )
     )
     colliding = _with_collisions(originals).join(texts, "doc_id")
     suspects = materialize(colliding.dropDuplicates(["doc_id"]))
-    members = materialize(_with_pivots(suspects))
-    to_pivots = members.selectExpr("doc_id AS node", "pivot AS other")
-    classes = connected_components(_aligned(to_pivots, suspects, likeness))
-    further = _aligned(_open_candidates(members, classes, suspects, likeness), suspects, likeness)
-    classes = connected_components(classes.toDF("node", "other").union(further))
+    families = connected_components(_aligned(_pivot_pairs(suspects, likeness), suspects, likeness))
+
+    def in_families(rows: DataFrame) -> DataFrame:
+        return _renamed(rows.selectExpr("*", "doc_id AS class_id"), families)
 
-    named = _with_classes(originals.select("wording", "doc_id"), classes).drop("doc_id")
+    further = _further_pairs(in_families(suspects.where("crowded")), likeness)
+    unions = connected_components(_aligned(further, suspects, likeness))
+    named = _renamed(in_families(originals), unions).select("wording", "class_id")
     return (
         skew_join(sketches.select("doc_id", "wording"), named, "wording")
         .groupBy("doc_id")
@@ -91,104 +96,122 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 
 
 def _with_collisions(originals: DataFrame) -> DataFrame:
-    """The texts that share a bucket, with those buckets and the sum of their sizes."""
+    """The texts that share a bucket, with those buckets and the sum of their sizes.
+
+    A text is ``crowded`` if one of its buckets holds more than a pivot and one other member.
+    """
     entries = originals.selectExpr("doc_id", "length", "explode(buckets) AS bucket")
     sizes = entries.groupBy("bucket").count().where("count > 1")
     return (
         skew_join(entries, sizes, "bucket")
-        .groupBy("doc_id", "length")
-        .agg(*exprs("collect_list(bucket) AS buckets", "sum(count) AS collisions"))
+        .groupBy("doc_id")
+        .agg(
+            *exprs(
+                "min(length) AS length",
+                "collect_list(bucket) AS buckets",
+                "sum(count) AS collisions",
+                "max(count) > 2 AS crowded",
+            )
+        )
     )
 
 
-def _with_pivots(suspects: DataFrame) -> DataFrame:
-    """``(bucket, doc_id, pivot)`` for all members of each bucket but its pivot.
+def _pivot_pairs(suspects: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each member of a bucket with the bucket's pivot, unless their lengths differ too much.
 
     The pivot is the member with the most collisions overall. A family of copies thus has the same
     one in most of its buckets, and it is the copy with the fewest edits.
     """
-    entries = suspects.selectExpr("doc_id", "collisions", "explode(buckets) AS bucket")
+    entries = suspects.selectExpr("doc_id", "length", "collisions", "explode(buckets) AS bucket")
     pivots = entries.groupBy("bucket").agg(
-        *exprs("min(struct(-collisions, doc_id)).doc_id AS pivot")
+        *exprs("min(struct(-collisions, doc_id, length)) AS pivot")
+    )
+    needed = _needed("greatest(length, pivot.length)", likeness)
+    return (
+        skew_join(entries, pivots, "bucket")
+        .where("doc_id != pivot.doc_id")
+        .where(f"least(length, pivot.length) >= {needed}")
+        .selectExpr(
+            "doc_id AS one", "pivot.doc_id AS two", "doc_id AS node", "pivot.doc_id AS other"
+        )
     )
-    return skew_join(entries.drop("collisions"), pivots, "bucket").where("doc_id != pivot")
 
 
-def _with_classes(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    named = skew_join(rows, classes.toDF("doc_id", "component"), "doc_id", how="left")
-    return named.selectExpr(*rows.columns, "nvl(component, doc_id) AS class_id")
+def _needed(length: str, likeness: Likeness) -> str:
+    """How many of its shingles a text must share with a near duplicate."""
+    return f"ceil({length} * {float(likeness.threshold)}D - 1e-6)"
+
 
+def _renamed(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Replace each ``class_id`` with the smallest in its component."""
+    named = skew_join(rows, components.toDF("class_id", "component"), "class_id", how="left")
+    return named.withColumn("class_id", *exprs("nvl(component, class_id)")).drop("component")
 
-def _open_candidates(
-    members: DataFrame, classes: DataFrame, suspects: DataFrame, likeness: Likeness
-) -> DataFrame:
-    """The pairs from buckets with several classes that could still join two of those classes.
+
+def _further_pairs(suspects: DataFrame, likeness: Likeness) -> DataFrame:
+    """The pairs of texts from different classes that counting shingles cannot rule out.
 
     Near duplicates share at least ``threshold`` of the longer one's shingles. With the shingles of
     every text ranked from common to rare, the rarest that they share thus has that many at or above
-    it in both. Only such shingles are joined on, and never within a class.
+    it in both. Only such shingles are joined on, and those within one class do not count at all.
     """
-    placed = _with_classes(members.drop("pivot"), classes)
-    unsettled = skew_join(placed, _spanning_classes(placed, "bucket"), "bucket", how="left_semi")
-    tagged = "doc_id long, class_id long, needed long"
+    needed = f"{_needed('length', likeness)} AS needed"
+    schema = "doc_id long, class_id long, collisions long, needed long, shingles array<long>"
     labelled = materialize(
-        suspects.join(unsettled.select("doc_id", "class_id").distinct(), "doc_id")
-        .selectExpr(
-            "doc_id", "class_id", f"ceil(length * {likeness.threshold}D - 1e-6) AS needed", "text"
+        suspects.selectExpr("doc_id", "class_id", "collisions", needed, "text").mapInArrow(
+            partial(_labelled_shingles, likeness), schema
         )
-        .mapInArrow(partial(_labelled_shingles, likeness), f"{tagged}, shingles array<int>")
     ).selectExpr("* EXCEPT (shingles)", "explode(shingles) AS shingle")
+    spanning = (
+        labelled.groupBy("shingle")
+        .agg(
+            *exprs(
+                "count(*) AS holders",
+                "min(class_id) < max(class_id) AS spans",
+                "max(struct(collisions, class_id)).class_id AS main_class",
+            )
+        )
+        .where("spans")
+    )
     rare = materialize(
-        skew_join(labelled, _spanning_classes(labelled, "shingle"), "shingle")
+        skew_join(labelled, spanning, "shingle")
         .selectExpr(
-            *labelled.columns, "count(*) OVER (PARTITION BY doc_id ORDER BY -n, shingle) AS reach"
+            "shingle",
+            f"ceil(holders / {_TILE_ROWS}) AS tiles",
+            "class_id != main_class AS is_outsider",
+            """struct(doc_id, class_id, needed, row_number() OVER (
+                PARTITION BY doc_id ORDER BY holders DESC, shingle) AS reach) AS holder""",
         )
-        .where("reach >= needed")
-    )
-    # The largest class of each shingle stays on one side, so it is never paired with itself.
-    largest = (
-        rare.groupBy("shingle", "class_id")
-        .count()
-        .groupBy("shingle")
-        .agg(*exprs("max(struct(count, class_id)).class_id AS largest"))
+        .where("holder.reach >= holder.needed")
     )
-    outsiders = (
-        skew_join(rare, largest, "shingle")
-        .where("class_id != largest")
-        .selectExpr("shingle", "struct(doc_id, class_id, needed, reach) AS outsider")
+    # The class of a shingle's most typical text stays on one side, so a large family is not paired
+    # with itself. A shingle with many holders is dealt into tiles.
+    outsiders = rare.where("is_outsider").selectExpr(
+        "shingle", "explode(sequence(0, tiles - 1)) AS tile", "holder AS outsider"
     )
+    holders = rare.selectExpr("*", "pmod(xxhash64(holder.doc_id), tiles) AS tile")
     return (
-        tiled_join(outsiders, rare, "shingle")
-        .where("class_id != outsider.class_id")
-        .where("reach >= outsider.needed AND outsider.reach >= needed")
-        .selectExpr(
-            "greatest(doc_id, outsider.doc_id) AS node", "least(doc_id, outsider.doc_id) AS other"
-        )
+        skew_join(outsiders, holders, "shingle", "tile")
+        .where("holder.class_id != outsider.class_id")
+        .where("NOT is_outsider OR holder.doc_id < outsider.doc_id")
+        .where("holder.reach >= outsider.needed AND outsider.reach >= holder.needed")
+        .selectExpr("least(holder, outsider) AS a", "greatest(holder, outsider) AS b")
+        .select("a.doc_id", "b.doc_id", "a.class_id", "b.class_id")
+        .toDF("one", "two", "node", "other")
     )
 
 
-def _spanning_classes(rows: DataFrame, key: str) -> DataFrame:
-    """``(key, n)``: the keys that occur in more than one class, and their number of rows."""
-    counted = rows.groupBy(key).agg(
-        *exprs("count(*) AS n", "min(class_id) < max(class_id) AS spans")
-    )
-    return counted.where("spans").drop("spans")
-
-
 def _aligned(pairs: DataFrame, suspects: DataFrame, likeness: Likeness) -> DataFrame:
-    """The ``(node, other)`` pairs that share a bucket and pass the alignment."""
-    ones = suspects.selectExpr("doc_id AS node", "length", "buckets")
-    others = suspects.selectExpr("doc_id AS other", "struct(length, buckets) AS its")
-    candidates = (
-        skew_join(skew_join(pairs.distinct(), ones, "node"), others, "other")
-        .where("arrays_overlap(buckets, its.buckets)")
-        .where(f"least(length / its.length, its.length / length) > {likeness.threshold}D - 1e-6")
-        .select("node", "other")
+    """The classes ``(node, other)`` whose texts ``one`` and ``two`` share a bucket and align."""
+    pairs = pairs.distinct()
+    for side in ("one", "two"):
+        texts = suspects.select("doc_id", "buckets", "text")
+        pairs = skew_join(pairs, texts.toDF(side, f"{side}_buckets", f"{side}_text"), side)
+    return (
+        pairs.where("arrays_overlap(one_buckets, two_buckets)")
+        .select("node", "other", "one_text", "two_text")
+        .mapInArrow(partial(_align, likeness), "node long, other long")
     )
-    for side in ("node", "other"):
-        texts = suspects.selectExpr(f"doc_id AS {side}", f"text AS {side}_text")
-        candidates = skew_join(candidates, texts, side)
-    return candidates.mapInArrow(partial(_align, likeness), "node long, other long")
 
 
 def _sequences(texts: pa.Array, likeness: Likeness) -> tuple[np.ndarray, np.ndarray, Words]:
@@ -218,11 +241,10 @@ def _sketches(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator
 def _labelled_shingles(
     likeness: Likeness, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Short hashes are enough for counting: a clash can only let one more pair be aligned."""
     for batch in small_batches(batches):
         sequence, bounds, _ = _sequences(batch["text"], likeness)
-        short = label_occurrences(sequence, bounds).astype(np.int32)
-        yield batch.drop_columns("text").append_column("shingles", list_array(short, bounds))
+        labels = label_occurrences(sequence, bounds).view(np.int64)
+        yield batch.drop_columns("text").append_column("shingles", list_array(labels, bounds))
 
 
 def _align(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,6 +254,6 @@ def _align(likeness: Likeness, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             yield from (sequence[start:stop].tolist() for start, stop in pairwise(bounds))
 
     for batch in batches:
-        pairs = zip(each(batch["node_text"]), each(batch["other_text"]))
+        pairs = zip(each(batch["one_text"]), each(batch["two_text"]))
         linked = [edit_similarity(*pair, likeness.threshold) is not None for pair in pairs]
         yield batch.select(["node", "other"]).filter(pa.array(linked, pa.bool_()))
