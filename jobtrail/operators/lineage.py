@@ -8,10 +8,19 @@ from pyspark.sql import DataFrame
 from jobtrail.functions.sql import exprs
 from jobtrail.functions.text import fingerprint
 from jobtrail.operators import graphs
-from jobtrail.operators.joins import skew_join, tiled_join
+from jobtrail.operators.joins import skew_join, tiled_join, with_group_totals
 from jobtrail.sources.workspace import materialize
 
 
+def _paths(prefix: str) -> str:
+    named = f"filter(args, arg -> startswith(arg, '{prefix}') AND arg != '{prefix}')"
+    return f"array_distinct(transform({named}, arg -> substr(arg, {len(prefix) + 1})))"
+
+
+# The paths that a parsed command names in its arguments.
+READS, WRITES = _paths("input="), _paths("output=")
+
+
 def downstream_jobs(jobs: DataFrame) -> DataFrame:
     """``(name, downstream, hops)`` for every job that can be reached from another along feeds."""
     jobs = materialize(jobs)
@@ -21,30 +30,51 @@ def downstream_jobs(jobs: DataFrame) -> DataFrame:
     return graphs.shortest_paths(feeds).toDF("name", "downstream", "hops")
 
 
-def _draws(jobs: DataFrame) -> DataFrame:
-    """``(name, source, writers)``: each crew that a job reads from, and that crew's size."""
-    offers = (
-        jobs.selectExpr("crew AS source", "explode(writes) AS path")
-        .groupBy("source", "path")
-        .agg(*exprs("count(*) AS writers"))
+def _grouped_by_paths(jobs: DataFrame) -> DataFrame:
+    """Each job with just the paths that are both read and written, and a key for each list."""
+    uses = jobs.selectExpr("name", "stack(2, false, reads, true, writes) AS (written, paths)")
+    uses = uses.selectExpr("name", "written", "explode_outer(paths) AS path")
+    return (
+        with_group_totals(uses, "path", "bool_or(written) AND NOT bool_and(written) AS feeds")
+        .groupBy("name")
+        .agg(
+            *exprs(
+                "sort_array(collect_list(path) FILTER (WHERE feeds AND NOT written)) AS reads",
+                "sort_array(collect_list(path) FILTER (WHERE feeds AND written)) AS writes",
+            )
+        )
+        .selectExpr(
+            "*",
+            f"{fingerprint('to_json(writes)')} AS crew",
+            f"{fingerprint('to_json(reads)')} AS audience",
+        )
     )
-    readers = jobs.selectExpr("name", "explode(reads) AS path")
-    return tiled_join(offers, readers, "path").drop("path").distinct()
+
+
+def _draws(jobs: DataFrame) -> DataFrame:
+    """``(source, writers, audience, readers)``: each crew and audience that a path joins."""
+
+    def by_path(group: str, paths: str, size: str) -> DataFrame:
+        listed = jobs.selectExpr(group, f"explode({paths}) AS path")
+        return listed.groupBy(*listed.columns).agg(*exprs(f"count(*) AS {size}"))
+
+    offers = by_path("crew AS source", "writes", "writers")
+    demands = by_path("audience", "reads", "readers")
+    return tiled_join(offers, demands, "path").drop("path").distinct()
 
 
 def _with_suppliers(jobs: DataFrame, draws: DataFrame) -> DataFrame:
     """Each job's number of ``suppliers``, and the ``node`` of all jobs that must score like it."""
-    return (
-        jobs.join(draws, "name", "left")
-        .groupBy("name", "crew")
-        .agg(*exprs("coalesce(sum(writers), 0) AS writers", "count_if(source = crew) AS itself"))
-        .selectExpr(
-            "name",
-            "crew",
-            "itself",
-            "writers - itself AS suppliers",
-            "struct(crew, itself * suppliers AS own_split) AS node",
-        )
+    supplies = draws.groupBy("audience").agg(*exprs("sum(writers) AS writers"))
+    loops = draws.selectExpr("audience", "source AS crew", "1 AS looped")
+    supplied = skew_join(jobs, supplies, "audience", how="left")
+    return skew_join(supplied, loops, "audience", "crew", how="left").selectExpr(
+        "name",
+        "crew",
+        "audience",
+        "coalesce(looped, 0) AS itself",
+        "coalesce(writers, 0) - itself AS suppliers",
+        "struct(crew, itself * suppliers AS own_split) AS node",
     )
 
 
@@ -52,19 +82,24 @@ def job_ranks(jobs: DataFrame, iterations: int = 20) -> DataFrame:
     """``(name, suppliers, consumers, score)``: PageRank flowing from consumers to suppliers.
 
     A path with many writers and many readers would make a feed for every pair of them. So feeds
-    are never listed. Jobs that write the same paths form a *crew*, and a consumer gives each
-    member of a crew the same. Members only differ in that one who reads its crew's paths gives
-    nothing to itself, so the few kinds of member are ranked in place of the jobs.
+    are never listed. Leaving aside paths that feed nothing, jobs that write the same paths form a
+    *crew* and those that read the same an *audience*, and a consumer gives each member of a crew
+    the same. Members only differ in that one who reads its crew's paths gives nothing to itself,
+    so the few kinds of member are ranked in place of the jobs.
     """
-    crew = fingerprint("to_json(sort_array(writes))")
-    jobs = materialize(jobs.selectExpr("name", "reads", "writes", f"{crew} AS crew"))
+    jobs = materialize(_grouped_by_paths(materialize(jobs)))
     draws = materialize(_draws(jobs))
     members = materialize(_with_suppliers(jobs, draws))
     nodes = members.groupBy("node").agg(*exprs("count(*) AS copies"))
+    givers = (
+        members.where("suppliers > 0")
+        .groupBy("node", "audience")
+        .agg(*exprs("sum(1 / suppliers) AS share"))
+    )
     given = (
-        skew_join(draws, members.where("suppliers > 0"), "name")
+        skew_join(givers, draws, "audience")
         .groupBy("node", "source")
-        .agg(*exprs("sum(1 / suppliers) AS share"))
+        .agg(*exprs("sum(share) AS share"))
     )
     receivers = nodes.selectExpr("node.crew AS source", "node AS target")
     own_share = "IF(node = target AND node.own_split > 0, 1 / node.own_split, 0)"
@@ -72,7 +107,7 @@ def job_ranks(jobs: DataFrame, iterations: int = 20) -> DataFrame:
         "node", "target", f"share - {own_share} AS share"
     )
     scored = skew_join(members, graphs.page_rank(nodes, moves, iterations), "node")
-    audiences = draws.groupBy(*exprs("source AS crew")).agg(*exprs("count(*) AS readers"))
+    audiences = draws.groupBy(*exprs("source AS crew")).agg(*exprs("sum(readers) AS readers"))
     return skew_join(scored, audiences, "crew", how="left").selectExpr(
         "name", "suppliers", "coalesce(readers, 0) - itself AS consumers", "score"
     )

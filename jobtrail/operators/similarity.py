@@ -14,12 +14,11 @@ _SET_KEY = f"{fingerprint('to_json(sort_array(members))')} AS set_key"
 
 # How many leading members two sets must share to meet in a bucket, from loose to strict.
 _BUCKET_DEPTHS = (1, 2, 3, 4, 6, 8, 11, 15, 20, 28)
-_SKETCH_SIZE = 512
 
 
-def _jaccard(pairs: DataFrame, sets: DataFrame, *of_other: str) -> DataFrame:
-    """Add ``shared`` and ``either``, the sizes of intersection and union, and ``of_other``."""
-    others = sets.selectExpr("set_key AS other_key", "members AS other_members", *of_other)
+def _jaccard(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add ``shared`` and ``either``, the sizes of intersection and union."""
+    others = sets.selectExpr("set_key AS other_key", "members AS other_members")
     own = skew_join(pairs, sets.selectExpr("set_key", "members"), "set_key")
     return skew_join(own, others, "other_key").selectExpr(
         "* EXCEPT (members, other_members)",
@@ -88,7 +87,7 @@ def similar_sets(items: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _earlier_neighbours(sets: DataFrame, trees: int) -> DataFrame:
+def _earlier_neighbours(members: DataFrame, trees: int) -> DataFrame:
     """Likely neighbours of each set among the sets that first appeared before it.
 
     Each tree puts all members in a random order, and a bucket holds the sets that begin alike in
@@ -96,10 +95,13 @@ def _earlier_neighbours(sets: DataFrame, trees: int) -> DataFrame:
     an earlier set, and pairs with that bucket's earliest. A bucket is thus only ever reduced to a
     minimum, whatever its size. The bucket of depth 0 holds all sets, so none is left without.
     """
-    shuffled = sets.selectExpr(
-        "set_key", "earliest.at", "members", f"explode(sequence(1, {trees:d})) AS tree"
-    ).selectExpr(
-        "* EXCEPT (members)", "sort_array(transform(members, m -> xxhash64(tree, m))) AS ranked"
+    dealt = members.selectExpr("*", f"explode(sequence(1, {trees:d})) AS tree").selectExpr(
+        "set_key", "at", "tree", "xxhash64(tree, member) AS draw"
+    )
+    shuffled = (
+        top_rows(dealt, ["set_key", "tree"], "draw", _BUCKET_DEPTHS[-1])
+        .groupBy("set_key", "tree", "at")
+        .agg(*exprs("sort_array(collect_list(draw), false) AS ranked"))
     )
     depths = ", ".join(map(str, (0, *_BUCKET_DEPTHS)))
     buckets = (
@@ -117,24 +119,20 @@ def _earlier_neighbours(sets: DataFrame, trees: int) -> DataFrame:
     )
 
 
-def _nearest_by_sketch(items: DataFrame, trees: int) -> DataFrame:
-    """``(id, match_id)`` for ``(id, at, members)`` rows. Equal sets are searched for once."""
-    items = materialize(items.selectExpr("*", "xxhash64(sort_array(members)) AS set_key"))
-    sets = materialize(
-        items.groupBy("set_key").agg(
-            *exprs("first(members) AS members", "min(struct(at, id)) AS earliest")
-        )
-    )
-    best = (
-        _jaccard(_earlier_neighbours(sets, trees), sets, "earliest.id AS other_id")
-        .groupBy("set_key")
-        .agg(*exprs("max(struct(shared / either, other_id)).other_id AS nearest"))
+def _best_neighbours(candidates: DataFrame, sets: DataFrame, members: DataFrame) -> DataFrame:
+    """``(set_key, best)``: each set's most similar candidate, counted over all members."""
+    ours = skew_join(members.selectExpr("set_key", "size", "member"), candidates, "set_key")
+    theirs = members.selectExpr("set_key AS other_key", "member", "true AS is_shared")
+    counted = (
+        skew_join(ours, theirs, "other_key", "member", how="left")
+        .groupBy("set_key", "size", "other_key")
+        .agg(*exprs("count(is_shared) AS shared"))
     )
-    matches = sets.selectExpr("set_key", "earliest").join(best, "set_key", "left")
+    others = sets.selectExpr("set_key AS other_key", "size AS other_size", "earliest.id")
     return (
-        skew_join(items.drop("members"), matches, "set_key")
-        .selectExpr("id", "IF(earliest.at < at, earliest.id, nearest) AS match_id")
-        .where("match_id IS NOT NULL")
+        skew_join(counted, others, "other_key")
+        .groupBy("set_key")
+        .agg(*exprs("max(struct(shared / (size + other_size - shared) AS similarity, id)) AS best"))
     )
 
 
@@ -145,23 +143,26 @@ def nearest_earlier(items: DataFrame, memberships: DataFrame, trees: int = 24) -
     rows, a member being a 64-bit hash. The match is close to the best one with a probability that
     grows with ``trees``, for work that is linear in the sets.
 
-    The search sees a set as a sketch of its highest hashes, which for all but huge sets is the
-    whole set. The similarity is then counted exactly, over all members.
+    Every member of a set takes part in the search and in the similarity, and no set is gathered in
+    one task. Equal sets are searched for once.
     """
     memberships = materialize(memberships)
-    sketches = (
-        top_rows(memberships, ["id"], "member", _SKETCH_SIZE)
-        .groupBy("id")
-        .agg(*exprs("collect_list(member) AS members"))
-    )
-    pairs = materialize(_nearest_by_sketch(sketches.join(items, "id"), trees))
-    theirs = memberships.withColumnRenamed("id", "match_id").selectExpr("*", "true AS is_shared")
-    counted = (
-        skew_join(skew_join(memberships, pairs, "id"), theirs, "match_id", "member", how="left")
-        .groupBy("id", "match_id")
-        .agg(*exprs("count(*) AS size", "count(is_shared) AS shared"))
-    )
-    their_sizes = theirs.groupBy("match_id").agg(*exprs("count(*) AS their_size"))
-    return skew_join(counted, their_sizes, "match_id").selectExpr(
-        "id", "match_id", "shared / (size + their_size - shared) AS similarity"
+    keyed = materialize(
+        memberships.groupBy("id")
+        .agg(*exprs("bit_xor(xxhash64(member)) AS set_key", "count(*) AS size"))
+        .join(items, "id")
+    )
+    sets = keyed.groupBy("set_key", "size").agg(*exprs("min(struct(at, id)) AS earliest"))
+    firsts = sets.select("set_key", "size", "earliest.*")
+    members = materialize(skew_join(memberships, firsts, "id"))
+    best = _best_neighbours(_earlier_neighbours(members, trees), sets, members)
+    matches = sets.drop("size").join(best, "set_key", "left")
+    return (
+        skew_join(keyed, matches, "set_key")
+        .selectExpr(
+            "id",
+            "IF(earliest.at < at, earliest.id, best.id) AS match_id",
+            "IF(earliest.at < at, 1D, best.similarity) AS similarity",
+        )
+        .where("match_id IS NOT NULL")
     )

@@ -2,18 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobtrail.operators.lineage import downstream_jobs, job_ranks
+from jobtrail.operators.lineage import READS, WRITES, downstream_jobs, job_ranks
 from jobtrail.operators.submissions import latest_by_name
 from jobtrail.plans.records import Records
 
 
-def _paths(prefix: str) -> str:
-    named = f"filter(args, arg -> startswith(arg, '{prefix}') AND arg != '{prefix}')"
-    return f"array_distinct(transform({named}, arg -> substr(arg, {len(prefix) + 1})))"
-
-
 def _jobs(records: Records) -> DataFrame:
-    return latest_by_name(records.submits, reads=_paths("input="), writes=_paths("output="))
+    return latest_by_name(records.submits, reads=READS, writes=WRITES)
 
 
 def downstream_impact(spark: SparkSession, input_dir: str) -> DataFrame:

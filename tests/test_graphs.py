@@ -83,7 +83,7 @@ def test_similar_sets_misses_no_pair(spark, threshold):
     assert as_tuples(similarity.similar_sets(items, threshold)) == wanted
 
 
-def test_nearest_earlier_is_exact_about_sets_larger_than_its_sketch(spark):
+def test_nearest_earlier_is_exact_about_large_sets(spark):
     sets = {
         "old": range(3000),
         "twin": range(3000),
@@ -99,3 +99,36 @@ def test_nearest_earlier_is_exact_about_sets_larger_than_its_sketch(spark):
         ("apart", "old", 0.0),
         ("new", "old", 2901 / 3300),
     ]
+
+
+@pytest.mark.parametrize("size", [1000, 10_000])
+def test_nearest_earlier_prefers_a_subset_to_a_larger_rival(spark, size):
+    # The subset shares fewer members with the new set than the rival does, but is more similar.
+    ranges = {"new": (0, 1000), "subset": (0, 512), "rival": (440, 1440)}
+    sets = [
+        (f"{kind} {group}", int(kind == "new"), group, low * size // 1000, high * size // 1000 - 1)
+        for kind, (low, high) in ranges.items()
+        for group in range(3)
+    ]
+    sets = table(spark, sets, "id", "at", "family", "low", "high")
+    members = sets.selectExpr("id", "family", "explode(sequence(low, high)) AS m")
+    hashed = members.selectExpr("id", "xxhash64(family, m) AS member")
+    assert as_tuples(similarity.nearest_earlier(sets.select("id", "at"), hashed)) == [
+        (f"new {group}", f"subset {group}", 0.512) for group in range(3)
+    ]
+
+
+def test_a_path_shared_by_a_thousand_jobs_makes_no_pairs(spark, monkeypatch):
+    sizes, store = [], lineage.materialize
+
+    def counted(rows):
+        stored = store(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(lineage, "materialize", counted)
+    jobs = spark.range(1000).selectExpr("id", "array(-1L)", "array(-1, id)")
+    ranks = lineage.job_ranks(jobs.toDF("name", "reads", "writes"), iterations=2)
+    ranks = ranks.selectExpr("suppliers", "consumers", "round(score, 9)")
+    assert as_tuples(ranks.distinct()) == [(999, 999, 0.001)]
+    assert max(sizes) == 1000
