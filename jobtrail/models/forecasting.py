@@ -12,27 +12,37 @@ from jobtrail.plans.records import Records
 from jobtrail.sources.workspace import materialize
 
 _WEEK = 7
-_HISTORY_DAYS = 52 * _WEEK
 # After this many days, a day counts half as much toward the trend or toward a queue's share.
 _TREND_HALF_LIFE = 26 * _WEEK
 _SHARE_HALF_LIFE = 6 * _WEEK
 # A queue's own weekly pattern outweighs the common one from this many submissions per weekday.
 _PATTERN_PRIOR = 200
+# A weekday is pulled toward the mean of all days as by this many days of its own, and the trend
+# counts half once the history is about this many days long.
+_WEEKDAY_PRIOR = 0.1
+_TREND_PRIOR = 4 * _WEEK
+# A falling trend levels off at this share of the mean, so an old peak cannot drive it to nothing.
+_LOWEST_TREND = 0.25
 
 
 def _overall_curve(totals: np.ndarray, horizon: int) -> np.ndarray:
-    """Fit weekday pattern times linear trend to daily totals, and extend it by ``horizon`` days."""
+    """Fit weekday pattern times linear trend to daily totals, and extend it by ``horizon`` days.
+
+    Both shrink toward the plain mean, so a short history gives a flatter curve.
+    """
     offsets = np.arange(-len(totals), horizon)
     past, weekdays = offsets[: len(totals)], offsets[: len(totals)] % _WEEK
-    if len(totals) < _WEEK:
-        return np.full(len(offsets), totals.mean())
-    pattern = (np.bincount(weekdays, totals) / np.bincount(weekdays))[offsets % _WEEK]
-    if len(totals) < 4 * _WEEK:
-        return pattern
-    terms = np.column_stack([pattern, pattern * offsets])
-    weights = 0.5 ** (-past / _TREND_HALF_LIFE / 2)
-    fit = np.linalg.lstsq(terms[: len(totals)] * weights[:, None], totals * weights, rcond=None)[0]
-    return np.maximum(terms @ fit, 0)
+    weights = 0.5 ** (-past / _TREND_HALF_LIFE)
+    mean = np.average(totals, weights=weights)
+    relative = totals / (mean or 1)
+    seen = np.bincount(weekdays, weights * relative, _WEEK) + _WEEKDAY_PRIOR
+    pattern = seen / (np.bincount(weekdays, weights, _WEEK) + _WEEKDAY_PRIOR)
+    usual = pattern[weekdays]
+    centre = np.average(past, weights=weights * usual**2)
+    lever = usual * (past - centre)
+    slope = weights @ (lever * (relative - usual)) / (weights @ lever**2 + _TREND_PRIOR**3 / 12)
+    trend = np.maximum(1 + slope * (offsets - centre), _LOWEST_TREND)
+    return mean * pattern[offsets % _WEEK] * trend
 
 
 def forecast_daily_submissions(
@@ -41,8 +51,9 @@ def forecast_daily_submissions(
     """Forecast each queue's valid submissions for ``horizon`` days from ``cutoff`` on.
 
     All queues together set the weekly pattern and the trend. Each queue gets its recent share of
-    that, bent toward its own weekly pattern as far as its volume supports one. Only commands
-    before the cut-off are learned from; ``actual`` is the true count, for comparison.
+    that, bent toward its own weekly pattern as far as its volume supports one. All commands
+    before the cut-off are learned from, the older ones with less weight, and no later one;
+    ``actual`` is the true count, for comparison.
     """
     start = f"DATE '{date.fromisoformat(cutoff)}'"
     counts = materialize(
@@ -54,9 +65,8 @@ def forecast_daily_submissions(
         .groupBy("queue", "ahead")
         .agg(*exprs("count(*) AS n"))
     )
-    recent = f"ahead BETWEEN {-_HISTORY_DAYS} AND -1"
     # At most one row per day of the history, however many commands and queues there are.
-    daily = dict(counts.where(recent).groupBy("ahead").sum("n").collect())
+    daily = dict(counts.where("ahead < 0").groupBy("ahead").sum("n").collect())
     past = np.arange(min(daily, default=-1), 0)
     totals = np.array([daily.get(ahead, 0) for ahead in past], dtype=float)
     curve = _overall_curve(totals, horizon)
@@ -64,14 +74,14 @@ def forecast_daily_submissions(
     weekday_shares = np.bincount(past % _WEEK, totals, _WEEK) / max(totals.sum(), 1)
 
     weighted = f"CAST(n * pow(0.5, -ahead / {_SHARE_HALF_LIFE}) AS DECIMAL(28, 9))"
-    by_weekday = (f"sum(IF({recent} AND pmod(ahead, {_WEEK}) = {i}, n, 0))" for i in range(_WEEK))
+    by_weekday = (f"sum(IF(ahead < 0 AND pmod(ahead, {_WEEK}) = {i}, n, 0))" for i in range(_WEEK))
     queues = (
         counts.groupBy("queue")
         .agg(
             *exprs(
                 "min(ahead) AS first_seen",
-                f"sum(IF({recent}, n, 0)) AS volume",
-                f"double(sum(IF({recent}, {weighted}, 0))) / {exposure!r}D AS share",
+                "sum(IF(ahead < 0, n, 0)) AS volume",
+                f"double(sum(IF(ahead < 0, {weighted}, 0))) / {exposure!r}D AS share",
                 f"array({', '.join(by_weekday)}) AS by_weekday",
                 """map_from_entries(collect_list(struct(ahead, n)) FILTER (WHERE ahead >= 0))
                    AS actuals""",

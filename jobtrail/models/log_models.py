@@ -104,17 +104,19 @@ def learn_log_templates(
     Words with a digit are variables from the start. Another word becomes one if, in lines that
     are otherwise the same, at least ``min_variants`` words or a variable stand in its place. This
     repeats until nothing changes, on the distinct shapes of lines only. Putting ``values`` back
-    into the ``<*>`` of ``template`` gives the line. Writes the ``templates`` with their counts.
+    into the ``<*>`` of ``template`` gives the line; a null line has null for both. Writes the
+    ``templates`` with their counts.
     """
     outputs = Outputs.of(spark, "learn_log_templates", input_dir, output_dir)
     lines = materialize(
-        Records(spark, input_dir)
-        .lines.where("line IS NOT NULL")
-        .selectExpr("batch_id", "line_no", "line", f"{template('line')} AS masked")
+        Records(spark, input_dir).lines.selectExpr(
+            "batch_id", "line_no", "line", f"{template('line')} AS masked"
+        )
     )
     states = Generations(spark, "templates")
     shapes = states.save(
-        lines.groupBy("masked")
+        lines.where("masked IS NOT NULL")
+        .groupBy("masked")
         .agg(*exprs("count(*) AS lines"))
         .selectExpr(f"{fingerprint('masked')} AS shape", "lines", "split(masked, ' ') AS words")
         .selectExpr("*", "true AS changed")
@@ -131,6 +133,6 @@ def learn_log_templates(
     values = f"""array_compact(zip_with(split(template, ' '), split(line, ' '),
                                         (slot, word) -> IF(slot = '{WILDCARD}', word, NULL)))"""
     shaped = lines.selectExpr("batch_id", "line_no", "line", f"{fingerprint('masked')} AS shape")
-    return skew_join(shaped, named.drop("lines"), "shape").selectExpr(
+    return skew_join(shaped, named.drop("lines"), "shape", how="left").selectExpr(
         "batch_id", "line_no", "template_id", "template", f"{values} AS values"
     )

@@ -23,8 +23,9 @@ from jobtrail.plans.records import Records
 from jobtrail.sources.outputs import Outputs
 from jobtrail.sources.workspace import materialize
 
-_FEATURES_PER_EXAMPLE = 8
-_MAX_FEATURE_BITS = 20
+# How many slots the facts are hashed into, whatever the number of examples.
+FEATURES = 2**17
+
 # A fact's weight is pulled toward 0 about as strongly as by this many examples.
 _PRIOR_EXAMPLES = 10
 
@@ -93,22 +94,21 @@ _RUN_TIME = _Task(
 )
 
 
-def _fit(examples: DataFrame, task: _Task) -> PipelineModel:
+def _fit(examples: DataFrame, task: _Task, features: int) -> PipelineModel:
     """Fit labelled examples; with nothing to tell apart, the model predicts a constant."""
     count, low, high = examples.selectExpr("count(*)", "min(label)", "max(label)").first()
     if low == high:
         constant = task.default if low is None else low
         statement = f"SELECT *, {constant!r}D AS prediction FROM __THIS__"
         return PipelineModel([SQLTransformer(statement=statement)])
-    bits = min((_FEATURES_PER_EXAMPLE * count).bit_length(), _MAX_FEATURE_BITS)
-    hashing = HashingTF(inputCol="facts", outputCol="features", numFeatures=2**bits, binary=True)
+    hashing = HashingTF(inputCol="facts", outputCol="features", numFeatures=features, binary=True)
     learner = task.learner(
         regParam=_PRIOR_EXAMPLES / count, standardization=False, maxIter=40, tol=1e-4
     )
     return Pipeline(stages=[hashing, learner]).fit(in_fixed_layout(examples, count, "batch_id"))
 
 
-def _train(records: Records, task: _Task, cutoff: str, model_dir: str) -> DataFrame:
+def _train(records: Records, task: _Task, cutoff: str, features: int, model_dir: str) -> DataFrame:
     """Save a model of the jobs before the cut-off, and return the later jobs with their facts."""
     results = records.jobs.selectExpr(
         "batch_id", "outcome", "run_seconds", f"{task.label} AS label"
@@ -120,21 +120,27 @@ def _train(records: Records, task: _Task, cutoff: str, model_dir: str) -> DataFr
     )
     past = f"invoked_at < {instant(cutoff)}"
     examples = jobs.where(f"{past} AND label IS NOT NULL").select("batch_id", "facts", "label")
-    _fit(examples, task).write().overwrite().save(model_dir)
+    _fit(examples, task, features).write().overwrite().save(model_dir)
     return jobs.where(f"NOT {past}")
 
 
 def predict_job_failure(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, cutoff: str = CUTOFF
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    cutoff: str = CUTOFF,
+    features: int = FEATURES,
 ) -> DataFrame:
     """Learn which submissions fail, and give the probability for each job from ``cutoff`` on.
 
     Only jobs that succeeded or failed are learned from; ``failed`` is null for the others. Writes
     ``model``, the returned ``scores``, and their ``quality``.
+
+    Facts are hashed into ``features`` slots; keep that well above the number of distinct facts.
     """
     outputs = Outputs.of(spark, "predict_job_failure", input_dir, output_dir)
     model_dir = (outputs.root / "model").path
-    new_jobs = _train(Records(spark, input_dir), _FAILURE, cutoff, model_dir)
+    new_jobs = _train(Records(spark, input_dir), _FAILURE, cutoff, features, model_dir)
     scored = failure_probability(model_dir, new_jobs)
     scores = outputs.table(
         "scores", scored.selectExpr("batch_id", "label = 1 AS failed", "probability")
@@ -152,16 +158,22 @@ def predict_job_failure(
 
 
 def predict_run_seconds(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, cutoff: str = CUTOFF
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    cutoff: str = CUTOFF,
+    features: int = FEATURES,
 ) -> DataFrame:
     """Learn how long submissions run if they succeed, and predict it for jobs from ``cutoff`` on.
 
     The model works on the logarithm of the time, so its errors are relative. Writes ``model``,
     the returned ``scores``, and their ``quality``.
+
+    Facts are hashed into ``features`` slots; keep that well above the number of distinct facts.
     """
     outputs = Outputs.of(spark, "predict_run_seconds", input_dir, output_dir)
     model_dir = (outputs.root / "model").path
-    new_jobs = _train(Records(spark, input_dir), _RUN_TIME, cutoff, model_dir)
+    new_jobs = _train(Records(spark, input_dir), _RUN_TIME, cutoff, features, model_dir)
     scored = expected_run_seconds(model_dir, new_jobs).selectExpr(
         "batch_id",
         "IF(outcome = 'SUCCEEDED', run_seconds, NULL) AS actual_seconds",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtrail.functions.sql import exprs
-from jobtrail.operators import calls, log_events, logs, requests
+from jobtrail.operators import calls, logs, requests
 from jobtrail.plans.records import Records
 from jobtrail.sources.workspace import materialize
 
@@ -20,36 +20,55 @@ def _sized_runs(records: Records) -> DataFrame:
     sizes = requests.requested_resources(records.submissions, "name", "invoked_at").selectExpr(
         "submission_id", "name", "invoked_at", "executor_mib", "executors"
     )
-    evidence = "concat_ws(' ', diagnostic, exception_class, message)"
+    logged = failed_logs.where(f"line RLIKE '{OUT_OF_MEMORY}'").select("batch_id").distinct()
+    evidence = f"logged <=> true OR nvl(diagnostic, '') RLIKE '{OUT_OF_MEMORY}'"
     return (
         calls.started_jobs(sizes, records.responses)
         .where("name != '' AND executor_mib > 0 AND executors > 0")
         .join(jobs, "batch_id")
-        .join(log_events.last_exceptions(failed_logs), "batch_id", "left")
+        .join(logged.selectExpr("*", "true AS logged"), "batch_id", "left")
         .selectExpr(
             *sizes.columns,
             "outcome = 'SUCCEEDED' AS succeeded",
             "IF(outcome = 'SUCCEEDED', run_seconds, NULL) AS run_seconds",
-            f"outcome = 'FAILED' AND {evidence} RLIKE '{OUT_OF_MEMORY}' AS out_of_memory",
+            f"outcome = 'FAILED' AND ({evidence}) AS out_of_memory",
         )
     )
 
 
 def _memory_limits(runs: DataFrame, min_runs: int, tolerance: float) -> DataFrame:
     """Per name, the largest memory that fails too often and the smallest proven one above it."""
-    too_small = f"failures > {float(tolerance)}D * (failures + successes)"
+    too_often = f"failures > {float(tolerance)}D * (failures + successes)"
     return (
         runs.groupBy("name", "executor_mib")
-        .agg(*exprs("count_if(out_of_memory) AS failures", "count_if(succeeded) AS successes"))
+        .agg(
+            *exprs(
+                "count_if(out_of_memory) AS failures",
+                "count_if(succeeded) AS successes",
+                "max(invoked_at) FILTER (WHERE out_of_memory) AS failed_at",
+                "max(invoked_at) FILTER (WHERE succeeded) AS succeeded_at",
+            )
+        )
+        .selectExpr(
+            "*",
+            f"failures >= {min_runs:d} AND {too_often} AS fails",
+            f"successes >= {min_runs:d} AND NOT {too_often} AS works",
+        )
+        .selectExpr(
+            "*",
+            """max(IF(works, succeeded_at, NULL)) OVER (PARTITION BY name ORDER BY executor_mib)
+               > failed_at AS outlived""",
+        )
         .selectExpr(
-            "*", f"max(IF({too_small}, executor_mib, 0)) OVER (PARTITION BY name) AS failing"
+            "*",
+            """max(IF(fails AND outlived IS NOT TRUE, executor_mib, 0)) OVER (PARTITION BY name)
+               AS failing""",
         )
         .groupBy("name")
         .agg(
             *exprs(
                 "max(failing) AS failing_mib",
-                f"""min(executor_mib) FILTER (WHERE executor_mib > failing
-                                              AND successes >= {min_runs:d}) AS proven_mib""",
+                "min(executor_mib) FILTER (WHERE works AND executor_mib > failing) AS proven_mib",
             )
         )
     )
@@ -77,10 +96,11 @@ def recommend_resources(
 ) -> DataFrame:
     """Recommend executor memory and count for each job name, beside those of its latest run.
 
-    A memory size is too small if over ``tolerance`` of its runs ran out of memory, going by the
-    diagnostic or the log's last exception. A size above all such sizes is proven by ``min_runs``
-    successes. A job that asks for too little is raised to the smallest proven size, or else to
-    twice the failing one, and a job that asks for more than a proven size is lowered to it.
+    A memory size is too small if at least ``min_runs`` and over ``tolerance`` of its runs ran out
+    of memory, going by the diagnostic or any line of the log, unless a smaller size has worked
+    since. A size above all such sizes is proven by ``min_runs`` successes. A job that asks for too
+    little is raised to the smallest proven size, or else to twice the failing one, and a job that
+    asks for more than a proven size is lowered to it.
 
     The count is the lowest tried that was at most ``slowdown`` slower than the fastest.
     Nothing is lowered to a size that has not been seen to work.

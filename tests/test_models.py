@@ -2,8 +2,9 @@
 
 import itertools
 import random
+import re
 import statistics
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date
 from math import log1p
 
@@ -114,6 +115,23 @@ def test_differently_worded_diagnostics_share_a_cluster(spark, tmp_path):
     assert largest.typical_words[:2] == ["heap", "worker"]
 
 
+def test_clusters_of_the_samples_are_varied_coherent_and_repeatable(spark, sample_tables):
+    rows, again = (
+        as_tuples(diagnostics.cluster_diagnostics(spark, str(sample_tables / "sf0.1")))
+        for _ in range(2)
+    )
+    assert rows == again
+    sizes = Counter(cluster for _, _, cluster in rows)
+    assert len(sizes) >= 5 and max(sizes.values()) <= 0.75 * len(rows)
+    words = {text: set(re.findall("[a-z]+", text.lower())) for _, text, _ in rows}
+    likeness = defaultdict(list)
+    for (_, one, first), (_, other, second) in itertools.combinations(rows, 2):
+        if one != other:
+            either = len(words[one] | words[other]) or 1
+            likeness[first == second].append(len(words[one] & words[other]) / either)
+    assert np.mean(likeness[True]) >= 2 * np.mean(likeness[False])
+
+
 def test_failed_jobs_have_more_unusual_logs(spark, sample_tables):
     scores = as_tuples(log_models.log_anomaly_scores(spark, str(sample_tables / "sf0.1")))
     failed, fine = (
@@ -141,18 +159,19 @@ def test_words_without_digits_are_learned_as_variables(spark, tmp_path):
     lines = [f"Loaded {table} for {user} in 5 s" for table in tables for user in users]
     lines += ["Job started", "Job stopped", *users, ""]
     folder = write_tables(tmp_path, log_pages=[page("j", 0, 0, [*lines, None])])
-    learned = {row["template"] for row in as_dicts(log_models.learn_log_templates(spark, folder))}
-    assert learned == {"Loaded <*> for <*> in <*> s", "Job started", "Job stopped", *users, ""}
+    learned = [row["template"] for row in as_dicts(log_models.learn_log_templates(spark, folder))]
+    general = "Loaded <*> for <*> in <*> s"
+    assert Counter(learned) == Counter([*[general] * 20, *lines[20:], None])
 
 
 def test_templates_and_values_give_every_line_back(spark, sample_tables):
     folder = str(sample_tables / "sf0.01")
     rebuilt = []
     for row in as_dicts(log_models.learn_log_templates(spark, folder)):
-        values = iter(row["values"])
-        words = [next(values) if word == WILDCARD else word for word in row["template"].split(" ")]
-        rebuilt.append((row["batch_id"], row["line_no"], " ".join(words)))
-    assert sorted(rebuilt) == [row[:3] for row in as_tuples(expected("templated_lines", folder))]
+        values, slots = iter(row["values"] or []), (row["template"] or "").split(" ")
+        line = " ".join(next(values) if word == WILDCARD else word for word in slots)
+        rebuilt.append((row["batch_id"], row["line_no"], None if row["template"] is None else line))
+    assert sorted(rebuilt) == [row[:3] for row in as_tuples(expected("assemble_logs", folder))]
 
 
 def test_the_forecast_beats_the_recent_mean_and_ignores_the_future(spark, tmp_path):
@@ -181,6 +200,19 @@ def test_the_forecast_beats_the_recent_mean_and_ignores_the_future(spark, tmp_pa
     assert [row[3] for row in forecast("past", -1)] == [row[3] for row in rows]
 
 
+def test_commands_older_than_a_year_move_the_forecast(spark, tmp_path):
+    def totals(**days_by_queue):
+        sent = [(queue, day) for queue, days in days_by_queue.items() for day in days]
+        commands = [command(n, f"--queue {q} m.py", day * DAY) for n, (q, day) in enumerate(sent)]
+        folder = write_tables(tmp_path / str(len(sent)), commands=commands)
+        forecasts = forecasting.forecast_daily_submissions(spark, folder)
+        return dict(forecasts.groupBy("queue").sum("forecast").collect())
+
+    plain, longer = totals(now=range(-400, 23)), totals(now=range(-400, 23), gone=[-380] * 900)
+    assert plain["now"] == pytest.approx(28)
+    assert longer["gone"] > 0 and abs(longer["now"] - 28) > 1
+
+
 def test_sizing_advice(spark, tmp_path):
     def tries(name, start, memory, executors, state="FINISHED", seconds=100, why=None, log=()):
         line = f"--name {name} --executor-memory {memory} --num-executors {executors} m.py"
@@ -194,14 +226,42 @@ def test_sizing_advice(spark, tmp_path):
         *tries("bloated", 10, "32g", 2),
         *tries("wide", 0, "1g", 4, seconds=110),
         *tries("wide", 10, "1g", 50, seconds=100),
+        *tries("buried", 0, "2g", 2, "ERROR", log=["out of heap", "java.io.IOException: closed"]),
+        *tries("fluke", 0, "64g", 2, "ERROR", why="out of heap")[:1],
+        *tries("fluke", 10, "2g", 2) * 67,
+        *tries("mended", 0, "64g", 2, "ERROR", why="out of heap"),
+        *tries("mended", 10, "2g", 2),
         *tries("unlucky", 0, "1g", 2, "ERROR", why="Input folder not found"),
     ]
     advice = sizing.recommend_resources(spark, write_tables(tmp_path, **run_tables(runs)))
     shown = advice.select("name", "recommended_mib", "recommended_executors", "advice")
     assert as_tuples(shown) == [
         ("bloated", 2048, 2, "lower_memory"),
+        ("buried", 4096, 2, "raise_memory"),
+        ("fluke", 2048, 2, "keep"),
+        ("mended", 2048, 2, "keep"),
         ("shrunk", 6144, 2, "raise_memory"),
         ("starved", 4096, 2, "raise_memory"),
         ("unlucky", 1024, 2, "keep"),
         ("wide", 1024, 4, "remove_executors"),
     ]
+
+
+def test_advice_avoids_failures_with_less_memory_on_held_out_runs(spark, tmp_path):
+    rng, runs = random.Random(6), []
+    needs = {f"job{number}": rng.choice([1.5, 3, 6, 12]) for number in range(60)}
+
+    def fails(name, gib):
+        return gib < needs[name] * rng.lognormvariate(0, 0.1)
+
+    for name in needs:
+        for start, gib in enumerate(np.repeat(rng.sample([1, 2, 4, 8, 16, 32, 64], 3), 4).tolist()):
+            state = "ERROR" if fails(name, gib) else "FINISHED"
+            line = f"--name {name} --executor-memory {gib}g m.py"
+            runs.append((line, start, state, 9, "out of heap", []))
+    advice = as_dicts(sizing.recommend_resources(spark, write_tables(tmp_path, **run_tables(runs))))
+    (failed_now, asked_now), (failed_then, asked_then) = (
+        np.sum([(fails(row["name"], row[size] / 1024), row[size]) for row in advice * 20], axis=0)
+        for size in ("current_mib", "recommended_mib")
+    )
+    assert failed_then < 0.25 * failed_now and asked_then < asked_now
