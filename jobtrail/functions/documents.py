@@ -1,13 +1,17 @@
 """Reading HTTP responses and strict JSON documents."""
 
+import secrets
 from collections.abc import Mapping
 
 from jobtrail.functions.sql import let, literal
 
+# Names that no document can know, so that none can imitate its wrapping or clash with it.
+_ENVELOPE, _END, _UNREADABLE = (f"_{secrets.token_hex(8)}" for _ in range(3))
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
-    " 'columnNameOfCorruptRecord', '_unreadable')"
+    f" 'columnNameOfCorruptRecord', '{_UNREADABLE}')"
 )
+_INTEGERS = ("int", "bigint")
 
 
 def answered_ok(http_status: str = "http_status") -> str:
@@ -20,16 +24,29 @@ def json_object(text: str, members: Mapping[str, str]) -> str:
 
     ``from_json`` alone stops after the first value, so it would accept ``{} junk``. The text is
     therefore parsed as the first element of a list whose second element must be an end marker.
+    Integers are read as variants and checked afterwards, so that only a member's last value counts.
     """
-    fields = ", ".join(f"`{name}`: {kind}" for name, kind in members.items())
-    schema = f"_envelope ARRAY<STRUCT<{fields}, _end_marker: BOOLEAN>>, _unreadable STRING"
-    wrapped = f"""concat('{{"_envelope":[', {text}, ',{{"_end_marker":true}}]}}')"""
-    return let(
+    integers = {name: kind for name, kind in members.items() if kind in _INTEGERS}
+    read_as = {**members, **dict.fromkeys(integers, "variant"), _END: "boolean"}
+    fields = ", ".join(f"`{name}`: {kind}" for name, kind in read_as.items())
+    schema = f"{_ENVELOPE} ARRAY<STRUCT<{fields}>>, {_UNREADABLE} STRING"
+    wrapped = f"""concat('{{"{_ENVELOPE}":[', {text}, ',{{"{_END}":true}}]}}')"""
+    whole = let(
         "parsed",
         f"from_json({wrapped}, {literal(schema)}, {_STRICT})",
-        """IF(parsed._unreadable IS NULL AND size(parsed._envelope) = 2
-              AND get(parsed._envelope, 1)._end_marker, get(parsed._envelope, 0), NULL)""",
+        f"""IF(parsed.{_UNREADABLE} IS NULL AND size(parsed.{_ENVELOPE}) = 2
+               AND get(parsed.{_ENVELOPE}, 1).{_END}, get(parsed.{_ENVELOPE}, 0), NULL)""",
     )
+    values = {name: f"found.`{name}`" for name in members}
+    checks = ["found IS NOT NULL"]
+    for name, kind in integers.items():
+        raw, values[name] = values[name], f"try_cast({values[name]} AS {kind})"
+        checks.append(
+            f"""({raw} IS NULL OR is_variant_null({raw})
+                 OR {values[name]} IS NOT NULL AND schema_of_variant({raw}) = 'BIGINT')"""
+        )
+    typed = ", ".join(f"{value} AS `{name}`" for name, value in values.items())
+    return let("found", whole, f"IF({' AND '.join(checks)}, struct({typed}), NULL)")
 
 
 def json_text(struct: str) -> str:

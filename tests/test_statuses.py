@@ -20,10 +20,13 @@ READABLE = {
     '{"state":17}': "17",
     '{"state":{"a":[true]}}': '{"a":[true]}',
     '{"state":"A","endTime":-9223372036854775808,"createTime":null}': "A",
+    '{"state":"A","_end_marker":"x","_unreadable":"x"}': "A",
+    '{"state":"A","endTime":"x","endTime":1}': "A",
 }
 MALFORMED = [
     *[None, "", " ", "null", "17", '"text"', "[]", "[{}]", "<html>", '{"state":"A"'],
     *["{} junk", "{}{}", "{},{}", "{}}", "{}]}", '{},"state":"A"'],
+    '{"state":"FINISHED"},{"_end_marker":true}]} <html>',
     *["{state:1}", "{'state':1}", '{"a":1,}', '{"a":NaN}', '{"a":01}', '{"a":"\t"}'],
     *['{"endTime":"1"}', '{"endTime":""}', '{"endTime":1.5}', '{"endTime":9223372036854775808}'],
 ]
