@@ -1,5 +1,7 @@
 """Folders on whichever file system Spark reaches: local, HDFS or an object store."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -25,6 +27,12 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in files.listStatus(path))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The names of the entries below the folder whose paths match a glob pattern."""
+        plain = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
+        files, path = Folder(self.spark, f"{plain}/{pattern}")._resolve()
+        return [entry.getPath().getName() for entry in files.globStatus(path) or []]
+
     def create_temporary(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
         files, path = self._resolve()

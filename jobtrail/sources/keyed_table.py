@@ -1,31 +1,32 @@
-"""Upserts into a plain Parquet table, by rewriting only the partitions that change."""
+"""Upserts into Parquet files, at a cost that follows the change and not the table."""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from jobtrail.functions.sql import exprs
-from jobtrail.functions.times import first_day
+from jobtrail.functions.times import MICROS, first_day
 from jobtrail.sources.folders import Folder
-from jobtrail.sources.workspace import materialize
 
-# Takes the stored rows with their period; returns those to take out, and the rows to put in.
-Edit = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+_FAN_IN = 8
+_KEYS_MARK, _CHANGE_MARK = "_keys-", "_change-"
+# Beside its own columns a row has its time in microseconds, the number of the change that wrote
+# it, whether it stands (or deletes its key), and whether its key is known to be in no older run.
+_BOOKKEEPING = {"_time": "bigint", "_change": "bigint", "_stands": "boolean", "_is_new": "boolean"}
 
 
-def _in_periods_of(rows: DataFrame) -> Column:
-    """A filter that prunes partitions. It has one value per calendar period at most."""
-    return F.col("period").isin([row.period for row in rows.select("period").distinct().collect()])
+class KeyedTable:
+    """A table with one row per key, kept as a few *runs* of changed rows of which the newest wins.
 
+    It changes in numbered epochs, such as a stream's micro-batches; epoch 0 starts it afresh. Each
+    epoch writes one run. Every eighth takes in the seven before it, every 64th the seven such runs
+    before those, and so on, so a row is rewritten only a logarithmic number of times.
 
-class KeyedTable:
-    """A table with one row per key, partitioned by the ``period`` in which ``time`` falls.
+    A run goes to a folder that is out of use and counts once it is marked. An epoch thus takes
+    effect wholly or not at all, and is skipped if it is run again. There must be only one writer.
 
-    It changes in numbered epochs, such as a stream's micro-batches; epoch 0 starts it afresh. The
-    new content of the affected partitions is staged in full before any of them is overwritten. An
-    epoch that is run again after a stop therefore publishes the same rows, and never applies its
-    edit twice. There must be only one writer.
+    Runs are partitioned by the ``period`` of ``time`` and sorted by it. If ``time`` is one of the
+    keys, ``since`` (in microseconds) limits a read to the rows from then on and those without one.
     """
 
     def __init__(self, folder: Folder, schema: str, keys: Sequence[str], time: str, period: str):
@@ -34,21 +35,30 @@ class KeyedTable:
         self._spark = folder.spark
         self._schema = schema
         self._time = time
-        self._period = f"{first_day(time, period)} AS period"
-        self._stage = Folder(folder.spark, f"{folder.path}.staged")
+        self._period = period
+
+    @property
+    def next_epoch(self) -> int:
+        """The epoch after the last one that took effect; 0 for a table that was never written."""
+        return _last_change(self.folder)[1] + 1
 
-    def read(self) -> DataFrame:
+    def read(self, since: int | None = None) -> DataFrame:
         """The rows that the table holds now."""
-        return self._partitions().drop("period") if self.folder.exists() else self._empty()
+        runs = _runs_after(_last_change(self.folder)[0])
+        versions = self._versions(runs)
+        if since is not None:
+            if self._time not in self.keys:
+                raise ValueError(f"{self._time} must be a key to read from a time on")
+            start = first_day(f"timestamp_micros({since:d}L)", self._period)
+            versions = versions.where(f"period IS NULL OR period >= {start}")
+            versions = versions.where(f"_time IS NULL OR _time >= {since:d}L")
+        return _standing(versions, self.keys, len(runs))
 
     def upsert(self, epoch: int, rows: DataFrame, keep: str = "true") -> None:
-        """Insert or replace ``rows`` by key. One that fails ``keep`` deletes its key instead."""
-
-        def edit(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-            replaced = self._matching(stored, rows, self.keys)
-            return replaced, rows.where(keep).selectExpr(*replaced.columns)
-
-        self._apply(epoch, edit)
+        """Insert or replace ``rows`` by key, unseen. One that fails ``keep`` deletes its key."""
+        if self._is_due(epoch):
+            flags = f"({keep}) IS TRUE AS _stands", "false AS _is_new"
+            self._write_run(epoch, rows.selectExpr("*", *flags))
 
     def merge(
         self,
@@ -56,82 +66,115 @@ class KeyedTable:
         rows: DataFrame,
         group: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
+        since: int | None = None,
     ) -> None:
-        """Replace each ``group`` that ``rows`` touch with ``combine`` of its old and new rows."""
+        """Replace each ``group`` that ``rows`` touch with ``combine`` of its old and new rows.
+
+        Rows before ``since`` are neither read nor replaced, and ``combine`` must give none.
+        """
+        if self._is_due(epoch):
+            groups = rows.select(*group).distinct()
+            touched = self._before(epoch, since).join(groups, list(group), "left_semi")
+            combined = combine(touched.unionByName(rows, allowMissingColumns=True))
+            self._write_run(epoch, self._difference(touched, combined))
+
+    def replace(self, epoch: int, rows: DataFrame, since: int | None = None) -> None:
+        """Make ``rows`` the whole content from ``since`` on, writing only what differs."""
+        if self._is_due(epoch):
+            self._write_run(epoch, self._difference(self._before(epoch, since), rows))
+
+    def _is_due(self, epoch: int) -> bool:
+        return epoch == 0 or epoch >= self.next_epoch
+
+    def _before(self, epoch: int, since: int | None) -> DataFrame:
+        return self.read(since) if epoch else _standing(self._versions([]), self.keys, 0)
+
+    def _versions(self, runs: Sequence[str]) -> DataFrame:
+        added = ", ".join(f"{name} {kind}" for name, kind in _BOOKKEEPING.items())
+        schema = f"{self._schema}, {added}, period date"
+        if not runs:
+            return self._spark.createDataFrame([], schema).limit(0)
+        paths = [(self.folder / run).path for run in runs]
+        reader = self._spark.read.schema(schema).option("basePath", self.folder.path)
+        return reader.parquet(*paths).drop("run")
+
+    def _difference(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        row = f"struct({', '.join(old.columns)})"
+        both = old.selectExpr(*self.keys, f"{row} AS old", "NULL AS new").union(
+            new.selectExpr(*self.keys, "NULL", row)
+        )
+        return (
+            both.groupBy(*self.keys)
+            .agg(*exprs("first(old, true) AS old", "first(new, true) AS new"))
+            .where("NOT old <=> new")
+            .selectExpr("coalesce(new, old) AS row", "new", "old")
+            .selectExpr("row.*", "new IS NOT NULL AS _stands", "old IS NULL AS _is_new")
+        )
 
-        def edit(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-            touched = self._matching(stored, rows, group)
-            return touched, combine(touched.unionByName(rows, allowMissingColumns=True))
+    def _write_run(self, epoch: int, changes: DataFrame) -> None:
+        last, _ = _last_change(self.folder)
+        change = last + 1
+        if epoch == 0:
+            # The next change that leaves a single run, so that no old run counts any more.
+            change = next(_FAN_IN**level for level in range(64) if _FAN_IN**level > last)
+        *older, target = _runs_after(change)
+        absorbed = [run for run in _runs_after(last) if run not in older] if epoch else []
+        rows = changes.selectExpr(
+            "*",
+            f"unix_micros({self._time}) AS _time",
+            f"{change:d}L AS _change",
+            f"{first_day(self._time, self._period)} AS period",
+        )
+        rows = self._versions(absorbed).unionByName(rows)
+        if absorbed:
+            rows = _newest(rows, self.keys)
+        needed = rows.where("_stands OR NOT _is_new" if older else "_stands")
+        writer = needed.hint("rebalance", "period").sortWithinPartitions("period", "_time").write
+        writer.option("partitionOverwriteMode", "static").parquet(
+            (self.folder / target).path, mode="overwrite", partitionBy="period"
+        )
+        if not (keys_mark := self.folder / f"{_KEYS_MARK}{'-'.join(self.keys)}").exists():
+            keys_mark.touch()
+        (self.folder / target / f"{_CHANGE_MARK}{change}-{epoch}").touch()
 
-        self._apply(epoch, edit)
 
-    def replace(self, epoch: int, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content, rewriting only the partitions in which they differ."""
-        self._apply(epoch, lambda stored: (stored.drop("period"), rows))
+def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a non-empty :class:`KeyedTable`, such as a running stream's output."""
+    folder = Folder(spark, path)
+    keys = folder.matches(f"{_KEYS_MARK}*")[0].removeprefix(_KEYS_MARK).split("-")
+    paths = [(folder / run).path for run in _runs_after(_last_change(folder)[0])]
+    versions = spark.read.option("basePath", folder.path).parquet(*paths).drop("run")
+    return _standing(versions, keys, len(paths))
 
-    def _matching(self, stored: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The stored rows that equal one of ``rows`` in ``columns``."""
-        if self._time in columns and stored.inputFiles():
-            stored = stored.where(_in_periods_of(rows.selectExpr(self._period)))
-        wanted = rows.select(*columns).distinct()
-        return stored.join(wanted, list(columns), "left_semi").select(stored.columns).drop("period")
 
-    def _apply(self, epoch: int, edit: Edit) -> None:
-        """Apply one epoch's edit, exactly once."""
-        if epoch == 0:
-            self._start(edit(self._empty().selectExpr("*", self._period))[1])
-            return
-        staged = self._stage / f"epoch={epoch}"
-        already_staged = staged.exists() and (self._stage / "_SUCCESS").exists()
-        if already_staged or self._write_stage(epoch, *edit(self._partitions())):
-            self._publish(staged)
-
-    def _empty(self) -> DataFrame:
-        return self._spark.createDataFrame([], self._schema).limit(0)
-
-    def _partitions(self) -> DataFrame:
-        return self._spark.read.schema(f"{self._schema}, period date").parquet(self.folder.path)
-
-    def _write(self, rows: DataFrame, scope: str) -> None:
-        writer = rows.hint("rebalance", "period").write.option("partitionOverwriteMode", scope)
-        writer.parquet(self.folder.path, mode="overwrite", partitionBy="period")
-
-    def _start(self, rows: DataFrame) -> None:
-        if self._stage.exists():
-            self._empty().write.parquet(self._stage.path, mode="overwrite")
-        self._write(rows.selectExpr("*", self._period), "static")
-
-    def _write_stage(self, epoch: int, removed: DataFrame, added: DataFrame) -> bool:
-        """Stage the partitions that really change, with removed rows flagged; false if none do."""
-        signed = added.selectExpr("*", "1 AS sign").unionByName(
-            removed.selectExpr("*", "-1 AS sign")
-        )
-        changes = materialize(
-            signed.groupBy(*added.columns)
-            .agg(*exprs("sum(sign) AS sign"))
-            .where("sign != 0")
-            .selectExpr("* EXCEPT (sign)", self._period, "sign > 0 AS kept")
-        )
-        if changes.isEmpty():
-            return False
-        untouched = (
-            self._partitions()
-            .where(_in_periods_of(changes))
-            .join(changes, self.keys, "left_anti")
-            .selectExpr("*", "true AS kept")
-        )
-        staged = untouched.unionByName(changes).selectExpr("*", f"{epoch:d} AS epoch")
-        staged.write.option("partitionOverwriteMode", "static").parquet(
-            self._stage.path, mode="overwrite", partitionBy="epoch"
-        )
-        return True
-
-    def _publish(self, staged: Folder) -> None:
-        schema = f"{self._schema}, period date, kept boolean"
-        rows = self._spark.read.schema(schema).parquet(staged.path)
-        self._write(rows.where("kept").drop("kept"), "dynamic")
-        # A dynamic overwrite passes over the partitions that have no rows left.
-        fates = rows.groupBy("period").agg(*exprs("bool_or(kept) AS kept"))
-        for emptied in fates.where("NOT kept").collect():
-            partition = self.folder / f"period={emptied.period.isoformat()}"
-            self._empty().write.parquet(partition.path, mode="overwrite")
+def earliest(rows: DataFrame, time: str, less_seconds: int = 0) -> int:
+    """The ``since`` that covers the rows' times, and so many seconds before them."""
+    first = rows.selectExpr(f"unix_micros(coalesce(min({time}), TIMESTAMP '9999-01-01'))").first()
+    return first[0] - less_seconds * MICROS
+
+
+def _last_change(folder: Folder) -> tuple[int, int]:
+    """How many changes the table has seen, and the epoch of the last."""
+    marks = (name.removeprefix(_CHANGE_MARK) for name in folder.matches(f"run=*/{_CHANGE_MARK}*"))
+    return max((tuple(map(int, mark.split("-"))) for mark in marks), default=(0, -1))
+
+
+def _runs_after(change: int) -> list[str]:
+    """The runs that count after that many changes, oldest first: a level has its digit's worth."""
+    runs, level = [], 0
+    while change:
+        change, digit = divmod(change, _FAN_IN)
+        runs[:0] = [f"run={level * _FAN_IN + slot}" for slot in range(digit)]
+        level += 1
+    return runs
+
+
+def _newest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    columns = ", ".join(name for name in versions.columns if name != "_is_new")
+    ends = f"max_by(struct({columns}), _change) AS _last", "min_by(_is_new, _change) AS _is_new"
+    return versions.groupBy(*keys).agg(*exprs(*ends)).select("_last.*", "_is_new")
+
+
+def _standing(versions: DataFrame, keys: Sequence[str], runs: int) -> DataFrame:
+    current = _newest(versions, keys) if runs > 1 else versions
+    return current.where("_stands").drop(*_BOOKKEEPING, "period")

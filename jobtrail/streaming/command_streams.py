@@ -8,6 +8,7 @@ from jobtrail.functions.times import MINUTE, period_number, shifted
 from jobtrail.operators.requests import REQUEST_JSON
 from jobtrail.operators.spans import merge_spans
 from jobtrail.operators.submissions import classify_submissions, parse_submissions
+from jobtrail.sources.keyed_table import earliest
 from jobtrail.sources.schemas import COMMAND_RESPONSES, COMMANDS
 from jobtrail.streaming.runner import StreamJob, StreamOptions
 
@@ -149,8 +150,8 @@ def stream_login_sessions(
         "sessions",
         "login string, started_at timestamp, ended_at timestamp, "
         + ", ".join(f"{name} bigint" for name in counts),
-        ["login", "started_at"],
-        "started_at",
+        ["login", "ended_at"],
+        "ended_at",
     )
 
     def to_sessions(spans: DataFrame) -> DataFrame:
@@ -164,9 +165,9 @@ def stream_login_sessions(
         )
         return slots.agg(*exprs(*ends, "count(*) AS commands", *by_action)).drop("slot")
 
-    job.for_each_batch(
-        once,
-        lambda spans, epoch: table.merge(epoch, spans, ["login"], to_sessions),
-        reduce=to_spans,
-    )
+    def handle(spans: DataFrame, epoch: int) -> None:
+        since = earliest(spans, "started_at", gap_seconds)
+        table.merge(epoch, spans, ["login"], to_sessions, since)
+
+    job.for_each_batch(once, handle, reduce=to_spans)
     return table.read()

@@ -32,10 +32,14 @@ class Run(NamedTuple):
 
 
 def _equal_stretches(chunk: pd.DataFrame) -> Iterator[tuple[str, Run]]:
-    """The maximal runs in a chunk of polls, each with its job, in order."""
+    """The maximal runs in a chunk of polls, each with its job, in order.
+
+    The answer to the submit call is a run of its own, so that it keeps its own time.
+    """
     polls = chunk.drop_duplicates(["batch_id", "seq"]).sort_values(["batch_id", "seq"])
     content = polls.groupby(["batch_id", "kind", "state"], dropna=False, sort=False).ngroup()
     opens = (content.diff() != 0) | (polls.seq != polls.seq.shift(fill_value=-2) + 1)
+    opens |= polls.seq == 1
     ends = polls.groupby(opens.cumsum())[["seq", "seen_ms"]].transform("max")
     runs = polls.assign(first_seq=polls.seq, last_seq=ends.seq, seen_ms=ends.seen_ms)[opens]
     for job, *run in zip(*(runs[column].tolist() for column in ("batch_id", *Run._fields))):
@@ -72,20 +76,22 @@ class JobFollower:
     expiry_ms: int
 
     def compress(self, chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """The function for ``mapInPandas``: one row of runs for each job in a chunk of polls.
+        """The function for ``mapInPandas``: one row of runs for each job among a task's polls.
 
         Hiccups after which a job goes on in the same state are smoothed over. What a busy job
-        sends to its task thus grows with its events and gaps, and not with its polls.
+        sends to its task thus grows with its events and gaps, and not with its polls. A task holds
+        its share of one micro-batch, whose size the source bounds.
         """
-        for chunk in chunks:
-            by_job = defaultdict(list)
-            for job, run in _equal_stretches(chunk):
-                self._add(by_job[job], run)
-            rows = [
-                (job, json.dumps(runs), max(run.seen_ms for run in runs))
-                for job, runs in by_job.items()
-            ]
-            yield pd.DataFrame(rows, columns=["batch_id", "runs", "seen_ms"])
+        if not (polls := list(chunks)):
+            return
+        by_job = defaultdict(list)
+        for job, run in _equal_stretches(pd.concat(polls, ignore_index=True)):
+            self._add(by_job[job], run)
+        rows = [
+            (job, json.dumps(runs), max(run.seen_ms for run in runs))
+            for job, runs in by_job.items()
+        ]
+        yield pd.DataFrame(rows, columns=["batch_id", "runs", "seen_ms"])
 
     def _add(self, runs: list[Run], run: Run) -> None:
         """Append a run, and join it with one of its state that only hiccups part it from."""
@@ -94,7 +100,7 @@ class JobFollower:
             return
         for start in reversed(range(len(runs) - 1)):
             earlier = runs[start]
-            if earlier.last_seq + 1 != runs[start + 1].first_seq:
+            if earlier.first_seq == 0 or earlier.last_seq + 1 != runs[start + 1].first_seq:
                 return
             if earlier.state == run.state:
                 seen_ms = max(part.seen_ms for part in runs[start:])
@@ -132,6 +138,9 @@ class JobFollower:
             cursor.newest_ms = max(cursor.newest_ms, run.seen_ms)
             if cursor.closed or run.last_seq < cursor.next_seq:
                 continue
+            # A start that is too late may be a repeat of a job that was followed and forgotten.
+            if run.first_seq == 0 and watermark > max(run.seen_ms, 0):
+                continue
             if run.first_seq > cursor.next_seq:
                 cursor.hold(run)
             else:

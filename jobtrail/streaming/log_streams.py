@@ -6,6 +6,7 @@ from jobtrail.functions.sql import exprs
 from jobtrail.functions.times import MINUTE, period_start
 from jobtrail.operators.log_events import parse_heads
 from jobtrail.operators.logs import fetched_lines
+from jobtrail.sources.keyed_table import earliest
 from jobtrail.sources.schemas import LOG_PAGES
 from jobtrail.streaming.runner import StreamJob, StreamOptions
 from jobtrail.streaming.stateful import new_log_lines
@@ -63,8 +64,9 @@ def stream_log_error_bursts(
     bursts = job.keyed_table("error_bursts", schema, keys, "minute")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        counts.merge(epoch, batch, keys, _per_minute)
-        high = counts.read().where(f"errors >= {min_errors:d}")
+        since = earliest(batch, "minute")
+        counts.merge(epoch, batch, keys, _per_minute, since)
+        high = counts.read(since).where(f"errors >= {min_errors:d}")
         bursts.upsert(epoch, high.join(batch.select(*keys).distinct(), keys, "left_semi"))
 
     job.for_each_batch(new_errors, handle)

@@ -1,14 +1,16 @@
 """Following all jobs, and watching the server, as polls arrive."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtrail.functions.sql import exprs
-from jobtrail.functions.times import MICROS, MINUTE
+from jobtrail.functions.times import MICROS, MINUTE, period_start, shifted
 from jobtrail.operators.spans import merge_spans
 from jobtrail.operators.statuses import MAX_ERRORS, decode_statuses
+from jobtrail.sources.keyed_table import earliest
 from jobtrail.sources.schemas import STATUS_POLLS
 from jobtrail.streaming.runner import StreamJob, StreamOptions
 from jobtrail.streaming.stateful import follow_job_events
@@ -33,19 +35,6 @@ def stream_job_events(
     return job.append(events, "job_events")
 
 
-def _newest_status(statuses: DataFrame) -> DataFrame:
-    return (
-        statuses.groupBy("batch_id")
-        .agg(
-            *exprs(
-                "max_by(struct(seq, state, app_id), seq) AS readable",
-                "max_by(struct(last_seq, last_kind, last_seen_at), last_seq) AS newest",
-            )
-        )
-        .selectExpr("batch_id", "readable.*", "newest.*")
-    )
-
-
 def stream_current_status(
     spark: SparkSession,
     input_dir: str,
@@ -54,18 +43,21 @@ def stream_current_status(
 ) -> DataFrame:
     """Keep one row per job in ``current_status``: its last readable status and its last poll.
 
-    The table is the only state, and the higher ``seq`` always wins. So no poll is ever too late,
-    and replaying one changes nothing.
+    The higher ``seq`` always wins and no job is forgotten. So no poll is ever too late, and
+    replaying one changes nothing. A micro-batch writes only the jobs that it has polls of.
     """
     job = StreamJob(spark, "stream_current_status", input_dir, output_dir, options)
-    polls = decode_statuses(job.source(STATUS_POLLS)).selectExpr(
-        "batch_id",
-        "IF(kind = 'ok', seq, NULL) AS seq",
-        "state",
-        "app_id",
-        "seq AS last_seq",
-        "kind AS last_kind",
-        "observed_at AS last_seen_at",
+    last_poll = "struct(seq AS last_seq, kind AS last_kind, observed_at AS last_seen_at)"
+    statuses = (
+        decode_statuses(job.source(STATUS_POLLS))
+        .groupBy("batch_id")
+        .agg(
+            *exprs(
+                "max_by(struct(seq, state, app_id), IF(kind = 'ok', seq, NULL)) AS readable",
+                f"max_by({last_poll}, seq) AS newest",
+            )
+        )
+        .selectExpr("batch_id", "readable.*", "newest.*")
     )
     table = job.keyed_table(
         "current_status",
@@ -74,11 +66,7 @@ def stream_current_status(
         ["batch_id"],
         "last_seen_at",
     )
-    job.for_each_batch(
-        polls,
-        lambda batch, epoch: table.merge(epoch, batch, ["batch_id"], _newest_status),
-        reduce=_newest_status,
-    )
+    job.for_each_batch(statuses, lambda batch, epoch: table.upsert(epoch, batch), mode="update")
     return table.read()
 
 
@@ -125,14 +113,19 @@ def stream_poll_error_rates(
     return table.read()
 
 
-def _polling_spans(spans: DataFrame, quiet_seconds: int) -> DataFrame:
-    """Join up each job's spans of steady polling, and say what follows each one."""
-    by_job = "PARTITION BY batch_id ORDER BY started_at"
-    merged = merge_spans(spans, "batch_id", quiet_seconds, "bool_or(saw_end) AS saw_end")
-    return merged.selectExpr(
-        "*",
-        f"NOT bool_or(saw_end) OVER ({by_job}) AS unfinished",
-        f"lead(started_at) OVER ({by_job}) AS resumed_at",
+def _polling_spans(spans: DataFrame, ends: DataFrame, quiet_seconds: int) -> DataFrame:
+    """Join up each job's spans of steady polling, and give each the ``reach`` of its silence.
+
+    That is when polling resumed, null if it has not, or the span's own end if the job was over.
+    """
+    resumed_at = "lead(started_at) OVER (PARTITION BY batch_id ORDER BY started_at)"
+    return (
+        merge_spans(spans, "batch_id", quiet_seconds)
+        .join(ends, "batch_id")
+        .selectExpr(
+            "* EXCEPT (finished_at)",
+            f"IF(finished_at <= ended_at, ended_at, {resumed_at}) AS reach",
+        )
     )
 
 
@@ -149,45 +142,51 @@ def stream_silent_jobs(
     goes on, and is withdrawn if late polls fill it. ``polling_spans`` holds the working state.
     """
     job = StreamJob(spark, "stream_silent_jobs", input_dir, output_dir, options)
+    # No silence fits inside one slot, so only a slot's first and last poll matter. The null slot
+    # stands for the whole job, and remembers when it finished.
+    slot_end = period_start(shifted("observed_at", quiet_seconds), quiet_seconds)
     polls = decode_statuses(job.source(STATUS_POLLS)).selectExpr(
-        "batch_id", "observed_at", "is_terminal"
+        "batch_id", "observed_at", "is_terminal", f"explode(array({slot_end}, NULL)) AS slot"
     )
-    # No silence fits inside one window, so only a window's first and last poll matter.
     activity = (
-        job.watermarked(polls, "observed_at")
-        .groupBy("batch_id", F.window("observed_at", f"{quiet_seconds:d} seconds"))
+        job.watermarked(polls, "slot")
+        .groupBy("batch_id", "slot")
         .agg(
             *exprs(
                 "min(observed_at) AS started_at",
                 "max(observed_at) AS ended_at",
-                "bool_or(is_terminal) AS saw_end",
+                "min(IF(is_terminal, observed_at, NULL)) AS finished_at",
             )
         )
-        .drop("window")
     )
     spans = job.keyed_table(
         "polling_spans",
-        """batch_id string, started_at timestamp, ended_at timestamp, saw_end boolean,
-           unfinished boolean, resumed_at timestamp""",
-        ["batch_id", "started_at"],
-        "started_at",
+        "batch_id string, started_at timestamp, ended_at timestamp, reach timestamp",
+        ["batch_id", "started_at", "reach"],
+        "reach",
     )
     silences = job.keyed_table(
         "silences",
         "batch_id string, silent_since timestamp, resumed_at timestamp",
-        ["batch_id", "silent_since"],
-        "silent_since",
+        ["batch_id", "silent_since", "resumed_at"],
+        "resumed_at",
     )
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        spans.merge(epoch, batch, ["batch_id"], lambda rows: _polling_spans(rows, quiet_seconds))
-        known = spans.read()
-        now = known.selectExpr("coalesce(max(unix_micros(ended_at)), 0)").first()[0]
-        overdue = f"unfinished AND unix_micros(ended_at) < {now - quiet_seconds * MICROS}"
-        current = known.where(overdue).selectExpr(
-            "batch_id", "ended_at AS silent_since", "resumed_at"
+        slots = batch.where("slot IS NOT NULL").select("batch_id", "started_at", "ended_at")
+        ends = batch.where("slot IS NULL").select("batch_id", "finished_at")
+        # Only the spans that are open, or reach into the batch's time, can change.
+        since = earliest(slots, "started_at", quiet_seconds)
+        join_up = partial(_polling_spans, ends=ends, quiet_seconds=quiet_seconds)
+        spans.merge(epoch, slots, ["batch_id"], join_up, since)
+        live = spans.read(since)
+        now = live.selectExpr("coalesce(max(unix_micros(ended_at)), 0)").first()[0]
+        overdue = f"reach IS NULL AND unix_micros(ended_at) < {now - quiet_seconds * MICROS}"
+        current = live.where(f"reach > ended_at OR {overdue}").selectExpr(
+            "batch_id", "ended_at AS silent_since", "reach AS resumed_at"
         )
-        silences.replace(epoch, current)
+        if epoch == 0 or not slots.isEmpty():
+            silences.replace(epoch, current, since)
 
     job.for_each_batch(activity, handle, mode="update")
     return silences.read()

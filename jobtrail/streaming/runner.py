@@ -1,11 +1,12 @@
 """What all streaming jobs share: their options, sources, sinks and checkpoint."""
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from jobtrail.functions.times import interval
 from jobtrail.sources.keyed_table import KeyedTable
@@ -16,6 +17,15 @@ from jobtrail.sources.workspace import Generations
 
 _BYTES_PER_CORE = 128 * 1024 * 1024
 
+# Unless the session says otherwise, state lies on disk and a micro-batch saves only its changes.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -103,8 +113,21 @@ class StreamJob:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=interval(self.options.interval))
-        query = writer.start(checkpointLocation=(self.outputs.root / f"_{self.name}").path)
+        query = self._start(writer)
         try:
             query.awaitTermination()
         finally:
             query.stop()
+
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """A query copies the session's settings as it starts, so they are changed only so long."""
+        conf = self.spark.conf
+        with _STARTING:
+            unset = [key for key in _STATE_DEFAULTS if conf.get(key, None) is None]
+            try:
+                for key in unset:
+                    conf.set(key, _STATE_DEFAULTS[key])
+                return writer.start(checkpointLocation=(self.outputs.root / f"_{self.name}").path)
+            finally:
+                for key in unset:
+                    conf.unset(key)

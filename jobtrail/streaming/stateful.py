@@ -10,6 +10,7 @@ from jobtrail.functions.sql import mapped
 from jobtrail.functions.times import interval
 from jobtrail.operators.following import EXIT_CODES, STATE_OUTCOMES
 from jobtrail.operators.logs import fetched_lines
+from jobtrail.operators.ordered import slice_rows
 from jobtrail.operators.statuses import MAX_ERRORS
 from jobtrail.streaming import job_cursor
 
@@ -24,7 +25,8 @@ def follow_job_events(
 
     Polls take effect in ``seq`` order from 0, so one that comes early waits for those before it,
     and repeats are ignored. A job is forgotten once the watermark is ``expiry`` past its newest
-    poll. Polls are compressed before the shuffle, so a busy job's task gets few rows.
+    poll, and repeats of its polls cannot start it again. Polls are first gathered in blocks of
+    ``seq`` and compressed, so a busy job's task gets few rows however its polls are scattered.
     """
     expiry_ms = expiry // timedelta(milliseconds=1)
     follower = job_cursor.JobFollower(STATE_OUTCOMES, max_errors, expiry_ms)
@@ -32,6 +34,7 @@ def follow_job_events(
         statuses.selectExpr(
             "batch_id", "seq", "kind", "state", "unix_millis(observed_at) AS seen_ms"
         )
+        .repartition("batch_id", F.expr(f"seq DIV {slice_rows(statuses.sparkSession)}"))
         .mapInPandas(follower.compress, job_cursor.RUNS_SCHEMA)
         .selectExpr("batch_id", "runs", "timestamp_millis(seen_ms) AS observed_at")
         .withWatermark("observed_at", interval(lateness))

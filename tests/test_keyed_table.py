@@ -1,20 +1,24 @@
-"""Upserts happen exactly once and touch only the partitions that change."""
+"""Upserts happen exactly once, and neither read nor rewrite what they do not touch."""
 
 import pytest
 
+from jobtrail.sources import keyed_table, workspace
 from jobtrail.sources.folders import Folder
-from jobtrail.sources.keyed_table import KeyedTable
-from tests.comparing import as_tuples
+from jobtrail.sources.keyed_table import KeyedTable, earliest, read_keyed_table
+from tests.comparing import as_tuples, assert_same_rows
 
 
-@pytest.fixture
-def table(spark, tmp_path):
-    folder = Folder(spark, str(tmp_path / "table"))
-    table = KeyedTable(folder, "key string, at timestamp, n bigint", ["key"], "at", "day")
+def started(spark, path, keys):
+    table = KeyedTable(Folder(spark, path), "key string, at timestamp, n bigint", keys, "at", "day")
     table.upsert(0, rows(spark, ("a", 1, 1), ("b", 1, 1), ("c", 2, 1), ("d", 3, 1)))
     return table
 
 
+@pytest.fixture
+def table(spark, tmp_path):
+    return started(spark, tmp_path / "table", ["key"])
+
+
 def rows(spark, *values):
     listed = spark.sql(f"VALUES {', '.join(map(str, values))} AS t (key, day, n)")
     return listed.selectExpr("key", "timestamp_seconds(day * 86400) AS at", "bigint(n) AS n")
@@ -31,13 +35,24 @@ def add_up(both):
 def test_rows_are_replaced_moved_inserted_and_deleted(spark, table):
     table.upsert(1, rows(spark, ("a", 1, 5), ("c", 9, 6), ("d", 3, 0), ("e", 1, 7)), keep="n > 0")
     assert content(table) == [("a", 5), ("b", 1), ("c", 6), ("e", 7)]
+    assert_same_rows(read_keyed_table(spark, table.folder.path), table.read())
+
 
+def test_a_small_change_neither_reads_nor_rewrites_the_history(spark, tmp_path):
+    table = started(spark, tmp_path, ["key", "at"])
+    stored = {file: file.read_bytes() for file in tmp_path.glob("*/*/*.parquet")}
+    history = [file for file in stored if file.parent.name != "period=1970-01-04"]
+    for file in history:
+        file.write_bytes(b"made unreadable for the test")
+    late = rows(spark, ("d", 3, 10))
+    table.merge(1, late, ["key"], add_up, since=earliest(late, "at"))
+    table.upsert(2, rows(spark, ("a", 1, 5)))
+    for file in history:
+        file.write_bytes(stored[file])
 
-def test_partitions_without_a_real_change_keep_their_files(spark, table, tmp_path):
-    before = set(tmp_path.glob("table/*/*.parquet"))
-    table.upsert(1, rows(spark, ("a", 1, 5), ("c", 2, 1)))
-    replaced = before - set(tmp_path.glob("table/*/*.parquet"))
-    assert {file.parent.name for file in replaced} == {"period=1970-01-02"}
+    added = set(tmp_path.glob("*/*/*.parquet")) - set(stored)
+    assert spark.read.parquet(*map(str, added)).count() == 2
+    assert content(table) == [("a", 5), ("b", 1), ("c", 1), ("d", 11)]
 
 
 def test_a_repeated_epoch_is_not_applied_twice(spark, table):
@@ -46,15 +61,31 @@ def test_a_repeated_epoch_is_not_applied_twice(spark, table):
     assert content(table) == [("a", 21), ("b", 1), ("c", 1), ("d", 1)]
 
 
-def test_a_partition_lost_in_mid_overwrite_comes_back(spark, table, tmp_path):
-    table.merge(1, rows(spark, ("a", 1, 10)), ["key"], add_up)
-    for file in tmp_path.glob("table/period=1970-01-02/*.parquet"):
+def test_a_half_written_epoch_is_hidden_and_written_again(spark, table, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Folder, "touch", lambda _: 1 / 0)
+        table.merge(1, rows(spark, ("a", 1, 10)), ["key"], add_up)
+    for file in tmp_path.glob("table/run=1/*/*.parquet"):
         file.write_bytes(b"")
+    assert content(table)[0] == ("a", 1)
     table.merge(1, rows(spark, ("a", 1, 10)), ["key"], add_up)
     assert content(table) == [("a", 11), ("b", 1), ("c", 1), ("d", 1)]
 
 
-def test_starting_afresh_forgets_what_was_staged(spark, table):
+def test_twenty_epochs_leave_few_runs_and_no_scratch(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "_FAN_IN", 3)
+    monkeypatch.setattr(workspace, "shared_root", lambda _: str(tmp_path / "scratch"))
+    for epoch in range(1, 21):
+        table.replace(epoch, rows(spark, ("a", 1, epoch), ("b", 1, 1), (f"passing {epoch}", 1, 0)))
+    assert content(table) == [("a", 20), ("b", 1), ("passing 20", 0)]
+    assert len(list(tmp_path.glob("table/run=*"))) == 6
+    assert not (tmp_path / "scratch").exists()
+    # The newest run covers three epochs, and keeps no trace of the keys that came and went in them.
+    newest = spark.read.parquet(str(tmp_path / "table" / "run=3"))
+    assert as_tuples(newest.select("key")) == [("a",), ("passing 17",), ("passing 20",)]
+
+
+def test_starting_afresh_forgets_all_earlier_epochs(spark, table):
     table.upsert(1, rows(spark, ("a", 1, 5)))
     table.upsert(0, rows(spark, ("x", 1, 1)))
     table.upsert(1, rows(spark, ("y", 1, 2)))

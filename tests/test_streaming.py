@@ -113,6 +113,32 @@ def test_an_idle_job_is_forgotten_but_a_run_of_failures_survives_restarts(resume
     assert as_tuples(events) == [("busy", 5, "outcome", None, None, "LOST_CONTACT", 1)]
 
 
+def test_repeats_do_not_start_a_forgotten_job_again(resume):
+    def deliver(*rows):
+        options, expiry = StreamOptions(lateness=timedelta(hours=1)), {"expiry": timedelta(hours=1)}
+        return resume(poll_streams.stream_job_events, options, expiry, status_polls=list(rows))
+
+    ended = polls("j", "A B FINISHED")
+    deliver(*ended, poll("other", 0, "A", 20_000))
+    assert deliver(*ended, poll("j", 3, "FINISHED", 20_001)).count() == 3
+
+
+def test_state_lies_on_disk_and_the_session_is_left_as_it_was(spark, resume, tmp_path):
+    resume(log_streams.stream_log_lines, log_pages=[page("j", 0, 0, ["a"])])
+    assert list(tmp_path.glob("out/_stream_log_lines/state/0/*/*.changelog"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_old_silences_end_but_a_job_that_finished_long_ago_starts_none(resume):
+    year, job = 365 * 86_400, poll_streams.stream_silent_jobs
+    resume(job, status_polls=polls("done", "A FINISHED") + polls("quiet", "A") + polls("lost", "A"))
+    later = [poll("done", 2, "x", year), poll("quiet", 1, "A", year + 100)]
+    assert as_tuples(resume(job, status_polls=later)) == [
+        ("lost", at(0), None),
+        ("quiet", at(0), at(year + 100)),
+    ]
+
+
 def test_a_late_command_joins_two_sessions(resume):
     job = command_streams.stream_login_sessions
     apart = [command(1, "m.py", 0), command(2, "a.jar", 3600), command(3, "-h", 5400.000001)]
@@ -178,3 +204,10 @@ def test_a_long_job_with_hiccups_behind_a_gap_keeps_a_small_state():
         chunk = as_chunk(zip(range(start, start + 100), words))
         assert list(follower.follow(("j",), follower.compress([chunk]), state)) == []
     assert job_cursor.Cursor(*state.get).waiting == [(1, 2000, "ok", "RUNNING", 100)]
+
+
+def test_scattered_polls_reach_their_job_as_few_runs():
+    history = random.Random(2).sample([(seq, "RUNNING") for seq in range(10_000)], 10_000)
+    chunks = (as_chunk(history[start::50]) for start in range(50))
+    (compressed,) = job_cursor.JobFollower(STATE_OUTCOMES, 5, 1000).compress(chunks)
+    assert [run[:2] for run in json.loads(compressed.runs[0])] == [[0, 0], [1, 9999]]
