@@ -1,7 +1,9 @@
 """Keeping a stored table of job outcomes up to date."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from jobtrail.functions.sql import exprs
 from jobtrail.operators import landing
 from jobtrail.operators.following import follow_jobs
 from jobtrail.operators.joins import rows_of
@@ -9,7 +11,7 @@ from jobtrail.operators.statuses import decode_polls
 from jobtrail.plans.records import Records
 from jobtrail.sources.folders import Folder
 from jobtrail.sources.keyed_table import KeyedTable
-from jobtrail.sources.outputs import Outputs, side_by_side
+from jobtrail.sources.outputs import Outputs
 from jobtrail.sources.schemas import STATUS_POLLS
 from jobtrail.sources.workspace import materialize
 
@@ -26,7 +28,7 @@ _COLUMNS = {
 
 
 def outcome_table(folder: Folder, period: str = "month") -> KeyedTable:
-    """The stored outcomes, partitioned by when jobs were submitted, as late polls cluster there."""
+    """The stored outcomes, partitioned by when jobs were submitted."""
     schema = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
     return KeyedTable(folder, schema, ["batch_id"], "submitted_at", period)
 
@@ -36,15 +38,22 @@ def stored_outcomes(polls: DataFrame) -> DataFrame:
     return follow_jobs(decode_polls(polls)).selectExpr(*_COLUMNS)
 
 
-def touched_outcomes(polls: DataFrame, landing_lines: DataFrame) -> DataFrame:
-    """New outcome rows for just the jobs that have a valid poll among the landing lines.
+def _landed_table(folder: Folder, period: str) -> KeyedTable:
+    """The newest landed poll of each key, from all deliveries so far."""
+    schema = f"{STATUS_POLLS.ddl}, line_id struct<landed_at: timestamp, line_id: bigint>"
+    return KeyedTable(folder, schema, STATUS_POLLS.key, "observed_at", period)
 
-    Upsert them into :func:`outcome_table`, with a new epoch for each delivery, to keep that table
-    up to date without following the other jobs again.
-    """
-    late = materialize(landing.loaded_records(landing.validate_lines(landing_lines), STATUS_POLLS))
-    touched = rows_of(polls, late, "batch_id")
-    return stored_outcomes(landing.merge_records(touched, late, STATUS_POLLS))
+
+def _landed_polls(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The newest landed polls of the jobs in a delivery, and whether each ``is_news``."""
+    known = rows_of(stored, delivered, "batch_id").selectExpr("*", "false AS is_news")
+    newest = f"max_by(struct({', '.join(known.columns)}), struct(line_id, NOT is_news)) AS poll"
+    return (
+        known.unionByName(delivered.selectExpr("*", "true AS is_news"))
+        .groupBy(*STATUS_POLLS.key)
+        .agg(*exprs(newest))
+        .select("poll.*")
+    )
 
 
 def refresh_job_outcomes(
@@ -54,32 +63,44 @@ def refresh_job_outcomes(
     lines_dir: str | None = None,
     period: str = "month",
 ) -> DataFrame:
-    """Store every job's outcome, then apply late and corrected polls, and show what changed.
+    """Apply a delivery of late and corrected polls to the stored outcomes, and show what changed.
 
-    Such a poll can close a job, reopen it or move its stop row. Only the jobs that got one are
-    followed again, and only their partitions of ``job_outcomes`` are rewritten. What they held
-    before is kept in ``changes``.
+    Such a poll can close a job, reopen it or move its stop row. Only the first call with an output
+    folder follows every job, to build ``job_outcomes``. After that just the jobs in a delivery are
+    followed again, with the polls of earlier deliveries, which are kept in ``landed_polls``. What
+    these jobs held before is in ``changes``. A delivery that brings nothing new writes nothing.
     """
     records = Records(spark, input_dir)
     outputs = Outputs.of(spark, "refresh_job_outcomes", input_dir, output_dir)
-    polls, lines = records.polls, records.landing_lines(lines_dir)
     table = outcome_table(outputs.root / "job_outcomes", period)
-    _, fresh = side_by_side(
-        spark,
-        lambda: table.upsert(0, stored_outcomes(polls)),
-        lambda: materialize(touched_outcomes(polls, lines)),
-    )
-    before = table.read().selectExpr("batch_id", "outcome AS was", "stop_seq AS stopped_at")
-    changes = outputs.table(
-        "changes",
-        fresh.join(before, "batch_id", "left")
-        .where("NOT (outcome <=> was AND stop_seq <=> stopped_at)")
-        .selectExpr("batch_id", "was", "IF(was IS NULL, 'inserted', 'updated') AS change"),
-    )
-    table.upsert(1, fresh)
+    landed_table = _landed_table(outputs.root / "landed_polls", period)
+    # Lines from files are numbered anew in each delivery, so the time of their file goes first.
+    version = f"struct(IF({lines_dir is not None}, received_at, NULL) AS landed_at, line_id)"
+    lines = records.landing_lines(lines_dir).withColumn("line_id", F.expr(version))
+    if not table.next_epoch:
+        table.upsert(0, stored_outcomes(records.polls))
+
+    delivered = materialize(landing.loaded_records(landing.validate_lines(lines), STATUS_POLLS))
+    landed = materialize(_landed_polls(delivered, landed_table.read()))
+    news = landed.where("is_news").drop("is_news")
+    if not news.isEmpty():
+        touched = rows_of(records.polls, landed, "batch_id")
+        fresh = materialize(stored_outcomes(landing.merge_records(touched, landed, STATUS_POLLS)))
+        before = table.read().selectExpr("batch_id", "outcome AS was", "stop_seq AS stopped_at")
+        outputs.table(
+            "changes",
+            fresh.join(rows_of(before, fresh, "batch_id"), "batch_id", "left")
+            .where("NOT (outcome <=> was AND stop_seq <=> stopped_at)")
+            .selectExpr("batch_id", "was", "IF(was IS NULL, 'inserted', 'updated') AS change"),
+        )
+        table.upsert(table.next_epoch, fresh)
+        # Written last: until then the delivery counts as new, and a rerun applies it again.
+        landed_table.upsert(landed_table.next_epoch, news)
+
+    changes = outputs.read("changes", "batch_id string, was string, change string")
     return (
         table.read()
-        .join(changes, "batch_id", "left")
+        .join(rows_of(changes, delivered, "batch_id"), "batch_id", "left")
         .selectExpr(
             "batch_id",
             "outcome",

@@ -152,6 +152,51 @@ def test_late_polls_close_reopen_and_add_jobs(spark, tmp_path):
         ]
 
 
+def test_deliveries_add_up_and_follow_only_their_own_jobs(spark, tmp_path, monkeypatch):
+    output, followed, follow = tmp_path / "out", [], refreshing.stored_outcomes
+
+    def watched(rows):
+        followed.append({row.batch_id for row in rows.collect()})
+        return follow(rows)
+
+    def deliver(name, line_id, *late):
+        lines = [(line_id, "status_polls", at(0), landing_poll(*late))]
+        stored = polls("a", "A A") + polls("b", "A")
+        folder = write_tables(tmp_path / name, status_polls=stored, landing_lines=lines)
+        result = refreshing.refresh_job_outcomes(spark, folder, str(output))
+        return as_tuples(result.select("batch_id", "outcome", "change"))
+
+    monkeypatch.setattr(refreshing, "stored_outcomes", watched)
+    deliver("first", 1, "a", 2, "FINISHED")
+    assert deliver("second", 2, "b", 1, "ERROR") == [
+        ("a", "SUCCEEDED", "unchanged"),
+        ("b", "FAILED", "updated"),
+    ]
+    assert deliver("third", 3, "a", 3, "ERROR")[0] == ("a", "SUCCEEDED", "unchanged")
+    files = set(output.rglob("*"))
+    deliver("again", 1, "a", 2, "FINISHED")
+    assert set(output.rglob("*")) == files
+    assert followed == [{"a", "b"}, {"a"}, {"b"}, {"a"}]
+
+
+def test_no_page_or_landing_line_can_imitate_the_json_wrapping(spark, tmp_path):
+    # Made-up endings: a forged end marker, a member that clashes with one, a corrected member.
+    endings = ['},{"_end_marker":true}]} <html>', ',"_end_marker":"x"}']
+    endings.append(',"rowCount":"x","rowCount":1}')
+    bodies = ['{"logRowSet":["a"]' + ending for ending in endings]
+    folder = write_tables(
+        tmp_path,
+        log_pages=[("j", n, at(0), n, 200, body) for n, body in enumerate(bodies)],
+        landing_lines=[
+            (n, "status_polls", at(0), landing_poll("j", 0, "A")[:-1] + ending)
+            for n, ending in enumerate(endings)
+        ],
+    )
+    assert as_tuples(Records(spark, folder).lines.select("line_no")) == [(1,), (2,)]
+    verdicts = loading.ingest_landing_lines(spark, folder).select("line_id", "verdict")
+    assert as_tuples(verdicts) == [(0, "MALFORMED"), (1, "LOADED"), (2, "LOADED")]
+
+
 def test_the_command_line_passes_parameters_and_stores_results(spark, tmp_path):
     folder = write_tables(tmp_path / "in", status_polls=polls("j", "A x x"))
     common = ["--input", folder, "--output", str(tmp_path / "out"), "--set", "max_errors=2"]
