@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from jobtrail.functions.documents import answered_ok
 from jobtrail.functions.sql import exprs, mapped
 from jobtrail.operators.following import EXIT_CODES
 from jobtrail.operators.joins import skew_join
@@ -24,12 +25,13 @@ RESULT_EXIT_CODES = {
 }
 
 
-def answered_commands(submissions: DataFrame, responses: DataFrame) -> DataFrame:
+def answered_commands(submissions: DataFrame, responses: DataFrame, *kept: str) -> DataFrame:
     """Add to each classified command its answer, and the ``result`` and ``exit_code`` so far.
 
-    The answer is in ``answered_at``, ``http_status``, ``reported_id``, ``state``, ``app_id`` and
-    ``app_diagnostic``. A submission that the server accepted has the job's id in ``batch_id``
-    and the result ``OPEN``, which :func:`followed_commands` settles.
+    The answer is in ``answered_at``, ``http_status``, ``answer_kind``, ``reported_id``, ``state``,
+    ``app_id``, ``app_diagnostic`` and the ``kept`` columns of the response. A submission that the
+    server accepted has the job's id in ``batch_id`` and the result ``OPEN``, which
+    :func:`followed_commands` settles.
     """
     answers = (
         decode_statuses(responses)
@@ -37,30 +39,43 @@ def answered_commands(submissions: DataFrame, responses: DataFrame) -> DataFrame
             "submission_id",
             "observed_at AS answered_at",
             "http_status",
-            "kind AS _kind",
+            "kind AS answer_kind",
             "id AS reported_id",
             "state",
             "app_id",
             "app_diagnostic",
+            *kept,
         )
         .dropDuplicates(["submission_id"])
     )
     return submissions.join(answers, "submission_id", "left").selectExpr(
-        "* EXCEPT (_kind)",
+        "*",
         "IF(action = 'submit', nullif(reported_id, ''), NULL) AS batch_id",
         """CASE action
             WHEN 'help' THEN 'usage'
             WHEN 'reject' THEN reject_reason
-            WHEN 'status' THEN coalesce(_kind, 'unrecorded')
-            WHEN 'kill' THEN CASE WHEN _kind IS NULL THEN 'unrecorded'
-                                  WHEN _kind = 'fetch_error' THEN 'failed' ELSE 'sent' END
-            ELSE CASE WHEN _kind IS NULL THEN 'UNRECORDED'
+            WHEN 'status' THEN coalesce(answer_kind, 'unrecorded')
+            WHEN 'kill' THEN CASE WHEN answer_kind IS NULL THEN 'unrecorded'
+                                  WHEN answer_kind = 'fetch_error' THEN 'failed' ELSE 'sent' END
+            ELSE CASE WHEN answer_kind IS NULL THEN 'UNRECORDED'
                       WHEN batch_id IS NULL THEN 'SUBMIT_FAILED' ELSE 'OPEN' END
             END AS result""",
         f"{mapped('result', RESULT_EXIT_CODES)} AS exit_code",
     )
 
 
+def answered_kills(kills: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add ``http_status``, ``result`` and ``exit_code`` to kill commands. No body is read."""
+    answers = responses.selectExpr(
+        "submission_id", "http_status", f"IF({answered_ok()}, 'sent', 'failed') AS _result"
+    )
+    return kills.join(answers.distinct(), "submission_id", "left").selectExpr(
+        "* EXCEPT (_result)",
+        "coalesce(_result, 'unrecorded') AS result",
+        f"{mapped('result', RESULT_EXIT_CODES)} AS exit_code",
+    )
+
+
 def followed_commands(answered: DataFrame, jobs: DataFrame) -> DataFrame:
     """Settle ``result`` and ``exit_code`` of accepted submissions with their job's ``outcome``.
 

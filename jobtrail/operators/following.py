@@ -22,6 +22,10 @@ from jobtrail.operators.statuses import MAX_ERRORS, with_history_link
 STATE_OUTCOMES = {"FINISHED": "SUCCEEDED", "ERROR": "FAILED", "CANCELED": "CANCELED"}
 EXIT_CODES = {"SUCCEEDED": 0, "FAILED": 1, "CANCELED": 1, "BAD_RESPONSE": 1, "LOST_CONTACT": 1}
 
+# The columns of decoded polls that following a job needs.
+FOLLOWED_COLUMNS = """batch_id seq observed_at kind state is_terminal app_id app_state
+    app_diagnostic job_user name batch_type""".split()
+
 # Facts that a job takes from its first poll that has them.
 _FIRST_FACTS = {
     "job_user": "job_user",

@@ -13,14 +13,20 @@ def _layered(field: str) -> str:
     return ", ".join(f"{layer}.{field}" for layer in LAYERS)
 
 
+def _source(field: str) -> str:
+    layers = " ".join(f"WHEN {layer}.{field} IS NOT NULL THEN '{layer}'" for layer in LAYERS)
+    return f"CASE {layers} ELSE 'default' END"
+
+
 def resolve_hosts(host_settings: DataFrame) -> DataFrame:
     """One row per machine with its ``api_url``, ``username`` and ``history_url``.
 
     The first layer with a value that is not null wins, even if the value is empty. ``url_source``
-    names that layer for the server, and ``shadowed`` lists the fields on which layers disagree.
+    and ``username_source`` name that layer, or ``default`` where the client falls back on its
+    built-in value; the user name is then null. A machine is ``using_defaults`` if it does so for
+    both. ``shadowed`` lists the fields on which layers disagree.
     """
     server_url = f"coalesce({_layered('server_url')}, '{DEFAULT_SERVER_URL}')"
-    sources = " ".join(f"WHEN {layer}.server_url IS NOT NULL THEN '{layer}'" for layer in LAYERS)
     disputed = ", ".join(
         f"IF(least({_layered(field)}) != greatest({_layered(field)}), '{field}', NULL)"
         for field in ("server_url", "username", "history_url")
@@ -29,8 +35,10 @@ def resolve_hosts(host_settings: DataFrame) -> DataFrame:
         "host_id",
         "host_name",
         f"{api_url(server_url)} AS api_url",
-        f"CASE {sources} ELSE 'default' END AS url_source",
+        f"{_source('server_url')} AS url_source",
         f"coalesce({_layered('username')}) AS username",
+        f"{_source('username')} AS username_source",
+        "url_source = 'default' AND username_source = 'default' AS using_defaults",
         f"coalesce({_layered('history_url')}) AS history_url",
         f"array_compact(array({disputed})) AS shadowed",
     )

@@ -37,32 +37,30 @@ def _filled_pages(log_pages: DataFrame) -> DataFrame:
     return decode_pages(promising).where("size(lines) > 0")
 
 
-def fetched_lines(log_pages: DataFrame) -> DataFrame:
+def fetched_lines(log_pages: DataFrame, *kept: str) -> DataFrame:
     """Every line of every usable page with its ``line_no``, repeats kept. Works on a stream."""
     return (
         _filled_pages(log_pages)
-        .selectExpr("*", "posexplode(lines) AS (_position, line)")
-        .selectExpr(
-            "batch_id", "from_offset + _position AS line_no", "line", "fetch_seq", "observed_at"
-        )
+        .selectExpr("*", "from_offset + size(lines) AS to_offset")
+        .selectExpr("* EXCEPT (lines)", "posexplode(lines) AS (_position, line)")
+        .selectExpr("*", "from_offset + _position AS line_no")
+        .select("batch_id", "line_no", "line", "fetch_seq", "observed_at", *kept)
     )
 
 
 def log_lines(log_pages: DataFrame) -> DataFrame:
-    """One row ``(batch_id, line_no, line, observed_at)`` per line; the earliest fetch supplies it.
+    """One row ``(batch_id, line_no, line, observed_at)`` per line, from its earliest fetch."""
+    return _first_fetches(fetched_lines(log_pages), "line", "observed_at")
 
-    Lines are grouped by job and number, so one huge log spreads over all tasks.
-    """
-    # A later join would add this filter to only some readers, which could then not share a shuffle.
+
+def _first_fetches(lines: DataFrame, *columns: str) -> DataFrame:
+    """Lines are grouped by job and number, so one huge log spreads over all tasks."""
+    # All readers share one shuffle, as none can prune the struct or gain this filter from a join.
     return (
-        fetched_lines(log_pages)
-        .where("batch_id IS NOT NULL AND line_no IS NOT NULL")
+        lines.where("batch_id IS NOT NULL AND line_no IS NOT NULL")
         .groupBy("batch_id", "line_no")
-        .agg(
-            *exprs(
-                "min_by(line, fetch_seq) AS line", "min_by(observed_at, fetch_seq) AS observed_at"
-            )
-        )
+        .agg(*exprs(f"min_by(struct({', '.join(columns)}), fetch_seq) AS first"))
+        .select("batch_id", "line_no", "first.*")
     )
 
 
@@ -86,14 +84,12 @@ def holes_between(spans: OrderedGroups) -> DataFrame:
 
 def assemble_logs(log_pages: DataFrame) -> DataFrame:
     """Each job's lines, once each, with the number of lines ``missing_before`` every one."""
-    spans = _filled_pages(log_pages).selectExpr(
-        "batch_id", "from_offset", "from_offset + size(lines) AS to_offset"
-    )
+    extent = "from_offset", "to_offset"
+    lines = _first_fetches(fetched_lines(log_pages, *extent), "line", *extent)
+    spans = lines.select("batch_id", *extent)
     holes = holes_between(
         OrderedGroups.by_number(spans, ["batch_id"], "from_offset", "to_offset", distinct=True)
     ).selectExpr("batch_id", "hole_end AS line_no", "hole_end - hole_start AS missing")
-    return (
-        log_lines(log_pages)
-        .join(holes, ["batch_id", "line_no"], "left")
-        .selectExpr("batch_id", "line_no", "line", "coalesce(missing, 0) AS missing_before")
+    return lines.join(holes, ["batch_id", "line_no"], "left").selectExpr(
+        "batch_id", "line_no", "line", "coalesce(missing, 0) AS missing_before"
     )

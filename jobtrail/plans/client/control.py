@@ -11,14 +11,23 @@ from jobtrail.operators.joins import rows_of, skew_join
 from jobtrail.operators.ordered import as_of, highest
 from jobtrail.plans.records import Records
 from jobtrail.sources.outputs import Outputs
+from jobtrail.sources.schemas import COMMANDS
 from jobtrail.sources.workspace import materialize
 
 
-def _write_control_report(outputs: Outputs, records: Records, report: DataFrame) -> DataFrame:
-    """Write the report, and set aside the commands that ask for both a status and a kill."""
-    rejected = requests.rejected_commands(records.submissions)
-    conflicting = rejected.where("reject_reason = 'STATUS_AND_KILL'")
-    return outputs.tables({"report": report, "rejected": conflicting})["report"]
+def _control_calls(records: Records, action: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """One action's commands, their responses, and the commands that ask for a status and a kill.
+
+    These are few, so they are parsed once and stored, and no other response is looked at further.
+    """
+    asked = materialize(
+        records.submissions.where(f"{action}_batch_id IS NOT NULL").selectExpr(
+            *COMMANDS.columns, "action", "reject_reason", f"{action}_batch_id AS asked_id"
+        )
+    )
+    commands = asked.where(f"action = '{action}'")
+    responses = records.responses.join(commands, "submission_id", "left_semi")
+    return commands, responses, requests.rejected_commands(asked)
 
 
 def status_lookups(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -28,12 +37,13 @@ def status_lookups(spark: SparkSession, input_dir: str, output_dir: str | None =
     """
     records = Records(spark, input_dir)
     outputs = Outputs.of(spark, "status_lookups", input_dir, output_dir)
+    lookups, responses, rejected = _control_calls(records, "status")
     report = (
-        records.answered.where("action = 'status'")
+        calls.answered_commands(lookups, responses)
         .join(records.hosts, "host_id", "left")
         .selectExpr(
             "submission_id",
-            "status_batch_id AS asked_id",
+            "asked_id",
             "result",
             "exit_code",
             "reported_id",
@@ -43,7 +53,7 @@ def status_lookups(spark: SparkSession, input_dir: str, output_dir: str | None =
             "nullif(app_diagnostic, '') AS diagnostic",
         )
     )
-    return _write_control_report(outputs, records, report)
+    return outputs.tables({"report": report, "rejected": rejected})["report"]
 
 
 def kill_requests(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,16 +63,53 @@ def kill_requests(spark: SparkSession, input_dir: str, output_dir: str | None =
     """
     records = Records(spark, input_dir)
     outputs = Outputs.of(spark, "kill_requests", input_dir, output_dir)
-    report = records.answered.where("action = 'kill'").selectExpr(
+    kills, responses, rejected = _control_calls(records, "kill")
+    report = calls.answered_kills(kills, responses).selectExpr(
         "submission_id",
-        "kill_batch_id AS batch_id",
+        "asked_id AS batch_id",
         "login",
         "invoked_at",
         "http_status",
         "result",
         "exit_code",
     )
-    return _write_control_report(outputs, records, report)
+    return outputs.tables({"report": report, "rejected": rejected})["report"]
+
+
+def call_answers(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The server's answer to every submit, status and kill call.
+
+    ``result`` is ``unrecorded``, ``unanswered``, ``refused`` (with the whole body as ``refusal``),
+    ``malformed``, ``no_id`` for a submit answer that names no job, or ``accepted``. A kill's body
+    is never judged. An accepted submit shows the application id and history link given with it.
+    """
+    records = Records(spark, input_dir)
+    refusal = "IF(http_status NOT BETWEEN 200 AND 299, coalesce(body, ''), NULL) AS refusal"
+    made = records.submissions.where("action IN ('submit', 'status', 'kill')")
+    return (
+        skew_join(
+            calls.answered_commands(made, records.responses.selectExpr("*", refusal), "refusal"),
+            records.hosts.select("host_id", "history_url"),
+            "host_id",
+            how="left",
+        )
+        .selectExpr("*", "IF(batch_id IS NULL, NULL, nullif(app_id, '')) AS first_app_id")
+        .selectExpr(
+            "submission_id",
+            "action",
+            "http_status",
+            """CASE WHEN answered_at IS NULL THEN 'unrecorded'
+                    WHEN http_status IS NULL THEN 'unanswered'
+                    WHEN refusal IS NOT NULL THEN 'refused'
+                    WHEN action != 'kill' AND answer_kind = 'malformed' THEN 'malformed'
+                    WHEN action = 'submit' AND batch_id IS NULL THEN 'no_id'
+                    ELSE 'accepted' END AS result""",
+            "refusal",
+            "coalesce(status_batch_id, kill_batch_id, batch_id) AS batch_id",
+            "first_app_id AS app_id",
+            f"{history_link('history_url', 'first_app_id')} AS history_link",
+        )
+    )
 
 
 def dispatch_commands(

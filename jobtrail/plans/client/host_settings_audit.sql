@@ -9,6 +9,9 @@ WITH hosts AS (
     WHERE action IN ('submit', 'status', 'kill')
 )
 SELECT host_id, host_name, api_url, url_source, list_any_value(users) AS username,
+       CASE WHEN users[1] IS NOT NULL THEN 'sys_props' WHEN users[2] IS NOT NULL THEN 'env_vars'
+            WHEN users[3] IS NOT NULL THEN 'conf_file' ELSE 'default' END AS username_source,
+       list_count(servers || users) = 0 AS using_defaults,
        list_any_value(histories) AS history_url,
        if(list_unique(servers) > 1, ['server_url'], [])
            || if(list_unique(users) > 1, ['username'], [])

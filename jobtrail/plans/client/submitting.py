@@ -10,6 +10,7 @@ from jobtrail.operators import calls, following, requests
 from jobtrail.operators.ordered import OrderedGroups, total
 from jobtrail.plans.records import Records
 from jobtrail.sources.outputs import Outputs, side_by_side
+from jobtrail.sources.workspace import materialize
 
 
 def _write_requests(outputs: Outputs, submissions: DataFrame) -> DataFrame:
@@ -49,30 +50,37 @@ def submit_and_follow(
     Writes ``requests``, ``rejected``, ``job_outcomes``, ``state_changes``, ``log_lines`` and the
     returned ``report``. A command without a recorded answer is ``UNRECORDED``, and one whose
     answer names no job is ``SUBMIT_FAILED``. History links use the settings of the command's host.
+    Each input table is read and decoded once.
     """
     records = Records(spark, input_dir)
     outputs = Outputs.of(spark, "submit_and_follow", input_dir, output_dir)
-    answered, hosts = records.answered, records.hosts
-    progress = {
-        "job_outcomes": following.job_outcomes(records.statuses).drop("history_link"),
-        "state_changes": following.state_transitions(records.statuses),
-        "log_lines": records.lines,
-    }
-    stored, _ = side_by_side(
-        spark,
-        lambda: outputs.tables(progress),
-        lambda: _write_requests(outputs, records.submissions),
+    responses, hosts = records.responses, records.hosts
+
+    def store_commands() -> DataFrame:
+        submissions = materialize(records.submissions)
+        _write_requests(outputs, submissions)
+        return calls.answered_commands(submissions.where("action = 'submit'"), responses)
+
+    def store_progress() -> dict[str, DataFrame]:
+        statuses = materialize(records.statuses.select(*following.FOLLOWED_COLUMNS))
+        return outputs.tables(
+            {
+                "job_outcomes": following.job_outcomes(statuses).drop("history_link"),
+                "state_changes": following.state_transitions(statuses),
+            }
+        )
+
+    answered, stored, stored_lines = side_by_side(
+        spark, store_commands, store_progress, lambda: outputs.table("log_lines", records.lines)
     )
-    jobs, changes, stored_lines = stored.values()
+    jobs, changes = stored.values()
     counts = (
         changes.selectExpr("batch_id", "true AS is_change")
         .union(stored_lines.selectExpr("batch_id", "false"))
         .groupBy("batch_id")
         .agg(*exprs("count_if(is_change) AS changes", "count_if(NOT is_change) AS lines"))
     )
-    submits = answered.where("action = 'submit'").selectExpr(
-        "submission_id", "host_id", "batch_id", "result", "exit_code"
-    )
+    submits = answered.select("submission_id", "host_id", "batch_id", "result", "exit_code")
     report = (
         calls.followed_commands(submits, jobs.drop("exit_code").join(counts, "batch_id", "full"))
         .join(hosts, "host_id", "left")

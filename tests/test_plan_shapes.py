@@ -1,6 +1,7 @@
 """The properties of the physical plans that decide whether they hold up on huge inputs."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from jobtrail.catalog import JOBS
 from jobtrail.operators.joins import skew_join, tiled_join
@@ -54,6 +55,7 @@ def test_row_wise_reports_neither_shuffle_nor_leave_the_jvm(spark, folder, name)
         "state_transitions",
         "server_instance_health",
         "peak_concurrency",
+        "assemble_logs",
         "parse_log_events",
         "search_logs",
         "log_fetch_audit",
@@ -70,6 +72,33 @@ def test_bodies_are_not_read_where_the_http_status_is_enough(spark, folder):
     assert "body" not in executed_plan(JOBS["error_streaks"](spark, folder))
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of all tables that get written."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
+def test_the_main_job_reads_each_table_once(spark, folder, written_plans):
+    JOBS["submit_and_follow"](spark, folder)
+    for table in ("commands", "command_responses", "status_polls", "log_pages"):
+        assert "".join(written_plans).count(f"{folder}/{table}.parquet") == 1
+
+
+def test_kills_read_no_body_and_lookups_decode_only_their_own(spark, folder, written_plans):
+    JOBS["kill_requests"](spark, folder)
+    assert "body" not in "".join(written_plans)
+    JOBS["status_lookups"](spark, folder)
+    (report,) = (plan for plan in written_plans if "from_json" in plan)
+    assert report.index("from_json") < report.index("LeftSemi") < report.index("command_responses")
+
+
 def test_a_filter_on_the_job_reaches_the_scan(spark, folder):
     one_job = JOBS["job_outcomes"](spark, folder).where("batch_id > '5'")
     assert "GreaterThan(batch_id,5)" in executed_plan(one_job)
