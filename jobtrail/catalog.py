@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from jobtrail.models import diagnostics, forecasting, log_models, predictions, sizing
 from jobtrail.plans.client import control, submitting
 from jobtrail.plans.commands import dependencies, fields, lineage, mistakes, settings
-from jobtrail.plans.landing import loading, refreshing
+from jobtrail.plans.landing import loading, refreshing, retention
 from jobtrail.plans.logs import assembly, failures, reading
 from jobtrail.plans.polls import history, server
-from jobtrail.plans.runs import capacity, outcomes, recurring
+from jobtrail.plans.runs import capacity, executors, outcomes, provenance, recurring
 from jobtrail.streaming import command_streams, log_streams, poll_streams
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -19,6 +19,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         control.status_lookups,
         control.kill_requests,
         control.dispatch_commands,
+        control.call_answers,
         control.kill_latency,
         control.abandoned_job_fates,
         control.job_origins,
@@ -30,6 +31,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         loading.ingest_landing_lines,
         loading.merge_landing_records,
         refreshing.refresh_job_outcomes,
+        retention.expire_job_records,
         dependencies.dependency_inventory,
         dependencies.package_version_audit,
         dependencies.frequent_package_sets,
@@ -65,6 +67,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         capacity.queue_usage_rollup,
         capacity.queue_wait_percentiles,
         capacity.peak_concurrency,
+        executors.executor_efficiency,
+        provenance.input_provenance,
         outcomes.job_runs,
         outcomes.outcome_rollup,
         outcomes.submission_funnel,

@@ -103,5 +103,21 @@ HOST_SETTINGS = Table(
     required=("host_id",),
 )
 
+EXECUTOR_USAGE = Table(
+    name="executor_usage",
+    columns={
+        "executor_id": "bigint",
+        "batch_id": "string",
+        "observed_at": "timestamp",
+        "alive_ms": "bigint",
+        "tasks": "bigint",
+        "task_ms": "bigint",
+        "peak_mib": "bigint",
+    },
+    key=("executor_id",),
+    required=("executor_id", "batch_id", "observed_at"),
+    event_time="observed_at",
+)
+
 # The tables that landing lines can carry records for.
 FEEDS = (COMMANDS, STATUS_POLLS, LOG_PAGES)

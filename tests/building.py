@@ -21,6 +21,7 @@ _TABLES = [
     schemas.LOG_PAGES,
     schemas.LANDING_LINES,
     schemas.HOST_SETTINGS,
+    schemas.EXECUTOR_USAGE,
 ]
 _ARROW_TYPES = {
     "bigint": pa.int64(),

@@ -163,8 +163,17 @@ def _layer(rng: random.Random) -> dict | None:
     return rng.choice([layer, layer, None])
 
 
+def _executor_usage(rng: random.Random, jobs: list[str]) -> list[tuple]:
+    measures = [None, -1, 0, 0, 500, 500, 2048, 9000, 3_600_000]
+    rows = [
+        (number, rng.choice(jobs), at(0), *rng.choices(measures, k=4))
+        for number in range(4 * len(jobs))
+    ]
+    return rows + rows[::7]
+
+
 def messy_tables(seed: int, jobs: int = 120) -> dict[str, list[tuple]]:
-    """Rows for all six tables. The first job holds a large share of the polls and pages."""
+    """Rows for all tables. The first job holds a large share of the polls and pages."""
     rng = random.Random(seed)
     ids = [f"job-{number}" for number in range(jobs)]
     starts = {job: 300 * rng.randint(0, 50) for job in ids}
@@ -190,4 +199,5 @@ def messy_tables(seed: int, jobs: int = 120) -> dict[str, list[tuple]]:
     return tables | {
         "landing_lines": _landing_lines(rng, tables),
         "host_settings": [(n, f"h{n}", _layer(rng), _layer(rng), _layer(rng)) for n in range(12)],
+        "executor_usage": _executor_usage(rng, [*ids, "unpolled", *ids[:1] * 40]),
     }
