@@ -56,15 +56,22 @@ class CoverTree:
     single point is its own only child.
     """
 
-    def __init__(self, points: np.ndarray):
-        self.order = np.arange(len(points))
+    def __init__(self, points: np.ndarray, layout: tuple[np.ndarray, ...] | None = None):
+        """Build the tree, or put it together from the ``layout`` of an earlier build."""
+        self.points, self.layout = points, layout or self._build(points)
+        self.order, self.start, self.stop, self.radius, self._children = self.layout
+        self.centre = self.order[self.start]
+
+    @staticmethod
+    def _build(points: np.ndarray) -> tuple[np.ndarray, ...]:
+        order = np.arange(len(points))
         spans, radii, children = [(0, len(points))], [], []
         for node, (start, stop) in enumerate(spans):
             if stop - start == 1:
                 radii.append(0.0)
                 children.append((node, node + 1))
                 continue
-            members = self.order[start:stop]
+            members = order[start:stop]
             # Measured from the centre, so that tight clusters keep their precision.
             offsets = points[members] - points[members[0]]
             squares = np.einsum("ij,ij->i", offsets, offsets)
@@ -76,10 +83,7 @@ class CoverTree:
             radii.append(math.sqrt(farthest))
             children.append((len(spans), len(spans) + len(cuts) - 1))
             spans.extend(zip(cuts, cuts[1:]))
-        self.start, self.stop = np.array(spans).T
-        self.radius, self._children = np.array(radii), np.array(children)
-        self.centre = self.order[self.start]
-        self.points = points
+        return order, *np.array(spans).T, np.array(radii), np.array(children)
 
     def children(self, nodes: np.ndarray) -> np.ndarray:
         """The children of all these nodes."""

@@ -2,14 +2,16 @@
 
 Equal vectors are merged first. Spark then builds the top of each label's tree: a cell with too many
 vectors is split around some of them, and pairs of cells are pruned by their covering radii. Each
-remaining pair of cells is one small task, which builds their cover trees and walks them together.
+small cell gets a cover tree, and the two trees of each remaining pair are walked together.
 
 Pruning pays where vectors form clusters. Where they spread evenly over many dimensions no exact
 method can prune, and the work for a label grows with its square, though still in bounded tasks.
 """
 
+import pickle
 from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -107,7 +109,7 @@ def _merge_copies(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _tiles(originals: DataFrame, threshold: float, cell_rows: int) -> GroupedData:
-    """The vectors of both cells, grouped, for every pair of small cells that may hold a link."""
+    """The trees of both cells, grouped, for every pair of small cells that may hold a link."""
     if not -1 <= threshold <= 1 or cell_rows < 1:
         raise ValueError("the threshold must be a cosine and cell_rows positive")
     points, settled = originals.drop("direction"), []
@@ -127,11 +129,9 @@ def _tiles(originals: DataFrame, threshold: float, cell_rows: int) -> GroupedDat
         pairs = materialize(_child_pairs(pairs, cells, threshold))
         points, cells = split.select(points.columns), cells.drop("parent")
     sides = pairs.selectExpr("*", "explode(array_distinct(array(one, other))) AS cell")
-    return (
-        skew_join(reduce(DataFrame.union, settled, points), sides, "cell")
-        .selectExpr("one", "other", "cell = one AS is_first", "vec_id", "embedding", "copies")
-        .groupBy("one", "other")
-    )
+    small_cells = reduce(DataFrame.union, settled, points).groupBy("cell")
+    trees = small_cells.applyInArrow(_planted, "cell string, tree binary")
+    return skew_join(trees, sides, "cell").groupBy("one", "other")
 
 
 def _split_cells(points: DataFrame, cell_rows: int) -> DataFrame:
@@ -171,14 +171,14 @@ def _child_pairs(pairs: DataFrame, cells: DataFrame, threshold: float) -> DataFr
     )
 
 
-def _units(rows: pa.Table) -> np.ndarray:
-    return unit_rows(pc.list_flatten(rows["embedding"]).to_numpy().reshape(len(rows), -1))
+def _matrix(rows: pa.Table) -> np.ndarray:
+    return pc.list_flatten(rows["embedding"]).to_numpy().reshape(len(rows), -1)
 
 
 def _nearest(points: pa.Table, centres: pa.Table) -> pa.Table:
     centres, parent = centres.sort_by("slot"), centres["parent"][0].as_py()
-    units = _units(centres)
-    members = _units(points) if len(points) else units[:0]
+    units = unit_rows(_matrix(centres))
+    members = unit_rows(_matrix(points)) if len(points) else units[:0]
     # Measured from one of the centres, so that even a very tight cell falls apart.
     spokes = units - units[0]
     child = ((spokes * spokes).sum(axis=1) - 2 * (members - units[0]) @ spokes.T).argmin(axis=1)
@@ -197,18 +197,32 @@ def _nearest(points: pa.Table, centres: pa.Table) -> pa.Table:
     )
 
 
-def _trees(tile: pa.Table) -> list[tuple[pa.Table, CoverTree]]:
-    """The rows and the tree of each of the tile's cells, of which there are one or two."""
-    tile = tile.sort_by("vec_id")
-    cells = tile.filter(tile["is_first"]), tile.filter(pc.invert(tile["is_first"]))
-    return [(rows, CoverTree(_units(rows))) for rows in cells if len(rows)]
+class _Cell(NamedTuple):
+    ids: np.ndarray
+    copies: np.ndarray
+    tree: CoverTree
+
+
+def _planted(rows: pa.Table) -> pa.Table:
+    """A cell with its tree as one row, so that the tree is built once for all its tiles."""
+    rows = rows.sort_by("vec_id")
+    vectors = _matrix(rows)
+    layout = CoverTree(unit_rows(vectors)).layout
+    parts = rows["vec_id"].to_numpy(), rows["copies"].to_numpy(), vectors, layout
+    return pa.table({"cell": rows["cell"][:1], "tree": [pickle.dumps(parts)]})
+
+
+def _cells(tile: pa.Table) -> Iterator[_Cell]:
+    """The tile's one or two cells."""
+    for ids, copies, vectors, layout in map(pickle.loads, tile.sort_by("cell")["tree"].to_pylist()):
+        yield _Cell(ids, copies, CoverTree(unit_rows(vectors), layout))
 
 
 def _summarize_tile(threshold: float, tile: pa.Table) -> pa.Table:
     """For each linked vector, its links in this tile and one vector that stands for its group."""
-    tables, trees = zip(*_trees(tile))
-    ids, copies = (pa.concat_tables(tables)[name].to_numpy() for name in ("vec_id", "copies"))
-    (left, right), shift = (trees[0], trees[-1]), len(ids) - len(tables[-1])
+    ids, copies, trees = zip(*_cells(tile))
+    ids, copies, left, right = np.concatenate(ids), np.concatenate(copies), trees[0], trees[-1]
+    shift = len(ids) - len(right.points)
     left_sizes, right_sizes = left.totals(copies), right.totals(copies[shift:])
     left_links, right_links = np.zeros_like(left_sizes), np.zeros_like(right_sizes)
     roots = np.arange(len(ids))
@@ -229,9 +243,8 @@ def _summarize_tile(threshold: float, tile: pa.Table) -> pa.Table:
 
 
 def _pairs_of_tile(threshold: float, tile: pa.Table) -> pa.Table:
-    cells = _trees(tile)
-    (left_rows, left), (right_rows, right) = cells[0], cells[-1]
-    left_ids, right_ids = left_rows["vec_id"].to_numpy(), right_rows["vec_id"].to_numpy()
+    cells = list(_cells(tile))
+    (left_ids, _, left), (right_ids, _, right) = cells[0], cells[-1]
 
     def batches() -> Iterator[list[np.ndarray]]:
         for ours, theirs in linked_nodes(left, right, threshold):
