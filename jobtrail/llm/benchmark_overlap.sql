@@ -1,5 +1,5 @@
 WITH texts AS (
-    SELECT is_item, id, regexp_extract_all(
+    SELECT is_item, id, row_number() OVER () AS text_no, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
@@ -7,11 +7,13 @@ WITH texts AS (
 ), widths AS (
     SELECT DISTINCT least(len(words), 10) AS width FROM texts WHERE is_item AND len(words) > 0
 ), windows AS (
-    SELECT is_item, id, width, unnest(range(1, len(words) - width + 2)) AS place,
-        unnest([array_to_string(words[i:i + width - 1], ' ')
-                FOR i IN range(1, len(words) - width + 2)]) AS phrase
-    FROM texts, widths
-    WHERE NOT is_item OR width = least(len(words), 10)
+    SELECT is_item, id, width, place, array_to_string(list(word) OVER (
+        PARTITION BY text_no, width ORDER BY place
+        ROWS BETWEEN CURRENT ROW AND width - 1 FOLLOWING), ' ') AS phrase
+    FROM (SELECT is_item, id, text_no, len(words) AS n, unnest(words) AS word,
+                 generate_subscripts(words, 1) AS place FROM texts), widths
+    WHERE NOT is_item OR width = least(n, 10)
+    QUALIFY place + width - 1 <= n
 ), hits AS (
     SELECT d.id, b.id::VARCHAR AS item, unnest(range(d.place, d.place + d.width)) AS word
     FROM windows d JOIN windows b USING (phrase)
