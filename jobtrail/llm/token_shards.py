@@ -4,12 +4,15 @@ A folder of shards holds one wavelet matrix per file, and a Parquet table ``mani
 each file with its place in the corpus. The manifest is written last, and readers go only by it.
 """
 
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtrail.llm.batches import binary_array, id_and_text, list_array, share, small_batches
@@ -23,6 +26,7 @@ SHARD_TOKENS = 1 << 22
 
 _FILES = "file string, first_doc_id long, last_doc_id long, n_docs long, n_tokens long"
 _SHARDS_PER_TASK = 8
+_TOKENS_PER_BATCH = 1 << 18
 
 
 def write_token_shards(
@@ -42,15 +46,14 @@ def write_token_shards(
     table gives a manifest without shards.
     """
     spark, encoder = docs.sparkSession, TextEncoder(tokenizer_file)
-    if not 0 <= end_id < 1 << 31:
-        raise ValueError(f"the end id must fit in 31 bits, not be {end_id}")
-    folder, levels = unused_folder(spark, folder), max(encoder.size - 1, end_id).bit_length()
+    if not 0 <= end_id <= encoder.size:
+        raise ValueError(f"the end id must be in the vocabulary or next after it, not {end_id}")
+    folder = unused_folder(spark, folder)
     encode = partial(_encoded_shards, share(spark, encoder), end_id, shard_tokens)
     files = (
-        id_and_text(docs)
-        .repartitionByRange("doc_id")
+        _in_id_ranges(id_and_text(docs))
         .sortWithinPartitions("doc_id", "text")
-        .mapInArrow(lambda batches: _write(folder, levels, encode(batches)), _FILES)
+        .mapInArrow(lambda batches: _write(folder, encode(batches)), _FILES)
     )
     placed = OrderedGroups.as_sorted(files, []).scan(start=total("n_tokens"))
     placed.write.parquet(f"{folder}/manifest")
@@ -105,6 +108,17 @@ class TokenShards:
         return files.select("file", "start").repartition(tasks).mapInArrow(read_all, schema)
 
 
+def _in_id_ranges(texts: DataFrame) -> DataFrame:
+    """Like ``repartitionByRange``, which would read all texts once more to find the ranges."""
+    count = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = texts.selectExpr("*", "nvl(double(doc_id), double('-inf')) AS key")
+    shares = np.linspace(0, 1, count + 1)[1:-1].tolist()
+    quantiles = keyed.approxQuantile("key", shares, 0.1 / count) if shares else []
+    splits = sorted({-np.inf, *quantiles, sys.float_info.max, np.inf})
+    ranged = Bucketizer(splits=splits, inputCol="key", outputCol="range").transform(keyed)
+    return ranged.repartitionById(count, ranged["range"].cast("int")).select(texts.columns)
+
+
 def _encoded_shards(
     encoder: Broadcast, end_id: int, shard_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[list[tuple[pa.RecordBatch, np.ndarray]]]:
@@ -126,10 +140,10 @@ def _encoded_shards(
         yield parts
 
 
-def _write(folder: str, levels: int, shards: Iterator[list[tuple]]) -> Iterator[pa.RecordBatch]:
+def _write(folder: str, shards: Iterator[list[tuple]]) -> Iterator[pa.RecordBatch]:
     for number, parts in enumerate(shards):
         tables, ids = zip(*parts)
-        shard = Shard(pa.concat_batches(tables), WaveletMatrix.of(np.concatenate(ids), levels))
+        shard = Shard(pa.concat_batches(tables), WaveletMatrix.of(*ids))
         file = f"shard-{TaskContext.get().partitionId():08d}-{number:08d}.tokens"
         with create_file(f"{folder}/{file}") as stream:
             shard.write(stream)
@@ -146,13 +160,17 @@ def _write(folder: str, levels: int, shards: Iterator[list[tuple]]) -> Iterator[
 
 
 def _documents(packed: bool, shard: Shard, start: int) -> Iterator[dict]:
-    ids, bounds = shard.matrix.decode().astype("<i4"), shard.bounds
-    yield {
-        "doc_id": shard.documents["doc_id"],
-        "start": start + bounds[:-1],
-        "n_tokens": shard.documents["n_tokens"],
-        "ids": binary_array(ids, bounds).cast(pa.binary()) if packed else list_array(ids, bounds),
-    }
+    bounds = shard.bounds
+    stretch = bounds[:-1] // _TOKENS_PER_BATCH
+    cuts = [*np.flatnonzero(np.diff(stretch, prepend=-1)), len(stretch)]
+    for (first, beyond), ids in zip(pairwise(cuts), shard.matrix.decode(bounds[cuts])):
+        documents, edges = shard.documents[first:beyond], bounds[first : beyond + 1] - bounds[first]
+        yield {
+            "doc_id": documents["doc_id"],
+            "start": start + bounds[first:beyond],
+            "n_tokens": documents["n_tokens"],
+            "ids": binary_array(ids, edges).cast(pa.binary()) if packed else list_array(ids, edges),
+        }
 
 
 def _counts(tokens: Sequence[int], shard: Shard, _start: int) -> Iterator[dict]:

@@ -17,6 +17,7 @@ from jobtrail.llm.batches import (
     characters_before,
     flat_bytes,
     gather_ranges,
+    list_array,
     offsets_of,
     owners_of,
 )
@@ -26,8 +27,14 @@ DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 _SLOT_BITS = 21
 _KEY_BYTES = 24
-_REMEMBERED_IDS = 1 << 23
-_WORDS_PER_CALL = 64
+_REMEMBERED_IDS = 1 << 24
+# Enough words that the library does not keep the joined text in its own cache of short ones.
+_WORDS_PER_TEXT = 40
+_TEXTS_PER_CALL = 8
+# A piece that the pre-tokenizer would leave whole: letters of at most two bytes, after any space.
+_ONE_WORD = r"^ ?[^\PL\x{800}-\x{10FFFF}]+$"
+# The zero byte, and its spelling in a byte-level vocabulary.
+_BARRIER, _BARRIER_TOKEN = "\0", "Ā"
 
 
 def _byte_class(members: bytes) -> bytes:
@@ -78,7 +85,10 @@ def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
         and not splitter.add_prefix_space
         and isinstance(model, BPE)
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and not model.ignore_merges
         and not any(token.lstrip or token.rstrip for token in added)
+        and not any(token.content.replace(" ", "a").isalpha() for token in added)
+        and not any(_BARRIER_TOKEN in token for token in tokenizer.get_vocab() if len(token) > 1)
         and all(tokenizer.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
     )
 
@@ -90,17 +100,17 @@ class _PieceMemory:
     piece takes over its slot, and everything is forgotten once ``ids`` is full.
     """
 
-    def __init__(self):
+    def __init__(self, id_type: np.dtype):
         self._slots = np.zeros((1 << _SLOT_BITS, _KEY_BYTES // 8 + 1), np.uint64)
         self._masks = (0xFF * np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8)).view(np.uint64)
         self._used = 0
-        self.ids = np.empty(_REMEMBERED_IDS, np.uint32)
+        self.ids = np.empty(_REMEMBERED_IDS, id_type)
 
     def make_room(self, count: int) -> None:
         """Make sure that so many more ids fit."""
         if self._used + count > len(self.ids):
             self._slots[:], self._used = 0, 0
-            self.ids = np.empty(max(count, _REMEMBERED_IDS), np.uint32)
+            self.ids = np.empty(max(count, _REMEMBERED_IDS), self.ids.dtype)
 
     def keys(self, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
         """The key of every piece. Its last byte is the length, which stops at the key's size."""
@@ -165,12 +175,19 @@ class TextEncoder:
 
     @cached_property
     def _memory(self) -> _PieceMemory:
-        return _PieceMemory()
+        return _PieceMemory(np.min_scalar_type(self.size))
+
+    @cached_property
+    def _unsplitting(self) -> Tokenizer:
+        """The same model without the pre-tokenizer's pattern, which is slow."""
+        tokenizer = Tokenizer(self._tokenizer.model)
+        tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        return tokenizer
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts laid end to end, and where each text's ids start."""
         if not self._byte_level:
-            return self._ask_library(texts.to_pylist())
+            return _ask_library(self._tokenizer, texts)
         data, offsets = flat_bytes(texts)
         has_marker = np.zeros(len(texts), bool)
         for marker in self._markers:
@@ -208,20 +225,31 @@ class TextEncoder:
         starts, ends = spans.reshape(-1, 2).T + before[offsets[owners_of(bounds)]]
         return starts, ends, bounds
 
-    def _ask_library(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        return np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of(list(map(len, ids)))
-
     def _encode_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of all pieces, where those of each start, and their number.
 
-        A call costs more than a word, so neighbours go as one text where they stay apart in it.
+        A text costs the library more than a word does, so single words go several to a text, with
+        a byte between them that merges with nothing.
         """
-        data, offsets = flat_bytes(pieces)
-        opens_text = ~_sure_cuts(data)[offsets]
-        opens_text[::_WORDS_PER_CALL] = True
-        texts = binary_array(data, offsets[opens_text]).cast(pa.large_string())
-        ids, _ = self._ask_library(texts.to_pylist())
-        bounds = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
-        return ids, bounds[:-1], np.diff(bounds)
+        pieces = pieces.cast(pa.string())
+        is_word = pc.match_substring_regex(pieces, _ONE_WORD).to_numpy(zero_copy_only=False)
+        words, others = pieces.filter(is_word), pieces.filter(~is_word)
+        groups = list_array(words, np.r_[: len(words) : _WORDS_PER_TEXT, len(words)])
+        ids, bounds = _ask_library(self._unsplitting, pc.binary_join(groups, _BARRIER))
+        barriers = np.flatnonzero(ids == self._tokenizer.token_to_id(_BARRIER_TOKEN))
+        more_ids, more_bounds = _ask_library(self._tokenizer, others)
+
+        spans = np.empty((2, len(pieces)), np.int64)
+        spans[:, is_word] = np.sort([np.r_[bounds[:-1], barriers + 1], np.r_[bounds[1:], barriers]])
+        spans[:, ~is_word] = len(ids) + np.stack([more_bounds[:-1], more_bounds[1:]])
+        return np.concatenate([ids, more_ids]), spans[0], spans[1] - spans[0]
+
+
+def _ask_library(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    # Spark runs a task on every core already, so the library's own threads would only spin.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    texts, ids = texts.to_numpy(zero_copy_only=False).tolist(), []
+    for start in range(0, len(texts), _TEXTS_PER_CALL):
+        some = texts[start : start + _TEXTS_PER_CALL]
+        ids += [each.ids for each in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+    return np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of(list(map(len, ids)))

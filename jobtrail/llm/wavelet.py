@@ -6,12 +6,14 @@ holds, with all numbers little-endian:
 1. a header: the magic ``TOKWAVE1``, the number of tokens (64 bits) and of bit planes (32 bits);
 2. the compressed size of each of the following frames (64 bits each);
 3. a zstd frame with the document table, as an Arrow stream of ``(doc_id, n_tokens)``;
-4. a zstd frame for each bit plane, most significant first.
+4. a zstd frame with the alphabet, the ascending ids that occur in the shard (32 bits each);
+5. a zstd frame for each bit plane, most significant first.
 """
 
 import struct
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import BinaryIO
 
 import numpy as np
@@ -88,15 +90,25 @@ class BitPlane:
 
 @dataclass(frozen=True)
 class WaveletMatrix:
-    """One plane per bit of the ids. Each plane is stably sorted by the bit of the one above."""
+    """One plane per bit of the ids' places in ``alphabet``, the ascending ids that occur.
 
+    Each plane is stably sorted by the bit of the one above.
+    """
+
+    alphabet: np.ndarray
     planes: Sequence[BitPlane]
     length: int
 
     @classmethod
-    def of(cls, ids: np.ndarray, levels: int) -> "WaveletMatrix":
-        """Build the matrix of ids below ``2 ** levels``."""
-        planes, ids = [], ids.astype(np.min_scalar_type((1 << levels) - 1))
+    def of(cls, *parts: np.ndarray) -> "WaveletMatrix":
+        """Build the matrix of several sequences of ids laid end to end."""
+        occurs = np.zeros(max(int(part.max()) for part in parts) + 1, bool)
+        for part in parts:
+            occurs[part.astype(np.intp)] = True
+        alphabet = np.flatnonzero(occurs).astype("<i4")
+        places = (occurs.cumsum() - 1).astype(np.min_scalar_type(len(alphabet)))
+        ids = np.concatenate([places.take(part) for part in parts])
+        planes, levels = [], (len(alphabet) - 1).bit_length()
         below, bits = np.empty_like(ids), np.empty(len(ids), bool)
         for level in reversed(range(levels)):
             np.not_equal(np.bitwise_and(ids, 1 << level, out=below), 0, out=bits)
@@ -105,10 +117,10 @@ class WaveletMatrix:
                 ids[stretch].take(places, out=below[target], mode="clip")
             planes.append(plane)
             ids, below = below, ids
-        return cls(planes, len(ids))
+        return cls(alphabet, planes, len(ids))
 
-    def decode(self) -> np.ndarray:
-        """All ids, found by undoing each plane's sort."""
+    def decode(self, bounds: Sequence[int]) -> Iterator[np.ndarray]:
+        """The ids between each two ``bounds``, found by undoing every plane's sort."""
         ids = np.zeros(self.length, np.min_scalar_type((1 << len(self.planes)) - 1))
         above = np.empty_like(ids)
         for level, plane in enumerate(reversed(self.planes)):
@@ -116,7 +128,7 @@ class WaveletMatrix:
             for stretch, places, target in plane.moves():
                 above[stretch][places] = ids[target]
             ids, above = above, ids
-        return ids
+        return (self.alphabet.take(ids[start:stop]) for start, stop in pairwise(bounds))
 
     def access(self, positions: np.ndarray) -> np.ndarray:
         """The ids at ``positions``."""
@@ -124,7 +136,7 @@ class WaveletMatrix:
         for plane in self.planes:
             bits = plane.get(positions)
             ids, positions = 2 * ids + bits, plane.descend(positions, bits)
-        return ids
+        return self.alphabet[ids].astype(np.int64)
 
     def rank(self, token: int, positions: np.ndarray) -> np.ndarray:
         """How often ``token`` comes before each position."""
@@ -134,21 +146,22 @@ class WaveletMatrix:
     def occurrences(self, token: int) -> np.ndarray:
         """All positions of ``token``, ascending, each found by one select per plane."""
         first, beyond = self._bottom(token, np.array([0, self.length]))
-        found = []
+        found, code = [], int(np.searchsorted(self.alphabet, token))
         for start in range(first, beyond + 1, _STEP):
             places = np.arange(start, min(start + _STEP, beyond))
             for level, plane in enumerate(reversed(self.planes)):
-                bit = token >> level & 1
+                bit = code >> level & 1
                 places = plane.select(bit, places - bit * plane.zeros)
             found.append(places)
         return np.concatenate(found)
 
     def _bottom(self, token: int, positions: np.ndarray) -> np.ndarray:
         """Follow positions along the bits of ``token`` to the order in which its copies adjoin."""
-        if not 0 <= token < 1 << len(self.planes):
+        code = int(np.searchsorted(self.alphabet, token))
+        if token not in self.alphabet[code : code + 1]:
             return np.zeros_like(positions)
         for level, plane in zip(reversed(range(len(self.planes))), self.planes):
-            positions = plane.descend(positions, token >> level & 1)
+            positions = plane.descend(positions, code >> level & 1)
         return positions
 
 
@@ -170,7 +183,8 @@ class Shard:
         with pa.ipc.new_stream(table, self.documents.schema) as writer:
             writer.write(self.documents)
         compress = zstandard.ZstdCompressor(level=1, write_checksum=True).compress
-        frames = [compress(table.getvalue()), *(compress(p.packed) for p in self.matrix.planes)]
+        planes = (plane.packed for plane in self.matrix.planes)
+        frames = list(map(compress, [table.getvalue(), self.matrix.alphabet, *planes]))
         stream.write(struct.pack(_HEADER, _MAGIC, self.matrix.length, len(self.matrix.planes)))
         stream.write(struct.pack(f"<{len(frames)}Q", *map(len, frames)))
         stream.writelines(frames)
@@ -182,11 +196,12 @@ class Shard:
             magic, length, levels = struct.unpack(_HEADER, stream.read(struct.calcsize(_HEADER)))
             if magic != _MAGIC:
                 raise ValueError("not a token shard")
-            sizes = struct.unpack(f"<{levels + 1}Q", stream.read(8 * (levels + 1)))
-            table, *planes = (zstandard.decompress(stream.read(size)) for size in sizes)
+            sizes = struct.unpack(f"<{levels + 2}Q", stream.read(8 * (levels + 2)))
+            table, ids, *planes = (zstandard.decompress(stream.read(size)) for size in sizes)
         except (struct.error, zstandard.ZstdError) as error:
             raise ValueError(f"damaged token shard: {error}") from error
-        matrix = WaveletMatrix([BitPlane(packed, length) for packed in planes], length)
+        planes = [BitPlane(packed, length) for packed in planes]
+        matrix = WaveletMatrix(np.frombuffer(ids, "<i4"), planes, length)
         shard = cls(pa.ipc.open_stream(table).read_next_batch(), matrix)
         if shard.bounds[-1] != length:
             raise ValueError("damaged token shard: its documents do not add up to its length")

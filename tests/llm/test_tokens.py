@@ -113,10 +113,10 @@ def test_a_stored_matrix_answers_like_the_plain_list(length, levels):
     random = np.random.default_rng(length)
     ids, stream = (random.zipf(1.3, length) * 40_503) % (1 << levels), io.BytesIO()
     listed = pa.record_batch({"doc_id": [1], "n_tokens": [length]})
-    Shard(listed, WaveletMatrix.of(ids, levels)).write(stream)
+    Shard(listed, WaveletMatrix.of(ids)).write(stream)
     matrix = Shard.read(io.BytesIO(stream.getvalue())).matrix
     places = random.integers(0, length, 500)
-    assert matrix.decode().tolist() == ids.tolist()
+    assert next(matrix.decode([0, length])).tolist() == ids.tolist()
     assert matrix.access(places).tolist() == ids[places].tolist()
     for token in {*ids[:8].tolist(), 0, 1, (1 << levels) - 1, 1 << levels, -1}:
         assert matrix.occurrences(token).tolist() == np.flatnonzero(ids == token).tolist()
@@ -143,9 +143,9 @@ def test_shards_round_trip_and_can_be_searched(spark, library, tmp_path):
 
     comma = library.token_to_id(",")
     commas = [(at, *where) for at, (token, *where) in enumerate(stream) if token == comma]
-    counts = Counter((token, doc_id) for token, doc_id, _ in stream if token in (comma, 2))
+    counts = [(token, doc[0], doc[3].count(token)) for token in (2, comma) for doc in wanted]
     assert as_tuples(shards.locate(comma)) == commas
-    assert as_tuples(shards.count([comma, 2])) == sorted((*key, n) for key, n in counts.items())
+    assert as_tuples(shards.count([comma, 2])) == [count for count in counts if count[2]]
     assert as_tuples(shards.window(400, 1700)) == [(at, stream[at][0]) for at in range(400, 1700)]
     with pytest.raises(FileExistsError):
         write_token_shards(docs, str(tmp_path / "the shards"), end_id=2)
