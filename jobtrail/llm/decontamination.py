@@ -49,7 +49,7 @@ def find_benchmark_passages(
     item), whose search tables are broadcast; the corpus is scanned once per shard.
 
     Null and empty texts have no words, on either side. Items with a null id hit words, but are not
-    listed. Repeated rows count once, other columns are ignored, and an empty benchmark hits nothing.
+    listed. Repeated rows count once, and other columns are ignored. No items hit no words.
     """
     spark, texts = docs.sparkSession, id_and_text(docs)
     scans = []

@@ -62,6 +62,7 @@ KEY_PREFIX = "AKIA|ASIA|gh[pousr]_|sk-|xox[abprs]-"
 
 _OPENS, _CLOSES = r"(?<!\w|\d[.,-])", r"(?!\w|[.,-]\d)"
 _SECRET_NAME = r"""(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)["']?"""
+_ASSIGNED = r""" ?(?:= ?["']?|: ?["']|: ?(?=\S{0,64}\d))"""
 _SECRET = r"[\w+/](?:[^\s\"'&,;<>]{4,2000}[\w+/=])"
 
 # Each kind's pattern, whose group is the part to replace, and the function that gives that part's
@@ -70,7 +71,7 @@ _DETECTORS: list[tuple[str, regex.Pattern, Callable[[str], str | None]]] = [
     (kind, regex.compile(pattern), value)
     for kind, pattern, value in [
         ("secret", rf"\b((?:{KEY_PREFIX})(?=[\w-]{{0,200}}[A-Z0-9])[\w-]{{16,200}})(?!\w)", str),
-        ("secret", rf"""{_SECRET_NAME} ?(?:= ?["']?|: ?["']|: ?(?=\S{{0,64}}\d))({_SECRET})""", str),
+        ("secret", f"{_SECRET_NAME}{_ASSIGNED}({_SECRET})", str),
         ("email", r"(?<![\w%+-])(\w[\w.%+-]{0,63}@(?:[\w-]{1,63}\.){1,8}\pL{2,24})\b", str.lower),
         ("iban", r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?)\b", _iban),
         ("card", rf"{_OPENS}(\d{{13,19}}|\d{{4}}(?:[ -]\d{{4}}){{3}}){_CLOSES}", _card),

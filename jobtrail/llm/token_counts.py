@@ -45,7 +45,8 @@ def join_fields(rows: DataFrame, *fields: str, separator: str = "\n") -> DataFra
     sections, start = [], F.lit(0)
     for field in fields:
         end = start + F.length(text_of(field))
-        sections.append(F.struct(F.lit(field).alias("name"), start.alias("start"), end.alias("end")))
+        name = F.lit(field).alias("name")
+        sections.append(F.struct(name, start.alias("start"), end.alias("end")))
         start = end + len(separator)
     text = F.concat_ws(separator, *map(text_of, fields))
     return rows.select("doc_id", text.alias("text"), F.array(*sections).alias("sections"))

@@ -87,7 +87,7 @@ class TokenShards:
         return self._from_each(self.manifest, partial(_occurrences, token), schema)
 
     def window(self, start: int, stop: int) -> DataFrame:
-        """``(position, token)`` from ``start`` up to ``stop``. Only shards in that range are read."""
+        """``(position, token)`` from ``start`` up to ``stop``, reading only the shards there."""
         touched = self.manifest.where(f"start < {stop:d} AND start + n_tokens > {start:d}")
         return self._from_each(touched, partial(_window, start, stop), "position long, token long")
 

@@ -41,3 +41,8 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 def documents(spark: SparkSession, texts: list[str | None]) -> DataFrame:
     """The texts numbered from 0, with clashing columns."""
     return with_clashes(table(spark, list(enumerate(texts)), "doc_id long, text string"))
+
+
+def sample_texts(spark: SparkSession, folder: str) -> dict[int, str]:
+    rows = spark.read.parquet(f"{folder}/documents.parquet")
+    return dict(rows.select("doc_id", "text").collect())

@@ -46,7 +46,8 @@ def test_features_approximate_the_gaussian_kernel():
 
 def test_the_isotonic_curve_pools_falling_neighbours():
     knots, levels = quality.isotonic_curve([(0, 0, 4), (1, 3, 4), (2, 2, 2), (3, 0, 4), (4, 1, 1)])
-    assert np.interp([-1, 0, 0.5, 1, 2, 3, 4], knots, levels).tolist() == [0, 0, 0.25, *[0.5] * 3, 1]
+    curve = np.interp([-1, 0, 0.5, 1, 2, 3, 4], knots, levels)
+    assert curve.tolist() == [0, 0, 0.25, 0.5, 0.5, 0.5, 1]
 
 
 def test_summed_equations_equal_one_fit_and_noisy_labels_are_calibrated(spark):
@@ -72,7 +73,8 @@ def test_quality_of_odd_rows(spark):
     labels = with_clashes(table(spark, [*marks, *marks, (80, None), (999, 0), (None, 1)], LABELS))
     statistics = quality.document_statistics(docs.union(docs))
     model = quality.fit_quality_model(statistics, labels)
-    assert_same_rows(quality.drop_low_quality(docs, model), docs.where("doc_id < 40 OR doc_id = 83"))
+    prosaic = docs.where("doc_id < 40 OR doc_id = 83")
+    assert_same_rows(quality.drop_low_quality(docs, model), prosaic)
     assert quality.drop_low_quality(docs.limit(0), model).isEmpty()
 
     untaught = quality.fit_quality_model(statistics, labels.limit(0))

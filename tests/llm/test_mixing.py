@@ -8,7 +8,7 @@ import pytest
 
 from jobtrail.llm import mixing, queries
 from tests.comparing import as_dicts, as_tuples, assert_same_rows
-from tests.llm.corpus import table, with_clashes
+from tests.llm.corpus import sample_texts, table, with_clashes
 
 DOCS = "doc_id long, source string, text string"
 
@@ -78,7 +78,7 @@ def test_an_empty_table(spark):
 
 def test_the_query_on_the_samples(spark, sample_tables):
     folder = str(sample_tables / "sf0.01")
-    texts = dict(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect())
+    texts = sample_texts(spark, folder)
     sources = defaultdict(list)
     for row in as_dicts(queries.source_mix(spark, folder)):
         assert row["size"] == len(re.findall(r"[^\x20\x09-\x0D]+", texts.pop(row["doc_id"])))

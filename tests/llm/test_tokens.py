@@ -88,7 +88,8 @@ def test_odd_sections(spark):
 
 
 def test_fields_share_a_token_that_crosses_them(spark):
-    rows = table(spark, [(1, "the inform", None, "ation age")], "doc_id long, a string, b string, c string")
+    schema = "doc_id long, a string, b string, c string"
+    rows = table(spark, [(1, "the inform", None, "ation age")], schema)
     counts = count_section_tokens(join_fields(rows, "a", "b", "c", separator=""), "sections")
     assert as_tuples(counts.select("name", "tokens", "crossing_tokens", "doc_tokens")) == [
         (None, 0, 0, 3),

@@ -28,7 +28,8 @@ def test_levels_nest_cover_and_separate():
     tree = CoverTree(points)
     for node in np.flatnonzero(tree.radius > 0):
         children, level = tree.children(node[None]), 2 ** np.floor(np.log2(tree.radius[node]))
-        apart = np.linalg.norm(points[tree.members(node[None])[1]] - points[tree.centre[node]], axis=1)
+        _, members = tree.members(node[None])
+        apart = np.linalg.norm(points[members] - points[tree.centre[node]], axis=1)
         assert apart.max() == pytest.approx(tree.radius[node])
         assert tree.centre[children[0]] == tree.centre[node]
         assert (tree.radius[children] < level).all()
