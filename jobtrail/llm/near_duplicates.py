@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame
 
 from jobtrail.functions.sql import exprs
 from jobtrail.llm.batches import id_and_text, list_array, offsets_of, row_ranges, small_batches
+from jobtrail.llm.components import linked_groups
 from jobtrail.llm.order_minhash import edit_similarity, label_occurrences, sketch
 from jobtrail.llm.words import Words, shingles
-from jobtrail.operators.graphs import connected_components
 from jobtrail.operators.joins import skew_join
 from jobtrail.sources.workspace import materialize
 
@@ -73,13 +73,13 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     )
     colliding = _with_collisions(originals).join(texts, "doc_id")
     suspects = materialize(colliding.dropDuplicates(["doc_id"]))
-    families = connected_components(_aligned(_pivot_pairs(suspects, likeness), suspects, likeness))
+    families = linked_groups(_aligned(_pivot_pairs(suspects, likeness), suspects, likeness))
 
     def in_families(rows: DataFrame) -> DataFrame:
         return _renamed(rows.selectExpr("*", "doc_id AS class_id"), families)
 
     further = _further_pairs(in_families(suspects.where("crowded")), likeness)
-    unions = connected_components(_aligned(further, suspects, likeness))
+    unions = linked_groups(_aligned(further, suspects, likeness))
     named = _renamed(in_families(originals), unions).select("wording", "class_id")
     return (
         skew_join(sketches.select("doc_id", "wording"), named, "wording")
