@@ -33,7 +33,6 @@ PAGE_ID_HEADER = "WARC-Page-ID"
 
 _SAME_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URI_PUNCTUATION = "%:/?#[]@!$&'()*+,;="
-_SAMPLE_PAGE_BYTES = 64 << 10
 _BATCH_BYTES = 4 << 20
 
 # The columns that repeat a header, and its name.
@@ -61,16 +60,16 @@ def write_warc(
     folder: str,
     revisit_from_bytes: int = 0,
     captured_at: datetime | None = None,
-    sample_pages: int = 500,
+    sample_bytes: int = 2 << 20,
     dictionary_bytes: int = 64 << 10,
 ) -> DataFrame:
     """Write one record per ``(page_id, url, html)`` row to a new folder, one archive per task.
 
     Of pages with equal payloads of at least ``revisit_from_bytes``, the one with the largest id is
     a ``response`` and the others ``revisit`` it. Records are dated ``captured_at``, by default now,
-    and carry their id in the header ``WARC-Page-ID``. The dictionary is trained on at most
-    ``sample_pages`` pages; with too few to train on, there is none. Returns ``(file, records)``,
-    which is also kept in the subfolder ``_manifest`` once all archives are complete.
+    and carry their id in the header ``WARC-Page-ID``. Each archive's dictionary is trained on its
+    first ``sample_bytes``; with too few records to train on, it has none. Returns the ``(file,
+    records)`` that are also kept in the subfolder ``_manifest`` once all archives are complete.
 
     A null html is an empty payload. A null or empty url is ``about:blank``, and characters that no
     URI may hold are percent-encoded. Repeated rows each get an equal record, a page with a null id
@@ -88,11 +87,10 @@ def write_warc(
         .where("first_id < response_id")
         .drop("first_id")
     )
-    dictionary = _train_dictionary(pages, sample_pages, dictionary_bytes)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    archives = skew_join(keyed, repeated, "content", how="left").mapInArrow(
-        partial(_write_archive, folder, dictionary, date), "file string, records long"
-    )
+    write = partial(_write_archive, folder, date, sample_bytes, dictionary_bytes)
+    marked = skew_join(keyed, repeated, "content", how="left")
+    archives = marked.mapInArrow(write, "file string, records long")
     archives.write.parquet(f"{folder}/_manifest/archives")
     return spark.read.schema(archives.schema).parquet(f"{folder}/_manifest/archives")
 
@@ -123,17 +121,9 @@ def read_warc(
     return files.select("path", content).mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
-def _train_dictionary(pages: DataFrame, sample_pages: int, dictionary_bytes: int) -> bytes | None:
-    stride = max(1, pages.count() // max(1, 2 * sample_pages))
-    sample = (
-        pages.where(f"pmod(xxhash64(page_id), {stride}) = 0")
-        .where(f"length(payload) <= {_SAMPLE_PAGE_BYTES}")
-        .orderBy(F.xxhash64("page_id", "payload"))
-        .take(sample_pages)
-    )
-    records = [_record("2000-01-01T00:00:00Z", *page, b"", None) for page in sample]
+def _trained(samples: list[bytes], dictionary_bytes: int) -> zstandard.ZstdCompressionDict | None:
     try:
-        return zstandard.train_dictionary(dictionary_bytes, records, k=512, d=8).as_bytes()
+        return zstandard.train_dictionary(dictionary_bytes, samples, k=512, d=8)
     except zstandard.ZstdError:
         return None
 
@@ -176,26 +166,34 @@ def _record(
 
 
 def _write_archive(
-    folder: str, dictionary: bytes | None, date: str, batches: Iterator[pa.RecordBatch]
+    folder: str,
+    date: str,
+    sample_bytes: int,
+    dictionary_bytes: int,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    pages = (
-        page
+    records = (
+        _record(date, **page)
         for batch in batches
         for rows in row_ranges(batch["payload"])
         for page in batch[rows].to_pylist()
     )
-    if (first := next(pages, None)) is None:
+    samples, room = [], sample_bytes
+    while room >= 0 and (record := next(records, None)):
+        samples.append(record)
+        room -= len(record)
+    if not samples:
         return
-    trained = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
-    compressor = zstandard.ZstdCompressor(dict_data=trained, write_checksum=True)
-    file, records = f"pages-{TaskContext.get().partitionId():08d}.warc.zst", 0
+    dictionary = _trained(samples, dictionary_bytes)
+    compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
+    file, written = f"pages-{TaskContext.get().partitionId():08d}.warc.zst", 0
     with create_file(f"{folder}/{file}") as stream:
         if dictionary:
-            stream.write(dictionary_frame(dictionary))
-        for page in chain([first], pages):
-            stream.write(compressor.compress(_record(date, **page)))
-            records += 1
-    yield pa.record_batch({"file": [file], "records": [records]})
+            stream.write(dictionary_frame(dictionary.as_bytes()))
+        for record in chain(samples, records):
+            stream.write(compressor.compress(record))
+            written += 1
+    yield pa.record_batch({"file": [file], "records": [written]})
 
 
 def _row(found: Record | InvalidArchive) -> dict:
