@@ -15,7 +15,8 @@ from jobtrail.llm.batches import expand_ranges, offsets_of
 SLACK = 1e-6
 
 _CENTRES_AT_ONCE = 128
-_PAIRS_AT_ONCE = 1 << 17
+_PAIRS_AT_ONCE = 1 << 15
+_FEW_PAIRS = 256
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -60,7 +61,7 @@ class CoverTree:
         """Build the tree, or put it together from the ``layout`` of an earlier build."""
         self.points, self.layout = points, layout or self._build(points)
         self.order, self.start, self.stop, self.radius, self._children = self.layout
-        self.centre = self.order[self.start]
+        self.centre, self.fan_out = self.order[self.start], np.diff(self._children).ravel()
 
     @staticmethod
     def _build(points: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -117,27 +118,44 @@ def linked_nodes(
     costs about one step however many pairs it holds.
     """
     reach, root = chord(threshold), np.zeros(1, np.int64)
-    undecided = [(root, root)]
+    undecided = [iter([(root, root, left.points[:1] @ right.points[0])])]
     while undecided:
-        ours, theirs = undecided.pop()
-        their_centres = right.points[right.centre[theirs]]
+        if (pairs := next(undecided[-1], None)) is None:
+            undecided.pop()
+            continue
+        one, other, cosines = pairs
+        if left is right:
+            cosines[left.centre[one] == right.centre[other]] = 1
+        radii, apart = left.radius[one] + right.radius[other], chord(cosines)
+        whole = np.where(radii == 0, cosines >= threshold, apart + radii + SLACK <= reach)
+        if whole.any():
+            yield one[whole], other[whole]
+        opened = ~whole & (radii > 0) & (apart <= radii + reach + SLACK)
+        undecided.append(_child_pairs(left, right, one[opened], other[opened], reach))
+
+
+def _child_pairs(
+    left: CoverTree, right: CoverTree, ones: np.ndarray, others: np.ndarray, reach: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Batches of the pairs of children of some node pairs, with the cosines of their centres.
+
+    Two nodes with many children get a matrix product, pruned at once. The others go together.
+    """
+    wide = left.fan_out[ones] * right.fan_out[others] > _FEW_PAIRS
+    for one, other in zip(ones[wide, None], others[wide, None]):
+        ours, theirs = left.children(one), right.children(other)
+        centres, spans = right.points[right.centre[theirs]], right.radius[theirs] + reach + SLACK
         for some in np.array_split(ours, -(-len(ours) * len(theirs) // _PAIRS_AT_ONCE)):
-            cosines = left.points[left.centre[some]] @ their_centres.T
-            radii = left.radius[some, None] + right.radius[theirs]
-            rows, columns = np.nonzero(2 - 2 * cosines <= (radii + reach + SLACK) ** 2)
-            one, other = some[rows], theirs[columns]
-            cosines, radii = cosines[rows, columns], radii[rows, columns]
-            if left is right:
-                cosines[left.centre[one] == right.centre[other]] = 1
-            whole = np.where(
-                radii == 0, cosines >= threshold, chord(cosines) + radii + SLACK <= reach
-            )
-            if whole.any():
-                yield one[whole], other[whole]
-            opened = ~whole & (radii > 0)
-            nodes, firsts = np.unique(one[opened], return_index=True)
-            for node, rivals in zip(nodes[:, None], np.split(other[opened], firsts[1:])):
-                undecided.append((left.children(node), right.children(rivals)))
+            cosines = left.points[left.centre[some]] @ centres.T
+            near = np.flatnonzero(cosines >= 1 - 0.5 * (left.radius[some, None] + spans) ** 2)
+            yield some[near // len(theirs)], theirs[near % len(theirs)], cosines.take(near)
+    narrow = np.flatnonzero(~wide)
+    for start in range(0, len(narrow), _PAIRS_AT_ONCE // _FEW_PAIRS):
+        some = narrow[start : start + _PAIRS_AT_ONCE // _FEW_PAIRS]
+        one, other = left.children(ones[some]), others[some].repeat(left.fan_out[ones[some]])
+        one, other = one.repeat(right.fan_out[other]), right.children(other)
+        centres = left.points[left.centre[one]], right.points[right.centre[other]]
+        yield one, other, np.einsum("ij,ij->i", *centres)
 
 
 def unite(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> None:
