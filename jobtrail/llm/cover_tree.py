@@ -17,6 +17,7 @@ SLACK = 1e-6
 _CENTRES_AT_ONCE = 128
 _PAIRS_AT_ONCE = 1 << 15
 _FEW_PAIRS = 256
+_FEW_POINTS = 8
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -62,6 +63,7 @@ class CoverTree:
         self.points, self.layout = points, layout or self._build(points)
         self.order, self.start, self.stop, self.radius, self._children = self.layout
         self.centre, self.fan_out = self.order[self.start], np.diff(self._children).ravel()
+        self.size = self.stop - self.start
 
     @staticmethod
     def _build(points: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -90,6 +92,18 @@ class CoverTree:
         """The children of all these nodes."""
         return expand_ranges(*self._children[nodes].T)[1]
 
+    def frontier(self, nodes: np.ndarray, reach: float) -> np.ndarray:
+        """The children of these nodes, with the small ones that are wider than ``reach`` opened.
+
+        Such a node is seldom pruned, and pruning it would save only a few comparisons.
+        """
+        nodes = self.children(nodes)
+        while True:
+            loose = (self.radius[nodes] > reach) & (self.size[nodes] <= _FEW_POINTS)
+            if not loose.any():
+                return nodes
+            nodes = np.concatenate([nodes[~loose], self.children(nodes[loose])])
+
     def members(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """``(place in nodes, point)`` for every point that each node covers."""
         place, rank = expand_ranges(self.start[nodes], self.stop[nodes])
@@ -143,12 +157,11 @@ def _child_pairs(
     """
     wide = left.fan_out[ones] * right.fan_out[others] > _FEW_PAIRS
     for one, other in zip(ones[wide, None], others[wide, None]):
-        ours, theirs = left.children(one), right.children(other)
-        centres, spans = right.points[right.centre[theirs]], right.radius[theirs] + reach + SLACK
-        for some in np.array_split(ours, -(-len(ours) * len(theirs) // _PAIRS_AT_ONCE)):
-            cosines = left.points[left.centre[some]] @ centres.T
-            near = np.flatnonzero(cosines >= 1 - 0.5 * (left.radius[some, None] + spans) ** 2)
-            yield some[near // len(theirs)], theirs[near % len(theirs)], cosines.take(near)
+        ours, theirs = left.frontier(one, reach), right.frontier(other, reach)
+        balls = left.points[left.centre[ours]], left.radius[ours]
+        widened = right.points[right.centre[theirs]], right.radius[theirs] + reach + SLACK
+        for rows, columns, cosines in touching_balls(*balls, *widened):
+            yield ours[rows], theirs[columns], cosines
     narrow = np.flatnonzero(~wide)
     for start in range(0, len(narrow), _PAIRS_AT_ONCE // _FEW_PAIRS):
         some = narrow[start : start + _PAIRS_AT_ONCE // _FEW_PAIRS]
@@ -158,6 +171,27 @@ def _child_pairs(
         yield one, other, np.einsum("ij,ij->i", *centres)
 
 
+def touching_balls(
+    centres: np.ndarray, radii: np.ndarray, other_centres: np.ndarray, other_radii: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Batches of ``(ball, other ball, cosine)`` that hold all pairs which touch, and few others.
+
+    Balls around unit vectors touch if cosine + (r + s)² / 2 - 1 >= 0. With the radii as three more
+    coordinates that is one dot product, taken in single precision with room for its worst rounding.
+    Only the balls that pass get their cosines in double precision.
+    """
+    rounding = 8 * (centres.shape[1] + 8) * np.finfo(np.float32).eps
+    ours = [centres, radii, radii**2 / 2 - 1, np.ones_like(radii)]
+    theirs = [other_centres.T, other_radii, np.ones_like(other_radii), other_radii**2 / 2]
+    ours, theirs = np.column_stack(ours).astype(np.float32), np.vstack(theirs).astype(np.float32)
+    for start in range(0, len(ours), _CENTRES_AT_ONCE):
+        near = ours[start : start + _CENTRES_AT_ONCE] @ theirs >= -rounding
+        if len(rows := np.flatnonzero(near.any(axis=1))):
+            places, columns = np.nonzero(near[rows])
+            cosines = centres[start + rows] @ other_centres.T
+            yield start + rows[places], columns, cosines[places, columns]
+
+
 def unite(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> None:
     """Merge the sets of each pair. ``roots`` gives every element the smallest of its set."""
     while (apart := roots[ones] != roots[others]).any():

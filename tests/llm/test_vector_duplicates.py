@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from jobtrail.llm import queries
-from jobtrail.llm.cover_tree import CoverTree, linked_nodes, unit_rows
+from jobtrail.llm.cover_tree import CoverTree, linked_nodes, touching_balls, unit_rows
 from jobtrail.llm.vector_duplicates import similar_vector_pairs, vector_components
 from tests.comparing import as_tuples, assert_same_rows, expected
 from tests.llm.corpus import table, with_clashes
@@ -48,6 +48,25 @@ def test_the_traversal_gives_each_pair_once(dimensions, threshold):
     assert (found == (points[:300] @ points[300:].T >= threshold)).all()
 
 
+@pytest.mark.parametrize("dimensions", [2, 64, 3000])
+def test_single_precision_loses_no_balls_that_barely_touch(dimensions):
+    random = np.random.default_rng(4)
+    ones, others = (unit_rows(random.normal(size=(300, dimensions))) for _ in range(2))
+    apart, share = np.linalg.norm(ones - others, axis=1), random.random(300)
+    batches = touching_balls(ones, apart * share, others, apart * (1 - share))
+    rows, columns, cosines = map(np.concatenate, zip(*batches))
+    assert rows[rows == columns].tolist() == list(range(300))
+    assert np.abs(cosines - (ones @ others.T)[rows, columns]).max() < 1e-14
+
+
+def test_the_threshold_is_judged_in_double_precision():
+    axes, cosines = np.eye(80), 0.93 + np.tile([1e-12, -1e-12], 20)[:, None]
+    left = CoverTree(axes[:40])
+    right = CoverTree(cosines * axes[:40] + np.sqrt(1 - cosines**2) * axes[40:])
+    linked = [left.centre[ours] for ours, _ in linked_nodes(left, right, 0.93)]
+    assert sorted(np.concatenate(linked)) == list(range(0, 40, 2))
+
+
 def test_a_tight_cluster_is_one_step():
     tree = CoverTree(unit_rows(1 + 0.01 * np.random.default_rng(2).normal(size=(1000, 16))))
     assert [len(ours) for ours, _ in linked_nodes(tree, tree, 0.93)] == [1]
