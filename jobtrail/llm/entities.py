@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 import regex
 
 from jobtrail.llm.batches import offsets_of, owners_of
-from jobtrail.llm.names import GIVEN_NAMES, TITLES
+from jobtrail.llm.names import GIVEN_NAMES, INTRODUCTION, TITLES
 
 
 class Mention(NamedTuple):
@@ -63,7 +63,7 @@ KEY_PREFIX = "AKIA|ASIA|gh[pousr]_|sk-|xox[abprs]-"
 _OPENS, _CLOSES = r"(?<!\w|\d[.,-])", r"(?!\w|[.,-]\d)"
 _SECRET_NAME = r"""(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)["']?"""
 _ASSIGNED = r""" ?(?:= ?["']?|: ?["']|: ?(?=\S{0,64}\d))"""
-_SECRET = r"[\w+/](?:[^\s\"'&,;<>]{4,2000}[\w+/=])"
+_SECRET = r"[\w+/](?:[^\s\"'&,;<>]{4,}[\w+/=])"
 
 # Each kind's pattern, whose group is the part to replace, and the function that gives that part's
 # value, or None for a false alarm. Of two mentions that start together, the earlier kind wins.
@@ -72,6 +72,8 @@ _DETECTORS: list[tuple[str, regex.Pattern, Callable[[str], str | None]]] = [
     for kind, pattern, value in [
         ("secret", rf"\b((?:{KEY_PREFIX})(?=[\w-]{{0,200}}[A-Z0-9])[\w-]{{16,200}})(?!\w)", str),
         ("secret", f"{_SECRET_NAME}{_ASSIGNED}({_SECRET})", str),
+        ("secret", r"\bBearer ([\w.~+/-]{19,}[\w+/]=*)", str),
+        ("secret", r"://[^\s/:@]*:(?=[^\s/@]*\w)([^\s/?#@]+)@", str),
         ("email", r"(?<![\w%+-])(\w[\w.%+-]{0,63}@(?:[\w-]{1,63}\.){1,8}\pL{2,24})\b", str.lower),
         ("iban", r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?)\b", _iban),
         ("card", rf"{_OPENS}(\d{{13,19}}|\d{{4}}(?:[ -]\d{{4}}){{3}}){_CLOSES}", _card),
@@ -94,14 +96,20 @@ def _spellings(words: Iterable[str]) -> str:
 
 
 _NAME = r"(?:\p{Lu}['’])?\p{Lu}\pL{1,40}(?:-\p{Lu}\pL{1,40})?\b"
+_SURNAME = rf" (?:\p{{Lu}}\. )?(?P<surname>{_NAME})"
 _CAPITALIZED = regex.compile(rf"\b{_NAME}")
 _PERSON = regex.compile(
     rf"\b(?:(?P<title>{_spellings(TITLES)})\.? (?:(?P<given_name>{_NAME}) )?"
     rf"|(?P<given_name>{_spellings(GIVEN_NAMES)}) )(?:\p{{Lu}}\. )?(?P<surname>{_NAME})"
+    rf"|\b{INTRODUCTION} (?!(?:{_spellings(TITLES)})\b)(?P<given_name>{_NAME})(?:{_SURNAME})?"
+    rf"|\b(?P<given_name>{_NAME}){_SURNAME}(?=\"? <[^\s<>]+@)"
 )
 
 # Every mention lies on a line that matches this. It is far cheaper to test than the patterns.
-_WORTH_A_LOOK = rf"[\p{{Nd}}@:=]|{KEY_PREFIX}|(?:{_spellings([*TITLES, *GIVEN_NAMES])})[. ]"
+_WORTH_A_LOOK = (
+    rf"[\p{{Nd}}@:=]|{KEY_PREFIX}|Bearer |{INTRODUCTION} "
+    rf"|(?:{_spellings([*TITLES, *GIVEN_NAMES])})[. ]"
+)
 _FIXED_LAYOUT = ("phone", "card", "national_id", "iban")
 
 

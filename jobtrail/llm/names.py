@@ -70,3 +70,6 @@ _TITLES = {
     None: "Dr Prof Mx",
 }
 TITLES = {title.lower(): gender for gender, titles in _TITLES.items() for title in titles.split()}
+
+# Phrases with which people say their own name, as a pattern.
+INTRODUCTION = "(?i:my name is|mein name ist|ich heiße|je m['’]appelle|me llamo|меня зовут|με λένε)"

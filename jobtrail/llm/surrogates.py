@@ -28,8 +28,9 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """``(doc_id, text, replacements)`` for each whole ``(doc_id, text)`` row.
 
     Replaced are e-mail addresses, phone, card, social security and IBAN numbers, IP addresses,
-    access keys and passwords, and the names that follow a title or start with a common given name.
-    ``replacements`` lists the ``(start, end, kind)`` of each surrogate in the new text.
+    access keys and passwords, and names: those that follow a title or an introduction, start with
+    a common given name, or label an e-mail address. ``replacements`` lists the ``(start, end,
+    kind)`` of each surrogate in the new text.
 
     A surrogate has the type, format, script and check digits of its original, and a name its
     conventional gender. An entity gets the same one wherever and however it is written, and given
