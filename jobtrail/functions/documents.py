@@ -20,33 +20,39 @@ def answered_ok(http_status: str = "http_status") -> str:
 
 
 def json_object(text: str, members: Mapping[str, str]) -> str:
-    """Decode ``text`` to a struct of the typed ``members``, or null unless it is one such object.
+    """Decode ``text`` to a struct of the typed ``members``, or null unless it is such an object."""
+    typed = ", ".join(f"CAST(raw.`{name}` AS {kind}) AS `{name}`" for name, kind in members.items())
+    return let("raw", checked_object(text, members), f"IF(raw IS NULL, NULL, struct({typed}))")
+
+
+def checked_object(text: str, members: Mapping[str, str]) -> str:
+    """Like :func:`json_object`, but integers stay variants, to be cast only where they are used.
 
     ``from_json`` alone stops after the first value, so it would accept ``{} junk``. The text is
     therefore parsed as the first element of a list whose second element must be an end marker.
-    Integers are read as variants and checked afterwards, so that only a member's last value counts.
+    Integers are checked after parsing, so that only a member's last value counts.
     """
     integers = {name: kind for name, kind in members.items() if kind in _INTEGERS}
     read_as = {**members, **dict.fromkeys(integers, "variant"), _END: "boolean"}
     fields = ", ".join(f"`{name}`: {kind}" for name, kind in read_as.items())
     schema = f"{_ENVELOPE} ARRAY<STRUCT<{fields}>>, {_UNREADABLE} STRING"
     wrapped = f"""concat('{{"{_ENVELOPE}":[', {text}, ',{{"{_END}":true}}]}}')"""
-    whole = let(
-        "parsed",
-        f"from_json({wrapped}, {literal(schema)}, {_STRICT})",
-        f"""IF(parsed.{_UNREADABLE} IS NULL AND size(parsed.{_ENVELOPE}) = 2
-               AND get(parsed.{_ENVELOPE}, 1).{_END}, get(parsed.{_ENVELOPE}, 0), NULL)""",
-    )
-    values = {name: f"found.`{name}`" for name in members}
-    checks = ["found IS NOT NULL"]
-    for name, kind in integers.items():
-        raw, values[name] = values[name], f"try_cast({values[name]} AS {kind})"
-        checks.append(
-            f"""({raw} IS NULL OR is_variant_null({raw})
-                 OR {values[name]} IS NOT NULL AND schema_of_variant({raw}) = 'BIGINT')"""
-        )
-    typed = ", ".join(f"{value} AS `{name}`" for name, value in values.items())
-    return let("found", whole, f"IF({' AND '.join(checks)}, struct({typed}), NULL)")
+    found = f"get(parsed.{_ENVELOPE}, 0)"
+    checks = [
+        f"parsed.{_UNREADABLE} IS NULL",
+        f"size(parsed.{_ENVELOPE}) = 2",
+        f"get(parsed.{_ENVELOPE}, 1).{_END}",
+        *(_integer_or_null(f"{found}.`{name}`", kind) for name, kind in integers.items()),
+    ]
+    parsed = f"from_json({wrapped}, {literal(schema)}, {_STRICT})"
+    return let("parsed", parsed, f"IF({' AND '.join(checks)}, {found}, NULL)")
+
+
+def _integer_or_null(variant: str, kind: str) -> str:
+    fits = f"schema_of_variant({variant}) = 'BIGINT'"
+    if kind != "bigint":
+        fits += f" AND try_cast({variant} AS {kind}) IS NOT NULL"
+    return f"({variant} IS NULL OR is_variant_null({variant}) OR {fits})"
 
 
 def json_text(struct: str) -> str:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtrail.functions.documents import answered_ok, json_object
+from jobtrail.functions.documents import answered_ok, checked_object
 from jobtrail.functions.links import history_link
 from jobtrail.functions.sql import computed_once, exprs, one_of
 from jobtrail.functions.times import elapsed
@@ -37,12 +37,15 @@ def decode_statuses(responses: DataFrame) -> DataFrame:
     ``kind`` is ``fetch_error`` without a 2xx answer, ``malformed`` if the body is not one strict
     status object, and otherwise ``ok``. Only ``ok`` rows have values in the decoded columns.
     """
-    status = json_object("body", {member: kind for member, (_, kind) in STATUS_MEMBERS.items()})
+    status = checked_object("body", {member: kind for member, (_, kind) in STATUS_MEMBERS.items()})
     return computed_once(responses, _status=f"IF({answered_ok()}, {status}, NULL)").selectExpr(
         "* EXCEPT (body, _status)",
         f"""CASE WHEN NOT {answered_ok()} THEN 'fetch_error'
                  WHEN _status IS NULL THEN 'malformed' ELSE 'ok' END AS kind""",
-        *(f"_status.`{member}` AS {column}" for member, (column, _) in STATUS_MEMBERS.items()),
+        *(
+            f"CAST(_status.`{member}` AS {kind}) AS {column}"
+            for member, (column, kind) in STATUS_MEMBERS.items()
+        ),
         f"coalesce({one_of('_status.state', TERMINAL_STATES)}, false) AS is_terminal",
     )
 

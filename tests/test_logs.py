@@ -29,6 +29,18 @@ def test_the_earliest_fetch_wins_and_holes_are_counted(spark):
     ]
 
 
+def test_a_row_count_must_fit_32_bits(spark):
+    counts = [2**31 - 1, 2**31, "null", 1.0]
+    pages = [("j", seq, at(0), 0, 200, f'{{"rowCount":{n}}}') for seq, n in enumerate(counts)]
+    decoded = logs.decode_pages(frame(spark, LOG_PAGES, pages))
+    assert as_tuples(decoded.select("fetch_seq", "kind", "row_count")) == [
+        (0, "ok", 2**31 - 1),
+        (1, "malformed", None),
+        (2, "ok", None),
+        (3, "malformed", None),
+    ]
+
+
 def test_traces_join_their_head_across_pages_but_not_across_holes(spark, tiny_slices):
     pages = [
         page("j", 0, 0, ["preamble", HEAD, "\tat a"]),

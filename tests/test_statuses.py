@@ -44,6 +44,14 @@ def test_only_one_strict_object_is_a_status(spark):
     assert found == wanted | dict.fromkeys(MALFORMED, ("malformed", None))
 
 
+def test_integer_members_come_out_as_integers(spark):
+    body = '{"appStartTime":null,"endTime":"x","endTime":-9223372036854775808}'
+    rows = decoded(spark, [("j", 0, at(0), 200, body)])
+    times = rows.select("app_start_time", "create_time", "end_time")
+    assert {kind for _, kind in times.dtypes} == {"bigint"}
+    assert as_tuples(times) == [(None, None, -(2**63))]
+
+
 def test_the_body_of_a_failed_call_is_not_read(spark):
     codes = [None, 199, 200, 299, 300]
     rows = decoded(spark, [("j", 1, at(0), code, '{"state":"ERROR"}') for code in codes])
