@@ -1,9 +1,15 @@
 """Joins in which one key may hold a large share of the rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtrail.functions.sql import exprs
+from jobtrail.operators.ordered import slice_rows
+
+# How many different fingerprints keys can have, which bounds a broadcast of them.
+_FINGERPRINTS = 1 << 20
 
 
 def skew_join(rows: DataFrame, facts: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
@@ -21,9 +27,46 @@ def skew_join(rows: DataFrame, facts: DataFrame, *keys: str, how: str = "inner")
     return left.join(right, F.expr("_join_key = _fact_key"), how).drop("_join_key", "_fact_key")
 
 
-def rows_of(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
-    """The ``rows`` whose keys occur in ``wanted``. A key may be hot on either side."""
-    return skew_join(rows, wanted.select(*keys).distinct(), *keys, how="left_semi")
+def rows_of(rows: DataFrame, wanted: DataFrame, *keys: str, along: str | None = None) -> DataFrame:
+    """The ``rows`` whose keys occur in ``wanted``. A key may be hot on either side.
+
+    Adaptive execution judges a hot key by its compressed size, so it overlooks wide rows that
+    repeat each other, such as a job's raw polls. For those, name the column that numbers a key's
+    rows in ``along``: they are then spread over the tasks in blocks of consecutive numbers.
+    """
+    if along is None:
+        return skew_join(rows, wanted.select(*keys).distinct(), *keys, how="left_semi")
+    return _block_join(_candidates(rows, wanted, keys), wanted, keys, along, "left_semi")
+
+
+def rows_not_of(
+    rows: DataFrame, unwanted: DataFrame, *keys: str, along: str | None = None
+) -> DataFrame:
+    """The ``rows`` that :func:`rows_of` leaves out."""
+    if along is None:
+        return skew_join(rows, unwanted.select(*keys).distinct(), *keys, how="left_anti")
+    return _block_join(rows, unwanted, keys, along, "left_anti")
+
+
+def _candidates(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys share a fingerprint with wanted ones, found without a shuffle."""
+    texts = ", ".join(f"string({key})" for key in keys)
+    fingerprint = f"pmod(xxhash64({texts}), {_FINGERPRINTS})"
+    known = wanted.selectExpr(f"{fingerprint} AS _fingerprint").distinct()
+    return rows.join(F.broadcast(known), F.expr(f"{fingerprint} = _fingerprint"), "left_semi")
+
+
+def _block_join(
+    rows: DataFrame, listed: DataFrame, keys: Sequence[str], along: str, how: str
+) -> DataFrame:
+    """A semi or anti join in which only one narrow row per block meets a key's other blocks.
+
+    The listed blocks are distinct and spread evenly, so a task holds its share of them in a hash
+    table, and the wide rows stream past it unsorted.
+    """
+    blocked = rows.selectExpr("*", f"{along} DIV {slice_rows(rows.sparkSession)} AS _block")
+    blocks = rows_of(blocked.select(*keys, "_block").distinct(), listed, *keys)
+    return skew_join(blocked, blocks.hint("shuffle_hash"), *keys, "_block", how=how).drop("_block")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, *keys: str, tile_rows: int = 1024) -> DataFrame:

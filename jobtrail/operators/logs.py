@@ -66,7 +66,7 @@ def _first_fetches(lines: DataFrame, *columns: str) -> DataFrame:
 
 def log_lines_of(log_pages: DataFrame, jobs: DataFrame) -> DataFrame:
     """:func:`log_lines` of the given jobs only. The pages of other jobs are never decoded."""
-    return log_lines(rows_of(log_pages, jobs, "batch_id"))
+    return log_lines(rows_of(log_pages, jobs, "batch_id", along="fetch_seq"))
 
 
 def holes_between(spans: OrderedGroups) -> DataFrame:

@@ -149,7 +149,7 @@ def kill_latency(spark: SparkSession, input_dir: str) -> DataFrame:
             "submission_id", "kill_batch_id AS batch_id", "invoked_at AS at"
         )
     )
-    their_polls = rows_of(records.polls, kills, "batch_id")
+    their_polls = rows_of(records.polls, kills, "batch_id", along="seq")
     polls = materialize(
         statuses.decode_polls(their_polls).selectExpr(
             "batch_id", "seq", "observed_at AS at", "state", "is_terminal"

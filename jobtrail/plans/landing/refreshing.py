@@ -46,7 +46,7 @@ def _landed_table(folder: Folder, period: str) -> KeyedTable:
 
 def _landed_polls(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     """The newest landed polls of the jobs in a delivery, and whether each ``is_news``."""
-    known = rows_of(stored, delivered, "batch_id").selectExpr("*", "false AS is_news")
+    known = rows_of(stored, delivered, "batch_id", along="seq").selectExpr("*", "false AS is_news")
     newest = f"max_by(struct({', '.join(known.columns)}), struct(line_id, NOT is_news)) AS poll"
     return (
         known.unionByName(delivered.selectExpr("*", "true AS is_news"))
@@ -84,7 +84,7 @@ def refresh_job_outcomes(
     landed = materialize(_landed_polls(delivered, landed_table.read()))
     news = landed.where("is_news").drop("is_news")
     if not news.isEmpty():
-        touched = rows_of(records.polls, landed, "batch_id")
+        touched = rows_of(records.polls, landed, "batch_id", along="seq")
         fresh = materialize(stored_outcomes(landing.merge_records(touched, landed, STATUS_POLLS)))
         before = table.read().selectExpr("batch_id", "outcome AS was", "stop_seq AS stopped_at")
         outputs.table(

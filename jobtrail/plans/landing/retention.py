@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobtrail.functions.sql import exprs
 from jobtrail.functions.times import instant
-from jobtrail.operators.joins import skew_join, with_group_totals
+from jobtrail.operators.joins import rows_not_of, rows_of, skew_join, with_group_totals
 from jobtrail.plans.records import Records
 from jobtrail.sources import schemas
 from jobtrail.sources.folders import Folder
@@ -21,6 +21,8 @@ _OWNERS = [
     (schemas.LOG_PAGES, "batch_id"),
     (schemas.EXECUTOR_USAGE, "batch_id"),
 ]
+# The column that numbers a job's rows, in the tables that have one.
+_NUMBERED_BY = {schemas.STATUS_POLLS.name: "seq", schemas.LOG_PAGES.name: "fetch_seq"}
 
 
 def _fates(records: Records, cutoff: str) -> DataFrame:
@@ -87,12 +89,12 @@ def expire_job_records(
     outputs = Outputs(Folder(spark, output_dir or fresh_folder(spark, "expire_job_records")))
     fates, tables = materialize(_fates(records, cutoff)), {}
     for table, owner in _OWNERS:
-        rows = records.table(table)
+        rows, along = records.table(table), _NUMBERED_BY.get(table.name)
         expired = fates.where(f"feed = '{table.name}' AND fate = 'archived'").selectExpr(
             f"CAST(record_id AS {table.columns[owner]}) AS {owner}"
         )
-        tables[table.path("kept")] = skew_join(rows, expired, owner, how="left_anti")
-        tables[table.path("archive")] = skew_join(rows, expired, owner, how="left_semi")
+        tables[table.path("kept")] = rows_not_of(rows, expired, owner, along=along)
+        tables[table.path("archive")] = rows_of(rows, expired, owner, along=along)
     with outputs.snapshot() as snapshot:
         _check_counts(fates, snapshot.tables(tables))
         return snapshot.table("fates", fates)

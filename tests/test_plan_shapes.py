@@ -1,11 +1,17 @@
 """The properties of the physical plans that decide whether they hold up on huge inputs."""
 
+import json
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from jobtrail.catalog import JOBS
+from jobtrail.operators import joins, landing, logs, statuses
 from jobtrail.operators.joins import skew_join, tiled_join
 from jobtrail.operators.ordered import SLICE_ROWS_SETTING, OrderedGroups, total
+from jobtrail.sources.outputs import latest_snapshot
+from tests.building import at, command, page, polls, response, write_tables
+from tests.comparing import assert_same_rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": False}
@@ -143,3 +149,65 @@ def test_a_product_is_shared_among_tasks_and_stays_whole(spark, configure):
     pairs = tiled_join(left, right, "key", tile_rows=5)
     assert pairs.count() == pairs.distinct().count() == 50 * 600
     assert largest_share(pairs) < 0.25
+
+
+@pytest.fixture
+def long_job_dir(tmp_path, configure) -> str:
+    """Tables of one long job that failed, with a kill request and a late poll."""
+    configure(NO_BROADCAST | NO_COALESCING | {SLICE_ROWS_SETTING: 10})
+    late = json.dumps({"batch_id": "long", "seq": 1, "observed_at": at(2).isoformat()})
+    return write_tables(
+        tmp_path / "in",
+        commands=[command(1, "--kill long")],
+        command_responses=[response(1)],
+        status_polls=polls("long", "RUNNING " * 1999 + "ERROR"),
+        log_pages=[page("long", number, number, ["line"]) for number in range(2000)],
+        landing_lines=[(1, "status_polls", at(0), late)],
+    )
+
+
+@pytest.mark.parametrize(
+    ("name", "module", "next_step"),
+    [
+        ("refresh_job_outcomes", landing, "merge_records"),
+        ("kill_latency", statuses, "decode_polls"),
+        ("failed_job_log_tails", logs, "log_lines"),
+    ],
+)
+def test_the_records_picked_for_a_long_job_are_shared_among_tasks(
+    spark, long_job_dir, monkeypatch, name, module, next_step
+):
+    picked, step = [], getattr(module, next_step)
+
+    def watched(rows, *others):
+        picked.append(rows)
+        return step(rows, *others)
+
+    monkeypatch.setattr(module, next_step, watched)
+    JOBS[name](spark, long_job_dir)
+    (rows,) = picked
+    assert rows.count() == 2000
+    assert largest_share(rows) < 0.25
+
+
+@pytest.mark.parametrize(("cutoff", "part"), [("2025-01-01", "kept"), ("2026-01-01", "archive")])
+def test_a_long_job_is_kept_or_archived_by_many_tasks(spark, long_job_dir, tmp_path, cutoff, part):
+    output = str(tmp_path / "out")
+    JOBS["expire_job_records"](spark, long_job_dir, output, cutoff)
+    for table in ("status_polls", "log_pages"):
+        rows = spark.read.parquet(f"{latest_snapshot(spark, output)}/{part}/{table}.parquet")
+        sizes = [file["count"] for file in rows.groupBy("_metadata.file_name").count().collect()]
+        assert sum(sizes) == 2000
+        assert max(sizes) < 500
+
+
+@pytest.mark.parametrize("fingerprints", [1, 1000])
+def test_picking_by_blocks_is_exact_with_nulls_copies_and_equal_fingerprints(
+    spark, tiny_slices, monkeypatch, fingerprints
+):
+    monkeypatch.setattr(joins, "_FINGERPRINTS", fingerprints)
+    values = [(key, n) for key in ("a", "b", None) for n in (None, -4, 0, 1, 1, 7)]
+    rows = spark.createDataFrame(values, "key string, n bigint")
+    wanted = spark.createDataFrame([("a",), ("a",), ("c",), (None,)], "key string")
+    assert_same_rows(joins.rows_of(rows, wanted, "key", along="n"), rows.where("NOT key <=> 'b'"))
+    assert_same_rows(joins.rows_not_of(rows, wanted, "key", along="n"), rows.where("key = 'b'"))
