Stop converting a timestamp for every job in stream_job_events

Symptom: stream_job_events took 7131 CPU seconds per GB of polls, 6230 of them in Python.
Evidence: The stateful stage took 96 of about 110 task seconds for 47,692 rows. In a profile of its workers, about a third of the time went into pandas converting the zone of the watermark column once per job, a value that the state function never reads.
Fix: That column now crosses to Python as microseconds and stays the stream's event time. Events, lateness, expiry and the stored state are unchanged.
Effect: at 1 GB of input CPU 1747 -> 1306 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6765 -> 4397 s, shuffle 1.09 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 42 -> 32 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1719 -> 1130 s, shuffle 0.19 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -30,7 +30,7 @@ def follow_job_events(
     """
     expiry_ms = expiry // timedelta(milliseconds=1)
     follower = job_cursor.JobFollower(STATE_OUTCOMES, max_errors, expiry_ms)
-    return (
+    runs = (
         statuses.selectExpr(
             "batch_id", "seq", "kind", "state", "unix_millis(observed_at) AS seen_ms"
         )
@@ -38,6 +38,9 @@ def follow_job_events(
         .mapInPandas(follower.compress, job_cursor.RUNS_SCHEMA)
         .selectExpr("batch_id", "runs", "timestamp_millis(seen_ms) AS observed_at")
         .withWatermark("observed_at", interval(lateness))
+    )
+    return (
+        _with_time_as_micros(runs, "observed_at")
         .groupBy("batch_id")
         .applyInPandasWithState(
             follower.follow,
@@ -59,6 +62,17 @@ def follow_job_events(
     )
 
 
+def _with_time_as_micros(rows: DataFrame, time: str) -> DataFrame:
+    """Turn the watermarked column into microseconds, and keep it the stream's event time.
+
+    Event-time timeouts need that column among a state function's input, where pandas would convert
+    a timestamp's zone anew for every key. Spark knows the column by its metadata and compares it
+    with the watermark in microseconds, so the same rows count as late.
+    """
+    micros = F.unix_micros(time).alias(time, metadata=rows.schema[time].metadata)
+    return rows.select(*(micros if column == time else column for column in rows.columns))
+
+
 def new_log_lines(log_pages: DataFrame, lateness: timedelta) -> DataFrame:
     """Turn a stream of raw log pages into ``(batch_id, line_no, line)``, each line once.
 

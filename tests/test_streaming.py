@@ -9,6 +9,7 @@ from pathlib import Path
 import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import GroupedData
 
 from jobtrail.catalog import JOBS
 from jobtrail.operators.following import STATE_OUTCOMES
@@ -123,6 +124,35 @@ def test_repeats_do_not_start_a_forgotten_job_again(resume):
     assert deliver(*ended, poll("j", 3, "FINISHED", 20_001)).count() == 3
 
 
+def test_only_polls_up_to_the_watermark_are_too_late_for_their_job(resume):
+    def deliver(*rows):
+        options = StreamOptions(lateness=timedelta(hours=1))
+        return resume(poll_streams.stream_job_events, options, status_polls=list(rows))
+
+    seconds = {"old": 10, "on the mark": 5400, "in time": 5400.001}
+    deliver(*(poll(job, 0, "A", 9000) for job in seconds))
+    events = deliver(*(poll(job, 1, "B", second) for job, second in seconds.items()))
+    assert as_tuples(events) == [("in time", 1, "transition", "A", "B", None, None)]
+
+
+def test_odd_polls_are_followed_without_a_timestamp_crossing_to_pandas(resume, monkeypatch):
+    crossing, apply = [], GroupedData.applyInPandasWithState
+
+    def watched(grouped, *arguments, **options):
+        crossing.extend(kind for _, kind in grouped._df.dtypes)
+        return apply(grouped, *arguments, **options)
+
+    monkeypatch.setattr(GroupedData, "applyInPandasWithState", watched)
+    rows = polls("", "null A") + polls(None, "A B") + polls("gap", "A _ FINISHED")
+    rows += [("bare", 0, at(0), None, None), ("bare", 1, at(2), 200, None)]
+    assert as_tuples(resume(poll_streams.stream_job_events, status_polls=rows * 2)) == [
+        (None, 1, "transition", "A", "B", None, None),
+        ("", 1, "transition", None, "A", None, None),
+        ("bare", 1, "outcome", None, None, "BAD_RESPONSE", 1),
+    ]
+    assert crossing and "timestamp" not in crossing
+
+
 def test_state_lies_on_disk_and_the_session_is_left_as_it_was(spark, resume, tmp_path):
     resume(log_streams.stream_log_lines, log_pages=[page("j", 0, 0, ["a"])])
     assert list(tmp_path.glob("out/_stream_log_lines/state/0/*/*.changelog"))
