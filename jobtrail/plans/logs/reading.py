Count the jobs of common terms in log_term_index without shuffling their rows

Symptom: For 37 MB of log pages, log_term_index wrote 553 MB of shuffle and read 692 MB.
Evidence: All 2.4 million index rows were shuffled by term only to be given term_jobs, and the final sort read that shuffle twice, once to sample it.
Fix: Counts are broadcast for terms that hold at least 1/65,536 of the rows and have at most 64 letters, so never for more than 65,536 short words. Only the other terms' rows still go through the shuffle join. The table is the same, and still sorted by term.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 799 -> 852 s, shuffle 6.67 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 1.85 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 587 -> 336 MB; at 6 GB of input CPU 3448 -> 3606 s, shuffle 45.71 -> 18.70 GB, spill 0.00 -> 0.00 GB, read 12.64 -> 11.51 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 772 -> 738 MB; with hot keys, at 1 GB of input CPU 765 -> 756 s, shuffle 6.18 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 1.79 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 638 -> 336 MB.

@@ -14,6 +14,10 @@ from jobtrail.sources.workspace import materialize
 
 MIN_TERM_LENGTH = 3
 
+# The most terms whose job counts are broadcast, and the longest such term.
+_COMMON_TERMS = 1 << 16
+_COMMON_TERM_LENGTH = 64
+
 
 def parse_log_events(spark: SparkSession, input_dir: str) -> DataFrame:
     """Log lines as structured events, each stack trace kept with the line that raised it."""
@@ -63,8 +67,25 @@ def log_term_index(spark: SparkSession, input_dir: str, output_dir: str | None =
             )
         )
     )
-    index = with_group_totals(postings, "term", "count(*) AS term_jobs")
-    return outputs.table("term_index", index.orderBy("term", "batch_id"))
+    return outputs.table("term_index", _with_term_jobs(postings).orderBy("term", "batch_id"))
+
+
+def _with_term_jobs(postings: DataFrame) -> DataFrame:
+    """Add ``term_jobs`` to stored postings, shuffling only those of rare or very long terms.
+
+    The vocabulary grows with the logs, but at most n terms can each hold an n-th of all postings.
+    The counts of these common terms are therefore small enough to broadcast at any size.
+    """
+    term_jobs = "count(*) AS term_jobs"
+    common = materialize(
+        postings.where(f"length(term) <= {_COMMON_TERM_LENGTH}")
+        .groupBy("term")
+        .agg(*exprs(term_jobs))
+        .where(f"term_jobs * {_COMMON_TERMS} >= {postings.count()}")
+    )
+    counted = postings.join(F.broadcast(common), "term")
+    rest = postings.join(F.broadcast(common), "term", "left_anti")
+    return counted.unionByName(with_group_totals(rest, "term", term_jobs))
 
 
 def jobs_mentioning(spark: SparkSession, output_dir: str, term: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import hashlib
 
+import pytest
+
 from jobtrail.operators import log_events, logs
 from jobtrail.plans.logs import assembly, reading
 from jobtrail.sources.schemas import LOG_PAGES
@@ -98,3 +100,43 @@ def test_the_index_is_looked_up_by_term(spark, tmp_path):
         ("heap", "a", 4, 2, 0, 2),
         ("heap", "b", 1, 1, 5, 2),
     ]
+
+
+@pytest.fixture
+def odd_logs(tmp_path) -> str:
+    """Logs with repeated and overlapping pages, holes, null and wordless lines, and no job."""
+    pages = [page(f"job {number}", 0, 0, ["heap"]) for number in range(8)]
+    pages += [
+        page("long", 0, 0, ["heap heap", None, "", "12 é", "Heap rare"]),
+        page("long", 1, 4, ["superseded", "heap " + "z" * 65]),
+        page("long", 2, 5000, ["heap"]),
+        page("late", 0, 3000, ["z" * 65]),
+        page(None, 0, 0, ["heap"]),
+    ]
+    return write_tables(tmp_path / "in", log_pages=pages * 2)
+
+
+ODD_INDEX = [
+    *(("heap", f"job {number}", 1, 1, 0, 9) for number in range(8)),
+    ("heap", "long", 5, 4, 0, 9),
+    ("rare", "long", 1, 1, 4, 1),
+    ("z" * 65, "late", 1, 1, 3000, 2),
+    ("z" * 65, "long", 1, 1, 5, 2),
+]
+
+
+def test_only_rare_and_very_long_terms_are_shuffled_for_their_counts(spark, odd_logs, monkeypatch):
+    shuffled, with_totals = [], reading.with_group_totals
+
+    def watched(rows, *arguments):
+        shuffled.extend(row.term for row in rows.collect())
+        return with_totals(rows, *arguments)
+
+    monkeypatch.setattr(reading, "with_group_totals", watched)
+    monkeypatch.setattr(reading, "_COMMON_TERMS", 6)
+    assert as_tuples(reading.log_term_index(spark, odd_logs)) == ODD_INDEX
+    assert set(shuffled) == {"rare", "z" * 65}
+
+
+def test_no_logs_give_an_empty_index(spark, empty_dir):
+    assert reading.log_term_index(spark, empty_dir).collect() == []
