Count terms per block of lines in log_term_index instead of shuffling each term

Symptom: For 37 MB of log pages, log_term_index still wrote 428 MB of shuffle and read 429 MB.
Evidence: A job's lines lay scattered over all tasks, so little could be summed before the shuffle: 1.8 million lines became 5.6 million rows and 204 MB.
Fix: Each line is shuffled once, as the text of its terms, to a block of at most 1024 lines of its job, and counted there. Only logs that reach past their first block are shuffled again to be added up; they are picked by a broadcast of at most about a million fingerprints. The table is the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 799 -> 852 s, shuffle 6.67 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 2.09 -> 1.85 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 587 -> 336 MB; at 6 GB of input CPU 3448 -> 3606 s, shuffle 45.71 -> 18.70 GB, spill 0.00 -> 0.00 GB, read 12.64 -> 11.51 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 772 -> 738 MB; with hot keys, at 1 GB of input CPU 765 -> 756 s, shuffle 6.18 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 1.79 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 638 -> 336 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jobtrail.functions.sql import exprs
 from jobtrail.operators.ordered import slice_rows
+from jobtrail.sources.workspace import materialize
 
 # How many different fingerprints keys can have, which bounds a broadcast of them.
 _FINGERPRINTS = 1 << 20
@@ -56,6 +57,17 @@ def _candidates(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(F.broadcast(known), F.expr(f"{fingerprint} = _fingerprint"), "left_semi")
 
 
+def split_roughly(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Part ``rows`` in two without a shuffle, so that the first part has every ``wanted`` key.
+
+    It also gets the keys that only share a fingerprint with one. No key is in both parts.
+    """
+    fingerprint = f"pmod(xxhash64(string({key})), {_FINGERPRINTS})"
+    known = F.broadcast(materialize(wanted.selectExpr(f"{fingerprint} AS _fingerprint").distinct()))
+    matches = F.expr(f"{fingerprint} = _fingerprint")
+    return rows.join(known, matches, "left_semi"), rows.join(known, matches, "left_anti")
+
+
 def _block_join(
     rows: DataFrame, listed: DataFrame, keys: Sequence[str], along: str, how: str
 ) -> DataFrame:

@@ -6,14 +6,17 @@ from pyspark.sql import functions as F
 from jobtrail.functions.sql import exprs
 from jobtrail.functions.text import ascii_words
 from jobtrail.operators import log_events
-from jobtrail.operators.joins import with_group_totals
-from jobtrail.operators.ordered import OrderedGroups
+from jobtrail.operators.joins import split_roughly, with_group_totals
+from jobtrail.operators.ordered import OrderedGroups, slice_rows
 from jobtrail.plans.records import Records
 from jobtrail.sources.outputs import Outputs
 from jobtrail.sources.workspace import materialize
 
 MIN_TERM_LENGTH = 3
 
+# The most consecutive lines of a job whose terms are counted together.
+_BLOCK_LINES = 1024
+
 # The most terms whose job counts are broadcast, and the longest such term.
 _COMMON_TERMS = 1 << 16
 _COMMON_TERM_LENGTH = 64
@@ -52,13 +55,28 @@ def log_term_index(spark: SparkSession, input_dir: str, output_dir: str | None =
     so :func:`jobs_mentioning` reads only the row groups that can hold it.
     """
     outputs = Outputs.of(spark, "log_term_index", input_dir, output_dir)
+    postings = _job_postings(materialize(_block_postings(Records(spark, input_dir).lines)))
+    return outputs.table("term_index", _with_term_jobs(postings).orderBy("term", "batch_id"))
+
+
+def _block_postings(lines: DataFrame) -> DataFrame:
+    """Count terms in each ``block`` of a job's lines, so one huge log spreads over all tasks.
+
+    Each line is shuffled once, as the text of its terms, which is far less than a row per term.
+    """
+    spark = lines.sparkSession
+    block = f"line_no DIV {min(slice_rows(spark), _BLOCK_LINES)}"
+    # These texts compress so well that adaptive execution would put too many of them in one task.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    text = f"array_join(sort_array({ascii_words('line', MIN_TERM_LENGTH)}), ' ')"
     # With a line's terms sorted, each one's last occurrence is the one unlike its successor.
     with_successors = "arrays_zip(terms, slice(terms, 2, size(terms)))"
-    postings = materialize(
-        Records(spark, input_dir)
-        .lines.selectExpr("*", f"sort_array({ascii_words('line', MIN_TERM_LENGTH)}) AS terms")
-        .selectExpr("batch_id", "line_no", f"inline({with_successors}) AS (term, successor)")
-        .groupBy("term", "batch_id")
+    return (
+        lines.selectExpr("batch_id", f"{block} AS block", "line_no", f"{text} AS text")
+        .repartition(tasks, "batch_id", "block")
+        .selectExpr("*", "split(nullif(text, ''), ' ') AS terms")
+        .selectExpr("*", f"inline({with_successors}) AS (term, successor)")
+        .groupBy("term", "batch_id", "block")
         .agg(
             *exprs(
                 "count(*) AS occurrences",
@@ -67,7 +85,19 @@ def log_term_index(spark: SparkSession, input_dir: str, output_dir: str | None =
             )
         )
     )
-    return outputs.table("term_index", _with_term_jobs(postings).orderBy("term", "batch_id"))
+
+
+def _job_postings(blocks: DataFrame) -> DataFrame:
+    """Add up each job's stored blocks. A log that lies within block 0 needs no shuffle for that."""
+    long_logs, short_logs = split_roughly(blocks, blocks.where("block != 0"), "batch_id")
+    added_up = long_logs.groupBy("term", "batch_id").agg(
+        *exprs(
+            "sum(occurrences) AS occurrences",
+            "sum(lines) AS lines",
+            "min(first_line_no) AS first_line_no",
+        )
+    )
+    return materialize(added_up).unionByName(short_logs.drop("block"))
 
 
 def _with_term_jobs(postings: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import hashlib
 
 import pytest
 
-from jobtrail.operators import log_events, logs
+from jobtrail.operators import joins, log_events, logs
 from jobtrail.plans.logs import assembly, reading
 from jobtrail.sources.schemas import LOG_PAGES
 from tests.building import at, frame, page, write_tables
@@ -138,5 +138,12 @@ def test_only_rare_and_very_long_terms_are_shuffled_for_their_counts(spark, odd_
     assert set(shuffled) == {"rare", "z" * 65}
 
 
+def test_terms_add_up_across_blocks_even_if_all_jobs_share_a_fingerprint(
+    spark, odd_logs, tiny_slices, monkeypatch
+):
+    monkeypatch.setattr(joins, "_FINGERPRINTS", 1)
+    assert as_tuples(reading.log_term_index(spark, odd_logs)) == ODD_INDEX
+
+
 def test_no_logs_give_an_empty_index(spark, empty_dir):
     assert reading.log_term_index(spark, empty_dir).collect() == []

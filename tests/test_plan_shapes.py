@@ -1,6 +1,7 @@
 """The properties of the physical plans that decide whether they hold up on huge inputs."""
 
 import json
+import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -105,6 +106,13 @@ def test_kills_read_no_body_and_lookups_decode_only_their_own(spark, folder, wri
     assert report.index("from_json") < report.index("LeftSemi") < report.index("command_responses")
 
 
+def test_logs_are_shuffled_by_line_and_block_but_not_term_by_term(spark, folder, written_plans):
+    JOBS["log_term_index"](spark, folder)
+    (counting,) = (plan for plan in written_plans if "from_json" in plan)
+    keys = re.findall(r"Exchange hashpartitioning\((\w+)#\d+, (\w+)#", counting)
+    assert keys == [("batch_id", "block"), ("batch_id", "line_no")]
+
+
 def test_a_filter_on_the_job_reaches_the_scan(spark, folder):
     one_job = JOBS["job_outcomes"](spark, folder).where("batch_id > '5'")
     assert "GreaterThan(batch_id,5)" in executed_plan(one_job)
