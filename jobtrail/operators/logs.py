@@ -50,17 +50,18 @@ def fetched_lines(log_pages: DataFrame, *kept: str) -> DataFrame:
 
 def log_lines(log_pages: DataFrame) -> DataFrame:
     """One row ``(batch_id, line_no, line, observed_at)`` per line, from its earliest fetch."""
-    return _first_fetches(fetched_lines(log_pages), "line", "observed_at")
+    # Text and time are picked apart, so that a plan shuffles only the one that it reads.
+    return _first_fetches(fetched_lines(log_pages), line="line", observed_at="observed_at")
 
 
-def _first_fetches(lines: DataFrame, *columns: str) -> DataFrame:
+def _first_fetches(lines: DataFrame, **columns: str) -> DataFrame:
     """Lines are grouped by job and number, so one huge log spreads over all tasks."""
-    # All readers share one shuffle, as none can prune the struct or gain this filter from a join.
+    firsts = (f"min_by({value}, fetch_seq) AS {name}" for name, value in columns.items())
+    # Readers of the same columns share one shuffle, as none can gain this filter from a join.
     return (
         lines.where("batch_id IS NOT NULL AND line_no IS NOT NULL")
         .groupBy("batch_id", "line_no")
-        .agg(*exprs(f"min_by(struct({', '.join(columns)}), fetch_seq) AS first"))
-        .select("batch_id", "line_no", "first.*")
+        .agg(*exprs(*firsts))
     )
 
 
@@ -85,7 +86,10 @@ def holes_between(spans: OrderedGroups) -> DataFrame:
 def assemble_logs(log_pages: DataFrame) -> DataFrame:
     """Each job's lines, once each, with the number of lines ``missing_before`` every one."""
     extent = "from_offset", "to_offset"
-    lines = _first_fetches(fetched_lines(log_pages, *extent), "line", *extent)
+    # Both readers of the lines share one shuffle, as neither can prune the struct.
+    lines = _first_fetches(
+        fetched_lines(log_pages, *extent), first="struct(line, from_offset, to_offset)"
+    ).select("batch_id", "line_no", "first.*")
     spans = lines.select("batch_id", *extent)
     holes = holes_between(
         OrderedGroups.by_number(spans, ["batch_id"], "from_offset", "to_offset", distinct=True)

@@ -31,6 +31,23 @@ def test_the_earliest_fetch_wins_and_holes_are_counted(spark):
     ]
 
 
+def test_text_and_time_come_from_the_same_earliest_fetch_even_if_null(spark):
+    pages = [
+        page("j", 5, 0, ["later", "later", "c"], seconds=1),
+        page("j", 2, 0, [None, ""], seconds=9),
+        ("untimed", 0, None, 0, 200, '{"logRowSet":["a"]}'),
+        page("untimed", 1, 0, ["later"]),
+        page(None, 0, 0, ["no job"]),
+        page("j", 0, None, ["no number"]),
+    ]
+    assert as_tuples(logs.log_lines(frame(spark, LOG_PAGES, pages * 2))) == [
+        ("j", 0, None, at(9)),
+        ("j", 1, "", at(9)),
+        ("j", 2, "c", at(1)),
+        ("untimed", 0, "a", None),
+    ]
+
+
 def test_a_row_count_must_fit_32_bits(spark):
     counts = [2**31 - 1, 2**31, "null", 1.0]
     pages = [("j", seq, at(0), 0, 200, f'{{"rowCount":{n}}}') for seq, n in enumerate(counts)]

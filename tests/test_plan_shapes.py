@@ -106,6 +106,11 @@ def test_kills_read_no_body_and_lookups_decode_only_their_own(spark, folder, wri
     assert report.index("from_json") < report.index("LeftSemi") < report.index("command_responses")
 
 
+@pytest.mark.parametrize("name", ["parse_log_events", "search_logs"])
+def test_fetch_times_are_not_read_where_the_text_is_enough(spark, folder, name):
+    assert "observed_at" not in executed_plan(JOBS[name](spark, folder))
+
+
 def test_logs_are_shuffled_by_line_and_block_but_not_term_by_term(spark, folder, written_plans):
     JOBS["log_term_index"](spark, folder)
     (counting,) = (plan for plan in written_plans if "from_json" in plan)
